@@ -57,12 +57,11 @@ def line_faults(lines: DataFrame, path_map: PathMap, spec: TableSpec) -> DataFra
     # A malformed line has no codes, and so yields one row whose column is null.
     codes = F.posexplode_outer(_fault_codes(spec)).alias("column", "code")
     faults = _checked(lines, path_map, spec).where("rejected").select(*LINE_COLUMNS, "texts", codes)
-    column = F.col("column")
     faults = faults.where("code IS NOT NULL OR column IS NULL").withColumns(
         {
-            "colname": F.coalesce(F.lit(list(spec.columns))[column], F.lit("")),
-            "type": F.lit(list(spec.columns.values()))[column],
-            "raw_field_value": F.col("texts")[column],
+            "colname": F.coalesce(F.get(F.lit(list(spec.columns)), "column"), F.lit("")),
+            "type": F.get(F.lit(list(spec.columns.values())), "column"),
+            "raw_field_value": F.get("texts", "column"),
             "err_code": F.coalesce("code", F.lit("malformed")),
         }
     )
