@@ -1,7 +1,10 @@
-"""Reading values out of lines that should each hold one strictly valid JSON object."""
+"""Reading values out of lines that should each hold one strictly valid JSON object.
+
+A path is ``$`` followed by steps ``['key']`` or ``[index]``; keys are case-sensitive.
+"""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,15 +13,17 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tunehouse.functions.columns import ColumnOrName, as_column
 
 _PATH = re.compile(r"\$(?:\['[^']*'\]|\[0*[0-9]{1,9}\])+")
-_TOP_LEVEL_PATH = re.compile(r"\$\['([^']*)'\]")
+_FIRST_KEY = re.compile(r"\$\['([^']*)'\]")
 
 # No path can name a key with a quote in it, so this field cannot clash with a mapped one.
 _BROKEN = "'broken'"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 
-# ``from_json`` passes fractions through a double, which turns 1540919166796.5 into
-# 1.5409191667965E12. These are the texts that it may have respelled.
-_RESPELLED = r'\A(?:[\[{]|-?[0-9]\.[0-9]+E)'
+
+def first_key(path: str | None) -> str | None:
+    """The top-level key that a path reads or descends into, if it has one."""
+    match = _is_path(path) and _FIRST_KEY.match(path)
+    return match[1] if match else None
 
 
 def parse_object(line: ColumnOrName) -> Column:
@@ -26,30 +31,53 @@ def parse_object(line: ColumnOrName) -> Column:
     return F.when(as_column(line).rlike(r"\A[ \t\r\n]*\{"), F.try_parse_json(line))
 
 
-def object_fields(document: ColumnOrName, value_type: str) -> Column:
-    """The top-level entries of a parsed object as a map from key to ``value_type``."""
-    return F.try_variant_get(document, "$", f"map<string,{value_type}>")
+def object_fields(line: ColumnOrName) -> Column:
+    """The top-level entries as a map from key to variant, or null unless the line is a JSON object."""
+    return F.try_variant_get(parse_object(line), "$", "map<string,variant>")
+
+
+def object_texts(line: ColumnOrName) -> Column:
+    """As :func:`object_fields`, with strings unescaped and other values as JSON text."""
+    return F.when(parse_object(line).isNotNull(), F.from_json(line, "map<string,string>"))
+
+
+def parse_for(line: ColumnOrName, paths: Sequence[str | None]) -> Column:
+    """The line, parsed as far as :func:`values_at` needs it for these paths.
+
+    Top-level keys are picked up while the line streams by, which is twice as fast as building and
+    searching the document that nested paths need.
+    """
+    keys = _top_level_keys(paths)
+    if not keys:
+        return parse_object(line)
+    # Fields are renamed by position, as Spark cannot tell apart names that differ only in case.
+    names = [*_field_names(paths), "broken"]
+    return F.from_json(line, _text_fields([*keys, _BROKEN]), _STRICT).cast(_text_fields(names))
 
 
-def values_at(line: ColumnOrName, paths: Sequence[str | None]) -> Column:
+def values_at(parsed: str, line: str, paths: Sequence[str | None]) -> Column:
     """An array with the text at each path, or null unless the line is a strictly valid JSON object.
 
-    A path is ``$`` followed by steps ``['key']`` or ``[index]``; keys are case-sensitive. Strings
-    come unescaped and other values as their JSON text. JSON null, a path that finds nothing and a
-    path of any other form all give null. Maps of top-level keys take Spark's streaming parser,
-    which is twice as fast as building the document that nested paths need.
+    ``parsed`` names the column that holds :func:`parse_for` of the column ``line``. Strings come
+    unescaped and other values as their JSON text. JSON null, a path that finds nothing and a path
+    of an unknown form all give null.
     """
-    line = as_column(line)
-    top_level = [_TOP_LEVEL_PATH.fullmatch(path or "") for path in paths]
-    keys = [match[1] for match in top_level if match]
-    if keys and len(set(keys)) == len(paths):
-        return _top_level_values(line, paths, keys)
+    if not _top_level_keys(paths):
+        values = [F.try_variant_get(parsed, path, "variant") if _is_path(path) else F.lit(None) for path in paths]
+        texts = _as_texts(F.array(*values).cast("array<variant>"), F.lit(list(paths)).cast("array<string>"), line)
+        return F.when(F.col(parsed).isNotNull(), texts)
 
-    def values(document: Column) -> Column:
-        texts = [_text_at(document, path) if _PATH.fullmatch(path or "") else F.lit(None) for path in paths]
-        return F.when(document.isNotNull(), F.array(*texts).cast("array<string>"))
+    def as_written(text: Column, path: Column) -> Column:
+        # ``from_json`` passes fractions through a double, which turns 1540919166796.5 into
+        # 1.5409191667965E12. One that it may have respelled is read again, as a decimal.
+        is_fraction = (text < ":") & text.contains(".")
+        in_doubt = is_fraction & ~F.col(line).contains(F.concat(text, F.lit(",")))
+        reread = _as_texts(F.array(F.try_variant_get(F.try_parse_json(line), path, "variant")), F.array(path), line)
+        return F.when(in_doubt, F.coalesce(reread[0], text)).otherwise(text)
 
-    return _evaluate_once(parse_object(line), values)
+    texts = F.expr(f"array({', '.join(f'{parsed}.{name}' for name in _field_names(paths))})")
+    is_object = F.expr(f"{parsed} IS NOT NULL AND {parsed}.broken IS NULL")
+    return F.when(is_object, F.zip_with(texts, F.lit(list(paths)), as_written))
 
 
 def value_type(value: Column, line: Column, key: Column) -> Column:
@@ -73,30 +101,36 @@ def value_type(value: Column, line: Column, key: Column) -> Column:
     )
 
 
-def _top_level_values(line: Column, paths: Sequence[str], keys: Sequence[str]) -> Column:
-    schema = StructType([StructField(key, StringType()) for key in [*keys, _BROKEN]])
-    # Fields are renamed by position, as Spark cannot tell apart names that differ only in case.
-    names = [f"value_{position}" for position in range(len(keys))]
-    renamed = StructType([StructField(name, StringType()) for name in [*names, "broken"]])
+def _is_path(path: str | None) -> bool:
+    return bool(_PATH.fullmatch(path or ""))
 
-    def as_written(text: Column, path: Column) -> Column:
-        reread = _evaluate_once(F.try_parse_json(line), lambda document: _text_at(document, path))
-        return F.when(text.rlike(_RESPELLED), F.coalesce(reread, text)).otherwise(text)
 
-    def values(record: Column) -> Column:
-        texts = F.array(*[record[name] for name in names])
-        return F.when(record.isNotNull() & record["broken"].isNull(), F.zip_with(texts, F.lit(list(paths)), as_written))
+def _top_level_keys(paths: Sequence[str | None]) -> list[str]:
+    """The paths' keys if each path is a different top-level key, else none."""
+    keys = [match[1] for path in paths if (match := _FIRST_KEY.fullmatch(path or ""))]
+    return keys if len(set(keys)) == len(paths) else []
+
 
-    return _evaluate_once(F.from_json(line, schema, _STRICT).cast(renamed), values)
+def _field_names(paths: Sequence[str | None]) -> list[str]:
+    return [f"value_{position}" for position in range(len(paths))]
 
 
-def _text_at(document: Column, path: Column | str) -> Column:
-    value = F.try_variant_get(document, path, "variant")
-    text = value.cast("string")
-    lost_its_point = F.schema_of_variant(value).startswith("DECIMAL") & text.try_cast("bigint").isNotNull()
-    return F.when(lost_its_point, F.concat(text, F.lit(".0"))).otherwise(text)
+def _text_fields(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _as_texts(values: Column, paths: Column, line: str) -> Column:
+    """The variants found at ``paths`` as the line spells them.
+
+    A variant has sorted the keys of its objects, and holds 2.0 as the decimal 2.
+    """
 
+    def as_text(value: Column, path: Column) -> Column:
+        text, kind = value.cast("string"), F.schema_of_variant(value)
+        return (
+            F.when(kind.contains("OBJECT"), F.coalesce(F.call_function("get_json_object", F.col(line), path), text))
+            .when(kind.endswith(",0)") & text.try_cast("bigint").isNotNull(), F.concat(text, F.lit(".0")))
+            .otherwise(text)
+        )
 
-def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing ``value`` a single time however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
+    return F.zip_with(values, paths, as_text)

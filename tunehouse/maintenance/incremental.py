@@ -12,35 +12,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.functions.epoch import HOUR_MS, parse_epoch_ms, period_number
-from tunehouse.operators.joins import skew_join
+from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.plans import star
-from tunehouse.schema import ARTIST, SONG, SONGPLAY, SONGPLAY_REJECTS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from tunehouse.plans.staging import admit_feeds
+from tunehouse.schema import (
+    ARTIST,
+    SONG,
+    SONGPLAY,
+    SONGPLAY_REJECTS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    TIME,
+    USERS,
+    WAREHOUSE_TABLES,
+)
 from tunehouse.session import run_together
 from tunehouse.sources.delivery import Delivery
 from tunehouse.storage import Table, Warehouse
-from tunehouse.storage.scratch import materialize
 
 
-def add_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
+    """Bring all seven tables up to date with a delivery; return the rows that each had and gained."""
+    before = [warehouse.ensure(spec) for spec in WAREHOUSE_TABLES]
+    add_plays(warehouse, delivery)
+    catch_up_dimensions(warehouse)
+
+    def growth(earlier: Table) -> DataFrame:
+        kept, added = warehouse.table(earlier.spec).split_at(earlier.version)
+        rows = kept.selectExpr("false AS is_new").unionByName(added.selectExpr("true AS is_new"))
+        return rows.selectExpr(
+            f"'{earlier.spec.name}' AS table_name",
+            "count_if(NOT is_new) AS rows_before",
+            "count_if(is_new) AS rows_added",
+        )
+
+    return union_all(map(growth, before))
+
+
+def add_plays(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Merge a delivery into staging and append its plays; return those as :func:`catch_up_songplay` does."""
-    run_together(
-        warehouse.spark,
-        [
-            lambda: merge_events(warehouse, delivery.events.accepted()),
-            lambda: merge_songs(warehouse, delivery.songs.rows()),
-        ],
-    )
+    events, songs = admit_feeds(warehouse, delivery.events, delivery.songs)
+    run_together(warehouse.spark, [partial(merge_events, warehouse, events), partial(merge_songs, warehouse, songs)])
     return catch_up_songplay(warehouse)
 
 
 def merge_events(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Append, once each, the delivered events that staging does not hold. Events are equal if all columns are.
 
-    ``delivered`` also has each event's ``object_key``. Returns per file how many of its events
-    were already staged, were inserted, or repeat one from this or an earlier file of the delivery.
+    ``delivered`` comes from :func:`admit_feeds`. Returns per file how many of its events were
+    already staged, were inserted, or repeat one from this or an earlier file of the delivery.
     """
     table, columns = warehouse.existing(STAGING_EVENTS), list(STAGING_EVENTS.columns)
-    delivered = materialize(delivered.select("object_key", *columns))
 
     # Only staged events from the hours that the delivery covers can equal one of its events. The
     # calendar bounds those hours, so the rest of staging is dropped at the scan and never shuffled.
@@ -69,7 +91,8 @@ def merge_events(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
 def merge_songs(warehouse: Warehouse, delivered: DataFrame) -> None:
     """Append the distinct delivered catalogue records whose song id staging does not hold."""
     table = warehouse.existing(STAGING_SONGS)
-    table.append(skew_join(delivered.distinct(), table.read().select("song_id").distinct(), "song_id", "left_anti"))
+    records = delivered.select(*STAGING_SONGS.columns).distinct()
+    table.append(skew_join(records, table.read().select("song_id").distinct(), "song_id", "left_anti"))
 
 
 def catch_up_songplay(warehouse: Warehouse) -> DataFrame:
@@ -88,10 +111,11 @@ def catch_up_songplay(warehouse: Warehouse) -> DataFrame:
     pairs = of_new_events.unionByName(of_late_songs)
     facts, rejects = star.write_plays(songplay, quarantine, pairs, first_id=songplay.read().count())
 
-    versions = {table.spec.name: table.version for table in (events, songs)}
-    if quarantine.notes.get("derived_from") != versions:
-        quarantine.append(rejects, derived_from=versions)
-    songplay.append(facts, derived_from=versions)
+    # A run that stopped between the next two commits left rejects that have just been found again.
+    if quarantine.notes.get("after_songplay_version") == songplay.version:
+        quarantine.restore(quarantine.version - 1)
+    quarantine.append(rejects, after_songplay_version=songplay.version)
+    songplay.append(facts, derived_from={table.spec.name: table.version for table in (events, songs)})
     return songplay.preview(facts)
 
 

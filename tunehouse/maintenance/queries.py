@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunehouse.maintenance import daily_summary, dimensions, incremental, level_history
-from tunehouse.plans.staging import store_staging
+from tunehouse.plans.build import rebuild_star
+from tunehouse.plans.staging import admit_feeds, store_staging
 from tunehouse.schema import STAGING_EVENTS
 from tunehouse.sources.delivery import Delivery
 from tunehouse.sources.inputs import Inputs
@@ -42,7 +43,8 @@ def events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append only the delivery's unseen events to staging, and account for every file's lines."""
     warehouse = Warehouse.fresh(spark)
     warehouse.table(STAGING_EVENTS).replace(Inputs(spark, data_dir).events)
-    return incremental.merge_events(warehouse, Delivery.from_tables(spark, data_dir).events.accepted())
+    (delivered,) = admit_feeds(warehouse, Delivery.from_tables(spark, data_dir).events)
+    return incremental.merge_events(warehouse, delivered)
 
 
 def songplay_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,15 @@ def songplay_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     store_staging(warehouse, *Inputs(spark, data_dir).staged)
     incremental.catch_up_songplay(warehouse)
-    return incremental.add_delivery(warehouse, Delivery.from_tables(spark, data_dir))
+    return incremental.add_plays(warehouse, Delivery.from_tables(spark, data_dir))
+
+
+def warehouse_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add only what is new in the delivery to all seven tables, and show the rows that each had and gained."""
+    warehouse = Warehouse.fresh(spark)
+    store_staging(warehouse, *Inputs(spark, data_dir).staged)
+    rebuild_star(warehouse)
+    return incremental.merge_delivery(warehouse, Delivery.from_tables(spark, data_dir))
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

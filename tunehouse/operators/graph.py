@@ -10,32 +10,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.operators.joins import skew_join
+from tunehouse.session import tasks_for
 from tunehouse.storage.scratch import materialize, materialize_measured
 
+_LINKS_PER_TASK = 2_000_000
 
-def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+
+def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, part_size: int = 100_000) -> DataFrame:
     """The ``node`` and ``score`` of weighted PageRank, starting from equal scores. Scores add up to 1.
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``; a row with a null target only
     declares its source a node. A node without outgoing edges spreads its score over all nodes.
+
+    The edges are partitioned once, a hub's in parts of about ``part_size``. After that only the
+    scores are shuffled.
     """
     edges = materialize(edges)
-    nodes = edges.selectExpr("stack(2, source, target) AS node").dropna().distinct()
-    edges = edges.where("target IS NOT NULL")
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = skew_join(edges, outgoing, "source").selectExpr("source", "target", "weight / outgoing AS share")
-    # A loop that carries nothing keeps a node in the result even if no edge leads to it.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
-    links, measured = materialize_measured(shares.unionByName(loops), nodes=F.expr("count_if(share = 0)"))
+    nodes, measured = materialize_measured(
+        edges.selectExpr("stack(2, source, IF(target IS NULL, NULL, weight), target, NULL) AS (source, weight)")
+        .where("source IS NOT NULL")
+        .groupBy("source")
+        .agg(F.sum("weight").alias("outgoing"), F.count("weight").alias("edges"))
+        .withColumn("parts", F.expr(f"edges div {part_size} + 1")),
+        nodes=F.count("*"),
+        links=F.expr("coalesce(sum(edges + 1), 0)"),
+    )
     node_count = max(measured["nodes"], 1)
-
-    scores = links.where("share = 0").select("source", F.lit(1 / node_count).alias("score"))
-    for _ in range(iterations):
-        flows = skew_join(links, scores, "source").groupBy("target").agg(F.expr("sum(score * share) AS received"))
-        flows, measured = materialize_measured(flows, along_edges=F.expr("coalesce(sum(received), 0D)"))
-        everyone_gets = (1 - damping * measured["along_edges"]) / node_count
-        scores = flows.select(F.col("target").alias("source"), (everyone_gets + damping * F.col("received")).alias("score"))
-    return scores.withColumnRenamed("source", "node")
+    tasks = tasks_for(edges.sparkSession, measured["links"], _LINKS_PER_TASK)
+    links = _links(edges, nodes).repartition(tasks, "source", "part").sortWithinPartitions("source", "part").persist()
+
+    scores = nodes.select("source", "parts", F.lit(1 / node_count).alias("score"))
+    try:
+        for _ in range(iterations):
+            offered = scores.selectExpr("source", "explode(sequence(0L, parts - 1)) AS part", "score")
+            flows, measured = materialize_measured(
+                links.join(offered, ["source", "part"])
+                .groupBy(F.col("target").alias("source"))
+                .agg(F.expr("sum(score * share) AS received"), F.max("target_parts").alias("parts")),
+                along_edges=F.expr("coalesce(sum(received), 0D)"),
+            )
+            everyone_gets = (1 - damping * measured["along_edges"]) / node_count
+            scores = flows.withColumn("score", everyone_gets + damping * F.col("received"))
+    finally:
+        links.unpersist()
+    return scores.selectExpr("source AS node", "score")
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
@@ -70,8 +88,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond" (2014). Its steps grow with the logarithm of a chain's
     length, and it never holds more edges than it began with.
     """
-    links = edges.where("source <> target").selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    links, quiet_steps = materialize(links), 0
+    links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
+    links, quiet_steps = materialize(links.where("high <> low")), 0
     for step in cycle((_small_star, _large_star)):
         rewired = step(links, links.groupBy("high").agg(F.min("low").alias("lowest")))
         rewired = rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
@@ -81,6 +99,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.selectExpr("stack(2, high, low) AS node", "low AS component").distinct()
 
 
+def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge with its ``part`` of the source and its ``share`` of the source's score.
+
+    Every node also gets a loop that carries no score. It keeps the node, and its number of parts,
+    in the result even if no edge leads there.
+    """
+    shares = skew_join(edges.where("target IS NOT NULL"), nodes, "source").selectExpr(
+        "source", "pmod(xxhash64(target), parts) AS part", "target", "weight / outgoing AS share"
+    )
+    loops = nodes.selectExpr("source", "0L AS part", "source AS target", "0D AS share", "parts AS target_parts")
+    return shares.unionByName(loops, allowMissingColumns=True)
+
+
 def _small_star(links: DataFrame, lowest: DataFrame) -> DataFrame:
     """Link each node's smaller neighbours to the smallest of them."""
     return skew_join(links, lowest, "high").selectExpr(

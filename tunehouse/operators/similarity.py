@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from tunehouse.operators.joins import skew_join
 from tunehouse.operators.numbering import top_per_group
-from tunehouse.storage.scratch import materialize
+from tunehouse.session import tasks_for
+from tunehouse.storage.scratch import materialize, materialize_measured
 
 _MASK_BITS = 63
-_MASK_JOIN_SALTS = 32
+_SETS_PER_STRIP = 128
+_PAIRS_PER_TASK = 5_000_000
 
 
-def top_jaccard_neighbours(memberships: DataFrame, k: int, min_shared: int, wide_above: int = 256) -> DataFrame:
+def top_jaccard_neighbours(memberships: DataFrame, k: int, min_shared: int, wide_above: int = 1024) -> DataFrame:
     """For each set, the ``k`` most similar of those that share at least ``min_shared`` members with it.
 
     Args:
@@ -40,23 +42,22 @@ def top_jaccard_neighbours(memberships: DataFrame, k: int, min_shared: int, wide
 
     place = F.array_position(F.lit(wide), F.col("member")) if wide else F.lit(0)
     placed = memberships.withColumn("place", place.cast("int"))
-    items = placed.groupBy("item").agg(
-        F.count("*").alias("size"), F.expr("bit_or(IF(place > 0, shiftleft(1L, place - 1), 0L)) AS mask")
+    items = materialize(
+        placed.groupBy("item")
+        .agg(F.count("*").alias("size"), F.expr("bit_or(IF(place > 0, shiftleft(1L, place - 1), 0L)) AS mask"))
+        .where(F.col("size") >= min_shared)
     )
 
-    narrow = placed.where("place = 0").drop("place")
+    narrow = skew_join(placed.where("place = 0"), items, "item", "left_semi")
     pairs = (
-        skew_join(narrow, narrow.withColumnRenamed("item", "neighbour"), "member")
-        .where("item < neighbour")
+        _meetings(narrow)
         .groupBy("item", "neighbour")
         .agg(F.count("*").alias("narrow_shared"))
         .where(F.col("narrow_shared") >= min_shared - len(wide))
         .selectExpr("stack(2, item, neighbour, neighbour, item) AS (item, neighbour)", "narrow_shared")
     )
     if len(wide) >= min_shared:
-        items = materialize(items)
-        through_wide = _candidates_by_mask(items, k, min_shared).withColumn("narrow_shared", F.lit(0))
-        both = pairs.unionByName(through_wide)
+        both = pairs.unionByName(_candidates_by_mask(items, k, min_shared).withColumn("narrow_shared", F.lit(0)))
         pairs = both.groupBy("item", "neighbour").agg(F.max("narrow_shared").alias("narrow_shared"))
 
     neighbours = items.toDF("neighbour", "neighbour_size", "neighbour_mask")
@@ -70,21 +71,39 @@ def top_jaccard_neighbours(memberships: DataFrame, k: int, min_shared: int, wide
     return ranked.select("item", "rank", "neighbour", "shared", "similarity")
 
 
+def _meetings(memberships: DataFrame) -> DataFrame:
+    """A row for each ``member`` in which an ``item`` meets a greater ``neighbour``.
+
+    A member's items are cut into strips that go to different tasks. The tasks are counted from the
+    size of the output, which adaptive execution cannot foresee from that of the input.
+    """
+    widths, measured = materialize_measured(
+        memberships.groupBy("member").count().where("count > 1"), pairs=F.expr("sum(count * (count - 1) div 2)")
+    )
+    tasks = tasks_for(memberships.sparkSession, measured["pairs"] or 0, _PAIRS_PER_TASK)
+    sized = skew_join(memberships, widths, "member").withColumn("strips", F.ceil(F.col("count") / _SETS_PER_STRIP))
+    own = sized.selectExpr("member", "item", "pmod(xxhash64(item), strips) AS strip")
+    others = sized.selectExpr("member", "item AS neighbour", "explode(sequence(0L, strips - 1)) AS strip")
+    own, others = (side.repartition(tasks, "member", "strip") for side in (own, others))
+    return own.join(others.hint("merge"), ["member", "strip"]).where("item < neighbour").drop("strip")
+
+
 def _candidates_by_mask(items: DataFrame, k: int, min_shared: int) -> DataFrame:
     """For each set and each possible number of shared wide members, the ``k + 1`` smallest such sets."""
     eligible = items.where(F.bit_count("mask") >= min_shared)
-    smallest = top_per_group(eligible, ["mask"], ["size", "item"], k + 1, "position")
-
-    # Two masks meet once, on the lowest bit they share. There are few bits, hence the salt.
-    bits = f"explode(filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 1)) AS bit"
-    masks = eligible.select("mask").distinct().selectExpr("mask", bits)
-    masks = masks.where(f"bit_count(shiftright(mask, bit)) >= {min_shared}")
-    own = masks.selectExpr("mask", "bit", f"pmod(hash(mask), {_MASK_JOIN_SALTS}) AS salt")
-    others = masks.selectExpr("mask AS other_mask", "bit", f"explode(sequence(0, {_MASK_JOIN_SALTS - 1})) AS salt")
+    smallest = materialize(top_per_group(eligible, ["mask"], ["size", "item"], k + 1, "position"))
+    masks = smallest.where("position = 1").select("mask")
+
+    # Two masks are paired once, on the highest bit they share, which stands for the least wide of
+    # their members. Enough bits must lie below it, so the very widest members pair nothing.
+    bits = f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 1)"
+    meeting_points = masks.selectExpr("mask AS item", f"explode(slice({bits}, {min_shared}, {_MASK_BITS})) AS member")
     overlaps = (
-        own.join(others, ["bit", "salt"])
-        .where("mask & other_mask & (shiftleft(1L, bit) - 1) = 0")
-        .selectExpr("mask", "other_mask", "bit_count(mask & other_mask) AS overlap")
+        _meetings(meeting_points)
+        .where("shiftright(item & neighbour, member) = 1")
+        .selectExpr("stack(2, item, neighbour, neighbour, item) AS (mask, other_mask)")
+        .unionByName(masks.selectExpr("mask", "mask AS other_mask"))
+        .withColumn("overlap", F.expr("bit_count(mask & other_mask)"))
         .where(F.col("overlap") >= min_shared)
     )
     offers = skew_join(overlaps, smallest.selectExpr("mask AS other_mask", "item AS neighbour", "size"), "other_mask")

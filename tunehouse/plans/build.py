@@ -7,28 +7,20 @@ alone tells what a stopped load has left to do.
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tunehouse.operators.joins import union_all
 from tunehouse.plans import star
 from tunehouse.plans.staging import LoadStamp, record_faults, screen_feed
-from tunehouse.schema import (
-    ARTIST,
-    SONG,
-    SONGPLAY,
-    STAGING_TABLES,
-    STAR_TABLES,
-    TIME,
-    USERS,
-    WAREHOUSE_TABLES,
-)
+from tunehouse.schema import ARTIST, SONG, SONGPLAY, STAGING_TABLES, STAR_TABLES, TIME, USERS, WAREHOUSE_TABLES
 from tunehouse.session import run_together
 from tunehouse.sources.delivery import Delivery
 from tunehouse.storage import Draft, Table, TableSpec, Warehouse
 
 # One record for every start of a load, be it a new one or a resumed one.
-_JOURNAL = "_loads"
+JOURNAL = "_loads"
 
 
 class LoadStopped(RuntimeError):
@@ -60,7 +52,7 @@ def reset_warehouse(warehouse: Warehouse, specs: Iterable[TableSpec] = WAREHOUSE
 
 def build_warehouse(warehouse: Warehouse, delivery: Delivery, checks: LoadChecks = LoadChecks()) -> None:
     """Recreate all seven tables, load staging from the delivery and derive the star from it."""
-    warehouse.log(_JOURNAL).commit({"stamp": asdict(LoadStamp()), "run": 1, "from_empty": True})
+    warehouse.log(JOURNAL).commit({"stamp": asdict(LoadStamp()), "run": 1, "from_empty": True})
     _finish_load(warehouse, delivery, checks)
 
 
@@ -68,22 +60,24 @@ def append_delivery(warehouse: Warehouse, delivery: Delivery, checks: LoadChecks
     """Append the delivery to existing staging tables, then everything derived from staging to the star.
 
     Earlier staged rows are derived again, so they appear once more in the star. To add only what
-    is new, use :func:`tunehouse.maintenance.incremental.add_delivery`.
+    is new, use :func:`tunehouse.maintenance.incremental.merge_delivery`.
     """
-    warehouse.log(_JOURNAL).commit({"stamp": asdict(LoadStamp()), "run": 1, "from_empty": False})
+    warehouse.log(JOURNAL).commit({"stamp": asdict(LoadStamp()), "run": 1, "from_empty": False})
     _finish_load(warehouse, delivery, checks)
 
 
 def resume_load(warehouse: Warehouse, delivery: Delivery, checks: LoadChecks = LoadChecks()) -> None:
     """Finish the last build or append, given the same delivery. Does nothing if it is complete.
 
-    Committed tables are kept. Rows that the stopped run wrote without committing are never used.
+    Committed tables are kept. Folders that were written for the others but never committed are
+    noted in the journal as discarded; no table will name them, and a retention job may clear them.
     """
-    journal = warehouse.log(_JOURNAL)
+    journal = warehouse.log(JOURNAL)
     if not journal.latest:
         build_warehouse(warehouse, delivery, checks)
-    elif _pending(warehouse, journal.latest):
-        journal.commit({**journal.latest, "run": journal.latest["run"] + 1})
+    elif pending := _pending(warehouse, journal.latest):
+        discarded = [folder for spec in pending for folder in warehouse.table(spec).unused_folders()]
+        journal.commit({**journal.latest, "run": journal.latest["run"] + 1, "discarded": discarded})
         _finish_load(warehouse, delivery, checks)
 
 
@@ -108,7 +102,7 @@ def _audit(table: Table, draft: Draft, checks: LoadChecks) -> None:
 
 
 def _finish_load(warehouse: Warehouse, delivery: Delivery, checks: LoadChecks) -> None:
-    load = warehouse.log(_JOURNAL).latest
+    load = warehouse.log(JOURNAL).latest
     stamp = LoadStamp(**load["stamp"])
     specs = _pending(warehouse, load)
     if load["from_empty"]:
@@ -121,7 +115,7 @@ def _finish_load(warehouse: Warehouse, delivery: Delivery, checks: LoadChecks) -
 
     feeds = [feed for feed in (delivery.events, delivery.songs) if feed.target.name in pending]
     if feeds:
-        jobs = [lambda feed=feed: screen_feed(pending[feed.target.name], feed) for feed in feeds]
+        jobs = [partial(screen_feed, pending[feed.target.name], feed) for feed in feeds]
         screened_feeds = run_together(warehouse.spark, jobs)
         record_faults(warehouse, union_all(screened.faults() for screened in screened_feeds), stamp)
         for screened in screened_feeds:

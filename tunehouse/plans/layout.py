@@ -4,25 +4,19 @@ Ordinary writes gather equal keys too, but split a key that outgrows a file. The
 for consumers that rely on finding a key in one place, and makes a hot key one large file.
 """
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunehouse.session import tasks_for
 from tunehouse.storage import TableSpec
 
 ROWS_PER_FILE = 4_000_000
 
-# Below this many rows per file, more files cost more than their parallel writing saves.
-_MIN_ROWS_PER_FILE = 10_000
-
 
 def write_distributed(rows: DataFrame, spec: TableSpec, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write rows to a new folder in the strict layout, and return the scan of its files."""
     spark = rows.sparkSession
-    row_count = rows.count()
-    busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _MIN_ROWS_PER_FILE)
-    files = max(1, busy_cores, math.ceil(row_count / rows_per_file))
+    files = tasks_for(spark, rows.count(), rows_per_file)
     rows.repartition(files, spec.distribution_key).sortWithinPartitions(spec.sort_key).write.parquet(folder)
     return spark.read.schema(spec.ddl).parquet(folder)
 

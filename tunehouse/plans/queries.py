@@ -27,7 +27,7 @@ from tunehouse.sources.delivery import Delivery, Feed
 from tunehouse.sources.inputs import Inputs
 from tunehouse.sources.json_lines import line_faults
 from tunehouse.storage import TableSpec, Warehouse
-from tunehouse.storage.scratch import fresh_location
+from tunehouse.storage.scratch import fresh_location, materialize
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,9 @@ def artist_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored time table, with the calendar parts of every play's start."""
-    return Warehouse.fresh(spark).publish(TIME, star.time_rows(star.songplay_rows(*Inputs(spark, data_dir).staged)))
+    # Stored first, or sampling them for the sort would run the match a second time.
+    starts = materialize(star.songplay_rows(*Inputs(spark, data_dir).staged).select("start_time"))
+    return Warehouse.fresh(spark).publish(TIME, star.time_rows(starts))
 
 
 def times_played(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +153,13 @@ def times_played(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.joined_play_counts(play_counts(events, songs), star.artist_rows(songs), star.song_rows(songs), 100)
 
 
+def delivery_times_played(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole way from raw JSON to the main report: build a warehouse from the delivery and report on it."""
+    warehouse = Warehouse.fresh(spark)
+    build.build_warehouse(warehouse, Delivery.from_tables(spark, data_dir))
+    return reports.run_reports(warehouse)["times_played"]
+
+
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the fact table and the four dimensions, side by side."""
     return reports.table_counts(star.Star.derived(*Inputs(spark, data_dir).staged))
@@ -161,6 +170,11 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.preview(Inputs(spark, data_dir).songs, 5)
 
 
+def users_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four rows of the users table."""
+    return reports.preview(star.users_rows(Inputs(spark, data_dir).events), 4)
+
+
 def songplay_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole fact table as CSV files, and read them back as a consumer would."""
     plays = number_rows(star.songplay_rows(*Inputs(spark, data_dir).staged), SONGPLAY.identity)

@@ -9,6 +9,7 @@ from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.plans.star import Star
 from tunehouse.schema import STAGING_SONGS, WAREHOUSE_TABLES
 from tunehouse.storage import Table, TableSpec, Warehouse
+from tunehouse.storage.scratch import materialize
 
 
 def run_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -33,16 +34,19 @@ def joined_play_counts(plays: DataFrame, artist: DataFrame, song: DataFrame, lim
     The joined rows are never formed: each side is counted and the counts are multiplied. Every
     song gives at least one row, so only the ``limit`` highest ids are paired with names and titles.
     """
-    names = artist.groupBy("artist_id", F.col("name").alias("artist_name")).agg(F.count("*").alias("artist_rows"))
     counts = plays.groupBy("song_id", "artist_id").agg(F.sum("plays").alias("plays"))
-    reported = skew_join(counts, names.select("artist_id").distinct(), "artist_id", "left_semi")
-    last_songs = F.broadcast(reported.select("song_id").distinct().orderBy(F.desc("song_id")).limit(limit))
+    counts = materialize(skew_join(counts, artist.select("artist_id").distinct(), "artist_id", "left_semi"))
+    last_songs = counts.select("song_id").distinct().orderBy(F.desc("song_id")).take(limit)
+    # The song table is sorted by id, so this bound skips nearly all of its files.
+    is_reported = F.col("song_id") >= (last_songs[-1]["song_id"] if last_songs else None)
+
+    names = artist.groupBy("artist_id", F.col("name").alias("artist_name")).agg(F.count("*").alias("artist_rows"))
     titles = (
-        song.join(last_songs, "song_id")
+        song.where(is_reported)
         .groupBy("song_id", F.col("title").alias("song_name"))
         .agg(F.count("*").alias("song_rows"))
     )
-    named = skew_join(counts.join(last_songs, "song_id"), names, "artist_id")
+    named = skew_join(counts.where(is_reported), names, "artist_id")
     return (
         skew_join(named, titles, "song_id", "left")
         .groupBy("song_id", "artist_name", "song_name")
@@ -61,8 +65,8 @@ def table_counts(star: Star) -> DataFrame:
         "users_": star.users,
         "song_": star.song,
     }
-    tagged = union_all(rows.select(F.lit(position).alias("source")) for position, rows in enumerate(tables.values()))
-    return tagged.selectExpr(*[f"count_if(source = {position}) AS `{name}`" for position, name in enumerate(tables)])
+    counts = union_all(rows.agg(F.count("*").alias(name)) for name, rows in tables.items())
+    return counts.agg(*[F.sum(name).alias(name) for name in tables])
 
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
@@ -89,17 +93,23 @@ def describe_tables(warehouse: Warehouse, specs: Iterable[TableSpec] = WAREHOUSE
 def summarize_tables(warehouse: Warehouse, specs: Iterable[TableSpec] = WAREHOUSE_TABLES) -> DataFrame:
     """Per table: its rows, its null cells and the distinct values of the column that names a row."""
 
-    def summarize(spec: TableSpec) -> DataFrame:
+    def tallies(spec: TableSpec) -> DataFrame:
         key = "song_id" if spec is STAGING_SONGS else spec.sort_key
         nulls = " + ".join(f"int(`{name}` IS NULL)" for name in spec.columns)
-        return warehouse.read(spec).selectExpr(
-            f"'{spec.name}' AS table_name",
-            "count(*) AS row_count",
-            f"coalesce(sum({nulls}), 0) AS null_cells",
-            f"count(DISTINCT `{key}`) AS distinct_keys",
-        )
+        rows = warehouse.read(spec).selectExpr(f"string(`{key}`) AS key", "1 AS rows", f"{nulls} AS nulls")
+        # A tally of nothing gives an empty table its row.
+        nothing = warehouse.spark.sql("SELECT string(NULL) AS key, 0 AS rows, 0 AS nulls")
+        return rows.unionByName(nothing).withColumn("table_name", F.lit(spec.name))
 
-    return union_all(map(summarize, specs))
+    return (
+        union_all(map(tallies, specs))
+        .groupBy("table_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("nulls").alias("null_cells"),
+            F.count_distinct("key").alias("distinct_keys"),
+        )
+    )
 
 
 def load_progress(warehouse: Warehouse) -> DataFrame:

@@ -3,15 +3,18 @@
 import datetime
 import uuid
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunehouse.operators.joins import union_all
 from tunehouse.schema import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
 from tunehouse.session import run_together
 from tunehouse.sources.delivery import Feed
 from tunehouse.sources.json_lines import line_faults, screen_lines
 from tunehouse.storage import Draft, Table, Warehouse
+from tunehouse.storage.scratch import materialize
 
 
 class LoadFailed(RuntimeError):
@@ -80,6 +83,18 @@ def load_staging(warehouse: Warehouse, feed: Feed, max_errors: int | None = 0) -
     return table.read()
 
 
+def admit_feeds(warehouse: Warehouse, *feeds: Feed) -> list[DataFrame]:
+    """Record the feeds' faults and return each one's accepted rows, for a job that loads only some of them.
+
+    The lines are parsed once, however often the rows are read. Each row has its ``object_key`` and ``line_no``.
+    """
+    jobs = [partial(materialize, screen_lines(feed.lines, feed.path_map, feed.target)) for feed in feeds]
+    screened = run_together(warehouse.spark, jobs)
+    faults = [line_faults(lines.where("rejected"), feed.path_map, feed.target) for feed, lines in zip(feeds, screened)]
+    record_faults(warehouse, union_all(faults), LoadStamp())
+    return [lines.where("NOT rejected").drop("rejected", "raw_line") for lines in screened]
+
+
 def record_faults(warehouse: Warehouse, faults: DataFrame, stamp: LoadStamp) -> None:
     """Append faults to the load error table. A load that is resumed does not record them again."""
     errors = warehouse.ensure(LOAD_ERRORS)

@@ -35,12 +35,19 @@ def songplay_rows(events: DataFrame, songs: DataFrame) -> DataFrame:
 def matched_pairs(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The fact rows together with the matches that cannot become one.
 
-    ``missing`` lists the required columns that a match lacks, and is empty for a fact row.
+    ``missing`` lists the required columns that a match lacks, and is empty for a fact row. Only
+    the other rows keep the raw ``ts``.
     """
-    listens = with_warehouse_names(events).where(is_listen() & F.col("user_id").isNotNull())
-    pairs = match_tracks(listens, songs).withColumn("start_time", to_start_time(parse_epoch_ms("ts")))
-    missing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in SONGPLAY.required])
-    return pairs.select(*PLAY_COLUMNS, "ts", missing.alias("missing"))
+    # Staging guarantees the song and artist ids, so the rest can be checked before the join.
+    missing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in ("start_time", "session_id")])
+    listens = (
+        with_warehouse_names(events)
+        .where(is_listen() & F.col("user_id").isNotNull())
+        .withColumn("start_time", to_start_time(parse_epoch_ms("ts")))
+        .withColumn("missing", missing)
+        .withColumn("ts", F.expr("IF(missing = '', NULL, ts)"))
+    )
+    return match_tracks(listens, songs).select(*PLAY_COLUMNS, "ts", "missing")
 
 
 def rejected_pairs(pairs: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ duration. A play is a listen with a user id, a session id and a readable time, p
 such catalogue row. The catalogue repeats rows, so one listen can be several plays.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +18,19 @@ TRACK_KEY = ("title", "artist_name", "duration")
 
 
 def with_track_key(listens: DataFrame) -> DataFrame:
-    """Add the track that each listen names, under the catalogue's column names."""
-    return listens.withColumns(
-        {"title": F.col("song"), "artist_name": F.col("artist"), "duration": to_double("length")}
-    )
+    """Add the track that each listen names, under the catalogue's column names.
+
+    An unreadable length gives NaN, which no matchable song has. Were it null, the optimizer would
+    guard the join with a filter that converts every length a second time.
+    """
+    duration = F.coalesce(to_double("length"), F.lit(math.nan))
+    return listens.withColumns({"title": F.col("song"), "artist_name": F.col("artist"), "duration": duration})
 
 
 def matchable_songs(songs: DataFrame) -> DataFrame:
     """The catalogue rows that a listen can match."""
-    return songs.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull() & is_finite("duration"))
+    finite = songs.withColumn("duration", F.when(is_finite("duration"), F.col("duration")))
+    return finite.where(" AND ".join(f"{name} IS NOT NULL" for name in TRACK_KEY))
 
 
 def match_tracks(listens: DataFrame, songs: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ def diagnose_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("flaw").isNotNull(), F.col("flaw"))
         .when(F.col("event_date").isNull(), "bad_ts")
-        .when(F.col("duration").isNull() | ~is_finite("duration"), "bad_length")
+        .when(~is_finite("duration"), "bad_length")
         .when(F.col("artist_rows").isNull(), "unknown_artist")
         .when(F.col("title_rows").isNull(), "unknown_title")
         .when(F.col("track_rows").isNull(), "other_duration")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.operators.joins import union_all
 from tunehouse.plans import star
-from tunehouse.quality import conversions, error_log, matching, profiling
+from tunehouse.quality import conversions, error_log, integrity, matching, profiling
 from tunehouse.schema import ARTIST, SONG, STAGING_TABLES, USERS
 from tunehouse.sources.inputs import LOAD_ERROR_LOG, Inputs
 from tunehouse.storage import Warehouse
@@ -38,6 +38,11 @@ def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(profiling.repeated_keys(rows, spec.name, spec.sort_key) for spec, rows in dimensions)
 
 
+def star_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each dimension, how many plays a join to it would lose and how far it would multiply the rest."""
+    return integrity.audit_joins(star.Star.derived(*Inputs(spark, data_dir).staged))
+
+
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events with their intended types, and show the typed columns and what failed to convert."""
     typed = conversions.type_events(Inputs(spark, data_dir).events)

@@ -137,7 +137,10 @@ SONGPLAY_REJECTS = TableSpec(
 )
 
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
-STAR_TABLES = (SONGPLAY, USERS, SONG, ARTIST, TIME)
+DIMENSIONS = (USERS, SONG, ARTIST, TIME)
+STAR_TABLES = (SONGPLAY, *DIMENSIONS)
 
 # In the order in which a load commits them.
 WAREHOUSE_TABLES = (*STAGING_TABLES, *STAR_TABLES)
+
+ALL_TABLES = (*WAREHOUSE_TABLES, LOAD_ERRORS, SONGPLAY_REJECTS)

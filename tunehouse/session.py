@@ -1,5 +1,6 @@
-"""Starting a Spark session, and running independent Spark jobs side by side in it."""
+"""Starting a Spark session, and keeping its cores busy."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -13,17 +14,28 @@ SETTINGS = {
     # Hot join keys and hot output partitions are split at run time by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Catalogue files hold one song each. At the default of 4 MB a task would read only 32 of them.
+    "spark.sql.files.openCostInBytes": "512k",
     # Noting the Python call site of every column expression triples the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# Below this many rows, another task costs more than it saves.
+_MIN_ROWS_PER_TASK = 20_000
+
 
 def start_session(app_name: str = "tunehouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on its time zone or its ANSI mode."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many tasks to share ``rows`` between: one per core, or more if each would exceed ``rows_per_task``."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _MIN_ROWS_PER_TASK)
+    return max(1, busy_cores, math.ceil(rows / rows_per_task))
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent jobs at once, so that the tail of one does not leave the cluster idle.
 

@@ -20,13 +20,9 @@ class Feed:
     path_map: PathMap
     target: TableSpec
 
-    def accepted(self) -> DataFrame:
-        """The rows that load, each with the ``object_key`` and ``line_no`` that it came from."""
-        return accepted_rows(self.lines, self.path_map, self.target)
-
     def rows(self) -> DataFrame:
-        """The rows that load, with the staging table's columns only."""
-        return self.accepted().drop("object_key", "line_no")
+        """The rows that load, with the staging table's columns."""
+        return accepted_rows(self.lines, self.path_map, self.target).drop("object_key", "line_no")
 
 
 @dataclass(frozen=True)

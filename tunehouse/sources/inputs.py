@@ -49,9 +49,13 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def path(self, spec: TableSpec) -> str:
+        """Where a table is: one Parquet file, or a folder of them."""
+        return f"{self.data_dir}/{spec.name}.parquet"
+
     def read(self, spec: TableSpec) -> DataFrame:
         """Any input table."""
-        return self.spark.read.schema(spec.ddl).parquet(f"{self.data_dir}/{spec.name}.parquet")
+        return self.spark.read.schema(spec.ddl).parquet(self.path(spec))
 
     @property
     def events(self) -> DataFrame:

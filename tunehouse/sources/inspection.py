@@ -1,12 +1,13 @@
 """Looking at a delivery before it is loaded."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.functions.columns import computed_once
-from tunehouse.functions.json_text import object_fields, parse_object, value_type
+from tunehouse.functions.epoch import parse_epoch_ms, to_date
+from tunehouse.functions.json_text import first_key, object_fields, object_texts, value_type
 from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.operators.numbering import number_rows
 from tunehouse.schema import STAGING_EVENTS
@@ -23,6 +24,7 @@ COMBINED_RECORDS = TableSpec(
 )
 
 _PATH_HITS = TableSpec("path_hits", {"map_name": "string", "position": "int", "text": "string"})
+_SEEN_KEYS = TableSpec("seen_keys", {"map_name": "string", "object_key": "string", "json_key": "string"})
 
 
 def list_sources(objects: DataFrame, prefixes: Sequence[str]) -> DataFrame:
@@ -57,6 +59,19 @@ def reconcile_delivery(objects: DataFrame, lines: DataFrame) -> DataFrame:
     return listed.join(read, "object_key", "full").fillna(0, ["lines_read", "bytes_read"]).withColumn("status", status)
 
 
+def measure_lateness(objects: DataFrame, events: DataFrame) -> DataFrame:
+    """Delivered events and their files by ``days_late``: the days from an event to its file's arrival.
+
+    It is null if the event has no readable time or its ``object_key`` is not listed.
+    """
+    per_day = events.groupBy("object_key", to_date(parse_epoch_ms("ts")).alias("event_date")).count()
+    return (
+        per_day.join(objects, "object_key", "left")
+        .groupBy(F.datediff(F.col("last_modified").cast("date"), "event_date").alias("days_late"))
+        .agg(F.sum("count").alias("events"), F.count_distinct("object_key").alias("files"))
+    )
+
+
 def values_per_file(lines: DataFrame, path: str, name: str) -> DataFrame:
     """The distinct values at a JSON path in each file, null included, with their numbers of lines."""
     records = mapped_values(lines, PathMap(name, "", "", [path])).where("texts IS NOT NULL")
@@ -68,7 +83,7 @@ def profile_json_keys(lines: DataFrame) -> DataFrame:
     records = lines.select(
         F.substring_index("object_key", "/", 1).alias("source"),
         "raw_line",
-        computed_once(object_fields(parse_object("raw_line"), "variant")).alias("fields"),
+        computed_once(object_fields("raw_line")).alias("fields"),
     ).where("fields IS NOT NULL")
     entries = records.select("source", "raw_line", F.posexplode_outer("fields").alias("position", "json_key", "value"))
     # Each record is counted at its first entry, or at the null entry that stands for an empty object.
@@ -106,7 +121,7 @@ def combine_records(lines: DataFrame) -> DataFrame:
     The fields are a map of text rather than columns, since keys can differ by case alone and
     there is no bound on how many there are.
     """
-    fields = computed_once(object_fields(parse_object("raw_line"), "string")).alias("fields")
+    fields = computed_once(object_texts("raw_line")).alias("fields")
     records = lines.select("object_key", "line_no", fields).where("fields IS NOT NULL")
     return number_rows(records, "row_index", order=["object_key", "line_no"])
 
@@ -128,8 +143,7 @@ def field_coverage(records: DataFrame, shown_keys: Sequence[str]) -> DataFrame:
 def audit_path_maps(settings: DataFrame, log_lines: DataFrame, song_lines: DataFrame) -> DataFrame:
     """Per path of every map: in how many records it finds a value. A dead path loads only nulls."""
     values = [_PATH_HITS.empty(settings.sparkSession)]
-    for path_map in read_path_maps(settings):
-        lines = log_lines if path_map.target_table == STAGING_EVENTS.name else song_lines
+    for path_map, lines in _maps_with_lines(settings, log_lines, song_lines):
         values.append(
             mapped_values(lines, path_map).select(
                 F.lit(path_map.map_name).alias("map_name"), F.posexplode("texts").alias("position", "text")
@@ -153,3 +167,26 @@ def audit_path_maps(settings: DataFrame, log_lines: DataFrame, song_lines: DataF
             "records > 0 AND found = 0 AS is_dead",
         )
     )
+
+
+def unmapped_keys(settings: DataFrame, log_lines: DataFrame, song_lines: DataFrame) -> DataFrame:
+    """Per map, the top-level keys in its files that none of its paths reads, and the first file with each."""
+    seen = [_SEEN_KEYS.empty(settings.sparkSession)]
+    keys = F.explode(F.map_keys(object_fields("raw_line"))).alias("json_key")
+    for path_map, lines in _maps_with_lines(settings, log_lines, song_lines):
+        mapped = [key for key in map(first_key, path_map.jsonpaths) if key is not None]
+        entries = lines.select(F.lit(path_map.map_name).alias("map_name"), "object_key", keys)
+        seen.append(entries.where(~F.col("json_key").isin(mapped)))
+    return (
+        union_all(seen)
+        .groupBy("map_name", "json_key")
+        .agg(F.count("*").alias("records"), F.min("object_key").alias("first_file"))
+    )
+
+
+def _maps_with_lines(
+    settings: DataFrame, log_lines: DataFrame, song_lines: DataFrame
+) -> Iterator[tuple[PathMap, DataFrame]]:
+    for path_map in read_path_maps(settings):
+        lines = log_lines if path_map.target_table == STAGING_EVENTS.name else song_lines
+        yield path_map, lines.where(F.col("object_key").startswith(path_map.key_prefix))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.functions.columns import computed_once
-from tunehouse.functions.json_text import values_at
+from tunehouse.functions.json_text import parse_for, values_at
 from tunehouse.functions.text import to_finite_double, to_int
 from tunehouse.operators.joins import union_all
 from tunehouse.schema import MAX_TEXT_BYTES
@@ -34,7 +34,8 @@ _NUMBER_READERS = {"int": to_int, "double": to_finite_double}
 def mapped_values(lines: DataFrame, path_map: PathMap) -> DataFrame:
     """The map's lines with ``texts``: the text at each path, or null for a line that is no JSON object."""
     wanted = lines.where(F.col("object_key").startswith(path_map.key_prefix) & (F.trim("raw_line") != ""))
-    return wanted.select(*LINE_COLUMNS, computed_once(values_at("raw_line", path_map.jsonpaths)).alias("texts"))
+    parsed = wanted.withColumn("parsed", computed_once(parse_for("raw_line", path_map.jsonpaths)))
+    return parsed.select(*LINE_COLUMNS, values_at("parsed", "raw_line", path_map.jsonpaths).alias("texts"))
 
 
 def screen_lines(lines: DataFrame, path_map: PathMap, spec: TableSpec) -> DataFrame:
@@ -103,7 +104,8 @@ def _checked(lines: DataFrame, path_map: PathMap, spec: TableSpec) -> DataFrame:
     is_rejected = F.coalesce(F.exists(_fault_codes(spec), F.isnotnull), F.lit(True))
     judged = mapped_values(lines, path_map).withColumn("rejected", computed_once(is_rejected))
     texts = judged.selectExpr("*", *[f"texts[{position}] AS `{name}`" for position, name in enumerate(spec.columns)])
-    return texts.withColumns({name: _NUMBER_READERS[kind](name) for name, kind in spec.columns.items() if kind != "string"})
+    numbers = {name: _NUMBER_READERS[kind](name) for name, kind in spec.columns.items() if kind != "string"}
+    return texts.withColumns(numbers)
 
 
 def _fault_codes(spec: TableSpec) -> Column:

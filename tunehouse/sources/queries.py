@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunehouse.schema import STAGING_SONGS
+from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS
 from tunehouse.sources import inspection
 from tunehouse.sources.inputs import PATH_MAPS, SOURCE_OBJECTS, Inputs
-from tunehouse.sources.json_lines import load_by_path_maps
+from tunehouse.sources.json_lines import accepted_rows, load_by_path_maps
 from tunehouse.sources.path_maps import EVENT_MAP, SONG_MAP, read_path_maps
 from tunehouse.storage import Warehouse
 
@@ -22,6 +22,13 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.reconcile_delivery(inputs.read(SOURCE_OBJECTS), inputs.log_lines.unionByName(inputs.song_lines))
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days events take to arrive, which tells how long a day's figures keep changing."""
+    inputs = Inputs(spark, data_dir)
+    events = accepted_rows(inputs.log_lines, EVENT_MAP, STAGING_EVENTS)
+    return inspection.measure_lateness(inputs.read(SOURCE_OBJECTS), events)
+
+
 def users_per_log_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user ids in each raw log file, to spot empty and missing ones before a load."""
     return inspection.values_per_file(Inputs(spark, data_dir).log_lines, "$['userId']", "user_id")
@@ -50,3 +57,9 @@ def path_map_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each configured path finds a value, which exposes misspelled paths."""
     inputs = Inputs(spark, data_dir)
     return inspection.audit_path_maps(inputs.read(PATH_MAPS), inputs.log_lines, inputs.song_lines)
+
+
+def unmapped_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered JSON keys that each path map ignores, which exposes new and misspelled fields."""
+    inputs = Inputs(spark, data_dir)
+    return inspection.unmapped_keys(inputs.read(PATH_MAPS), inputs.log_lines, inputs.song_lines)

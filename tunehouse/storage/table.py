@@ -147,6 +147,10 @@ class Table:
         replaced = {*map(_partition_of, written), *map(str, also_clear)}
         self._commit([*(folder for folder in stored if _partition_of(folder) not in replaced), *written], notes)
 
+    def restore(self, version: int) -> None:
+        """Commit the rows and notes of an earlier version again, undoing what came after it."""
+        self._log.commit(self._log.read(version))
+
     def unused_folders(self) -> list[str]:
         """The paths of writes that the table does not name: replaced, dropped or not committed."""
         used = {folder.split("/")[0] for folder in self._log.latest.get("folders", [])}

@@ -2,12 +2,12 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunehouse.events import is_listen, timed_events
-from tunehouse.functions.epoch import HOUR_MS, to_timestamp, to_week_start
+from tunehouse.functions.epoch import HOUR_MS, to_date, to_timestamp, to_week_start
 from tunehouse.functions.http import is_error_status
 from tunehouse.functions.text import is_filled
 from tunehouse.storage import TableSpec, Warehouse
@@ -24,7 +24,9 @@ HOURLY_ACTIVITY = TableSpec(
 )
 
 # A digest of everything that has been counted: each distinct event, and each user in each hour and level.
-COUNTED = TableSpec("hourly_activity_counted", {"week": "date", "digest": "binary"}, partition_by="week")
+COUNTED = TableSpec(
+    "hourly_activity_counted", {"week": "date", "day": "date", "digest": "binary"}, sort_key="day", partition_by="week"
+)
 
 
 def track_hourly_activity(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -36,16 +38,18 @@ def track_hourly_activity(events: DataFrame, warehouse: Warehouse) -> DataStream
         counted = warehouse.table(COUNTED)
         if batch.is_in(counted):
             return
-        tallies, measured = materialize_measured(batch.rows.distinct(), weeks=F.collect_set("week"))
-        weeks = measured["weeks"]
-        # With the batch on the small side of a semi-join, the stored digests are scanned but not shuffled.
-        known = counted.read(weeks).select("digest").join(tallies.select("digest"), "digest", "left_semi")
+        tallies, touched = materialize_measured(
+            batch.rows.distinct(), weeks=F.collect_set("week"), days=F.collect_set("day")
+        )
+        # Only the batch's days are read, and the semi-join leaves no more digests than the batch has.
+        stored = counted.read(touched["weeks"]).where(F.col("day").isin(touched["days"]))
+        known = stored.select("digest").join(tallies.select("digest"), "digest", "left_semi")
         new = tallies.join(known, "digest", "left_anti")
 
         # The digests are committed last: until then, a repeat of the batch finds the same rows new.
         draft = counted.write(new)
-        increments = replace(batch, rows=counted.preview(draft).drop("digest"))
-        merge_batch(warehouse.table(HOURLY_ACTIVITY), increments, _add_up, weeks)
+        increments = replace(batch, rows=counted.preview(draft).drop("day", "digest"))
+        merge_batch(warehouse.table(HOURLY_ACTIVITY), increments, _add_up, touched["weeks"])
         counted.append(draft, batch=batch.token)
 
     return each_batch(_tallies(events), warehouse, HOURLY_ACTIVITY.name, add_new)
@@ -61,13 +65,14 @@ def _tallies(events: DataFrame) -> DataFrame:
     timed = timed_events(events)
     slotted = timed.withColumns({"week": to_week_start("ms"), "hour_start": to_timestamp("ms", HOUR_MS)})
 
-    def tally(identity: list[str], **counts):
+    def tally(identity: list[str], **counts: Column) -> Column:
         digest = F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256)).alias("digest")
-        return F.struct(digest, *[F.when(counts.get(name, F.lit(False)), 1).otherwise(0).alias(name) for name in _COUNTS])
+        ones = [F.when(counts.get(name, F.lit(False)), 1).otherwise(0).alias(name) for name in _COUNTS]
+        return F.struct(digest, *ones)
 
     event = tally(timed.columns, events=F.lit(True), listens=is_listen(), errors=is_error_status("status"))
     user = tally(["hour_start", "level", "user_id"], users=is_filled("user_id"))
-    return slotted.select(*_SLOT, F.inline(F.array(event, user)))
+    return slotted.select(*_SLOT, to_date("ms").alias("day"), F.inline(F.array(event, user)))
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

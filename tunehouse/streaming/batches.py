@@ -25,8 +25,11 @@ class Batch:
         return table.notes.get("batch") == self.token
 
     def distinct_values(self, value: Column) -> list:
-        """The values that an expression takes in the batch. Meant for partition values, which are few."""
-        return self.rows.select(value.alias("value")).agg(F.collect_set("value")).first()[0]
+        """The values that an expression takes in the batch. Meant for partition values, which are few.
+
+        The rows stay cached until the batch ends, since the caller goes on to read them again.
+        """
+        return self.rows.persist().select(value.alias("value")).agg(F.collect_set("value")).first()[0]
 
 
 def each_batch(rows: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Batch], None]) -> DataStreamWriter:
@@ -34,7 +37,10 @@ def each_batch(rows: DataFrame, warehouse: Warehouse, name: str, apply: Callable
 
     def on_batch(batch_rows: DataFrame, batch_id: int) -> None:
         query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(Batch(batch_rows, f"{query_id}/{batch_id}"))
+        try:
+            apply(Batch(batch_rows, f"{query_id}/{batch_id}"))
+        finally:
+            batch_rows.unpersist()
 
     return rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunehouse.sources.inputs import Inputs
+from tunehouse.schema import STAGING_EVENTS
+from tunehouse.sources.inputs import LOG_LINES, Inputs
 from tunehouse.storage import Warehouse
 from tunehouse.streaming import activity, attribution, ingest, sessions, trending, users
 from tunehouse.streaming.batches import run_to_end
@@ -12,47 +13,47 @@ from tunehouse.streaming.replay import replay
 def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw event log continuously, and count each file's staged rows and quarantined lines."""
     warehouse = Warehouse.fresh(spark)
-    run_to_end(ingest.stage_lines(replay(Inputs(spark, data_dir).log_lines), warehouse))
+    run_to_end(ingest.stage_lines(replay(Inputs(spark, data_dir), LOG_LINES), warehouse))
     return ingest.staged_per_file(warehouse)
 
 
 def stream_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play facts made continuously by matching arriving events to the stored catalogue."""
     warehouse, inputs = Warehouse.fresh(spark), Inputs(spark, data_dir)
-    run_to_end(ingest.record_plays(replay(inputs.events), inputs.songs, warehouse))
+    run_to_end(ingest.record_plays(replay(inputs, STAGING_EVENTS), inputs.songs, warehouse))
     return warehouse.read(ingest.LIVE_SONGPLAY)
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every user, kept up to date from the event stream."""
     warehouse = Warehouse.fresh(spark)
-    run_to_end(users.track_users(replay(Inputs(spark, data_dir).events), warehouse))
+    run_to_end(users.track_users(replay(Inputs(spark, data_dir), STAGING_EVENTS), warehouse))
     return users.live_users(warehouse)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly counts of events, listens, errors and users by level, with re-sent events removed."""
     warehouse = Warehouse.fresh(spark)
-    run_to_end(activity.track_hourly_activity(replay(Inputs(spark, data_dir).events), warehouse))
+    run_to_end(activity.track_hourly_activity(replay(Inputs(spark, data_dir), STAGING_EVENTS), warehouse))
     return activity.hourly_activity(warehouse)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listening sessions that end after a pause of over 30 minutes, merged when late events bridge them."""
     warehouse = Warehouse.fresh(spark)
-    run_to_end(sessions.track_sessions(replay(Inputs(spark, data_dir).events), warehouse))
+    run_to_end(sessions.track_sessions(replay(Inputs(spark, data_dir), STAGING_EVENTS), warehouse))
     return sessions.listening_sessions(warehouse)
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played songs of the last 24 hours, for every six hours of event time."""
     warehouse, inputs = Warehouse.fresh(spark), Inputs(spark, data_dir)
-    run_to_end(trending.track_window_plays(replay(inputs.events), inputs.songs, warehouse))
+    run_to_end(trending.track_window_plays(replay(inputs, STAGING_EVENTS), inputs.songs, warehouse))
     return trending.trending_songs(warehouse)
 
 
 def stream_upgrade_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted upgrade with the views of the upgrade page that led to it, whichever arrived first."""
     warehouse = Warehouse.fresh(spark)
-    run_to_end(attribution.track_attributions(replay(Inputs(spark, data_dir).events), warehouse))
+    run_to_end(attribution.track_attributions(replay(Inputs(spark, data_dir), STAGING_EVENTS), warehouse))
     return attribution.upgrade_attributions(warehouse)

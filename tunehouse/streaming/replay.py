@@ -1,20 +1,26 @@
-"""Replaying a stored table as a stream, to backfill a streaming job or to try one out."""
+"""Replaying an input table as a stream, to backfill a streaming job or to try one out."""
 
 import math
 
 from pyspark.sql import DataFrame
 
+from tunehouse.sources.inputs import Inputs
+from tunehouse.storage import TableSpec
 from tunehouse.storage.scratch import fresh_location
 
 _FILES_PER_BATCH = 4
 
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """The rows, unchanged, as a file stream with their schema that arrives in about ``batches`` parts."""
-    spark = rows.sparkSession
-    folder = fresh_location(spark, "replay")
-    rows_per_file = math.ceil(rows.count() / (batches * _FILES_PER_BATCH))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
-    return reader.parquet(folder)
+def replay(inputs: Inputs, spec: TableSpec, batches: int = 3) -> DataFrame:
+    """The table as a file stream with its declared schema, arriving in about ``batches`` parts.
+
+    A stream takes whole files. It reads the table's own, unless there are too few to share out;
+    the rows are then first copied, unchanged, into smaller files.
+    """
+    spark, folder, rows = inputs.spark, inputs.path(spec), inputs.read(spec)
+    if len(rows.inputFiles()) < batches:
+        folder = fresh_location(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / _FILES_PER_BATCH)).parquet(folder)
+        rows = spark.read.schema(spec.ddl).parquet(folder)
+    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
+    return spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -1,5 +1,7 @@
 """Trending songs: plays in 24-hour windows that begin every six hours of event time."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,6 +10,7 @@ from tunehouse.functions.epoch import DAY_MS, HOUR_MS, to_timestamp, to_week_sta
 from tunehouse.operators.numbering import top_per_group
 from tunehouse.plays import weighted_plays
 from tunehouse.storage import TableSpec, Warehouse
+from tunehouse.storage.scratch import materialize_measured
 from tunehouse.streaming.batches import Batch, each_batch, merge_batch
 
 WINDOW_MS = DAY_MS
@@ -24,18 +27,11 @@ WINDOW_PLAYS = TableSpec(
 def track_window_plays(events: DataFrame, songs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Add each batch's plays to the stored counts of the windows they fall in."""
     warehouse.ensure(WINDOW_PLAYS)
-    latest = F.col("ms") - F.col("ms") % SLIDE_MS
-    starts = F.sequence(latest - WINDOW_MS + SLIDE_MS, latest, F.lit(SLIDE_MS))
-    plays = (
-        weighted_plays(events, songs)
-        .withColumn("start_ms", F.explode(starts))
-        .select(
-            to_week_start("start_ms").alias("week"), to_timestamp("start_ms").alias("window_start"), "song_id", "plays"
-        )
-    )
+    plays = weighted_plays(events, songs).selectExpr(f"ms - ms % {SLIDE_MS} AS last_start", "song_id", "plays")
 
     def add(batch: Batch) -> None:
-        merge_batch(warehouse.table(WINDOW_PLAYS), batch, _add_up)
+        counts, measured = materialize_measured(_per_window(batch.rows), weeks=F.collect_set("week"))
+        merge_batch(warehouse.table(WINDOW_PLAYS), replace(batch, rows=counts), _add_up, measured["weeks"])
 
     return each_batch(plays, warehouse, WINDOW_PLAYS.name, add)
 
@@ -47,5 +43,14 @@ def trending_songs(warehouse: Warehouse, limit: int = 10) -> DataFrame:
     return top.select("window_start", "song_rank", "song_id", "plays")
 
 
+def _per_window(plays: DataFrame) -> DataFrame:
+    """Count plays by the last window that they fall in, then copy the counts to the earlier ones."""
+    starts = F.sequence(F.col("last_start") - WINDOW_MS + SLIDE_MS, "last_start", F.lit(SLIDE_MS))
+    counts = plays.groupBy("last_start", "song_id").agg(F.sum("plays").alias("plays"))
+    return counts.withColumn("start", F.explode(starts)).select(
+        to_week_start("start").alias("week"), to_timestamp("start").alias("window_start"), "song_id", "plays"
+    )
+
+
 def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy("week", "window_start", "song_id").agg(F.sum("plays").alias("plays"))
