@@ -27,7 +27,8 @@ def listening_shares(events: DataFrame) -> DataFrame:
 def train(warehouse: Warehouse, users: DataFrame, segments: int = 6, seed: int = 7) -> None:
     """Cluster :func:`listening_shares` and save the centres. Fewer distinct users give fewer segments."""
     centres = [[1 / len(SHARES)] * len(SHARES)]
-    if not users.isEmpty():
+    segments = users.select(*SHARES).distinct().limit(segments).count()
+    if segments > 1:
         vectors = users.select(array_to_vector(F.array(*SHARES)).alias("features"))
         fitted = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3).fit(vectors)
         # Numbered by their busiest block, so that retraining tends to keep a segment's number.
