@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.sessions import settings
-from tunehouse.functions import epoch, geo, http, text
+from tunehouse.functions import columns, epoch, geo, http, text
 
 
 def apply(spark, function, inputs, kind="string"):
@@ -62,3 +62,9 @@ def test_distance_is_short_across_the_date_line(spark):
         return geo.great_circle_km(F.lit(0.0), F.lit(179.5), F.lit(0.0), longitude)
 
     assert apply(spark, from_east, [-179.5, -0.5], "double") == pytest.approx([111.195, 20015.087], abs=1e-3)
+
+
+def test_fingerprints_tell_apart_nulls_empty_text_and_shifted_values(spark):
+    pairs = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
+    frame = rows.values(spark, "one string, two string", pairs * 2)
+    assert frame.select(columns.fingerprint(frame.columns)).distinct().count() == len(pairs)

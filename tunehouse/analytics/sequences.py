@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunehouse.events import SESSION_KEY, is_listen, session_events
+from tunehouse.events import SESSION_KEY, distinct_events, is_listen, session_events
 from tunehouse.functions.epoch import HOUR_MS, SECOND_MS, period_number
 from tunehouse.functions.text import to_finite_double
 from tunehouse.operators.numbering import rank_in_group
@@ -76,4 +76,5 @@ def song_transitions(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def _session_listens(events: DataFrame) -> DataFrame:
-    return session_events(events.where(is_listen()).distinct())
+    listens = distinct_events(events.where(is_listen()), "userid", "sessionid", "ts", "artist", "song", "length")
+    return session_events(listens)

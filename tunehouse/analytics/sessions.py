@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunehouse.events import SESSION_KEY, is_listen, session_events
+from tunehouse.events import SESSION_KEY, distinct_events, is_listen, session_events
 from tunehouse.functions.epoch import HOUR_MS, period_number, to_timestamp
 from tunehouse.functions.text import digits_to_bigint, empty_to_null
 from tunehouse.operators.sequences import running_total
@@ -14,7 +14,7 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
     """Per session: its span, listens, entry and exit pages, and the gaps in its event numbers."""
     first, last = F.min(F.struct("ms", "page")), F.max(F.struct("ms", "page"))
     return (
-        session_events(events.distinct())
+        session_events(distinct_events(events, "userid", "sessionid", "ts", "page", "iteminsession"))
         .withColumn("item", digits_to_bigint("item_in_session", 9))
         .groupBy(*SESSION_KEY)
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunehouse.events import is_listen, timed_events
+from tunehouse.events import distinct_events, is_listen, timed_events
 from tunehouse.functions.epoch import DAY_MS, HOUR_MS, SECOND_MS, period_number, to_date, to_timestamp, weekday_from_sunday
 from tunehouse.functions.http import client_app, client_platform, is_error_status
 from tunehouse.functions.text import empty_to_null, to_double
@@ -58,7 +58,7 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     Starts and ends are netted per second, so a day has at most 86,401 rows when it is swept.
     """
     tracks = (
-        timed_events(events.where(is_listen()).distinct())
+        timed_events(distinct_events(events.where(is_listen()), "ts", "length"))
         .select(period_number("ms", SECOND_MS).alias("start"), to_double("length").alias("length"))
         .where(F.col("length").between(1, _DAY_SECONDS))
         .selectExpr(f"start div {_DAY_SECONDS} AS first_day", f"start % {_DAY_SECONDS} AS begin", "floor(length) AS whole")

@@ -106,7 +106,7 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.view == "sizes":
         rows = list_sources(files.list_objects(spark, args.source, args.prefix), [args.prefix])
     elif args.view == "lines":
-        rows = files.scan_lines(spark, args.source, args.prefix).select("object_key", "raw_line")
+        rows = files.scan_lines(spark, args.source, args.prefix)
     else:
         rows = files.infer_records(spark, args.source, args.prefix)
         rows.printSchema()

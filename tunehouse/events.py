@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunehouse.functions.columns import fingerprint
 from tunehouse.functions.epoch import is_epoch_ms, to_timestamp
 from tunehouse.functions.text import is_filled
 
@@ -35,6 +36,14 @@ def is_paid() -> Column:
     return F.col("level") == PAID_LEVEL
 
 
+def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of the events, where events that are equal in all their columns count once.
+
+    The other columns are shuffled as a fingerprint, which is a fraction of their size.
+    """
+    return events.select(*columns, fingerprint(events.columns).alias("_event")).distinct().drop("_event")
+
+
 def with_warehouse_names(events: DataFrame) -> DataFrame:
     """Staged events under the column names of the derived tables: ``user_id`` for ``userid`` and so on."""
     return events.withColumnsRenamed(_WAREHOUSE_NAMES)

@@ -1,10 +1,14 @@
 """Small helpers for building column expressions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+FINGERPRINT_TYPE = "struct<high:bigint,low:bigint>"
+
 
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -18,3 +22,13 @@ def computed_once(value: Column) -> Column:
     many times over. It leaves the output of a generator alone.
     """
     return F.explode(F.array(value))
+
+
+def fingerprint(names: Sequence[str]) -> Column:
+    """128 bits that stand for the values of the columns, so that wide rows can be compared cheaply.
+
+    Among a trillion different rows, the chance that any two share a fingerprint is about 1e-15.
+    """
+    # The hash passes over nulls, so it is also told which columns are null.
+    cells = ", ".join(f"`{name}` IS NULL, `{name}`" for name in names)
+    return F.expr(f"named_struct('high', xxhash64(1, {cells}), 'low', xxhash64(2, {cells}))")

@@ -67,17 +67,22 @@ def values_at(parsed: str, line: str, paths: Sequence[str | None]) -> Column:
         texts = _as_texts(F.array(*values).cast("array<variant>"), F.lit(list(paths)).cast("array<string>"), line)
         return F.when(F.col(parsed).isNotNull(), texts)
 
+    # ``from_json`` passes fractions through a double, which turns 1540919166796.5 into
+    # 1.5409191667965E12. One that it may have respelled is read again, as a decimal.
+    fields = [f"{parsed}.{name}" for name in _field_names(paths)]
+    doubts = [f"{text} < ':' AND contains({text}, '.') AND NOT contains({line}, {text} || ',')" for text in fields]
+    doubted_paths = F.zip_with(F.expr(f"array({', '.join(doubts)})"), F.lit(list(paths)), F.when)
+
     def as_written(text: Column, path: Column) -> Column:
-        # ``from_json`` passes fractions through a double, which turns 1540919166796.5 into
-        # 1.5409191667965E12. One that it may have respelled is read again, as a decimal.
-        is_fraction = (text < ":") & text.contains(".")
-        in_doubt = is_fraction & ~F.col(line).contains(F.concat(text, F.lit(",")))
         reread = _as_texts(F.array(F.try_variant_get(F.try_parse_json(line), path, "variant")), F.array(path), line)
-        return F.when(in_doubt, F.coalesce(reread[0], text)).otherwise(text)
+        return F.coalesce(F.when(path.isNotNull(), reread[0]), text)
 
-    texts = F.expr(f"array({', '.join(f'{parsed}.{name}' for name in _field_names(paths))})")
-    is_object = F.expr(f"{parsed} IS NOT NULL AND {parsed}.broken IS NULL")
-    return F.when(is_object, F.zip_with(texts, F.lit(list(paths)), as_written))
+    texts = F.expr(f"array({', '.join(fields)})")
+    return (
+        F.when(F.expr(f"{parsed} IS NULL OR {parsed}.broken IS NOT NULL"), None)
+        .when(F.expr(" OR ".join(doubts)), F.zip_with(texts, doubted_paths, as_written))
+        .otherwise(texts)
+    )
 
 
 def value_type(value: Column, line: Column, key: Column) -> Column:

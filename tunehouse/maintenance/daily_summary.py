@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.events import is_listen, is_paid, timed_events
+from tunehouse.functions.columns import fingerprint
 from tunehouse.functions.epoch import to_date
 from tunehouse.functions.text import empty_to_null
+from tunehouse.schema import STAGING_EVENTS
 from tunehouse.storage import TableSpec, Warehouse
 from tunehouse.storage.scratch import materialize_measured
 
@@ -37,7 +39,9 @@ def refresh_daily_summary(warehouse: Warehouse, staged: DataFrame, delivered: Da
 
 
 def _dated(events: DataFrame) -> DataFrame:
-    return timed_events(events).withColumn("event_date", to_date("ms")).drop("ms")
+    """What the summary needs of each event, with a fingerprint that tells repeats."""
+    marked = timed_events(events.withColumn("event", fingerprint(list(STAGING_EVENTS.columns))))
+    return marked.select(to_date("ms").alias("event_date"), "event", "page", "level", "user_id")
 
 
 def _summarize(events: DataFrame) -> DataFrame:

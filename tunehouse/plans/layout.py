@@ -1,7 +1,8 @@
 """Strict distribution: every value of a table's distribution key in exactly one sorted file.
 
-Ordinary writes gather equal keys too, but split a key that outgrows a file. The strict layout is
-for consumers that rely on finding a key in one place, and makes a hot key one large file.
+A load only sorts each staging file, since no warehouse job gains from more and a shuffle of all
+events is dear. The strict layout is for consumers that rely on finding a key in one place. By its
+nature it makes a hot key one large file.
 """
 
 from pyspark.sql import DataFrame, Window

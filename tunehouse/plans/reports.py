@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunehouse.functions.columns import fingerprint
 from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.plans.star import Star
 from tunehouse.schema import STAGING_SONGS, WAREHOUSE_TABLES
@@ -130,8 +131,8 @@ def growth_since(table: Table, version: int) -> DataFrame:
     """One row: the table's rows at an earlier version and now, and how many differ apart from their ids."""
     before, added = table.split_at(version)
     rows = before.withColumn("_is_old", F.lit(True)).unionByName(added.withColumn("_is_old", F.lit(False)))
-    content = [name for name in table.spec.columns if name != table.spec.identity]
-    copies = rows.groupBy(*content).agg(F.count_if("_is_old").alias("_old"), F.count("*").alias("_all"))
+    content = fingerprint([name for name in table.spec.columns if name != table.spec.identity])
+    copies = rows.groupBy(content).agg(F.count_if("_is_old").alias("_old"), F.count("*").alias("_all"))
     return copies.selectExpr(
         f"'{table.spec.name}' AS table_name",
         "coalesce(sum(_old), 0) AS rows_before",

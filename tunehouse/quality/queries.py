@@ -1,13 +1,16 @@
 """The data quality checks run on a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.operators.joins import union_all
 from tunehouse.plans import star
 from tunehouse.quality import conversions, error_log, integrity, matching, profiling
-from tunehouse.schema import ARTIST, SONG, STAGING_TABLES, USERS
+from tunehouse.schema import ARTIST, DIMENSIONS, SONG, STAGING_TABLES, USERS
 from tunehouse.sources.inputs import LOAD_ERROR_LOG, Inputs
 from tunehouse.storage import Warehouse
+from tunehouse.storage.scratch import materialize
 
 
 def recent_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,9 @@ def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dimension, how many plays a join to it would lose and how far it would multiply the rest."""
-    return integrity.audit_joins(star.Star.derived(*Inputs(spark, data_dir).staged))
+    tables = star.Star.derived(*Inputs(spark, data_dir).staged)
+    plays = materialize(tables.songplay.select(*[spec.sort_key for spec in DIMENSIONS]))
+    return integrity.audit_joins(replace(tables, songplay=plays, time=star.time_rows(plays)))
 
 
 def typed_events(spark: SparkSession, data_dir: str) -> DataFrame:

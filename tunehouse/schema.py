@@ -30,6 +30,7 @@ STAGING_EVENTS = TableSpec(
     },
     required=("ts",),
     sort_key="ts",
+    sort_per_file=True,
     distribution_key="ts",
 )
 
@@ -49,6 +50,7 @@ STAGING_SONGS = TableSpec(
     },
     required=("artist_id", "song_id"),
     sort_key="artist_id",
+    sort_per_file=True,
     distribution_key="artist_id",
 )
 
@@ -67,6 +69,8 @@ SONGPLAY = TableSpec(
     },
     required=("start_time", "user_id", "song_id", "artist_id", "session_id"),
     sort_key="songplay_id",
+    # Ids are handed out file by file, so each file holds whole ranges of them already.
+    sort_per_file=True,
     identity="songplay_id",
 )
 

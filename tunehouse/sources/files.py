@@ -25,7 +25,7 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """
     folder = Folder(spark, root)
     return _scan(spark, folder, prefix, "binaryFile").select(
-        _object_key(folder),
+        _object_key(folder, "_metadata.file_path"),
         F.lit(folder.location).alias("bucket"),
         F.col("length").alias("size_bytes"),
         to_timestamp(F.unix_millis("modificationTime")).alias("last_modified"),
@@ -33,18 +33,9 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """Every line under the prefix, as ``object_key``, ``raw_line``, ``split_start`` and ``read_order``.
-
-    A large file is read in many splits. The last two columns together order a file's lines.
-    """
+    """Every line under the prefix, as ``object_key`` and ``raw_line``, read only when asked for."""
     folder = Folder(spark, root)
-    return _scan(spark, folder, prefix, "text").select(
-        _object_key(folder),
-        F.col("value").alias("raw_line"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        # Safe to run again here: a file split always yields its lines in the same order.
-        F.monotonically_increasing_id().alias("read_order"),
-    )
+    return _placed_lines(spark, folder, prefix).select(_object_key(folder), "raw_line")
 
 
 def read_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
@@ -53,29 +44,33 @@ def read_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     The files are read once, into the shared folder; later steps see a few large files instead of
     millions of small ones. Lines are numbered split by split, so no file has to fit one task.
     """
-    lines = materialize(scan_lines(spark, root, prefix))
-    before = Window.partitionBy("object_key").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("lines").over(before), F.lit(0))
+    folder = Folder(spark, root)
+    lines = materialize(_placed_lines(spark, folder, prefix))
+    before = Window.partitionBy("file").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(before), F.lit(0)) + 1 - F.col("first_read")
     splits = materialize(
-        lines.groupBy("object_key", "split_start")
+        lines.groupBy("file", "split_start")
         .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
-        .select("object_key", "split_start", (lines_before + 1 - F.col("first_read")).alias("shift"))
+        .select("file", "split_start", _object_key(folder), shift.alias("shift"))
     )
-    numbered = lines.join(splits, ["object_key", "split_start"])
+    numbered = lines.join(splits, ["file", "split_start"])
     return numbered.selectExpr("object_key", "read_order + shift AS line_no", "raw_line")
 
 
 def summarize_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """Per file with a line: its lines, their UTF-8 bytes without line ends, and its first line."""
-    return (
-        scan_lines(spark, root, prefix)
-        .groupBy("object_key")
+    folder = Folder(spark, root)
+    summaries = (
+        _placed_lines(spark, folder, prefix)
+        .groupBy("file")
         .agg(
+            _object_key(folder),
             F.count("*").alias("line_count"),
             F.sum(F.octet_length("raw_line")).alias("byte_count"),
             F.min_by("raw_line", F.struct("split_start", "read_order")).alias("first_line"),
         )
     )
+    return summaries.drop("file")
 
 
 def infer_records(spark: SparkSession, root: str, prefix: str) -> DataFrame:
@@ -98,8 +93,19 @@ def _scan(spark: SparkSession, folder: Folder, prefix: str, file_format: str) ->
         return reader.load([])
 
 
-def _object_key(folder: Folder) -> Column:
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+def _placed_lines(spark: SparkSession, folder: Folder, prefix: str) -> DataFrame:
+    """A large ``file`` is read in many splits; ``split_start`` and ``read_order`` together order its lines."""
+    return _scan(spark, folder, prefix, "text").select(
+        F.col("value").alias("raw_line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        # Safe to run again here: a file split always yields its lines in the same order.
+        F.monotonically_increasing_id().alias("read_order"),
+    )
+
+
+def _object_key(folder: Folder, file: str = "file") -> Column:
+    encoded = F.regexp_replace(file, _SCHEME_AND_HOST, "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     root_path = re.sub(_SCHEME_AND_HOST, "", folder.path(""))
     return F.substr(path, F.lit(len(root_path) + 1)).alias("object_key")

@@ -20,6 +20,7 @@ COMBINED_RECORDS = TableSpec(
     "combined_records",
     {"row_index": "bigint", "object_key": "string", "line_no": "bigint", "fields": "map<string,string>"},
     sort_key="row_index",
+    sort_per_file=True,
     identity="row_index",
 )
 

@@ -56,7 +56,7 @@ def line_faults(lines: DataFrame, path_map: PathMap, spec: TableSpec) -> DataFra
     ``position`` is where the offending text first occurs in the line, from 1, or 0 if it does not.
     """
     # A malformed line has no codes, and so yields one row whose column is null.
-    codes = F.posexplode_outer(_fault_codes(spec)).alias("column", "code")
+    codes = F.posexplode_outer(F.expr(f"IF(texts IS NULL, NULL, array({_fault_codes(spec)}))")).alias("column", "code")
     faults = _checked(lines, path_map, spec).where("rejected").select(*LINE_COLUMNS, "texts", codes)
     faults = faults.where("code IS NOT NULL OR column IS NULL").withColumns(
         {
@@ -101,26 +101,25 @@ def load_by_path_maps(lines: DataFrame, path_maps: Iterable[PathMap], spec: Tabl
 def _checked(lines: DataFrame, path_map: PathMap, spec: TableSpec) -> DataFrame:
     if not path_map.fits(spec):
         raise ValueError(_misfit(path_map, spec))
-    is_rejected = F.coalesce(F.exists(_fault_codes(spec), F.isnotnull), F.lit(True))
-    judged = mapped_values(lines, path_map).withColumn("rejected", computed_once(is_rejected))
-    texts = judged.selectExpr("*", *[f"texts[{position}] AS `{name}`" for position, name in enumerate(spec.columns)])
+    texts = [f"texts[{position}] AS `{name}`" for position, name in enumerate(spec.columns)]
     numbers = {name: _NUMBER_READERS[kind](name) for name, kind in spec.columns.items() if kind != "string"}
-    return texts.withColumns(numbers)
+    typed = mapped_values(lines, path_map).selectExpr("*", *texts).withColumns(numbers)
+    is_rejected = F.expr(f"texts IS NULL OR coalesce({_fault_codes(spec)}) IS NOT NULL")
+    return typed.withColumn("rejected", computed_once(is_rejected))
 
 
-def _fault_codes(spec: TableSpec) -> Column:
-    """For each of a well-formed line's ``texts``, what is wrong with it, or null."""
-    kinds = list(spec.columns.values())
-    required = [position for position, name in enumerate(spec.columns) if name in spec.required]
+def _fault_codes(spec: TableSpec) -> str:
+    """SQL that lists, for each converted column of a well-formed line, what is wrong with it or null."""
 
-    def code(text: Column, position: Column) -> Column:
-        verdict = F.when(text.isNull(), F.when(position.isin(required), "missing_required"))
-        for kind, read in _NUMBER_READERS.items():
-            if positions := [at for at, other in enumerate(kinds) if other == kind]:
-                verdict = verdict.when(position.isin(positions), F.when(read(text).isNull(), "bad_number"))
-        return verdict.when(F.octet_length(text) > MAX_TEXT_BYTES, "too_long")
+    def code(position: int, name: str, kind: str) -> str:
+        checks = {"missing_required": f"texts[{position}] IS NULL"} if name in spec.required else {}
+        if kind == "string":
+            checks["too_long"] = f"octet_length(`{name}`) > {MAX_TEXT_BYTES}"
+        else:
+            checks["bad_number"] = f"`{name}` IS NULL AND texts[{position}] IS NOT NULL"
+        return "CASE " + " ".join(f"WHEN {check} THEN '{fault}'" for fault, check in checks.items()) + " END"
 
-    return F.transform("texts", code)
+    return ", ".join(code(position, *column) for position, column in enumerate(spec.columns.items()))
 
 
 def _misfit(path_map: PathMap, spec: TableSpec) -> str:

@@ -15,7 +15,8 @@ class TableSpec:
         columns: Column names and their Spark SQL types, in order.
         required: Columns in which a null fails the write.
         sort_key: The column that the stored rows are ordered by.
-        distribution_key: The column whose hash spreads the rows over files.
+        sort_per_file: Order each file on its own, which needs no shuffle, rather than all files together.
+        distribution_key: The column whose hash picks a row's file in :mod:`tunehouse.plans.layout`.
         identity: A generated column that numbers the rows from 0.
         partition_by: A column, never null, with one folder per value.
     """
@@ -24,6 +25,7 @@ class TableSpec:
     columns: Mapping[str, str]
     required: Sequence[str] = ()
     sort_key: str | None = None
+    sort_per_file: bool = False
     distribution_key: str | None = None
     identity: str | None = None
     partition_by: str | None = None

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -197,15 +197,13 @@ def _partition_of(folder: str) -> str:
 
 def _laid_out(rows: DataFrame, spec: TableSpec, partition_by: str | None) -> DataFrame:
     """Arrange rows for writing, without sending a frequent key to a single task."""
-    file_order: list[Column | str] = [name for name in (partition_by, spec.sort_key) if name]
-    spread_by = spec.partition_by or spec.distribution_key
-    if spread_by:
-        # A rebalance gathers equal keys, but splits a gathering that outgrows one file.
-        return rows.hint("rebalance", spread_by).sortWithinPartitions(*file_order or [spread_by])
+    file_order = [name for name in (partition_by, spec.sort_key) if name]
+    if spec.partition_by:
+        # A rebalance gathers equal values, but splits a gathering that outgrows one file.
+        return rows.hint("rebalance", spec.partition_by).sortWithinPartitions(*file_order)
     if not spec.sort_key:
         return rows
-    if spec.sort_key == spec.identity:
-        # Identity values are handed out file by file, so each task holds whole ranges already.
+    if spec.sort_per_file:
         return rows.sortWithinPartitions(*file_order)
     # The source partition lets a range boundary fall between equal keys and, unlike a random
     # salt, is the same when a lost task runs again.

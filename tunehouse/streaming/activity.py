@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunehouse.events import is_listen, timed_events
+from tunehouse.functions.columns import FINGERPRINT_TYPE, fingerprint
 from tunehouse.functions.epoch import HOUR_MS, to_date, to_timestamp, to_week_start
 from tunehouse.functions.http import is_error_status
 from tunehouse.functions.text import is_filled
@@ -25,7 +26,10 @@ HOURLY_ACTIVITY = TableSpec(
 
 # A digest of everything that has been counted: each distinct event, and each user in each hour and level.
 COUNTED = TableSpec(
-    "hourly_activity_counted", {"week": "date", "day": "date", "digest": "binary"}, sort_key="day", partition_by="week"
+    "hourly_activity_counted",
+    {"week": "date", "day": "date", "digest": FINGERPRINT_TYPE},
+    sort_key="day",
+    partition_by="week",
 )
 
 
@@ -66,9 +70,8 @@ def _tallies(events: DataFrame) -> DataFrame:
     slotted = timed.withColumns({"week": to_week_start("ms"), "hour_start": to_timestamp("ms", HOUR_MS)})
 
     def tally(identity: list[str], **counts: Column) -> Column:
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*identity)), 256)).alias("digest")
         ones = [F.when(counts.get(name, F.lit(False)), 1).otherwise(0).alias(name) for name in _COUNTS]
-        return F.struct(digest, *ones)
+        return F.struct(fingerprint(identity).alias("digest"), *ones)
 
     event = tally(timed.columns, events=F.lit(True), listens=is_listen(), errors=is_error_status("status"))
     user = tally(["hour_start", "level", "user_id"], users=is_filled("user_id"))
