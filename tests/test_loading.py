@@ -12,7 +12,8 @@ from tests.support.compare import assert_same_rows
 from tests.support.sessions import settings
 from tunehouse.plans.staging import LoadFailed, load_staging
 from tunehouse.schema import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
-from tunehouse.sources import files, json_lines
+from tunehouse.sources import files, inspection, json_lines
+from tunehouse.sources.inputs import SONG_LINES
 from tunehouse.sources.path_maps import SONG_MAP
 
 
@@ -96,3 +97,15 @@ def test_inferred_records_have_the_keys_of_every_file(spark, tmp_path):
     records = files.infer_records(spark, root, "feed")
     assert records.dtypes == [("id", "bigint"), ("title", "string")]
     assert_same_rows(records, [(1, None), (2, "x")])
+
+
+def test_an_inferred_schema_covers_nested_and_conflicting_fields(spark):
+    lines = [
+        *rows.lines_of("feed/a.json", ['{"id": 1, "act": {"geo": [1e0]}}', "corrupted on purpose", "[1]", ""]),
+        *rows.lines_of("feed/deep/b.json", ['{"id": "2", "act": {"name": "x"}}', '{"act": null}']),
+        *rows.lines_of("loose", ["{}"]),
+    ]
+    assert_same_rows(
+        inspection.infer_schemas(rows.frame(spark, SONG_LINES, lines)),
+        [("feed", 3, "OBJECT<act: OBJECT<geo: ARRAY<DOUBLE>, name: STRING>, id: VARIANT>"), ("loose", 1, "OBJECT<>")],
+    )

@@ -85,7 +85,8 @@ def test_a_late_listen_bridges_sessions_across_a_weekend(warehouse, run_with_cra
 
 def test_late_plays_lift_a_song_to_the_top_of_its_four_windows(spark, warehouse, run_with_crash):
     def job(stream):
-        return trending.track_window_plays(stream, rows.songs(spark, song(), song(song_id="S2", title="Jig")), warehouse)
+        songs = rows.songs(spark, song(), song(song_id="S2", title="Jig"))
+        return trending.track_window_plays(stream, songs, warehouse)
 
     run_with_crash(job, trending.WINDOW_PLAYS, [event(9), event(9, song="Jig")], [event(song="Jig")])
     expected = [(at(-hours * HOUR_MS), 1, "S2", 2) for hours in (0, 6, 12, 18)]

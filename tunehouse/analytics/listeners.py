@@ -98,7 +98,8 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
         )
         .where("listened_ms IS NOT NULL")
     )
-    for page, after, step in ((UPGRADE_PAGE, "listened_ms", "viewed_ms"), (SUBMIT_UPGRADE_PAGE, "viewed_ms", "submitted_ms")):
+    steps = ((UPGRADE_PAGE, "listened_ms", "viewed_ms"), (SUBMIT_UPGRADE_PAGE, "viewed_ms", "submitted_ms"))
+    for page, after, step in steps:
         visits = seen.where(F.col("page") == page).select("user_id", "ms")
         users = materialize(users)
         later = skew_join(visits, users, "user_id").where(F.col("ms") > F.col(after))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tunehouse.functions.epoch import to_start_time, to_week_start
 from tunehouse.functions.text import empty_to_null
-from tunehouse.operators.joins import skew_join
 from tunehouse.operators.numbering import number_rows, top_per_group
 from tunehouse.plays import TRACK_KEY, match_tracks, play_counts, playable_listens
 from tunehouse.storage.scratch import materialize

@@ -1,7 +1,8 @@
 -- uses: user_events
 WITH listens AS (
     SELECT artist, song,
-           (lead(ms) OVER (PARTITION BY userid, sessionid ORDER BY ms, artist, song, seconds) - ms) / 1000 / seconds AS share
+           lead(ms) OVER (PARTITION BY userid, sessionid ORDER BY ms, artist, song, seconds) AS next_ms,
+           (next_ms - ms) / 1000 / seconds AS share
     FROM (SELECT DISTINCT * FROM user_events)
     WHERE page = 'NextSong' AND sessionid IS NOT NULL AND artist IS NOT NULL AND song IS NOT NULL AND seconds > 0
 )

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunehouse.events import distinct_events, is_listen, timed_events
-from tunehouse.functions.epoch import DAY_MS, HOUR_MS, SECOND_MS, period_number, to_date, to_timestamp, weekday_from_sunday
+from tunehouse.functions.epoch import (
+    DAY_MS,
+    HOUR_MS,
+    SECOND_MS,
+    period_number,
+    to_date,
+    to_timestamp,
+    weekday_from_sunday,
+)
 from tunehouse.functions.http import client_app, client_platform, is_error_status
 from tunehouse.functions.text import empty_to_null, to_double
 from tunehouse.plays import weighted_plays
@@ -42,7 +50,8 @@ def platform_usage(events: DataFrame) -> DataFrame:
         F.count_if(is_listen()).alias("listens"),
         F.count_if(is_error_status("status")).alias("errors"),
     )
-    usage = per_client.groupBy(client_app("useragent").alias("app"), client_platform("useragent").alias("platform")).agg(
+    client = [client_app("useragent").alias("app"), client_platform("useragent").alias("platform")]
+    usage = per_client.groupBy(*client).agg(
         F.sum("events").alias("events"),
         F.sum("listens").alias("listens"),
         F.count_distinct(empty_to_null("userid")).alias("users"),
@@ -61,11 +70,12 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
         timed_events(distinct_events(events.where(is_listen()), "ts", "length"))
         .select(period_number("ms", SECOND_MS).alias("start"), to_double("length").alias("length"))
         .where(F.col("length").between(1, _DAY_SECONDS))
-        .selectExpr(f"start div {_DAY_SECONDS} AS first_day", f"start % {_DAY_SECONDS} AS begin", "floor(length) AS whole")
+        .selectExpr(f"start div {_DAY_SECONDS} AS first_day", f"start % {_DAY_SECONDS} AS begin", "length")
+        .withColumn("finish", F.expr("begin + floor(length)"))
     )
     pieces = tracks.selectExpr(
-        f"""stack(2, first_day, begin, least(begin + whole, {_DAY_SECONDS}L),
-                     first_day + 1, 0L, begin + whole - {_DAY_SECONDS}) AS (day, begin, finish)"""
+        f"""stack(2, first_day, begin, least(finish, {_DAY_SECONDS}L),
+                     first_day + 1, 0L, finish - {_DAY_SECONDS}) AS (day, begin, finish)"""
     ).where("finish > begin")
     changes = (
         pieces.selectExpr("day", "stack(2, begin, 1, finish, -1) AS (second, step)")

@@ -53,7 +53,8 @@ def learn_song_vectors(
 
     length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value))
     unit = F.transform("features", lambda value: F.zeroifnull(F.try_divide(value, "length")).cast("float"))
-    return numbered.join(factors.withColumn("length", length), "id").select("song_id", "neighbours", unit.alias("vector"))
+    vectors = factors.withColumn("length", length).select("id", unit.alias("vector"))
+    return numbered.join(vectors, "id").drop("id")
 
 
 def song_radio(vectors: DataFrame, song_id: str, count: int = 10) -> DataFrame:

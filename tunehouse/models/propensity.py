@@ -114,7 +114,10 @@ class Activity:
             .agg(*map(F.expr, columns))
             .where(question.audience)
             .selectExpr(
-                "user_id", *question.features, f"double({question.baseline}) AS baseline", f"{question.outcome} AS outcome"
+                "user_id",
+                *question.features,
+                f"double({question.baseline}) AS baseline",
+                f"{question.outcome} AS outcome",
             )
         )
 
@@ -128,18 +131,19 @@ def train(warehouse: Warehouse, question: Question, activity: Activity, cutoff:
     examples, seen = materialize_measured(snapshots, yes=F.count_if("outcome"), no=F.count_if(~F.col("outcome")))
     parameters = {"intercept": math.log((seen["yes"] + 1) / (seen["no"] + 1)), "weights": {}}
     if min(seen.values()) >= _MIN_EXAMPLES_PER_OUTCOME:
-        labelled = examples.select(
-            array_to_vector(F.array(*question.features)).alias("features"), F.col("outcome").cast("double").alias("label")
-        )
+        features = array_to_vector(F.array(*question.features)).alias("features")
+        labelled = examples.select(features, F.col("outcome").cast("double").alias("label"))
         fitted = LogisticRegression(regParam=0.01, tol=1e-5).fit(labelled)
-        parameters = {"intercept": fitted.intercept, "weights": dict(zip(question.features, fitted.coefficients.tolist()))}
+        weights = dict(zip(question.features, fitted.coefficients.tolist()))
+        parameters = {"intercept": fitted.intercept, "weights": weights}
     registry.save_parameters(warehouse, question.name, parameters)
 
 
 def score(warehouse: Warehouse, question: Question, activity: Activity, cutoff: datetime.date) -> DataFrame:
     """The saved model's ``probability`` for each user of the audience, with ``baseline`` and ``outcome`` so far."""
     parameters = registry.load_parameters(warehouse, question.name)
-    log_odds = sum((F.col(name) * weight for name, weight in parameters["weights"].items()), F.lit(parameters["intercept"]))
+    terms = [F.col(name) * weight for name, weight in parameters["weights"].items()]
+    log_odds = sum(terms, F.lit(parameters["intercept"]))
     audience = activity.snapshots(question, [midnight_ms(cutoff) // DAY_MS])
     return audience.select("user_id", "outcome", (1 / (1 + F.exp(-log_odds))).alias("probability"), "baseline")
 

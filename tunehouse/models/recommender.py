@@ -72,8 +72,8 @@ def recommend(warehouse: Warehouse, count: int = 10) -> DataFrame:
     all_listeners = max(warehouse.read(HEARD).count(), 1)
     taste = F.when(F.col("shelf") != _ALL_SONGS, F.col("plays") / (F.col("shelf_listeners") + _PRIOR_LISTENERS))
     score = F.col("listeners") * (taste.otherwise(0.0) + _PRIOR_PLAYS / all_listeners)
-    scored = _browse(warehouse, warehouse.read(TASTES), count).groupBy("user_id", "song_id").agg(F.max(score).alias("score"))
-    return _best_unheard(warehouse, scored, count)
+    candidates = _browse(warehouse, warehouse.read(TASTES), count)
+    return _best_unheard(warehouse, candidates.groupBy("user_id", "song_id").agg(F.max(score).alias("score")), count)
 
 
 def recommend_popular(warehouse: Warehouse, count: int = 10) -> DataFrame:

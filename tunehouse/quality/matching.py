@@ -71,7 +71,11 @@ def ambiguous_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
         .groupBy(*TRACK_KEY, "song_id")
         .count()
         .groupBy(*TRACK_KEY)
-        .agg(F.sum("count").alias("catalog_rows"), F.count("*").alias("song_ids"), F.min("song_id").alias("first_song_id"))
+        .agg(
+            F.sum("count").alias("catalog_rows"),
+            F.count("*").alias("song_ids"),
+            F.min("song_id").alias("first_song_id"),
+        )
         .where("catalog_rows > 1")
     )
     listens = events.where(is_listen() & F.col("userid").isNotNull()).groupBy(*_PLAYED_TRACK).count()

@@ -8,5 +8,6 @@ WITH tracks AS (
     HAVING count(*) > 1
 )
 SELECT tracks.*, count(userid) AS events, count(userid) * (max(catalog_rows) - 1) AS extra_plays
-FROM tracks LEFT JOIN parsed_events ON song = title AND artist = artist_name AND seconds = duration AND page = 'NextSong'
+FROM tracks
+LEFT JOIN parsed_events ON song = title AND artist = artist_name AND seconds = duration AND page = 'NextSong'
 GROUP BY ALL

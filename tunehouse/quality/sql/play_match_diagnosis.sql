@@ -3,7 +3,8 @@ WITH listens AS (
     SELECT *,
            (SELECT count(*) FROM staging_songs WHERE artist_name = artist) AS artist_rows,
            (SELECT count(*) FROM staging_songs WHERE artist_name = artist AND title = song) AS title_rows,
-           (SELECT count(*) FROM staging_songs WHERE artist_name = artist AND title = song AND duration = seconds) AS matches
+           (SELECT count(*) FROM staging_songs
+            WHERE artist_name = artist AND title = song AND duration = seconds) AS matches
     FROM parsed_events
     WHERE page = 'NextSong'
 ),

@@ -14,6 +14,8 @@ SETTINGS = {
     # Hot join keys and hot output partitions are split at run time by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark otherwise reports average block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Catalogue files hold one song each. At the default of 4 MB a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
     # Noting the Python call site of every column expression triples the time to declare a plan.

@@ -38,7 +38,8 @@ def heavy_tracks(events: DataFrame, min_share: float = 0.001, max_error: float =
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most_tracks}))", "total_listens")
         .where(F.col("count") / F.col("total_listens") >= min_share)
-        .select(track[0].alias("artist"), track[1].alias("song"), F.col("count").alias("listens_estimate"), "total_listens")
+        .select(track[0], track[1], "count", "total_listens")
+        .toDF("artist", "song", "listens_estimate", "total_listens")
     )
 
 

@@ -81,3 +81,8 @@ class Inputs:
     def song_lines(self) -> DataFrame:
         """The lines of the catalogue files in the next delivery."""
         return self.read(SONG_LINES)
+
+    @property
+    def all_lines(self) -> DataFrame:
+        """The lines of all files in the next delivery."""
+        return self.log_lines.unionByName(self.song_lines)

@@ -2,14 +2,14 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.functions.columns import computed_once
 from tunehouse.functions.epoch import parse_epoch_ms, to_date
-from tunehouse.functions.json_text import first_key, object_fields, object_texts, value_type
+from tunehouse.functions.json_text import first_key, object_fields, object_texts, parse_object, value_type
 from tunehouse.operators.joins import skew_join, union_all
-from tunehouse.operators.numbering import number_rows
+from tunehouse.operators.numbering import number_rows, top_per_group
 from tunehouse.schema import STAGING_EVENTS
 from tunehouse.sources.json_lines import mapped_values
 from tunehouse.sources.path_maps import PathMap, read_path_maps
@@ -73,6 +73,24 @@ def measure_lateness(objects: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def first_lines(lines: DataFrame, count: int = 3) -> DataFrame:
+    """The first ``count`` raw lines of every file."""
+    return top_per_group(lines, ["object_key"], ["line_no", "raw_line"], count, "place").drop("place")
+
+
+def infer_schemas(lines: DataFrame) -> DataFrame:
+    """Per source: its JSON objects, and one schema for them all that shows nested fields too.
+
+    A field with values of unlike types is shown as ``VARIANT``.
+    """
+    documents = lines.select(_source(), computed_once(parse_object("raw_line")).alias("document"))
+    return (
+        documents.where("document IS NOT NULL")
+        .groupBy("source")
+        .agg(F.count("*").alias("records"), F.schema_of_variant_agg("document").alias("schema"))
+    )
+
+
 def values_per_file(lines: DataFrame, path: str, name: str) -> DataFrame:
     """The distinct values at a JSON path in each file, null included, with their numbers of lines."""
     records = mapped_values(lines, PathMap(name, "", "", [path])).where("texts IS NOT NULL")
@@ -82,7 +100,7 @@ def values_per_file(lines: DataFrame, path: str, name: str) -> DataFrame:
 def profile_json_keys(lines: DataFrame) -> DataFrame:
     """Per source (the first folder of the key) and top-level JSON key: how often it is filled, and with what."""
     records = lines.select(
-        F.substring_index("object_key", "/", 1).alias("source"),
+        _source(),
         "raw_line",
         computed_once(object_fields("raw_line")).alias("fields"),
     ).where("fields IS NOT NULL")
@@ -185,6 +203,11 @@ def unmapped_keys(settings: DataFrame, log_lines: DataFrame, song_lines: DataFra
     )
 
 
+def _source() -> Column:
+    """The first folder of the key."""
+    return F.substring_index("object_key", "/", 1).alias("source")
+
+
 def _maps_with_lines(
     settings: DataFrame, log_lines: DataFrame, song_lines: DataFrame
 ) -> Iterator[tuple[PathMap, DataFrame]]:

@@ -19,7 +19,7 @@ def source_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed file was read in full, and whether each file read was listed."""
     inputs = Inputs(spark, data_dir)
-    return inspection.reconcile_delivery(inputs.read(SOURCE_OBJECTS), inputs.log_lines.unionByName(inputs.song_lines))
+    return inspection.reconcile_delivery(inputs.read(SOURCE_OBJECTS), inputs.all_lines)
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,16 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.measure_lateness(inputs.read(SOURCE_OBJECTS), events)
 
 
+def raw_line_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three raw lines of every delivered file."""
+    return inspection.first_lines(Inputs(spark, data_dir).all_lines)
+
+
+def inferred_source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole schema of each raw source, nested fields included, to write a path map from."""
+    return inspection.infer_schemas(Inputs(spark, data_dir).all_lines)
+
+
 def users_per_log_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user ids in each raw log file, to spot empty and missing ones before a load."""
     return inspection.values_per_file(Inputs(spark, data_dir).log_lines, "$['userId']", "user_id")
@@ -36,8 +46,7 @@ def users_per_log_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys of each raw source, how often they are filled and with which types."""
-    inputs = Inputs(spark, data_dir)
-    return inspection.profile_json_keys(inputs.log_lines.unionByName(inputs.song_lines))
+    return inspection.profile_json_keys(Inputs(spark, data_dir).all_lines)
 
 
 def song_files_concat(spark: SparkSession, data_dir: str) -> DataFrame:

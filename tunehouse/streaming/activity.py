@@ -12,7 +12,6 @@ from tunehouse.functions.epoch import HOUR_MS, to_date, to_timestamp, to_week_st
 from tunehouse.functions.http import is_error_status
 from tunehouse.functions.text import is_filled
 from tunehouse.storage import TableSpec, Warehouse
-from tunehouse.storage.scratch import materialize_measured
 from tunehouse.streaming.batches import Batch, each_batch, merge_batch
 
 _SLOT = ("week", "hour_start", "level")
@@ -42,18 +41,18 @@ def track_hourly_activity(events: DataFrame, warehouse: Warehouse) -> DataStream
         counted = warehouse.table(COUNTED)
         if batch.is_in(counted):
             return
-        tallies, touched = materialize_measured(
-            batch.rows.distinct(), weeks=F.collect_set("week"), days=F.collect_set("day")
-        )
+        touched = batch.distinct_values(F.struct("week", "day"))
+        weeks = {slot["week"] for slot in touched}
         # Only the batch's days are read, and the semi-join leaves no more digests than the batch has.
-        stored = counted.read(touched["weeks"]).where(F.col("day").isin(touched["days"]))
+        stored = counted.read(weeks).where(F.col("day").isin([slot["day"] for slot in touched]))
+        tallies = batch.rows.distinct()
         known = stored.select("digest").join(tallies.select("digest"), "digest", "left_semi")
         new = tallies.join(known, "digest", "left_anti")
 
         # The digests are committed last: until then, a repeat of the batch finds the same rows new.
         draft = counted.write(new)
         increments = replace(batch, rows=counted.preview(draft).drop("day", "digest"))
-        merge_batch(warehouse.table(HOURLY_ACTIVITY), increments, _add_up, touched["weeks"])
+        merge_batch(warehouse.table(HOURLY_ACTIVITY), increments, _add_up, weeks)
         counted.append(draft, batch=batch.token)
 
     return each_batch(_tallies(events), warehouse, HOURLY_ACTIVITY.name, add_new)

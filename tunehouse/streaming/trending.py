@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,7 +10,6 @@ from tunehouse.functions.epoch import DAY_MS, HOUR_MS, to_timestamp, to_week_sta
 from tunehouse.operators.numbering import top_per_group
 from tunehouse.plays import weighted_plays
 from tunehouse.storage import TableSpec, Warehouse
-from tunehouse.storage.scratch import materialize_measured
 from tunehouse.streaming.batches import Batch, each_batch, merge_batch
 
 WINDOW_MS = DAY_MS
@@ -30,8 +29,8 @@ def track_window_plays(events: DataFrame, songs: DataFrame, warehouse: Warehouse
     plays = weighted_plays(events, songs).selectExpr(f"ms - ms % {SLIDE_MS} AS last_start", "song_id", "plays")
 
     def add(batch: Batch) -> None:
-        counts, measured = materialize_measured(_per_window(batch.rows), weeks=F.collect_set("week"))
-        merge_batch(warehouse.table(WINDOW_PLAYS), replace(batch, rows=counts), _add_up, measured["weeks"])
+        weeks = batch.distinct_values(F.explode(F.transform(_window_starts(), to_week_start)))
+        merge_batch(warehouse.table(WINDOW_PLAYS), replace(batch, rows=_per_window(batch.rows)), _add_up, weeks)
 
     return each_batch(plays, warehouse, WINDOW_PLAYS.name, add)
 
@@ -43,11 +42,14 @@ def trending_songs(warehouse: Warehouse, limit: int = 10) -> DataFrame:
     return top.select("window_start", "song_rank", "song_id", "plays")
 
 
+def _window_starts() -> Column:
+    return F.sequence(F.col("last_start") - WINDOW_MS + SLIDE_MS, "last_start", F.lit(SLIDE_MS))
+
+
 def _per_window(plays: DataFrame) -> DataFrame:
     """Count plays by the last window that they fall in, then copy the counts to the earlier ones."""
-    starts = F.sequence(F.col("last_start") - WINDOW_MS + SLIDE_MS, "last_start", F.lit(SLIDE_MS))
     counts = plays.groupBy("last_start", "song_id").agg(F.sum("plays").alias("plays"))
-    return counts.withColumn("start", F.explode(starts)).select(
+    return counts.withColumn("start", F.explode(_window_starts())).select(
         to_week_start("start").alias("week"), to_timestamp("start").alias("window_start"), "song_id", "plays"
     )
 
