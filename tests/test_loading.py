@@ -27,7 +27,7 @@ def test_numbers_and_nested_values_load_as_written(spark):
 def test_each_failing_column_is_one_fault(spark):
     record = rows.song(song_id=None, title="é" * 200, year="abc")
     feed = rows.delivery(spark, [], [rows.song(), record, "  ", '{"cut": "off']).songs
-    faults = json_lines.line_faults(feed.lines, feed.path_map, feed.target).collect()
+    faults = feed.faults().collect()
     assert_same_rows(
         [(fault.line_number, fault.colname, fault.type, fault.raw_field_value, fault.err_code) for fault in faults],
         [

@@ -24,10 +24,18 @@ HEARD = TableSpec(
 )
 SHELVES = TableSpec(
     "recommender_shelves",
-    {"shelf": "string", "place": "bigint", "song_id": "string", "listeners": "bigint", "shelf_listeners": "bigint"},
+    {
+        "shelf": "string",
+        "place": "bigint",
+        "song_id": "string",
+        "listeners": "bigint",
+        "shelf_songs": "bigint",
+        "shelf_listeners": "bigint",
+    },
 )
 TASTES = TableSpec(
-    "recommender_tastes", {"user_id": "string", "shelf": "string", "plays": "bigint", "songs_heard": "bigint"}
+    "recommender_tastes",
+    {"user_id": "string", "shelf": "string", "plays": "bigint", "songs_heard": "bigint", "songs_unheard": "bigint"},
 )
 
 _ALL_SONGS = "all"
@@ -56,13 +64,19 @@ def train(warehouse: Warehouse, plays: DataFrame) -> None:
         ["shelf"],
         [F.desc("listeners"), "song_id"],
         "place",
+        shelf_songs=F.count("*"),
         shelf_listeners=F.sum("listeners"),
     )
     shelves = warehouse.publish(SHELVES, ranked)
     tastes = (
-        skew_join(heard, shelves.select("song_id", "shelf"), "song_id")
+        skew_join(heard, shelves.select("song_id", "shelf", "shelf_songs"), "song_id")
         .groupBy("user_id", "shelf")
-        .agg(F.sum("plays").alias("plays"), F.count("*").alias("songs_heard"))
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.count("*").alias("songs_heard"),
+            (F.max("shelf_songs") - F.count("*")).alias("songs_unheard"),
+        )
+        .where("songs_unheard > 0")
     )
     warehouse.publish(TASTES, tastes)
 
@@ -94,11 +108,14 @@ def evaluate(warehouse: Warehouse, recommended: DataFrame, later_plays: DataFram
 
 def _browse(warehouse: Warehouse, tastes: DataFrame, count: int) -> DataFrame:
     """For each user and shelf, enough of its first songs to hold ``count`` unheard ones."""
-    # In stretches, so that a user who has heard most of the catalogue needs no huge array.
-    last = f"songs_heard + {count}"
-    places = tastes.withColumn("first", F.expr(f"explode(sequence(1, {last}, {_PLACES_PER_STRETCH}))")).withColumn(
-        "place", F.expr(f"explode(sequence(first, least(first + {_PLACES_PER_STRETCH - 1}, {last})))")
+    # In stretches that are dealt out to all tasks, since one user may have heard most of the catalogue.
+    stretches = (
+        tastes.withColumn("last", F.col("songs_heard") + F.least("songs_unheard", F.lit(count)))
+        .withColumn("first", F.expr(f"explode(sequence(1, last, {_PLACES_PER_STRETCH}))"))
+        .repartition("user_id", "shelf", "first")
     )
+    stretch = f"sequence(first, least(first + {_PLACES_PER_STRETCH - 1}, last))"
+    places = stretches.withColumn("place", F.explode(F.expr(stretch)))
     return skew_join(places, warehouse.read(SHELVES), ["shelf", "place"])
 
 

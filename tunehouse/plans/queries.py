@@ -25,7 +25,6 @@ from tunehouse.schema import (
 from tunehouse.session import run_together
 from tunehouse.sources.delivery import Delivery, Feed
 from tunehouse.sources.inputs import Inputs
-from tunehouse.sources.json_lines import line_faults
 from tunehouse.storage import TableSpec, Warehouse
 from tunehouse.storage.scratch import fresh_location, materialize
 
@@ -83,8 +82,8 @@ def stage_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the delivery without loading it: store and list every line and field that would fail."""
     warehouse, delivery = Warehouse.fresh(spark), Delivery.from_tables(spark, data_dir)
-    faults = [line_faults(feed.lines, feed.path_map, feed.target) for feed in (delivery.events, delivery.songs)]
-    staging.record_faults(warehouse, union_all(faults), staging.LoadStamp())
+    faults = delivery.events.faults().unionByName(delivery.songs.faults())
+    staging.record_faults(warehouse, faults, staging.LoadStamp())
     return warehouse.read(LOAD_ERRORS).drop("load_id", "starttime").withColumnRenamed("line_number", "line_no")
 
 

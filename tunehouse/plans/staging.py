@@ -12,7 +12,7 @@ from tunehouse.operators.joins import union_all
 from tunehouse.schema import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
 from tunehouse.session import run_together
 from tunehouse.sources.delivery import Feed
-from tunehouse.sources.json_lines import line_faults, screen_lines
+from tunehouse.sources.json_lines import EVIDENCE_COLUMNS, line_faults
 from tunehouse.storage import Draft, Table, Warehouse
 from tunehouse.storage.scratch import materialize
 
@@ -48,7 +48,7 @@ class ScreenedFeed:
 
     def faults(self) -> DataFrame:
         """What is wrong with the rejected lines."""
-        return line_faults(self.rejected, self.feed.path_map, self.feed.target)
+        return line_faults(self.rejected, self.feed.target)
 
     def check_allowance(self, max_errors: int | None) -> None:
         """Raise :class:`LoadFailed` if more than ``max_errors`` lines were rejected; ``None`` allows any."""
@@ -60,7 +60,7 @@ class ScreenedFeed:
 
 def screen_feed(table: Table, feed: Feed) -> ScreenedFeed:
     """Parse a feed once and write its rows for ``table``, without committing them."""
-    draft, rejected = table.write_screened(screen_lines(feed.lines, feed.path_map, feed.target), "rejected")
+    draft, rejected = table.write_screened(feed.screened(), "rejected")
     return ScreenedFeed(feed, table, draft, rejected)
 
 
@@ -88,11 +88,11 @@ def admit_feeds(warehouse: Warehouse, *feeds: Feed) -> list[DataFrame]:
 
     The lines are parsed once, however often the rows are read. Each row has its ``object_key`` and ``line_no``.
     """
-    jobs = [partial(materialize, screen_lines(feed.lines, feed.path_map, feed.target)) for feed in feeds]
+    jobs = [partial(materialize, feed.screened()) for feed in feeds]
     screened = run_together(warehouse.spark, jobs)
-    faults = [line_faults(lines.where("rejected"), feed.path_map, feed.target) for feed, lines in zip(feeds, screened)]
+    faults = [line_faults(lines.where("rejected"), feed.target) for feed, lines in zip(feeds, screened)]
     record_faults(warehouse, union_all(faults), LoadStamp())
-    return [lines.where("NOT rejected").drop("rejected", "raw_line") for lines in screened]
+    return [lines.where("NOT rejected").drop("rejected", *EVIDENCE_COLUMNS) for lines in screened]
 
 
 def record_faults(warehouse: Warehouse, faults: DataFrame, stamp: LoadStamp) -> None:

@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Catalogue files hold one song each. At the default of 4 MB a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": "512k",
+    # Streams and iterations repeat the same plans, whose compiled code should stay cached and shared.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python call site of every column expression triples the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS
 from tunehouse.sources.files import read_lines
 from tunehouse.sources.inputs import Inputs
-from tunehouse.sources.json_lines import accepted_rows
+from tunehouse.sources.json_lines import accepted_rows, line_faults, screen_lines
 from tunehouse.sources.path_maps import EVENT_MAP, SONG_MAP, PathMap
 from tunehouse.storage import TableSpec
 
@@ -20,6 +20,14 @@ class Feed:
     path_map: PathMap
     target: TableSpec
 
+    def screened(self) -> DataFrame:
+        """Every line as a row of the staging table, marked ``rejected`` if it cannot be loaded."""
+        return screen_lines(self.lines, self.path_map, self.target)
+
+    def faults(self) -> DataFrame:
+        """What is wrong with the lines that cannot be loaded."""
+        return line_faults(self.screened().where("rejected"), self.target)
+
     def rows(self) -> DataFrame:
         """The rows that load, with the staging table's columns."""
         return accepted_rows(self.lines, self.path_map, self.target).drop("object_key", "line_no")

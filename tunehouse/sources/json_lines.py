@@ -28,6 +28,8 @@ FAULT_REASONS = {
     "too_long": f"Text is longer than {MAX_TEXT_BYTES} bytes",
 }
 
+EVIDENCE_COLUMNS = ("raw_line", "texts")
+
 _NUMBER_READERS = {"int": to_int, "double": to_finite_double}
 
 
@@ -39,10 +41,9 @@ def mapped_values(lines: DataFrame, path_map: PathMap) -> DataFrame:
 
 
 def screen_lines(lines: DataFrame, path_map: PathMap, spec: TableSpec) -> DataFrame:
-    """One row per line: the table's columns, the line's place, ``rejected`` and, if so, its ``raw_line``."""
-    return _checked(lines, path_map, spec).selectExpr(
-        *spec.columns, "object_key", "line_no", "IF(rejected, raw_line, NULL) AS raw_line", "rejected"
-    )
+    """One row per line: the table's columns, the line's place, ``rejected`` and, if so, the evidence."""
+    evidence = [f"IF(rejected, {name}, NULL) AS {name}" for name in EVIDENCE_COLUMNS]
+    return _checked(lines, path_map, spec).selectExpr(*spec.columns, "object_key", "line_no", *evidence, "rejected")
 
 
 def accepted_rows(lines: DataFrame, path_map: PathMap, spec: TableSpec) -> DataFrame:
@@ -50,14 +51,14 @@ def accepted_rows(lines: DataFrame, path_map: PathMap, spec: TableSpec) -> DataF
     return _checked(lines, path_map, spec).where("NOT rejected").selectExpr("object_key", "line_no", *spec.columns)
 
 
-def line_faults(lines: DataFrame, path_map: PathMap, spec: TableSpec) -> DataFrame:
-    """One row per fault: one for a malformed line, otherwise one for each failing column.
+def line_faults(rejected: DataFrame, spec: TableSpec) -> DataFrame:
+    """The faults of lines that :func:`screen_lines` rejected: one if malformed, else one per failing column.
 
     ``position`` is where the offending text first occurs in the line, from 1, or 0 if it does not.
     """
     # A malformed line has no codes, and so yields one row whose column is null.
     codes = F.posexplode_outer(F.expr(f"IF(texts IS NULL, NULL, array({_fault_codes(spec)}))")).alias("column", "code")
-    faults = _checked(lines, path_map, spec).where("rejected").select(*LINE_COLUMNS, "texts", codes)
+    faults = rejected.select(*LINE_COLUMNS, "texts", codes)
     faults = faults.where("code IS NOT NULL OR column IS NULL").withColumns(
         {
             "colname": F.coalesce(F.get(F.lit(list(spec.columns)), "column"), F.lit("")),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS
 from tunehouse.sources import inspection
-from tunehouse.sources.inputs import PATH_MAPS, SOURCE_OBJECTS, Inputs
+from tunehouse.sources.inputs import LOG_LINES, PATH_MAPS, SONG_LINES, SOURCE_OBJECTS, Inputs
 from tunehouse.sources.json_lines import accepted_rows, load_by_path_maps
 from tunehouse.sources.path_maps import EVENT_MAP, SONG_MAP, read_path_maps
 from tunehouse.storage import Warehouse
@@ -19,7 +19,7 @@ def source_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listed file was read in full, and whether each file read was listed."""
     inputs = Inputs(spark, data_dir)
-    return inspection.reconcile_delivery(inputs.read(SOURCE_OBJECTS), inputs.all_lines)
+    return inspection.reconcile_delivery(inputs.read(SOURCE_OBJECTS), _unparsed_lines(inputs))
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_line_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three raw lines of every delivered file."""
-    return inspection.first_lines(Inputs(spark, data_dir).all_lines)
+    return inspection.first_lines(_unparsed_lines(Inputs(spark, data_dir)))
 
 
 def inferred_source_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +72,7 @@ def unmapped_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered JSON keys that each path map ignores, which exposes new and misspelled fields."""
     inputs = Inputs(spark, data_dir)
     return inspection.unmapped_keys(inputs.read(PATH_MAPS), inputs.log_lines, inputs.song_lines)
+
+
+def _unparsed_lines(inputs: Inputs) -> DataFrame:
+    return inputs.read(LOG_LINES).unionByName(inputs.read(SONG_LINES))

@@ -24,6 +24,11 @@ class Folder:
         """The sorted names directly inside a subfolder. Meant for short listings."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._resolve(relative)))
 
+    def size(self, relative: str) -> int:
+        """The bytes in a file; 0 for a folder."""
+        status = self._fs.getFileStatus(self._resolve(relative))
+        return status.getLen() if status.isFile() else 0
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._resolve(relative))
