@@ -14,7 +14,8 @@ def local_session(shared_folder: Path) -> SparkSession:
     session = start_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can lose one.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             # The inputs are tiny, so quick compilation pays more than good compilation.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

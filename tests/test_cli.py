@@ -1,12 +1,14 @@
 """The command line, from JSON files to reports."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.support import rows
+from tests.support.compare import assert_same_rows
 from tunehouse.cli import main
-from tunehouse.schema import SONGPLAY, STAGING_EVENTS
+from tunehouse.schema import LOAD_ERRORS, SONGPLAY, STAGING_EVENTS, TIME
 from tunehouse.sources.path_maps import SONG_MAP
 
 
@@ -49,6 +51,18 @@ def test_a_failed_load_exits_with_an_error_and_can_be_resumed(run, warehouse, so
     assert warehouse.read(STAGING_EVENTS).count() == 1
 
 
+def test_following_a_bucket_reads_each_file_once(run, warehouse, source, tmp_path):
+    catalogue = rows.write_files(tmp_path / "catalogue", {"song_data/one.json": json.dumps(rows.song())})
+    run("merge", warehouse.location, catalogue)
+    run("follow", warehouse.location, source)
+    rows.write_files(Path(source), {"log_data_retry/late.json": f"corrupted too\n{rows.event_line(rows.event(5))}"})
+    run("follow", warehouse.location, source)
+
+    assert [warehouse.read(spec).count() for spec in (STAGING_EVENTS, SONGPLAY, TIME)] == [2, 2, 2]
+    faults = warehouse.read(LOAD_ERRORS).select("filename", "line_number")
+    assert_same_rows(faults, [("log_data/2025/01/day.json", 3), ("log_data_retry/late.json", 1)])
+
+
 def test_sources_can_be_inspected(run, source):
     assert "label/A/B/one.json" in run("inspect", "sizes", source, "label")
     assert "corrupted on purpose" in run("inspect", "lines", source, "log_data/2025/01/day.json")

@@ -7,6 +7,7 @@ from itertools import accumulate, combinations, groupby
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import rows
@@ -14,6 +15,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.sessions import settings
 from tunehouse.functions.geo import EARTH_RADIUS_KM
 from tunehouse.operators import graph, itemsets, nearest, numbering, sequences, similarity
+from tunehouse.storage.scratch import materialize_measured
 
 SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "20"}
 
@@ -51,6 +53,18 @@ def test_numbers_are_the_same_however_the_files_are_read_again(spark):
     assert sorted(row.number for row in first) == list(range(100))
 
 
+def test_tasks_that_are_lost_midway_change_no_count_and_no_number(spark):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    flaky = spark.range(0, 200, 1, 2).mapInArrow(lose_first_attempt, "id bigint")
+    stored, measured = materialize_measured(flaky, rows=F.count("*"))
+    assert measured == {"rows": 200}
+    assert_same_rows(numbering.number_stored_rows(stored, "number"), [(number, number) for number in range(200)])
+
+
 def test_ranks_continue_across_files(spark, series, points):
     with settings(spark, SMALL_FILES):
         ranked = numbering.rank_in_group(points, ["key"], ["time"], "rank", size=F.count("*"))
@@ -75,7 +89,7 @@ def test_running_totals_carry_across_slices(series, points):
     assert_same_rows(sequences.running_total(points, ["key"], ["time"], tens(), "value", "total"), expected)
 
 
-@pytest.mark.parametrize("position, column", enumerate(["time", "value"]))
+@pytest.mark.parametrize("position, column", [(0, "time"), (1, "value")])
 def test_medians_are_exact(series, points, position, column):
     medians = sequences.exact_median(points, ["key"], column, F.floor(F.col(column) / 2), "median")
     assert_same_rows(medians, [(key, float(statistics.median(row[position] for row in series[key]))) for key in series])

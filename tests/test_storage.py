@@ -1,5 +1,6 @@
 """Tables change all at once or not at all, and are laid out as declared."""
 
+import datetime
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlparse
@@ -117,6 +118,14 @@ def test_an_export_replaces_the_last_one_and_loses_nothing(spark, tmp_path):
     assert all(file.read_text().startswith("key,text\n") for file in Path(urlparse(folder).path).glob("*.csv"))
 
 
+def test_an_export_keeps_timestamps_and_doubles_exact(spark, tmp_path):
+    spec = TableSpec("readings", {"taken": "timestamp_ntz", "value": "double"})
+    # The first instant does not exist on the clocks of the session's zone.
+    readings = [(datetime.datetime(2025, 3, 9, 2, 30), 0.1 + 0.2), (datetime.datetime(1970, 1, 1, 0, 0, 0, 1), None)]
+    export.export_csv(rows.values(spark, "taken timestamp_ntz, value double", readings), str(tmp_path))
+    assert sorted(export.read_export(spark, str(tmp_path), spec).collect()) == sorted(readings)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())

@@ -14,7 +14,7 @@ from tunehouse.functions.epoch import HOUR_MS, SECOND_MS, period_number
 from tunehouse.functions.text import to_finite_double
 from tunehouse.operators.numbering import rank_in_group
 from tunehouse.operators.sequences import with_following
-from tunehouse.plays import TRACK_KEY, match_tracks
+from tunehouse.plays import LISTEN_COLUMNS, TRACK_KEY, match_tracks
 
 
 def skip_rates(events: DataFrame, skipped_below: float = 0.5) -> DataFrame:
@@ -76,5 +76,4 @@ def song_transitions(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def _session_listens(events: DataFrame) -> DataFrame:
-    listens = distinct_events(events.where(is_listen()), "userid", "sessionid", "ts", "artist", "song", "length")
-    return session_events(listens)
+    return session_events(distinct_events(events.where(is_listen()), *LISTEN_COLUMNS))

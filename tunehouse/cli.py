@@ -9,7 +9,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.catalog import all_queries
-from tunehouse.maintenance.incremental import merge_delivery
+from tunehouse.maintenance.incremental import catch_up_dimensions, catch_up_songplay, merge_delivery
 from tunehouse.plans import build, reports
 from tunehouse.plans.export import export_csv
 from tunehouse.plans.staging import LoadFailed
@@ -22,6 +22,8 @@ from tunehouse.sources.delivery import Delivery
 from tunehouse.sources.inspection import list_sources
 from tunehouse.sources.path_maps import EVENT_MAP, SONG_MAP, PathMap, read_jsonpaths_file
 from tunehouse.storage import CommitConflict, TableMissing, Warehouse
+from tunehouse.streaming.batches import run_to_end
+from tunehouse.streaming.ingest import stage_files
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -66,6 +68,14 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     merge_delivery(Warehouse(spark, args.warehouse), _delivery(spark, args)).show(truncate=False)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage the event files that have appeared since this command last ran, and bring the star up to date."""
+    warehouse = Warehouse(spark, args.warehouse)
+    run_to_end(stage_files(args.source, warehouse, _path_map(spark, EVENT_MAP, args.event_prefix, args.event_paths)))
+    catch_up_songplay(warehouse)
+    catch_up_dimensions(warehouse)
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Derive the fact table and the dimensions again from stored staging."""
     build.rebuild_star(Warehouse(spark, args.warehouse), build.LoadChecks(strict=args.strict))
@@ -118,13 +128,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(args.name, all_queries()[args.name](spark, args.data_dir), args)
 
 
-def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
-    def configured(default: PathMap, prefix: str, paths_file: str | None) -> PathMap:
-        paths = read_jsonpaths_file(spark, paths_file) if paths_file else default.jsonpaths
-        return replace(default, key_prefix=prefix, jsonpaths=paths)
+def _path_map(spark: SparkSession, default: PathMap, prefix: str, paths_file: str | None) -> PathMap:
+    paths = read_jsonpaths_file(spark, paths_file) if paths_file else default.jsonpaths
+    return replace(default, key_prefix=prefix, jsonpaths=paths)
 
-    event_map = configured(EVENT_MAP, args.event_prefix, args.event_paths)
-    song_map = configured(SONG_MAP, args.song_prefix, args.song_paths)
+
+def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
+    event_map = _path_map(spark, EVENT_MAP, args.event_prefix, args.event_paths)
+    song_map = _path_map(spark, SONG_MAP, args.song_prefix, args.song_paths)
     return Delivery.from_files(spark, args.source, event_map, song_map)
 
 
@@ -141,12 +152,12 @@ def _deliver(name: str, rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, delivery, allowance, strict, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    warehouse, events, songs, allowance, strict, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     warehouse.add_argument("warehouse", help="the folder that holds the tables")
-    delivery.add_argument("source", help="the folder or bucket that the key prefixes are relative to")
-    for feed, path_map in (("event", EVENT_MAP), ("song", SONG_MAP)):
-        delivery.add_argument(f"--{feed}-prefix", default=path_map.key_prefix, help="default: %(default)s")
-        delivery.add_argument(f"--{feed}-paths", metavar="FILE", help="a JSON file with one path per column")
+    events.add_argument("source", help="the folder or bucket that the key prefixes are relative to")
+    for options, feed, path_map in ((events, "event", EVENT_MAP), (songs, "song", SONG_MAP)):
+        options.add_argument(f"--{feed}-prefix", default=path_map.key_prefix, help="default: %(default)s")
+        options.add_argument(f"--{feed}-paths", metavar="FILE", help="a JSON file with one path per column")
     allowance.add_argument("--max-errors", type=int, help="fail if a staging load rejects more lines than this")
     strict.add_argument("--strict", action="store_true", help="fail on any rejected line or play")
     result.add_argument("--rows", type=int, default=100, help="how many rows to show (default: %(default)s)")
@@ -161,10 +172,11 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("reset", _reset, warehouse)
-    command("build", _build, warehouse, delivery, allowance, strict)
-    command("append", _append, warehouse, delivery, allowance, strict)
-    command("resume", _resume, warehouse, delivery, allowance, strict)
-    command("merge", _merge, warehouse, delivery)
+    command("build", _build, warehouse, events, songs, allowance, strict)
+    command("append", _append, warehouse, events, songs, allowance, strict)
+    command("resume", _resume, warehouse, events, songs, allowance, strict)
+    command("merge", _merge, warehouse, events, songs)
+    command("follow", _follow, warehouse, events)
     command("rebuild", _rebuild, warehouse, strict)
     command("report", _report, warehouse, result)
     command("unused", _unused, warehouse)

@@ -114,7 +114,8 @@ def catch_up_songplay(warehouse: Warehouse) -> DataFrame:
     # A run that stopped between the next two commits left rejects that have just been found again.
     if quarantine.notes.get("after_songplay_version") == songplay.version:
         quarantine.restore(quarantine.version - 1)
-    quarantine.append(rejects, after_songplay_version=songplay.version)
+    commit_rejects = quarantine.append if songplay.folders else quarantine.replace
+    commit_rejects(rejects, after_songplay_version=songplay.version)
     songplay.append(facts, derived_from={table.spec.name: table.version for table in (events, songs)})
     return songplay.preview(facts)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.operators.joins import skew_join
+from tunehouse.operators.numbering import number_stored_rows
 from tunehouse.session import tasks_for
 from tunehouse.storage.scratch import materialize, materialize_measured
 
@@ -22,8 +23,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, part
     ``edges`` has ``source``, ``target`` and a positive ``weight``; a row with a null target only
     declares its source a node. A node without outgoing edges spreads its score over all nodes.
 
-    The edges are partitioned once, a hub's in parts of about ``part_size``. After that only the
-    scores are shuffled.
+    The nodes are numbered and the edges partitioned once, a hub's in parts of about ``part_size``.
+    After that only numbers and scores are shuffled.
     """
     edges = materialize(edges)
     nodes, measured = materialize_measured(
@@ -35,11 +36,11 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, part
         nodes=F.count("*"),
         links=F.expr("coalesce(sum(edges + 1), 0)"),
     )
-    node_count = max(measured["nodes"], 1)
+    nodes, node_count = number_stored_rows(nodes, "number"), max(measured["nodes"], 1)
     tasks = tasks_for(edges.sparkSession, measured["links"], _LINKS_PER_TASK)
     links = _links(edges, nodes).repartition(tasks, "source", "part").sortWithinPartitions("source", "part").persist()
 
-    scores = nodes.select("source", "parts", F.lit(1 / node_count).alias("score"))
+    scores = nodes.select(F.col("number").alias("source"), "parts", F.lit(1 / node_count).alias("score"))
     try:
         for _ in range(iterations):
             offered = scores.selectExpr("source", "explode(sequence(0L, parts - 1)) AS part", "score")
@@ -53,7 +54,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, part
             scores = flows.withColumn("score", everyone_gets + damping * F.col("received"))
     finally:
         links.unpersist()
-    return scores.selectExpr("source AS node", "score")
+    return nodes.join(scores.selectExpr("source AS number", "score"), "number").selectExpr("source AS node", "score")
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
@@ -100,15 +101,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge with its ``part`` of the source and its ``share`` of the source's score.
+    """Each edge between node numbers, with its ``part`` of the source and its ``share`` of the source's score.
 
     Every node also gets a loop that carries no score. It keeps the node, and its number of parts,
     in the result even if no edge leads there.
     """
-    shares = skew_join(edges.where("target IS NOT NULL"), nodes, "source").selectExpr(
-        "source", "pmod(xxhash64(target), parts) AS part", "target", "weight / outgoing AS share"
+    arriving = skew_join(edges, nodes.selectExpr("source AS target", "number AS target_number"), "target")
+    shares = skew_join(arriving, nodes, "source").selectExpr(
+        "number AS source",
+        "pmod(xxhash64(target_number), parts) AS part",
+        "target_number AS target",
+        "weight / outgoing AS share",
+    )
+    loops = nodes.selectExpr(
+        "number AS source", "0L AS part", "number AS target", "0D AS share", "parts AS target_parts"
     )
-    loops = nodes.selectExpr("source", "0L AS part", "source AS target", "0D AS share", "parts AS target_parts")
     return shares.unionByName(loops, allowMissingColumns=True)
 
 

@@ -20,7 +20,6 @@ _DIALECT = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 # Values may hold line breaks, so a file cannot be split between readers and is kept moderate.
@@ -32,7 +31,9 @@ def export_csv(rows: DataFrame, location: str) -> str:
     folder = Folder(rows.sparkSession, location)
     exports = CommitLog(folder, "_exports")
     name = f"export-{exports.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder.path(name))
+    # The writer's own format would cut timestamps to milliseconds.
+    texts = rows.selectExpr(*[f"string(`{column}`) AS `{column}`" for column in rows.columns])
+    texts.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(folder.path(name))
     exports.commit({"folder": name})
     return folder.path(name)
 

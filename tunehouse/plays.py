@@ -16,6 +16,9 @@ from tunehouse.operators.joins import skew_join
 
 TRACK_KEY = ("title", "artist_name", "duration")
 
+# The staged columns that decide whether an event is a play.
+LISTEN_COLUMNS = ("page", "userid", "sessionid", "ts", "artist", "song", "length")
+
 
 def with_track_key(listens: DataFrame) -> DataFrame:
     """Add the track that each listen names, under the catalogue's column names.

@@ -6,6 +6,7 @@ Spark, names that begin with ``_`` or ``.`` are hidden and compressed files are
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -42,16 +43,32 @@ def read_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """Every line under the prefix, as ``object_key``, ``line_no`` (from 1) and ``raw_line``.
 
     The files are read once, into the shared folder; later steps see a few large files instead of
-    millions of small ones. Lines are numbered split by split, so no file has to fit one task.
+    millions of small ones.
     """
     folder = Folder(spark, root)
-    lines = materialize(_placed_lines(spark, folder, prefix))
+    return number_lines(_placed_lines(spark, folder, prefix), root, materialize)
+
+
+def watch_lines(spark: SparkSession, root: str, prefix: str, bytes_per_batch: int = 100 << 30) -> DataFrame:
+    """A stream of the lines of files as they appear under the prefix. Pass its batches to :func:`number_lines`."""
+    reader = spark.readStream.options(recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch)
+    return _with_places(reader.text(_pattern(Folder(spark, root), prefix)))
+
+
+def number_lines(placed: DataFrame, root: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The lines of a scan of whole files as ``object_key``, ``line_no`` and ``raw_line``.
+
+    They are numbered split by split, so no file has to fit one task. That takes two passes, for
+    which ``keep`` stores or caches them.
+    """
+    lines = keep(placed.withColumn("read_order", _read_order()))
     before = Window.partitionBy("file").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("lines").over(before), F.lit(0)) + 1 - F.col("first_read")
-    splits = materialize(
+    # Kept as well, so that the planner sees how few splits there are and need not shuffle the lines.
+    splits = keep(
         lines.groupBy("file", "split_start")
         .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
-        .select("file", "split_start", _object_key(folder), shift.alias("shift"))
+        .select("file", "split_start", _object_key(Folder(placed.sparkSession, root)), shift.alias("shift"))
     )
     numbered = lines.join(splits, ["file", "split_start"])
     return numbered.selectExpr("object_key", "read_order + shift AS line_no", "raw_line")
@@ -62,6 +79,7 @@ def summarize_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     folder = Folder(spark, root)
     summaries = (
         _placed_lines(spark, folder, prefix)
+        .withColumn("read_order", _read_order())
         .groupBy("file")
         .agg(
             _object_key(folder),
@@ -81,11 +99,14 @@ def infer_records(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     return _scan(spark, Folder(spark, root), prefix, "json")
 
 
+def _pattern(folder: Folder, prefix: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.path(prefix)) + "*"
+
+
 def _scan(spark: SparkSession, folder: Folder, prefix: str, file_format: str) -> DataFrame:
-    pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.path(prefix)) + "*"
     reader = spark.read.format(file_format).option("recursiveFileLookup", "true")
     try:
-        return reader.load([pattern])
+        return reader.load([_pattern(folder, prefix)])
     except AnalysisException as error:
         # A prefix without files is an empty delivery, but a missing root is a mistake.
         if error.getCondition() != "PATH_NOT_FOUND" or not folder.exists(""):
@@ -94,16 +115,21 @@ def _scan(spark: SparkSession, folder: Folder, prefix: str, file_format: str) ->
 
 
 def _placed_lines(spark: SparkSession, folder: Folder, prefix: str) -> DataFrame:
-    """A large ``file`` is read in many splits; ``split_start`` and ``read_order`` together order its lines."""
-    return _scan(spark, folder, prefix, "text").select(
-        F.col("value").alias("raw_line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        # Safe to run again here: a file split always yields its lines in the same order.
-        F.monotonically_increasing_id().alias("read_order"),
+    return _with_places(_scan(spark, folder, prefix, "text"))
+
+
+def _with_places(text: DataFrame) -> DataFrame:
+    """Each line with its ``file`` and, as a large file is read in many splits, the ``split_start``."""
+    return text.selectExpr(
+        "value AS raw_line", "_metadata.file_path AS file", "_metadata.file_block_start AS split_start"
     )
 
 
+def _read_order() -> Column:
+    """Rises by one with each line of a split. A task that runs again reads its lines in the same order."""
+    return F.monotonically_increasing_id()
+
+
 def _object_key(folder: Folder, file: str = "file") -> Column:
     encoded = F.regexp_replace(file, _SCHEME_AND_HOST, "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))

@@ -35,7 +35,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning aggregates of the rows taken during the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))

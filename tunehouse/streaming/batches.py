@@ -1,7 +1,7 @@
 """Applying each micro-batch to stored tables exactly once."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +19,23 @@ class Batch:
 
     rows: DataFrame
     token: str
+    cached: list[DataFrame] = field(default_factory=list)
 
     def is_in(self, table: Table) -> bool:
         """Whether the table has taken this batch already."""
         return table.notes.get("batch") == self.token
 
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Cache rows until the batch ends."""
+        self.cached.append(rows.persist())
+        return rows
+
     def distinct_values(self, value: Column) -> list:
         """The values that an expression takes in the batch. Meant for partition values, which are few.
 
-        The rows stay cached until the batch ends, since the caller goes on to read them again.
+        The rows are kept, since the caller goes on to read them again.
         """
-        return self.rows.persist().select(value.alias("value")).agg(F.collect_set("value")).first()[0]
+        return self.keep(self.rows).select(value.alias("value")).agg(F.collect_set("value")).first()[0]
 
 
 def each_batch(rows: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Batch], None]) -> DataStreamWriter:
@@ -37,10 +43,12 @@ def each_batch(rows: DataFrame, warehouse: Warehouse, name: str, apply: Callable
 
     def on_batch(batch_rows: DataFrame, batch_id: int) -> None:
         query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch = Batch(batch_rows, f"{query_id}/{batch_id}")
         try:
-            apply(Batch(batch_rows, f"{query_id}/{batch_id}"))
+            apply(batch)
         finally:
-            batch_rows.unpersist()
+            for cached in reversed(batch.cached):
+                cached.unpersist()
 
     return rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
 

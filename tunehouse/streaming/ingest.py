@@ -1,5 +1,6 @@
 """Continuous loading: raw lines into staging, and events into the fact table."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from tunehouse.plans import star
 from tunehouse.plans.staging import LoadStamp, record_faults, screen_feed
 from tunehouse.schema import LOAD_ERRORS, SONGPLAY, STAGING_EVENTS, TIME
 from tunehouse.sources.delivery import Feed
+from tunehouse.sources.files import number_lines, watch_lines
 from tunehouse.sources.path_maps import EVENT_MAP, PathMap
 from tunehouse.storage import TableSpec, Warehouse
 from tunehouse.streaming.batches import Batch, each_batch
@@ -27,17 +29,13 @@ LIVE_TIME = TableSpec("live_time", TIME.columns, required=TIME.required)
 
 def stage_lines(lines: DataFrame, warehouse: Warehouse, path_map: PathMap = EVENT_MAP) -> DataStreamWriter:
     """Load a stream of raw log lines into event staging by the batch rules; faults go to the load error table."""
-    warehouse.ensure(STAGING_EVENTS)
-    warehouse.ensure(LOAD_ERRORS)
+    return _stage(lines, warehouse, path_map, "log_lines", lambda batch: batch.rows)
 
-    def load(batch: Batch) -> None:
-        table = warehouse.table(STAGING_EVENTS)
-        if not batch.is_in(table):
-            screened = screen_feed(table, Feed(batch.rows, path_map, STAGING_EVENTS))
-            record_faults(warehouse, screened.faults(), LoadStamp(load_id=batch.token))
-            table.append(screened.draft, batch=batch.token)
 
-    return each_batch(lines, warehouse, STAGING_EVENTS.name, load)
+def stage_files(root: str, warehouse: Warehouse, path_map: PathMap = EVENT_MAP) -> DataStreamWriter:
+    """:func:`stage_lines` for the files that appear under ``root`` with the map's key prefix."""
+    arriving = watch_lines(warehouse.spark, root, path_map.key_prefix)
+    return _stage(arriving, warehouse, path_map, "log_files", lambda batch: number_lines(batch.rows, root, batch.keep))
 
 
 def staged_per_file(warehouse: Warehouse) -> DataFrame:
@@ -72,3 +70,19 @@ def record_plays(events: DataFrame, songs: DataFrame, warehouse: Warehouse) -> D
         catch_up(warehouse.table(LIVE_TIME), songplay, star.time_rows)
 
     return each_batch(star.songplay_rows(events, songs), warehouse, LIVE_SONGPLAY.name, append)
+
+
+def _stage(
+    stream: DataFrame, warehouse: Warehouse, path_map: PathMap, name: str, lines_of: Callable[[Batch], DataFrame]
+) -> DataStreamWriter:
+    warehouse.ensure(STAGING_EVENTS)
+    warehouse.ensure(LOAD_ERRORS)
+
+    def load(batch: Batch) -> None:
+        table = warehouse.table(STAGING_EVENTS)
+        if not batch.is_in(table):
+            screened = screen_feed(table, Feed(lines_of(batch), path_map, STAGING_EVENTS))
+            record_faults(warehouse, screened.faults(), LoadStamp(load_id=batch.token))
+            table.append(screened.draft, batch=batch.token)
+
+    return each_batch(stream, warehouse, name, load)

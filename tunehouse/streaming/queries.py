@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunehouse.plays import LISTEN_COLUMNS
 from tunehouse.schema import STAGING_EVENTS
 from tunehouse.sources.inputs import LOG_LINES, Inputs
 from tunehouse.storage import Warehouse
@@ -19,41 +20,50 @@ def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The play facts made continuously by matching arriving events to the stored catalogue."""
-    warehouse, inputs = Warehouse.fresh(spark), Inputs(spark, data_dir)
-    run_to_end(ingest.record_plays(replay(inputs, STAGING_EVENTS), inputs.songs, warehouse))
+    warehouse = Warehouse.fresh(spark)
+    events = _event_stream(spark, data_dir, *LISTEN_COLUMNS, "level", "location", "useragent")
+    run_to_end(ingest.record_plays(events, Inputs(spark, data_dir).songs, warehouse))
     return warehouse.read(ingest.LIVE_SONGPLAY)
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current row of every user, kept up to date from the event stream."""
     warehouse = Warehouse.fresh(spark)
-    run_to_end(users.track_users(replay(Inputs(spark, data_dir), STAGING_EVENTS), warehouse))
+    events = _event_stream(spark, data_dir, "userid", "ts", "firstname", "lastname", "gender", "level")
+    run_to_end(users.track_users(events, warehouse))
     return users.live_users(warehouse)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly counts of events, listens, errors and users by level, with re-sent events removed."""
     warehouse = Warehouse.fresh(spark)
-    run_to_end(activity.track_hourly_activity(replay(Inputs(spark, data_dir), STAGING_EVENTS), warehouse))
+    run_to_end(activity.track_hourly_activity(_event_stream(spark, data_dir), warehouse))
     return activity.hourly_activity(warehouse)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listening sessions that end after a pause of over 30 minutes, merged when late events bridge them."""
     warehouse = Warehouse.fresh(spark)
-    run_to_end(sessions.track_sessions(replay(Inputs(spark, data_dir), STAGING_EVENTS), warehouse))
+    events = _event_stream(spark, data_dir, "userid", "ts", "page", "level")
+    run_to_end(sessions.track_sessions(events, warehouse))
     return sessions.listening_sessions(warehouse)
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played songs of the last 24 hours, for every six hours of event time."""
-    warehouse, inputs = Warehouse.fresh(spark), Inputs(spark, data_dir)
-    run_to_end(trending.track_window_plays(replay(inputs, STAGING_EVENTS), inputs.songs, warehouse))
+    warehouse = Warehouse.fresh(spark)
+    events = _event_stream(spark, data_dir, *LISTEN_COLUMNS)
+    run_to_end(trending.track_window_plays(events, Inputs(spark, data_dir).songs, warehouse))
     return trending.trending_songs(warehouse)
 
 
 def stream_upgrade_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted upgrade with the views of the upgrade page that led to it, whichever arrived first."""
     warehouse = Warehouse.fresh(spark)
-    run_to_end(attribution.track_attributions(replay(Inputs(spark, data_dir), STAGING_EVENTS), warehouse))
+    events = _event_stream(spark, data_dir, "userid", "ts", "page")
+    run_to_end(attribution.track_attributions(events, warehouse))
     return attribution.upgrade_attributions(warehouse)
+
+
+def _event_stream(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return replay(Inputs(spark, data_dir), STAGING_EVENTS, columns)

@@ -1,6 +1,7 @@
 """Replaying an input table as a stream, to backfill a streaming job or to try one out."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,16 +12,16 @@ from tunehouse.storage.scratch import fresh_location
 _FILES_PER_BATCH = 4
 
 
-def replay(inputs: Inputs, spec: TableSpec, batches: int = 3) -> DataFrame:
-    """The table as a file stream with its declared schema, arriving in about ``batches`` parts.
+def replay(inputs: Inputs, spec: TableSpec, columns: Sequence[str] = (), batches: int = 3) -> DataFrame:
+    """The table, or some of its columns, as a file stream that arrives in about ``batches`` parts.
 
     A stream takes whole files. It reads the table's own, unless there are too few to share out;
     the rows are then first copied, unchanged, into smaller files.
     """
-    spark, folder, rows = inputs.spark, inputs.path(spec), inputs.read(spec)
+    spark, folder, rows = inputs.spark, inputs.path(spec), inputs.read(spec).select(*(columns or spec.columns))
     if len(rows.inputFiles()) < batches:
         folder = fresh_location(spark, "replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / _FILES_PER_BATCH)).parquet(folder)
-        rows = spark.read.schema(spec.ddl).parquet(folder)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-    return spark.readStream.schema(spec.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
