@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tests.support.rows import event, song, songs
 from tests.support.sessions import settings
 from tunehouse.operators.joins import skew_join
 from tunehouse.operators.numbering import top_per_group
@@ -33,6 +34,23 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, capsys)
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.sum("id"), F.max("count")), capsys)
 
 
+def test_copies_of_one_listen_are_dealt_out_when_the_catalogue_is_shuffled(spark):
+    columns = {name: F.lit(value).cast("string") for name, value in event().items()}
+    columns["song"] = F.expr("IF(id % 3 = 0, 'March', string(id % 1000))")
+    events = spark.range(0, 300_000, 1, 10).withColumns(columns)
+    catalogue = songs(spark, song(), *[song(song_id="S2", title=str(number)) for number in range(1000)])
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    with settings(spark, shuffled):
+        shares = star.songplay_rows(events, catalogue).groupBy("song_id", F.spark_partition_id()).count().collect()
+    of_the_hit = [share["count"] for share in shares if share.song_id == "S1"]
+    assert sum(share["count"] for share in shares) == 300_000
+    assert sum(of_the_hit) == 100_000 and max(of_the_hit) <= 50_000
+
+
 def test_a_top_list_is_thinned_before_the_shuffle(spark, capsys):
     top = top_per_group(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], ["id"], 3, "rank")
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", final_plan(top, capsys), re.DOTALL)

@@ -47,7 +47,7 @@ def songs_in_order(events: DataFrame, songs: DataFrame, followers: Sequence[str]
     A track listed under several ids takes the smallest, and listens without a song are passed over.
     """
     first_ids = songs.groupBy(*TRACK_KEY).agg(F.min("song_id").alias("song_id"))
-    listens = match_tracks(_session_listens(events), first_ids).select(*SESSION_KEY, "ms", "song_id")
+    listens = match_tracks(_session_listens(events), first_ids, has_copies=False).select(*SESSION_KEY, "ms", "song_id")
     return with_following(listens, SESSION_KEY, ["ms", "song_id"], period_number("ms", HOUR_MS), "song_id", followers)
 
 

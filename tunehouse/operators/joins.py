@@ -6,6 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunehouse.session import tasks_for
+
+_SAMPLED_SHARE = 0.01
+_MAX_SALTED_KEYS = 100
+_ROWS_PER_SALT = 2_000_000
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which a hot key is split over many tasks.
@@ -22,6 +28,43 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return joined.drop("_route")
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", estimate_on: DataFrame | None = None
+) -> DataFrame:
+    """:func:`skew_join` for an inner, left, semi or anti join whose left rows may be copies of each other.
+
+    Adaptive execution judges a partition by its compressed size, and copies compress to almost
+    nothing. So unless ``right`` is small enough for Spark to broadcast, the hottest keys are
+    estimated first. Their left rows are dealt out by source partition, which is the same when a
+    task runs again, and their right rows go to every share. The estimate affects speed only, so
+    ``estimate_on`` may name rows that are cheaper to compute than ``left`` and have similar keys.
+    """
+    may_need_salt = not left.isStreaming and not _will_be_broadcast(right)
+    hot = _salts_per_hot_key(left if estimate_on is None else estimate_on, keys) if may_need_salt else {}
+    if not hot:
+        return skew_join(left, right, keys, how)
+    lookup = F.expr(f"map({', '.join(f'{key_hash}L, {count}' for key_hash, count in hot.items())})")
+    salts = F.coalesce(F.try_element_at(lookup, F.xxhash64(*keys)), F.lit(1))
+    dealt = left.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the most frequent keys that are worth several tasks, and how many each."""
+    sampled = rows.select(*keys).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()
+    salts = {
+        key_hash: tasks_for(rows.sparkSession, int(count / _SAMPLED_SHARE), _ROWS_PER_SALT)
+        for key_hash, count in sampled.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)
+    }
+    return {key_hash: count for key_hash, count in salts.items() if count > 1}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunehouse.events import current_users
 from tunehouse.functions.epoch import to_month_start, to_start_time
-from tunehouse.operators.joins import skew_join
+from tunehouse.operators.joins import salted_join
 from tunehouse.plays import match_tracks, playable_listens
 from tunehouse.storage import TableSpec
 
@@ -40,10 +40,12 @@ def wide_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     dimensions, whose repeated rows would multiply plays.
     """
     users = current_users(events).selectExpr("user_id", "level AS current_level", "first_name", "last_name", "gender")
-    plays = match_tracks(playable_listens(events), songs).drop("first_name", "last_name", "gender")
+    listens = playable_listens(events)
+    plays = match_tracks(listens, songs).drop("first_name", "last_name", "gender")
     derived = {
         "play_month": to_month_start("ms"),
         "start_time": to_start_time("ms"),
         "release_year": F.nullifzero("year"),
     }
-    return skew_join(plays, users, "user_id", "left").withColumns(derived).select(*SONGPLAY_WIDE.columns)
+    with_users = salted_join(plays, users, ["user_id"], "left", estimate_on=listens)
+    return with_users.withColumns(derived).select(*SONGPLAY_WIDE.columns)

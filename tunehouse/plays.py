@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tunehouse.events import is_listen, timed_events
 from tunehouse.functions.text import is_finite, to_double
-from tunehouse.operators.joins import skew_join
+from tunehouse.operators.joins import salted_join, skew_join
 
 TRACK_KEY = ("title", "artist_name", "duration")
 
@@ -36,9 +36,13 @@ def matchable_songs(songs: DataFrame) -> DataFrame:
     return finite.where(" AND ".join(f"{name} IS NOT NULL" for name in TRACK_KEY))
 
 
-def match_tracks(listens: DataFrame, songs: DataFrame) -> DataFrame:
-    """Pair each listen with every row of ``songs`` for its track. A hit song is split over tasks."""
-    return skew_join(with_track_key(listens), matchable_songs(songs), TRACK_KEY)
+def match_tracks(listens: DataFrame, songs: DataFrame, has_copies: bool = True) -> DataFrame:
+    """Pair each listen with every row of ``songs`` for its track. A hit song is split over tasks.
+
+    That is cheaper for listens that have been grouped or made distinct; say so with ``has_copies``.
+    """
+    join = salted_join if has_copies else skew_join
+    return join(with_track_key(listens), matchable_songs(songs), TRACK_KEY)
 
 
 def playable_listens(events: DataFrame) -> DataFrame:
@@ -61,7 +65,7 @@ def play_counts(events: DataFrame, songs: DataFrame, **grain: Column) -> DataFra
     not with the events. Callers sum ``plays`` at the grain they need.
     """
     listens = playable_listens(events).withColumns(grain).groupBy("song", "artist", "length", *grain).count()
-    matched = match_tracks(listens, _catalogue_copies(songs))
+    matched = match_tracks(listens, _catalogue_copies(songs), has_copies=False)
     return matched.select("song_id", "artist_id", *grain, F.expr("count * copies AS plays"))
 
 

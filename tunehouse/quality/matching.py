@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunehouse.events import is_listen
 from tunehouse.functions.epoch import parse_epoch_ms, to_date
 from tunehouse.functions.text import empty_to_null, fold_text, is_finite
-from tunehouse.operators.joins import skew_join
+from tunehouse.operators.joins import salted_join, skew_join
 from tunehouse.plays import TRACK_KEY, matchable_songs, with_track_key
 from tunehouse.storage.scratch import materialize
 
@@ -51,7 +51,7 @@ def missing_tracks(events: DataFrame, songs: DataFrame) -> DataFrame:
     artists = songs.selectExpr("artist_name AS artist", "true AS artist_known").distinct()
     listens = events.where(is_listen() & F.col("artist").isNotNull() & F.col("song").isNotNull())
     demand = (
-        skew_join(listens, titles, ["artist", "song"], "left_anti")
+        salted_join(listens, titles, ["artist", "song"], "left_anti")
         .withColumn("ms", parse_epoch_ms("ts"))
         .groupBy("artist", "song")
         .agg(
