@@ -111,7 +111,7 @@ def test_the_layout_check_finds_split_keys_and_unsorted_files(spark, tmp_path):
 
 
 def test_an_export_replaces_the_last_one_and_loses_nothing(spark, tmp_path):
-    texts = [*ODD_TEXTS, '"', '""', "\\", '\\"', "a\r\nb", "\n", "null", "#note", "\t", "\x00", "\ufeffmark", "x" * 9000]
+    texts = [*ODD_TEXTS, '"', '""', "\\", '\\"', "a\r\nb", "\n", "null", "#note", "\t", "\x00", "\ufeffa", "x" * 9000]
     export.export_csv(notes(spark, (0, "earlier")), str(tmp_path))
     folder = export.export_csv(notes(spark, *enumerate(texts)), str(tmp_path))
     assert_same_rows(export.read_export(spark, str(tmp_path), NOTES), enumerate(texts))
