@@ -26,7 +26,8 @@ def results(request, spark, data_dirs):
 
     def compute(name, data):
         result = QUERIES[name](spark, data_dirs[data])
-        return result.dtypes, result.collect()
+        # Through Arrow, because ``collect`` can end early without an error while other threads are at work.
+        return result.dtypes, result.toArrow().to_pylist()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
