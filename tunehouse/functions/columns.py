@@ -1,6 +1,6 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once per row even if ``body`` uses it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def fingerprint(names: Sequence[str]) -> Column:
     """128 bits that stand for the values of the columns, so that wide rows can be compared cheaply.
 

@@ -2,24 +2,28 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A path that nobody has used, under the folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a session on one machine may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tunehouse-"))
-        shared = context.getCheckpointDir()
+        shared = _folder_on_this_machine()
     return f"{shared.rstrip('/')}/tunehouse-{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
@@ -29,14 +33,79 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     This cuts the lineage, as a checkpoint does. Unlike a checkpoint it lets later steps read only
     the columns they need and shows the planner the true size of the result.
     """
-    spark = rows.sparkSession
-    location = fresh_location(spark, "rows")
-    rows.write.parquet(location, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _write_and_read(rows, fresh_location(rows.sparkSession, "rows"), partition_by)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning aggregates of the rows taken during the same pass."""
+    observed, observation = _observe(rows, measures)
+    return materialize(observed), observation.get
+
+
+class Workspace:
+    """Tables that a job needs only until it has stored its result.
+
+    They lie in folders that the workspace made itself, and are removed when its ``with`` block
+    ends. The shuffle files behind a table are released as soon as the table is written, so a job
+    of many steps needs disk for one step at a time.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._made.values())
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` until the end of the block."""
+        location = fresh_location(self._spark, "work")
+        with _releasing_shuffles(self._spark):
+            self._made[location] = _write_and_read(rows, location)
+        return self._made[location]
+
+    def store_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+        """:func:`materialize_measured` until the end of the block."""
+        observed, observation = _observe(rows, measures)
+        return self.store(observed), observation.get
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store a result that outlives the block."""
+        with _releasing_shuffles(self._spark):
+            return materialize(rows)
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables early. Anything that this workspace did not store is left alone."""
+        for location in [location for location, made in self._made.items() if any(made is table for table in tables)]:
+            path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(location)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+            del self._made[location]
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="tunehouse-")
+
+
+def _write_and_read(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(location, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
-    return stored, observation.get
+    return rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]), observation
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Without this, shuffle files stay until the application happens to collect its garbage."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
