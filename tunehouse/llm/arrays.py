@@ -26,6 +26,19 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values mapped one to one onto ones that look random, by the finalizer of SplitMix64."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between byte offsets as an Arrow array, without a copy."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets of the texts. A null counts as empty."""
     binary = pc.fill_null(texts.cast(pa.large_binary()), b"")

@@ -13,9 +13,9 @@ KEY = ["doc", "n_bytes"]
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Each row's ``text`` under a ``KEY`` that is never null and that only rows with equal id and text share."""
+    """Each row's ``id`` and ``text`` under a ``KEY`` that is never null and that only rows equal in both share."""
     key = [part.alias(name) for name, part in zip(KEY, _key(docs, id_col, text_col))]
-    return docs.select(*key, docs[text_col].alias("text"))
+    return docs.select(*key, docs[id_col].alias("id"), docs[text_col].alias("text"))
 
 
 def attach(docs: DataFrame, results: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -29,9 +29,22 @@ def attach(docs: DataFrame, results: DataFrame, id_col: str, text_col: str) -> D
     return joined.drop(*[results[name] for name in KEY])
 
 
+def one_row_per_key(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row of ``docs`` for each ``KEY`` in ``keys``."""
+    key = unused_name()
+    keyed = docs.withColumn(key, F.struct(*[part.alias(name) for name, part in zip(KEY, _key(docs, id_col, text_col))]))
+    wanted = keys.select(F.struct(*KEY).alias(key)).hint("shuffle_hash")
+    return keyed.join(wanted, key, "semi").dropDuplicates([key]).drop(key)
+
+
+def unused_name() -> str:
+    """A name for a helper column that no input has."""
+    return f"_{uuid.uuid4().int}"
+
+
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of columns with the same names."""
-    holder = f"fields_{uuid.uuid4().hex}"
+    holder = unused_name()
     held = docs.withColumn(holder, fields)
     names = held.schema[holder].dataType.fieldNames()
     return held.withColumns({name: held[holder][name] for name in names}).drop(holder)
