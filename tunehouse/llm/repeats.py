@@ -15,7 +15,6 @@ Texts are shuffled only by document, and everything that is keyed by content is
 is shuffled, so neither a much-copied document nor a much-quoted passage makes a large task.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -27,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from tunehouse.functions.columns import let
 from tunehouse.llm import bwt
-from tunehouse.llm.arrays import changes, ranges, small_batches, utf8_bytes
+from tunehouse.llm.arrays import changes, offsets_of, ranges, small_batches, utf8_bytes
 from tunehouse.llm.documents import KEY, attach, keyed_texts
 from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.storage.scratch import Workspace
@@ -36,11 +35,13 @@ _PIECE = ["anchor", "digest"]
 _PIECES = "doc long, n_bytes int, start int, length int, anchor long, digest long, recurs boolean"
 _TRANSFORMS = "bucket long, symbols binary, anchor array<long>, digest array<long>, copies array<long>"
 _REPEATS = "anchor long, digest long, low int, high int"
+_TALLIES = f"bucket long, tallies array<struct<{_REPEATS}, content long, repeated boolean>>"
 
 # Array work is fastest while it stays in the processor's cache.
 _BYTES_PER_BATCH = 128 << 10
 _BYTES_PER_SHARD = 64 << 10
 _SHARDS_PER_BUCKET = 4
+_WINDOWS_PER_BUCKET = 16_000
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,7 +67,7 @@ def remove_repeats(
     """
     if min_length < 8:
         raise ValueError("min_length must be at least 8")
-    spans = _repeated_spans(keyed_texts(docs, id_col, text_col), min_length, max_variants)
+    spans = _repeated_spans(keyed_texts(docs, id_col, text_col).drop("id"), min_length, max_variants)
     found = attach(docs, spans, id_col, text_col)
     text, removed = F.col(text_col), F.col("removed_spans")
     kept = _between(text.cast("binary"), removed)
@@ -89,14 +90,15 @@ def _repeated_spans(texts: DataFrame, window: int, max_variants: int) -> DataFra
         work.release(every_piece)
 
         pieces, measured = work.store_measured(
-            _distinct_pieces(places, max_variants), size=F.expr("coalesce(sum(IF(way = 'merge', length, 0)), 0)")
+            _distinct_pieces(places, max_variants),
+            merges=F.expr(f"sum(IF(way = 'merge', length, 0)) div {_BYTES_PER_SHARD * _SHARDS_PER_BUCKET} + 1"),
+            counts=F.expr(f"sum(IF(way = 'count', length - {window - 1}, 0)) div {_WINDOWS_PER_BUCKET} + 1"),
         )
-        buckets = max(1, math.ceil(measured["size"] / (_BYTES_PER_SHARD * _SHARDS_PER_BUCKET)))
         to_compare = work.store(_with_bytes(pieces.where("way <> 'copy'"), texts))
         repeats = union_all(
             [
-                _merge_buckets(to_compare.where("way = 'merge'"), buckets, window),
-                _count_windows(to_compare.where("way = 'count'"), window),
+                _merge_buckets(to_compare.where("way = 'merge'"), measured["merges"] or 1, window),
+                _count_windows(to_compare.where("way = 'count'"), measured["counts"] or 1, window),
                 pieces.where("way = 'copy'").selectExpr(*_PIECE, "0 AS low", "length AS high"),
             ]
         )
@@ -145,17 +147,10 @@ def _merge_buckets(pieces: DataFrame, buckets: int, window: int) -> DataFrame:
     return transforms.groupBy("bucket").applyInArrow(merge, _REPEATS)
 
 
-def _count_windows(pieces: DataFrame, window: int) -> DataFrame:
-    """The result of :func:`_merge_buckets` for anchors whose pieces are too many for one task."""
-    windows = pieces.selectExpr("*", f"explode(sequence(0, length(bytes) - {window})) AS at").selectExpr(
-        *_PIECE, "copies", "at", f"xxhash64(substring(bytes, at + 1, {window})) AS content"
-    )
-    repeated = windows.groupBy("anchor", "content").agg(F.sum("copies").alias("total")).where("total > 1")
-    return (
-        skew_join(windows, repeated, ["anchor", "content"], "semi")
-        .groupBy(*_PIECE)
-        .agg(F.min("at").alias("low"), (F.max("at") + window).alias("high"))
-    )
+def _count_windows(pieces: DataFrame, buckets: int, window: int) -> DataFrame:
+    """Parts of the covered run of each piece whose anchor has too many pieces for one task."""
+    tallies = pieces.mapInArrow(partial(_tally_windows, buckets, window), _TALLIES)
+    return tallies.groupBy("bucket").applyInArrow(_repeats_in_tallies, _REPEATS)
 
 
 def _cut_into_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,12 +231,51 @@ def _repeats_in_bucket(shards: pa.Table, window: int) -> pa.Table:
     repeated = np.bincount(interval, weights=copies[piece])[interval] > 1
     piece_length = np.bincount(merged.string) - 1
     piece, at = piece[repeated], (piece_length[piece] - merged.length[whole])[repeated]
+    return _covered_runs(anchor[piece], digest[piece], at, at + window)
+
+
+def _tally_windows(buckets: int, window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each distinct window of a batch with its count, dealt into buckets by content.
+
+    A window that the batch itself repeats is settled here and travels once, however many pieces
+    hold it. Only a window that is single so far names the bytes that it would cover.
+    """
+    for batch in batches:
+        anchor, digest, copies = (batch[name].to_numpy() for name in (*_PIECE, "copies"))
+        data, offsets = utf8_bytes(batch["bytes"])
+        raw, counts = data.tobytes(), np.diff(offsets) - window + 1
+        piece, at = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
+        hashes = (xxh3_64_intdigest(raw[start : start + window]) for start in (offsets[piece] + at).tolist())
+        contents, first, same = np.unique(np.fromiter(hashes, np.uint64), return_index=True, return_inverse=True)
+        repeated = np.bincount(same, copies[piece]) > 1
+
+        sure = repeated[same]
+        settled = _covered_runs(anchor[piece[sure]], digest[piece[sure]], at[sure], at[sure] + window)
+        piece, at = piece[first], at[first].astype(np.int32)
+        tallies = pa.concat_tables(
+            pa.table(columns, [*settled.column_names, "content", "repeated"])
+            for columns in (
+                [*settled.columns, settled["digest"], np.ones(len(settled), bool)],
+                [anchor[piece], digest[piece], at, (at + window) * ~repeated, contents.view(np.int64), repeated],
+            )
+        )
+        bucket = tallies["content"].to_numpy() % buckets
+        filled, sizes = np.unique(bucket, return_counts=True)
+        entries = tallies.take(np.argsort(bucket)).to_struct_array().combine_chunks()
+        yield pa.record_batch({"bucket": filled, "tallies": pa.ListArray.from_arrays(offsets_of(sizes), entries)})
+
+
+def _repeats_in_tallies(parts: pa.Table) -> pa.Table:
+    tallies = pa.Table.from_struct_array(parts["tallies"].combine_chunks().flatten()).to_pandas()
+    found = tallies[(tallies.repeated | tallies.duplicated(["anchor", "content"], keep=False)) & (tallies.high > 0)]
+    return _covered_runs(*(found[name].to_numpy() for name in (*_PIECE, "low", "high")))
+
 
-    low, high = piece_length.copy(), np.zeros_like(piece_length)
-    np.minimum.at(low, piece, at)
-    np.maximum.at(high, piece, at + window)
-    runs = pa.table({"anchor": anchor, "digest": digest, "low": low.astype(np.int32), "high": high.astype(np.int32)})
-    return runs.filter(high > 0)
+def _covered_runs(anchor: np.ndarray, digest: np.ndarray, low: np.ndarray, high: np.ndarray) -> pa.Table:
+    """One row per piece, from the first to the last byte of the given stretches in it."""
+    names = [*_PIECE, "low", "high"]
+    stretches = pa.table([anchor, digest, low.astype(np.int32), high.astype(np.int32)], names)
+    return stretches.group_by(_PIECE, use_threads=False).aggregate([("low", "min"), ("high", "max")]).rename_columns(names)
 
 
 def _union_of(spans: Column) -> Column:
