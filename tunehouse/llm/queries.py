@@ -1,8 +1,20 @@
 """The corpus operators, each applied with its production parameters to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tunehouse.functions.columns import fingerprint
+from tunehouse.llm.chat import rotate_perspectives
+from tunehouse.llm.decontamination import find_contamination
+from tunehouse.llm.html_text import extract_text
+from tunehouse.llm.quality_rules import judge_quality
 from tunehouse.llm.repeats import remove_repeats
+from tunehouse.llm.segmentation import load_vocabulary, sample_segmentations
+from tunehouse.llm.sharding import pack_shards
+from tunehouse.llm.simhash import near_duplicate_groups
+from tunehouse.llm.toxicity import score_toxicity, train_toxicity
+
+TOXIC_FROM = 0.5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,6 +22,51 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page, laid out in lines."""
+    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, by a model that has not seen the held-out labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(docs, train_toxicity(docs, labels.where(~is_held_out())))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "worst_sentence")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures of every document, and whether the cascade of quality rules keeps it."""
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *measures, "base_failed", "kept", "rejected_by")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains benchmark items, and which."""
+    found = find_contamination(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return found.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal bytes, with equal texts kept together."""
+    texts = read_table(spark, data_dir, "documents").fillna({"text": ""})
+    sized = texts.select(
+        "doc_id",
+        (F.octet_length("text").cast("long") + 1).alias("size"),
+        F.crc32("text").alias("text_crc32"),
+        fingerprint(["text"]).alias("content"),
+    )
+    return pack_shards(sized, "content", "size", shards=8).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in passages of 200 bytes that occur twice, and a digest of the rest."""
     return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
@@ -20,3 +77,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(kept_bytes, 256) AS kept_sha256",
         "removed_spans",
     )
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different SentencePiece encodings of every document, each checked by decoding it."""
+    return sample_segmentations(read_table(spark, data_dir, "documents"), load_vocabulary(spark))
+
+
+def rotated_dialogues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a training example for each of its participants."""
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the first document of its group of near copies."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
