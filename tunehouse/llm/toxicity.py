@@ -1,9 +1,9 @@
 """A toxicity classifier: a support vector machine on sentences, with a subsequence string kernel.
 
-The kernel of two sentences is the sum of the kernels of their words, approximated through Nyström
-landmarks. A sentence's margin is therefore a sum over its words, and a task evaluates the kernel
-once per distinct word. A document is as toxic as its worst sentences, so an insult counts the same
-in a long text as in a short one.
+The kernel of two sentences is the sum of the kernels of their distinct words, approximated through
+Nyström landmarks. A sentence's margin is therefore a sum over its words, and a task evaluates the
+kernel once per word that it meets. A document is as toxic as its worst sentences, so an insult
+counts the same in a long text as in a short one.
 
 Labelled rows may be single sentences or whole documents. Every sentence of a clean document is
 clean, but only some sentence of a toxic one is toxic, so training alternates between finding each
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunehouse.llm.arrays import binary_array, offsets_of, ranges, small_batches, utf8_bytes
+from tunehouse.llm.arrays import binary_array, changes, offsets_of, ranges, small_batches, utf8_bytes
 from tunehouse.llm.documents import map_texts, with_fields
 from tunehouse.llm.string_kernel import WINDOW, LandmarkKernel
 from tunehouse.llm.words import split_words
@@ -28,6 +28,7 @@ from tunehouse.operators.joins import skew_join
 from tunehouse.storage.scratch import Workspace
 
 MAX_SENTENCE_WORDS = 32
+WORST_SENTENCES = 2
 
 _BYTES_PER_BATCH = 4 << 20
 _MAX_REMEMBERED_WORDS = 400_000
@@ -47,8 +48,8 @@ class ToxicityModel:
     weights: np.ndarray
     """The weight of each landmark in the margin."""
     bias: float
-    calibration: tuple[float, ...] = (1.0, 0.0, 0.0)
-    """Logistic coefficients for the two highest margins of a document, and the intercept."""
+    calibration: tuple[float, ...] = (1.0, *[0.0] * WORST_SENTENCES)
+    """Logistic coefficients for the highest margins of a document, and the intercept."""
 
     def judge(self, texts: pa.Array, known: dict[str, float]) -> pa.StructArray:
         """The verdict on each text. ``known`` remembers what words contribute from call to call."""
@@ -58,19 +59,21 @@ class ToxicityModel:
             known.clear()
         unknown = [word for word in vocabulary if word not in known]
         known.update(zip(unknown, self.kernel.times(unknown, self.weights).tolist()))
-        shares = np.fromiter(map(known.__getitem__, vocabulary), float)[words.indices.to_numpy()]
-        sums = np.add.reduceat(shares, sentence_offsets[:-1])
+        sentence = np.repeat(np.arange(len(sentence_offsets) - 1), np.diff(sentence_offsets))
+        uses = np.sort(sentence << 32 | words.indices.to_numpy())
+        shares = np.fromiter(map(known.__getitem__, vocabulary), float)[uses & 0xFFFFFFFF]
+        sums = np.add.reduceat(shares * changes(uses), sentence_offsets[:-1])
 
-        # A text with fewer than two sentences is filled up with the empty one, which is numbered last.
-        counts = np.diff(text_offsets)
+        # A text with too few sentences is filled up with the empty one, which is numbered last.
+        counts, places = np.diff(text_offsets), np.arange(WORST_SENTENCES)
         ranked = np.append(np.lexsort((-sums, np.repeat(np.arange(len(texts)), counts))), len(sums))
-        top = ranked[np.where(np.arange(2) < counts[:, None], text_offsets[:-1, None] + np.arange(2), -1)]
+        top = ranked[np.where(places < counts[:, None], text_offsets[:-1, None] + places, -1)]
         margins = np.append(sums, 0)[top] + self.bias
         lengths = np.append(np.diff(sentence_offsets), 0)[top[:, 0]]
         quoted = words.take(ranges(sentence_offsets[top[:, 0]], lengths)).cast(pa.string())
         verdict = {
-            "score": _logistic(margins @ self.calibration[:2] + self.calibration[2]),
-            "margins": pa.ListArray.from_arrays(np.arange(0, margins.size + 1, 2), margins.ravel()),
+            "score": _logistic(margins @ self.calibration[:-1] + self.calibration[-1]),
+            "margins": pa.ListArray.from_arrays(np.arange(0, margins.size + 1, WORST_SENTENCES), margins.ravel()),
             "worst_sentence": pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), quoted), " "),
         }
         return pa.record_batch(verdict).to_struct_array()
@@ -84,7 +87,7 @@ def train_toxicity(
     text_col: str = "text",
     max_examples: int = 16_000,
     landmarks: int = 256,
-    cost: float = 1.0,
+    cost: float = 0.3,
     passes: int = 2,
 ) -> ToxicityModel:
     """Fit a model to the texts of at most ``max_examples`` labelled ids, chosen by a hash of the id.
@@ -163,7 +166,10 @@ def _sentences(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndar
 
 
 def _first_guess(examples: DataFrame, landmarks: int) -> ToxicityModel | None:
-    """Landmarks are mostly the words most typical of toxic texts, and otherwise common words that resemble those."""
+    """A model that gives 1 to the words most typical of toxic texts, and 0 to common words that resemble those.
+
+    Both kinds of word are its landmarks.
+    """
     uses = examples.select("toxic", "text").mapInArrow(_word_uses, "word string, company long, clean long")
     # Counting a word's different neighbours keeps the many copies of one toxic text from making all its words typical.
     counts = uses.groupBy("word").agg(F.count_distinct("company").alias("toxic"), F.sum("clean").alias("clean"))
@@ -180,7 +186,9 @@ def _first_guess(examples: DataFrame, landmarks: int) -> ToxicityModel | None:
     likeness = LandmarkKernel(list(guess)).times([row.word for row in others], np.ones(len(guess)))
     confusable = np.argsort(-(likeness**2) * [row.clean for row in others], kind="stable")[: landmarks // 4]
     guess |= {others[at].word: 0.0 for at in confusable}
-    return ToxicityModel(LandmarkKernel(list(guess)), np.array(list(guess.values())), 0.0)
+    kernel = LandmarkKernel(list(guess))
+    whitening = kernel.whitening()
+    return ToxicityModel(kernel, whitening @ whitening.T @ list(guess.values()), 0.0)
 
 
 def _leans(counts: DataFrame) -> DataFrame:
@@ -204,8 +212,9 @@ def _word_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_sentences(kernel: LandmarkKernel, toxic: list[str], clean: list[str], cost: float) -> ToxicityModel:
-    """A support vector machine on the Nyström features of labelled sentences."""
-    sentences = pa.array([sentence.split() for sentence in toxic + clean], pa.list_(pa.string()))
+    """A support vector machine on the Nyström features of labelled sentences; the few toxic ones count several times."""
+    toxic = toxic * max(1, len(clean) // (2 * len(toxic)))
+    sentences = pa.array([sorted(set(sentence.split())) for sentence in toxic + clean], pa.list_(pa.string()))
     words, offsets = sentences.values.dictionary_encode(), sentences.offsets.to_numpy()
     whitening = kernel.whitening()
     of_word, word = kernel.times(words.dictionary.to_pylist(), whitening.astype(np.float32)), words.indices.to_numpy()
@@ -237,8 +246,8 @@ def _squared_hinge_svm(features: np.ndarray, signs: np.ndarray, cost: float) ->
 def _calibrate(toxic: np.ndarray, margins: np.ndarray) -> tuple[float, ...]:
     """Platt scaling: a logistic fit to slightly softened labels, which keeps it finite on separable data."""
     target = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    inputs, ridge = np.column_stack((margins, np.ones(len(margins)))), 0.1 * np.eye(3)
-    coefficients = np.zeros(3)
+    inputs = np.column_stack((margins, np.ones(len(margins))))
+    coefficients, ridge = np.zeros(inputs.shape[1]), 0.1 * np.eye(inputs.shape[1])
     for _ in range(30):
         chance = _logistic(inputs @ coefficients)
         curvature = inputs.T * (chance * (1 - chance)) @ inputs + ridge
