@@ -3,6 +3,7 @@
 A path is ``$`` followed by steps ``['key']`` or ``[index]``; keys are case-sensitive.
 """
 
+import json
 import re
 from collections.abc import Sequence
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tunehouse.functions.columns import ColumnOrName, as_column
+from tunehouse.functions.columns import ColumnOrName, as_column, let
 
 _PATH = re.compile(r"\$(?:\['[^']*'\]|\[0*[0-9]{1,9}\])+")
 _FIRST_KEY = re.compile(r"\$\['([^']*)'\]")
@@ -19,6 +20,12 @@ _FIRST_KEY = re.compile(r"\$\['([^']*)'\]")
 _BROKEN = "'broken'"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
 
+# Spark's JSON parsers pass numbers through a double, which respells some and shortens others. Where that
+# matters, each number is first made a string that begins with this mark, and is unmarked once extracted.
+_MARK = "number-8c1f5e0a7b3d4962:"
+_UP_TO_NUMBER = r'''\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'''
+_MARKED_NUMBER = rf'"{_MARK}([^"]*)"|\A{_MARK}'
+
 
 def first_key(path: str | None) -> str | None:
     """The top-level key that a path reads or descends into, if it has one."""
@@ -38,7 +45,8 @@ def object_fields(line: ColumnOrName) -> Column:
 
 def object_texts(line: ColumnOrName) -> Column:
     """As :func:`object_fields`, with strings unescaped and other values as JSON text."""
-    return F.when(parse_object(line).isNotNull(), F.from_json(line, "map<string,string>"))
+    texts = F.transform_values(F.from_json(_marked(line), "map<string,string>"), lambda key, text: _unmarked(text))
+    return F.when(parse_object(line).isNotNull(), texts)
 
 
 def parse_for(line: ColumnOrName, paths: Sequence[str | None]) -> Column:
@@ -49,7 +57,7 @@ def parse_for(line: ColumnOrName, paths: Sequence[str | None]) -> Column:
     """
     keys = _top_level_keys(paths)
     if not keys:
-        return parse_object(line)
+        return F.when(parse_object(line).isNotNull(), _marked(line))
     # Fields are renamed by position, as Spark cannot tell apart names that differ only in case.
     names = [*_field_names(paths), "broken"]
     return F.from_json(line, _text_fields([*keys, _BROKEN]), _STRICT).cast(_text_fields(names))
@@ -59,23 +67,19 @@ def values_at(parsed: str, line: str, paths: Sequence[str | None]) -> Column:
     """An array with the text at each path, or null unless the line is a strictly valid JSON object.
 
     ``parsed`` names the column that holds :func:`parse_for` of the column ``line``. Strings come
-    unescaped and other values as their JSON text. JSON null, a path that finds nothing and a path
-    of an unknown form all give null.
+    unescaped and other values as their JSON text, with every number as written. JSON null, a path
+    that finds nothing and a path of an unknown form all give null.
     """
-    if not _top_level_keys(paths):
-        values = [F.try_variant_get(parsed, path, "variant") if _is_path(path) else F.lit(None) for path in paths]
-        texts = _as_texts(F.array(*values).cast("array<variant>"), F.lit(list(paths)).cast("array<string>"), line)
-        return F.when(F.col(parsed).isNotNull(), texts)
+    keys = _top_level_keys(paths)
+    if not keys:
+        return F.when(F.col(parsed).isNotNull(), _nested_texts(F.col(parsed), paths))
 
-    # ``from_json`` passes fractions through a double, which turns 1540919166796.5 into
-    # 1.5409191667965E12. One that it may have respelled is read again, as a decimal.
     fields = [f"{parsed}.{name}" for name in _field_names(paths)]
-    doubts = [f"{text} < ':' AND contains({text}, '.') AND NOT contains({line}, {text} || ',')" for text in fields]
+    doubts = [_may_be_respelled(text, key, line) for text, key in zip(fields, keys)]
     doubted_paths = F.zip_with(F.expr(f"array({', '.join(doubts)})"), F.lit(list(paths)), F.when)
 
     def as_written(text: Column, path: Column) -> Column:
-        reread = _as_texts(F.array(F.try_variant_get(F.try_parse_json(line), path, "variant")), F.array(path), line)
-        return F.coalesce(F.when(path.isNotNull(), reread[0]), text)
+        return F.coalesce(F.when(path.isNotNull(), _unmarked(_text_at(_marked(line), path))), text)
 
     texts = F.expr(f"array({', '.join(fields)})")
     return (
@@ -124,18 +128,38 @@ def _text_fields(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _as_texts(values: Column, paths: Column, line: str) -> Column:
-    """The variants found at ``paths`` as the line spells them.
+def _may_be_respelled(text: str, key: str, line: str) -> str:
+    """SQL for whether a parsed value may hold a number and is not simply what follows the key's one mention."""
+    quoted = "'" + json.dumps(key, ensure_ascii=False).replace("\\", "\\\\") + "'"
+    after_key = f"""trim(LEADING ' :"' FROM substring_index({line}, {quoted}, -1))"""
+    may_hold_number = (
+        f"IF({text} < ':', contains({text}, '.') OR {text} IN ('0', '\"Infinity\"', '\"-Infinity\"'),"
+        f" startswith({text}, '[') OR startswith({text}, '{{'))"
+    )
+    is_as_written = f"""trim(TRAILING ' ,}}"' FROM left({after_key}, length({text}) + 1)) = {text}"""
+    return f"({may_hold_number} AND NOT ({is_as_written} AND substring_index({line}, {quoted}, 2) = {line}))"
 
-    A variant has sorted the keys of its objects, and holds 2.0 as the decimal 2.
-    """
 
+def _nested_texts(marked: Column, paths: Sequence[str | None]) -> Column:
     def as_text(value: Column, path: Column) -> Column:
-        text, kind = value.cast("string"), F.schema_of_variant(value)
-        return (
-            F.when(kind.contains("OBJECT"), F.coalesce(F.call_function("get_json_object", F.col(line), path), text))
-            .when(kind.endswith(",0)") & text.try_cast("bigint").isNotNull(), F.concat(text, F.lit(".0")))
-            .otherwise(text)
-        )
-
-    return F.zip_with(values, paths, as_text)
+        # A variant has sorted the keys of its objects, so those are taken from the line.
+        in_order = F.when(F.schema_of_variant(value).contains("OBJECT"), _text_at(marked, path))
+        return _unmarked(F.coalesce(in_order, value.cast("string")))
+
+    def texts(document: Column) -> Column:
+        values = [F.try_variant_get(document, path, "variant") if _is_path(path) else F.lit(None) for path in paths]
+        return F.zip_with(F.array(*values).cast("array<variant>"), F.lit(list(paths)).cast("array<string>"), as_text)
+
+    return let(F.try_parse_json(marked), texts)
+
+
+def _text_at(line: Column, path: Column) -> Column:
+    return F.call_function("get_json_object", line, path)
+
+
+def _marked(line: ColumnOrName) -> Column:
+    return F.regexp_replace(line, _UP_TO_NUMBER, f'$1"{_MARK}$2"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, _MARKED_NUMBER, "$1")
