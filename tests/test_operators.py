@@ -5,6 +5,7 @@ import statistics
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, groupby
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -15,7 +16,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.sessions import settings
 from tunehouse.functions.geo import EARTH_RADIUS_KM
 from tunehouse.operators import graph, itemsets, nearest, numbering, sequences, similarity
-from tunehouse.storage.scratch import materialize_measured
+from tunehouse.storage.scratch import materialize, materialize_measured
 
 SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxRecordsPerFile": "20"}
 
@@ -64,6 +65,22 @@ def test_tasks_that_are_lost_midway_change_no_count_and_no_number(spark):
     assert measured == {"rows": 200}
     assert_same_rows(numbering.number_stored_rows(stored, "number"), [(number, number) for number in range(200)])
 
+    cached = flaky.persist()
+    numbered, count = numbering.number_for_write(cached, "number", start=5)
+    assert count == 200
+    assert_same_rows(numbered.mapInArrow(lose_first_attempt, numbered.schema), [(at, 5 + at) for at in range(200)])
+    cached.unpersist()
+
+
+def test_rows_that_were_not_counted_fail_instead_of_vanishing(spark):
+    stored, counts = materialize(spark.range(0, 10, 1, 2)), numbering._counts
+    with patch.object(numbering, "_counts", lambda *arguments: dict([min(counts(*arguments).items())])):
+        for numbered in (
+            numbering.number_stored_rows(stored, "number"), numbering.number_for_write(stored, "number")[0]
+        ):
+            with pytest.raises(Exception, match="were counted"):
+                numbered.collect()
+
 
 def test_ranks_continue_across_files(spark, series, points):
     with settings(spark, SMALL_FILES):
@@ -104,13 +121,16 @@ def test_runs_continue_across_slices(series, points):
     assert_same_rows(sequences.value_runs(points, ["key"], "time", tens(), "value"), expected)
 
 
-@pytest.mark.parametrize("wide_above", [1000, 25, 0], ids=["no wide member", "six wide", "more wide than bits"])
+@pytest.mark.parametrize("wide_above", [1000, 25, 0], ids=["no wide member", "six wide", "over a hundred wide"])
 def test_jaccard_neighbours_are_exact(spark, wide_above):
     random = Random(2)
     sets = {
-        item: {member for member in range(80) if random.random() < (0.9 if member < 2 else 0.5 if member < 6 else 0.03)}
+        item: {
+            member for member in range(180) if random.random() < (0.9 if member < 2 else 0.5 if member < 6 else 0.025)
+        }
         for item in range(170)
     }
+    sets |= {item: {0, 1, 2} | {random.randrange(8)} for item in range(170, 220)}
     expected = []
     for item, members in sets.items():
         scored = [
@@ -121,7 +141,15 @@ def test_jaccard_neighbours_are_exact(spark, wide_above):
         best = enumerate(sorted(scored)[:4], 1)
         expected += [(item, rank, other, shared, -score) for rank, (score, other, shared) in best]
     memberships = rows.values(spark, "item int, member int", [(item, member) for item in sets for member in sets[item]])
-    assert_same_rows(similarity.top_jaccard_neighbours(memberships, 4, 3, wide_above), expected)
+    assert_same_rows(similarity.top_jaccard_neighbours(memberships, 4, 3, wide_above, tile_size=16), expected)
+
+
+def test_wide_members_add_only_a_few_candidates_per_set(spark):
+    sets, k = 3000, 10
+    every_pair = spark.range(sets * 150).selectExpr("id div 150 AS item", "id % 150 AS member")
+    memberships = every_pair.where("pmod(xxhash64(item, member), 100) < 5 + item % 60")
+    _, pairs = similarity.candidate_pairs(memberships, k, 3, wide_above=128, tile_size=512)
+    assert sets * k / 2 <= pairs.count() <= sets * (k + 1)
 
 
 def test_nearest_neighbours_are_exact_in_crowds_and_at_the_edges_of_the_map(spark):
@@ -144,16 +172,26 @@ def test_nearest_neighbours_are_exact_in_crowds_and_at_the_edges_of_the_map(spar
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("wide_above", [150, 6])
-def test_frequent_sets_are_exact_with_baskets_that_hold_everything(spark, wide_above):
+@pytest.mark.parametrize("wide", [4, 20], ids=["fewer than the threshold", "more than the threshold"])
+def test_frequent_sets_are_exact_with_baskets_that_hold_everything(spark, wide):
     random = Random(4)
-    baskets = [sorted(random.sample(range(10), random.randint(1, 6))) for _ in range(60)] + [list(range(10))] * 4
+    baskets = [sorted(random.sample(range(10), random.randint(1, 6))) for _ in range(64 - wide)]
+    baskets += [list(range(10))] * wide
     counts = Counter(items for basket in baskets for size in range(2, 11) for items in combinations(basket, size))
     contents = [(basket, item) for basket, items in enumerate(baskets) for item in items]
-    found = itemsets.frequent_itemsets(rows.values(spark, "basket int, item int", contents * 2), 2, 0.1, wide_above)
+    found = itemsets.frequent_itemsets(rows.values(spark, "basket int, item int", contents * 2), 2, 0.1)
     assert_same_rows(found, [(list(items), count, count / 64) for items, count in counts.items() if count >= 6.4])
 
 
+def test_baskets_of_hundreds_of_frequent_items_are_mined(spark):
+    # Every item is in its own four of 15 baskets; only items 0 and -1 are in the same four.
+    contents = [(basket, item) for item, baskets in enumerate(combinations(range(15), 4)) for basket in baskets]
+    contents += [(basket, -1) for basket in range(4)]
+    assert_same_rows(
+        itemsets.frequent_itemsets(rows.values(spark, "basket int, item int", contents), 4, 0), [([-1, 0], 4, 4 / 15)]
+    )
+
+
 def test_pagerank_is_unchanged_by_cutting_a_hub_into_parts(spark):
     edges = [(0, target, target) for target in range(1, 12)] + [(1, 0, 2), (1, 1, 1), (2, 3, 5), (13, 0, 1)]
     outgoing = defaultdict(int)

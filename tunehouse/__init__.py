@@ -1,3 +1,10 @@
 """A music-listening warehouse on Spark: JSON loads, a star schema, reports, streams and models."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the library's code with them, so executors need only NumPy, Arrow and the like.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,7 +1,8 @@
 """Iterative graph algorithms as joins and aggregations.
 
 No neighbour list is ever collected, so a hub costs no more per edge than any other node. Each
-iteration is written to the shared folder, and a lost executor repeats part of one at most.
+iteration is written to the shared folder, and a lost executor repeats part of one at most; an
+iteration's table is removed as soon as the next is written.
 """
 
 from itertools import cycle
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tunehouse.operators.joins import skew_join
 from tunehouse.operators.numbering import number_stored_rows
 from tunehouse.session import tasks_for
-from tunehouse.storage.scratch import materialize, materialize_measured
+from tunehouse.storage.scratch import Workspace
 
 _LINKS_PER_TASK = 2_000_000
 
@@ -26,8 +27,12 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, part
     The nodes are numbered and the edges partitioned once, a hub's in parts of about ``part_size``.
     After that only numbers and scores are shuffled.
     """
-    edges = materialize(edges)
-    nodes, measured = materialize_measured(
+    with Workspace(edges.sparkSession) as work:
+        return work.keep(_pagerank(work, work.store(edges), iterations, damping, part_size))
+
+
+def _pagerank(work: Workspace, edges: DataFrame, iterations: int, damping: float, part_size: int) -> DataFrame:
+    nodes, measured = work.store_measured(
         edges.selectExpr("stack(2, source, IF(target IS NULL, NULL, weight), target, NULL) AS (source, weight)")
         .where("source IS NOT NULL")
         .groupBy("source")
@@ -41,15 +46,18 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85, part
     links = _links(edges, nodes).repartition(tasks, "source", "part").sortWithinPartitions("source", "part").persist()
 
     scores = nodes.select(F.col("number").alias("source"), "parts", F.lit(1 / node_count).alias("score"))
+    flows = None
     try:
         for _ in range(iterations):
+            spent = flows
             offered = scores.selectExpr("source", "explode(sequence(0L, parts - 1)) AS part", "score")
-            flows, measured = materialize_measured(
+            flows, measured = work.store_measured(
                 links.join(offered, ["source", "part"])
                 .groupBy(F.col("target").alias("source"))
                 .agg(F.expr("sum(score * share) AS received"), F.max("target_parts").alias("parts")),
                 along_edges=F.expr("coalesce(sum(received), 0D)"),
             )
+            work.release(spent)
             everyone_gets = (1 - damping * measured["along_edges"]) / node_count
             scores = flows.withColumn("score", everyone_gets + damping * F.col("received"))
     finally:
@@ -64,22 +72,24 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     neighbours', ties going to the smallest. Once nothing changes, further iterations are skipped.
     """
     with_loops = "stack(4, source, target, target, source, source, source, target, target) AS (node, voter)"
-    links = materialize(edges.selectExpr(with_loops).distinct())
-    labels = links.where("node = voter").selectExpr("node", "node AS label")
-    for _ in range(iterations):
-        votes = (
-            skew_join(links, labels.withColumnRenamed("node", "voter"), "voter")
-            .groupBy("node", "label")
-            .agg(F.count("*").alias("votes"), F.expr("bool_or(node = voter) AS is_own"))
-        )
-        winners = votes.groupBy("node").agg(F.min(F.struct(-F.col("votes"), "label", "is_own")).alias("winner"))
-        labels, measured = materialize_measured(
-            winners.select("node", "winner.label", "winner.is_own"), changed=F.expr("count_if(NOT is_own)")
-        )
-        labels = labels.drop("is_own")
-        if not measured["changed"]:
-            break
-    return labels
+    with Workspace(edges.sparkSession) as work:
+        links = work.store(edges.selectExpr(with_loops).distinct())
+        labels = links.where("node = voter").selectExpr("node", "node AS label")
+        for _ in range(iterations):
+            votes = (
+                skew_join(links, labels.selectExpr("node AS voter", "label"), "voter")
+                .groupBy("node", "label")
+                .agg(F.count("*").alias("votes"), F.expr("bool_or(node = voter) AS is_own"))
+            )
+            winners = votes.groupBy("node").agg(F.min(F.struct(-F.col("votes"), "label", "is_own")).alias("winner"))
+            elected, measured = work.store_measured(
+                winners.select("node", "winner.label", "winner.is_own"), changed=F.expr("count_if(NOT is_own)")
+            )
+            work.release(labels)
+            labels = elected
+            if not measured["changed"]:
+                break
+        return work.keep(labels.select("node", "label"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -90,14 +100,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     length, and it never holds more edges than it began with.
     """
     links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    links, quiet_steps = materialize(links.where("high <> low")), 0
-    for step in cycle((_small_star, _large_star)):
-        rewired = step(links, links.groupBy("high").agg(F.min("low").alias("lowest")))
-        rewired = rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links, measured = materialize_measured(rewired, moved=F.count_if("moved"))
-        quiet_steps = 0 if measured["moved"] else quiet_steps + 1
-        if quiet_steps == 2:
-            return links.selectExpr("stack(2, high, low) AS node", "low AS component").distinct()
+    with Workspace(edges.sparkSession) as work:
+        links, quiet_steps = work.store(links.where("high <> low")), 0
+        for step in cycle((_small_star, _large_star)):
+            rewired = step(links, links.groupBy("high").agg(F.min("low").alias("lowest")))
+            rewired = rewired.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+            rewired, measured = work.store_measured(rewired, moved=F.count_if("moved"))
+            work.release(links)
+            links, quiet_steps = rewired, 0 if measured["moved"] else quiet_steps + 1
+            if quiet_steps == 2:
+                return work.keep(links.selectExpr("stack(2, high, low) AS node", "low AS component").distinct())
 
 
 def _links(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -1,26 +1,32 @@
-"""Frequent item sets by Spark's parallel FP-growth, made safe against a few enormous baskets."""
+"""Frequent item sets, exact however many baskets are enormous.
+
+Items are ranked by falling frequency, and every set is mined in the task of its rarest item, from
+the parts of baskets that lie before that item (Li et al., "PFP: parallel FP-growth for query
+recommendation", 2008). Equal parts are counted before the shuffle, and the most frequent items,
+which are in the most baskets, have the shortest parts and thus the fewest different ones.
+
+A task works on flat arrays. Spark's own miner builds a tree as deep as the largest basket, which
+one basket of some thousand items is enough to break.
+"""
 
 import math
+from collections.abc import Iterator
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.operators.joins import skew_join
-from tunehouse.storage.scratch import materialize, materialize_measured
+from tunehouse.operators.numbering import number_rows
+from tunehouse.storage.scratch import materialize
 
-# Their keys are broadcast. Any further wide baskets go into the tree with the rest.
-_MAX_WIDE_BASKETS = 100_000
+_COUNTED_SET = pa.struct({"ranks": pa.list_(pa.int32()), "baskets": pa.int64()})
 
 
-def frequent_itemsets(contents: DataFrame, min_baskets: int, min_share: float, wide_above: int = 150) -> DataFrame:
+def frequent_itemsets(contents: DataFrame, min_baskets: int, min_share: float) -> DataFrame:
     """Every set of two or more items that is in ``min_baskets`` baskets and in ``min_share`` of all baskets.
 
-    An FP-tree is as deep as its largest basket. The largest baskets with more than ``wide_above``
-    items, up to half the threshold in number, are therefore left out of the tree. The rest are
-    mined at a threshold lowered by that number, and the sets found are then looked up in the wide
-    baskets, so the result is exact.
-
     Args:
         contents: Rows of ``basket`` and ``item``, neither null; repeats do not matter.
 
@@ -28,45 +34,47 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int, min_share: float, w
         The sorted ``items``, their number of ``baskets``, and its share of all baskets as ``support``.
     """
     contents = materialize(contents.select("basket", "item").distinct())
-    sizes, measured = materialize_measured(
-        contents.groupBy("basket").count(), baskets=F.count("*"), wide=F.count_if(F.col("count") > wide_above)
-    )
-    all_baskets = measured["baskets"]
+    all_baskets = contents.select("basket").distinct().count()
     threshold = max(min_baskets, math.ceil(round(all_baskets * min_share, 6)))
-    wide_count = min(measured["wide"], threshold // 2, _MAX_WIDE_BASKETS)
 
     # There are at most (mean basket size / min_share) frequent items, which bounds every basket.
-    frequent_items = contents.groupBy("item").count().where(F.col("count") >= threshold).select("item")
-    contents = skew_join(contents, frequent_items, "item", "left_semi")
-    if wide_count:
-        wide = F.broadcast(sizes.orderBy(F.desc("count"), "basket").limit(wide_count).select("basket"))
-        found = _mine(contents.join(wide, "basket", "left_anti"), threshold - wide_count)
-        found = _add_wide_baskets(materialize(found), contents.join(wide, "basket", "left_semi"))
-    else:
-        found = _mine(contents, threshold)
-    return found.where(F.col("baskets") >= threshold).withColumn("support", F.col("baskets") / max(all_baskets, 1))
+    frequent = contents.groupBy("item").count().where(F.col("count") >= threshold)
+    ranked = number_rows(frequent, "rank", order=[F.desc("count"), "item"]).selectExpr("item", "int(rank) AS rank")
+    baskets = skew_join(contents, ranked, "item").groupBy("basket").agg(
+        F.sort_array(F.collect_list("rank")).alias("ranks")
+    )
+    parts = (
+        baskets.selectExpr("ranks", "posexplode(ranks) AS (at, rarest)")
+        .where("at > 0")
+        .groupBy("rarest", F.expr("slice(ranks, 1, at) AS before"))
+        .count()
+    )
 
+    def mine(group: pa.Table) -> pa.Table:
+        before = group["before"].combine_chunks()
+        arrays = before.flatten().to_numpy(), before.value_lengths().to_numpy(), group["count"].to_numpy()
+        found = list(_grow([group["rarest"][0].as_py()], *arrays, threshold))
+        return pa.Table.from_struct_array(pa.array(found, _COUNTED_SET))
 
-def _mine(contents: DataFrame, threshold: int) -> DataFrame:
-    baskets = contents.groupBy("basket").agg(F.collect_list("item").alias("items")).where("size(items) > 1")
-    baskets, measured = materialize_measured(baskets.select("items"), baskets=F.count("*"))
-    if measured["baskets"] < threshold:
-        return baskets.limit(0).selectExpr("items", "0L AS baskets")
-    # FP-growth takes a share and rounds it up to a count; the half keeps that clear of float error.
-    miner = FPGrowth(
-        minSupport=(threshold - 0.5) / measured["baskets"],
-        numPartitions=int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    sets = parts.groupBy("rarest").applyInArrow(mine, "ranks array<int>, baskets bigint")
+    named = skew_join(sets.withColumn("rank", F.explode("ranks")), ranked, "rank").groupBy("ranks", "baskets")
+    return named.agg(F.sort_array(F.collect_list("item")).alias("items")).select(
+        "items", "baskets", (F.col("baskets") / max(all_baskets, 1)).alias("support")
     )
-    sets = miner.fit(baskets).freqItemsets.where("size(items) > 1")
-    return sets.selectExpr("sort_array(items) AS items", "freq AS baskets")
 
 
-def _add_wide_baskets(found: DataFrame, wide_contents: DataFrame) -> DataFrame:
-    inside = (
-        skew_join(found.select("items", F.explode("items").alias("item")), wide_contents, "item")
-        .groupBy("items", "basket")
-        .count()
-        .where("count = size(items)")
-        .selectExpr("items", "1L AS baskets")
-    )
-    return found.unionByName(inside).groupBy("items").agg(F.sum("baskets").alias("baskets"))
+def _grow(
+    chosen: list[int], items: np.ndarray, lengths: np.ndarray, copies: np.ndarray, threshold: int
+) -> Iterator[tuple[list[int], int]]:
+    """The frequent supersets of ``chosen``, given the rest of each basket that holds it, one after the other."""
+    basket = np.repeat(np.arange(len(lengths)), lengths)
+    support = np.bincount(items, copies[basket])
+    is_frequent = support[items] >= threshold
+    items, basket = items[is_frequent], basket[is_frequent]
+    starts, by_item = np.searchsorted(basket, basket), np.argsort(items, kind="stable")
+    for places in np.split(by_item, np.flatnonzero(np.diff(items[by_item])) + 1) if len(items) else ():
+        item, before = int(items[places[0]]), places - starts[places]
+        yield [*chosen, item], int(support[item])
+        if copies[basket[places[before > 0]]].sum() >= threshold:
+            rest = np.repeat(places - np.cumsum(before), before) + np.arange(before.sum())
+            yield from _grow([*chosen, item], items[rest], before, copies[basket[places]], threshold)

@@ -3,13 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.session import tasks_for
 
 _SAMPLED_SHARE = 0.01
-_MAX_SALTED_KEYS = 100
+# A key that this many per shuffle partition outnumber is a small part of its partition.
+_SALTED_KEYS_PER_PARTITION = 4
 _ROWS_PER_SALT = 2_000_000
 
 
@@ -43,10 +45,13 @@ def salted_join(
     hot = _salts_per_hot_key(left if estimate_on is None else estimate_on, keys) if may_need_salt else {}
     if not hot:
         return skew_join(left, right, keys, how)
-    lookup = F.expr(f"map({', '.join(f'{key_hash}L, {count}' for key_hash, count in hot.items())})")
-    salts = F.coalesce(F.try_element_at(lookup, F.xxhash64(*keys)), F.lit(1))
-    dealt = left.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    lookup = F.broadcast(left.sparkSession.createDataFrame(pa.table({"_key": list(hot), "_salts": list(hot.values())})))
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        sized = rows.withColumn("_key", F.xxhash64(*keys)).join(lookup, "_key", "left").fillna({"_salts": 1})
+        return sized.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
+
+    dealt, copied = salted(left, "spark_partition_id() % _salts"), salted(right, "explode(sequence(0, _salts - 1))")
     return skew_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -63,8 +68,9 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
 def _salts_per_hot_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the most frequent keys that are worth several tasks, and how many each."""
     sampled = rows.select(*keys).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys)).count()
+    most = _SALTED_KEYS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = {
         key_hash: tasks_for(rows.sparkSession, int(count / _SAMPLED_SHARE), _ROWS_PER_SALT)
-        for key_hash, count in sampled.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)
+        for key_hash, count in sampled.orderBy(F.desc("count")).take(most)
     }
     return {key_hash: count for key_hash, count in salts.items() if count > 1}

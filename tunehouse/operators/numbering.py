@@ -1,10 +1,11 @@
 """Gap-free row numbers and ranks that never gather a table, or a group, in one task.
 
-Rows are written to Parquet first. A row's number is then its index in its file plus the rows of
-the files before. Both are facts about stored files, so a task that is lost and run again hands
-out the same numbers, which ``monotonically_increasing_id`` after a shuffle does not guarantee.
+Rows that are to be read again are written to Parquet first. A row's number is then its index in its
+file plus the rows of the files before. Both are facts about stored files, so a task that is lost and
+run again hands out the same numbers, which ``monotonically_increasing_id`` after a shuffle does not guarantee.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from itertools import accumulate
@@ -19,6 +20,7 @@ from tunehouse.storage.scratch import materialize
 
 # About 100 MB of file names, enough for over 100 TB of rows.
 _MAX_BROADCAST_FILES = 1_000_000
+_ROWS_PER_PARTITION = 1 << 33
 _PART_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 
 
@@ -31,7 +33,7 @@ def number_stored_rows(stored: DataFrame, name: str, start: int = 0) -> DataFram
     """:func:`number_rows` for a scan of whole files from one Parquet write, in the order written."""
     placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
     # One row per file, which is no more than the listing that Spark holds for the scan anyway.
-    sizes = dict(placed.groupBy("_file").count().collect())
+    sizes = _counts(placed, F.col("_file"))
     files = sorted(sizes, key=lambda file: tuple(map(int, _PART_FILE.match(file).groups())))
     firsts = list(accumulate((sizes[file] for file in files), initial=start))[:-1]
     offsets = stored.sparkSession.createDataFrame(
@@ -39,7 +41,24 @@ def number_stored_rows(stored: DataFrame, name: str, start: int = 0) -> DataFram
     )
     if len(files) <= _MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
-    return placed.join(offsets, "_file").withColumn(name, F.expr("_first + _index")).drop("_file", "_index", "_first")
+    number = F.expr("coalesce(_first, raise_error('no rows were counted in ' || _file)) + _index")
+    return placed.join(offsets, "_file", "left").withColumn(name, number).drop("_file", "_index", "_first")
+
+
+def number_for_write(cached: DataFrame, name: str, start: int = 0) -> tuple[DataFrame, int]:
+    """Number cached rows that are written exactly once, and count them. Each partition gets one unbroken range.
+
+    A lost partition is recomputed with the same rows, perhaps in another order. That is harmless,
+    as only one attempt's file is kept; a partition with more rows than were counted fails the write.
+    """
+    sizes = _counts(cached, F.spark_partition_id())
+    firsts = list(
+        accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0) + 1)), initial=start)
+    )
+    bounds, partition = F.from_json(F.lit(json.dumps(firsts)), "array<bigint>"), F.spark_partition_id()
+    placed = cached.withColumn(name, F.get(bounds, partition) + F.monotonically_increasing_id() % _ROWS_PER_PARTITION)
+    checked = F.when(F.col(name) < F.get(bounds, partition + 1), F.col(name))
+    return placed.withColumn(name, checked.otherwise(F.raise_error("more rows than were counted"))), firsts[-1] - start
 
 
 def rank_in_group(
@@ -66,3 +85,8 @@ def top_per_group(
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, rank).where(F.col(name) <= limit)
+
+
+def _counts(rows: DataFrame, key: Column) -> dict:
+    counted = rows.select(key.alias("key")).groupBy("key").count().toArrow()
+    return dict(zip(*counted.to_pydict().values()))

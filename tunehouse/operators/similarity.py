@@ -1,76 +1,105 @@
 """Exact top-k Jaccard neighbours of sets, with no cap on how many sets a member belongs to.
 
-Counting shared members through a self-join costs the square of each member's number of sets,
-which one member who is in nearly every set turns into all pairs. Such wide members are kept out
-of that join. Each becomes a bit in a mask on its sets, and a pair's wide members are counted by
-and-ing two masks.
-
-That leaves pairs whose shared members are all wide. Among sets with the same mask, the smallest
-are the most similar to any outsider, so only the ``k + 1`` smallest of each mask can be anyone's
-neighbours on those grounds, and the search runs between masks instead of between sets.
+Counting shared members through a self-join costs the square of each member's number of sets, so
+members that are in over a 64th of all sets are kept out of that join, however many they are. Each
+such wide member becomes a bit in a mask on its sets; the masks then take no more room than the
+memberships they replace, and one instruction counts 64 wide members of a pair.
+
+That leaves pairs whose shared members are all wide. Of sets with equal size and mask, only the
+first ``k + 1`` can be anyone's neighbours on those grounds. These are sorted by size into tiles.
+A set's own tile gives a floor for its ``k``-th similarity, which bounds the sizes, and so the
+tiles, that can hold anything better. At most ``k + 1`` candidates per set come out of it.
 """
 
-from pyspark.sql import DataFrame
+import json
+import math
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunehouse.functions.columns import computed_once
 from tunehouse.operators.joins import skew_join
-from tunehouse.operators.numbering import top_per_group
+from tunehouse.operators.numbering import number_rows, number_stored_rows, top_per_group
 from tunehouse.session import tasks_for
 from tunehouse.storage.scratch import materialize, materialize_measured
 
-_MASK_BITS = 63
+_BITS_PER_WORD = 64
 _SETS_PER_STRIP = 128
 _PAIRS_PER_TASK = 5_000_000
+_SIZE_CLASSES_PER_DOUBLING = 8
+_LARGEST_SIZE = 2**40
 
 
-def top_jaccard_neighbours(memberships: DataFrame, k: int, min_shared: int, wide_above: int = 1024) -> DataFrame:
+def top_jaccard_neighbours(
+    memberships: DataFrame, k: int, min_shared: int, wide_above: int = 128, tile_size: int = 1024
+) -> DataFrame:
     """For each set, the ``k`` most similar of those that share at least ``min_shared`` members with it.
 
     Args:
         memberships: Rows of ``item`` (a set) and ``member``, neither null; repeats do not matter.
         k: How many neighbours to keep. Ties go to the smaller neighbour.
         min_shared: The least overlap that makes a neighbour, 1 or more.
-        wide_above: The 63 members with the most sets count as wide if they have more than this
-            many. It affects speed only.
+        wide_above: A member of no more sets than this is never wide. Like ``tile_size``, it affects speed only.
 
     Returns:
         ``item``, ``rank`` (from 1), ``neighbour``, ``shared`` and ``similarity``.
     """
-    memberships = materialize(memberships.select("item", "member").distinct())
-    widths = memberships.groupBy("member").count().where(F.col("count") > wide_above)
-    wide = [row["member"] for row in widths.orderBy(F.desc("count"), "member").take(_MASK_BITS)]
-
-    place = F.array_position(F.lit(wide), F.col("member")) if wide else F.lit(0)
-    placed = memberships.withColumn("place", place.cast("int"))
-    items = materialize(
-        placed.groupBy("item")
-        .agg(F.count("*").alias("size"), F.expr("bit_or(IF(place > 0, shiftleft(1L, place - 1), 0L)) AS mask"))
-        .where(F.col("size") >= min_shared)
-    )
-
-    narrow = skew_join(placed.where("place = 0"), items, "item", "left_semi")
-    pairs = (
-        _meetings(narrow)
-        .groupBy("item", "neighbour")
-        .agg(F.count("*").alias("narrow_shared"))
-        .where(F.col("narrow_shared") >= min_shared - len(wide))
-        .selectExpr("stack(2, item, neighbour, neighbour, item) AS (item, neighbour)", "narrow_shared")
-    )
-    if len(wide) >= min_shared:
-        both = pairs.unionByName(_candidates_by_mask(items, k, min_shared).withColumn("narrow_shared", F.lit(0)))
-        pairs = both.groupBy("item", "neighbour").agg(F.max("narrow_shared").alias("narrow_shared"))
-
-    neighbours = items.toDF("neighbour", "neighbour_size", "neighbour_mask")
+    items, pairs = candidate_pairs(memberships, k, min_shared, wide_above, tile_size)
+    neighbours = items.selectExpr("item AS neighbour", "size AS neighbour_size", "mask AS neighbour_mask")
+    wide_shared = "aggregate(zip_with(mask, neighbour_mask, (a, b) -> bit_count(a & b)), 0, (sum, bits) -> sum + bits)"
     scored = (
-        skew_join(skew_join(pairs, items, "item"), neighbours, "neighbour")
-        .withColumn("shared", F.expr("narrow_shared + bit_count(mask & neighbour_mask)"))
+        skew_join(
+            skew_join(pairs, items, "item").where(f"narrow_shared + wide >= {min_shared}"), neighbours, "neighbour"
+        )
+        .withColumn("shared", computed_once(F.expr(f"narrow_shared + {wide_shared}")))
         .where(F.col("shared") >= min_shared)
-        .selectExpr("item", "neighbour", "shared", "shared / (size + neighbour_size - shared) AS similarity")
+        .selectExpr(
+            "stack(2, item, neighbour, neighbour, item) AS (item, neighbour)",
+            "shared",
+            "shared / (size + neighbour_size - shared) AS similarity",
+        )
     )
     ranked = top_per_group(scored, ["item"], [F.desc("similarity"), "neighbour"], k, "rank")
     return ranked.select("item", "rank", "neighbour", "shared", "similarity")
 
 
+def candidate_pairs(
+    memberships: DataFrame, k: int, min_shared: int, wide_above: int, tile_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The sets with their ``size``, ``mask`` and number of ``wide`` members; and each pair worth scoring, once."""
+    memberships, measured = materialize_measured(
+        memberships.select("item", "member").distinct(), sets=F.approx_count_distinct("item")
+    )
+    is_wide = F.col("count") > max(wide_above, measured["sets"] // _BITS_PER_WORD)
+    wide, measured = materialize_measured(memberships.groupBy("member").count().where(is_wide), bits=F.count("*"))
+    placed = skew_join(memberships, number_stored_rows(wide, "bit").drop("count"), "member", "left")
+    items = materialize(_with_masks(placed, measured["bits"]).where(F.col("size") >= min_shared))
+
+    narrow = skew_join(placed.where("bit IS NULL"), items, "item", "left_semi")
+    pairs = _meetings(narrow).selectExpr("item", "neighbour", "1 AS narrow")
+    if measured["bits"] >= min_shared:
+        by_mask = _candidates_by_mask(items.where(F.col("wide") >= min_shared), k, min_shared, tile_size)
+        pairs = pairs.union(by_mask.selectExpr("least(item, neighbour)", "greatest(item, neighbour)", "0"))
+    return items, pairs.groupBy("item", "neighbour").agg(F.sum("narrow").alias("narrow_shared"))
+
+
+def _with_masks(placed: DataFrame, bits: int) -> DataFrame:
+    words = placed.groupBy("item", F.expr(f"coalesce(bit div {_BITS_PER_WORD}, -1) AS word")).agg(
+        F.count("*").alias("members"), F.expr(f"bit_or(shiftleft(1L, int(bit % {_BITS_PER_WORD}))) AS bits")
+    )
+    totals = ("sum(members) AS size", "sum(IF(word < 0, 0, members)) AS wide")
+    items = words.groupBy("item").agg(
+        *map(F.expr, totals), F.expr("map_from_entries(collect_list((word, bits))) AS words")
+    )
+    mask = f"transform(sequence(0L, {max(bits - 1, 0) // _BITS_PER_WORD}L), word -> coalesce(words[word], 0)) AS mask"
+    return items.selectExpr("item", "size", "wide", mask)
+
+
 def _meetings(memberships: DataFrame) -> DataFrame:
     """A row for each ``member`` in which an ``item`` meets a greater ``neighbour``.
 
@@ -88,25 +117,65 @@ def _meetings(memberships: DataFrame) -> DataFrame:
     return own.join(others.hint("merge"), ["member", "strip"]).where("item < neighbour").drop("strip")
 
 
-def _candidates_by_mask(items: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """For each set and each possible number of shared wide members, the ``k + 1`` smallest such sets."""
-    eligible = items.where(F.bit_count("mask") >= min_shared)
-    smallest = materialize(top_per_group(eligible, ["mask"], ["size", "item"], k + 1, "position"))
-    masks = smallest.where("position = 1").select("mask")
-
-    # Two masks are paired once, on the highest bit they share, which stands for the least wide of
-    # their members. Enough bits must lie below it, so the very widest members pair nothing.
-    bits = f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(mask, bit) = 1)"
-    meeting_points = masks.selectExpr("mask AS item", f"explode(slice({bits}, {min_shared}, {_MASK_BITS})) AS member")
-    overlaps = (
-        _meetings(meeting_points)
-        .where("shiftright(item & neighbour, member) = 1")
-        .selectExpr("stack(2, item, neighbour, neighbour, item) AS (mask, other_mask)")
-        .unionByName(masks.selectExpr("mask", "mask AS other_mask"))
-        .withColumn("overlap", F.expr("bit_count(mask & other_mask)"))
-        .where(F.col("overlap") >= min_shared)
+def _candidates_by_mask(items: DataFrame, k: int, min_shared: int, tile_size: int) -> DataFrame:
+    """For each set, the ``k + 1`` that would be the most similar to it if it shared only wide members."""
+    leaders = top_per_group(items, ["size", "mask"], ["item"], k + 1, "turn")
+    leaders = number_rows(leaders, "place", order=["size", "mask", "item"]).withColumn(
+        "tile", F.expr(f"place div {tile_size}")
     )
-    offers = skew_join(overlaps, smallest.selectExpr("mask AS other_mask", "item AS neighbour", "size"), "other_mask")
-    best = top_per_group(offers, ["mask", "overlap"], ["size", "neighbour"], k + 1, "position")
-    candidates = skew_join(eligible.select("item", "mask"), best.select("mask", "neighbour"), "mask")
-    return candidates.where("item <> neighbour").select("item", "neighbour")
+    tiles = leaders.groupBy("tile").agg(F.sort_array(F.collect_list(F.struct("item", "size", "mask"))).alias("members"))
+    probes = leaders.where("turn = 1").withColumnRenamed("tile", "home")
+    schema = probes.selectExpr("item AS probe", "item AS neighbour", "0D AS likeness").schema.toNullable()
+
+    def search(visits: DataFrame) -> DataFrame:
+        parties = visits.groupBy("tile", "home").agg(
+            F.collect_list(F.struct("item", "size", "mask", "floor")).alias("probes")
+        )
+        return skew_join(parties, tiles, "tile").mapInArrow(partial(_best_in_tiles, k + 1, min_shared), schema)
+
+    at_home = materialize(search(probes.selectExpr("*", "home AS tile", "0D AS floor")))
+    floors = at_home.groupBy(F.col("probe").alias("item")).agg(F.expr(f"IF(count(*) > {k}, min(likeness), 0) AS floor"))
+    in_reach = probes.join(floors, "item").withColumn("tile", F.explode(_tiles_in_reach(leaders)))
+    found = at_home.union(search(in_reach.where("tile <> home")))
+    best = top_per_group(found, ["probe"], [F.desc("likeness"), "neighbour"], k + 1, "rank")
+    offers = best.join(probes.selectExpr("item AS probe", "size", "mask"), "probe")
+    return skew_join(items, offers, ["size", "mask"]).where("item <> neighbour").select("item", "neighbour")
+
+
+def _tiles_in_reach(leaders: DataFrame) -> Column:
+    """The tiles with sets of a size that allows a similarity of ``floor`` to a set of ``size`` and ``wide`` members."""
+
+    def size_class(size: Column) -> Column:
+        bounded = F.least(F.greatest(size, F.lit(1)), F.lit(_LARGEST_SIZE))
+        return (F.log2(bounded) * _SIZE_CLASSES_PER_DOUBLING).cast("int")
+
+    by_class = leaders.groupBy(size_class(F.col("size"))).agg(F.min("tile"), F.max("tile"))
+    spans = sorted(by_class.collect()) or [(0, 0, 0)]
+    filled, firsts = [span[0] for span in spans], [*(span[1] for span in spans), spans[-1][2]]
+    classes = range(int(math.log2(_LARGEST_SIZE)) * _SIZE_CLASSES_PER_DOUBLING + 2)
+    first_tile = F.from_json(F.lit(json.dumps([firsts[bisect_left(filled, at)] for at in classes])), "array<bigint>")
+    smallest = F.expr("size * floor - 1")
+    largest = F.expr(f"coalesce(try_divide(wide, floor) - size + wide + 1, {_LARGEST_SIZE})")
+    return F.sequence(first_tile[size_class(smallest)], first_tile[size_class(largest) + 1])
+
+
+def _best_in_tiles(count: int, min_shared: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each probe's ``count`` best members of a tile that reach its floor; the earlier member wins a tie."""
+
+    def words(sets: pa.StructArray) -> np.ndarray:
+        return sets.field("mask").flatten().to_numpy().view(np.uint64).reshape(len(sets), -1).T.copy()
+
+    for batch in batches:
+        for probes, members in ((left.values, right.values) for left, right in zip(batch["probes"], batch["members"])):
+            shared = np.zeros((len(probes), len(members)), np.int32)
+            for own, other in zip(words(probes), words(members)):
+                shared += np.bitwise_count(own[:, None] & other)
+            united = probes.field("size").to_numpy()[:, None] + members.field("size").to_numpy() - shared
+            likeness = np.where(shared >= min_shared, shared / united, -1)
+
+            last = np.partition(likeness, at := max(len(members) - count, 0), axis=1)[:, at]
+            bar = np.maximum(last, probes.field("floor").to_numpy())[:, None]
+            above, level = likeness > bar, likeness == bar
+            rows, columns = np.nonzero(above | level & (level.cumsum(axis=1) + above.sum(axis=1)[:, None] <= count))
+            found = [probes.field("item").take(rows), members.field("item").take(columns), likeness[rows, columns]]
+            yield pa.record_batch(found, ["probe", "neighbour", "likeness"])
