@@ -170,8 +170,32 @@ def test_songs_played_in_the_same_company_get_close_vectors(spark):
         for session in range(60)
         for step in range(6)
     ]
-    songs = rows.songs(spark, *[rows.song(song_id=title, title=title) for title in [*titles, "unplayed"]])
+    titles += ["c unplayed", "z by an unplayed artist"]
+    songs = rows.songs(spark, *[rows.song(song_id=title, title=title, artist_id=title[0]) for title in titles])
     vectors = embeddings.learn_song_vectors(rows.events(spark, *listens, rows.event(ts="")), songs, size=3).cache()
-    assert_same_rows(vectors.select("song_id", F.size("vector")), [(title, 3) for title in titles])
-    assert {row.song_id[0] for row in embeddings.song_radio(vectors, "b0", 11).collect()} == {"b"}
-    assert embeddings.song_radio(vectors, "unplayed").collect() == []
+    shapes = [(row.song_id, round(np.linalg.norm(row.vector), 3), row.neighbours == 0) for row in vectors.collect()]
+    assert sorted(shapes) == sorted((title, 1, "unplayed" in title) for title in titles)
+    for song_id in ("b0", "c unplayed"):
+        assert {row.song_id[0] for row in embeddings.song_radio(vectors, song_id, 11).collect()} == {song_id[0]}
+    assert embeddings.song_radio(vectors, "unknown").collect() == []
+
+
+def test_every_catalogue_song_gets_one_stored_vector(spark, data_dirs):
+    stored = queries.song_embeddings(spark, data_dirs["small"]).select("song_id", F.size("vector"))
+    assert_same_rows(stored, Inputs(spark, data_dirs["small"]).songs.selectExpr("song_id", "32").distinct())
+
+
+@pytest.mark.parametrize("question", [propensity.CHURN, propensity.UPGRADE], ids=lambda question: question.name)
+def test_the_quality_of_predictions_is_reported(spark, warehouse, question):
+    outcomes = [(True, 0.9, 1.0), (False, 0.6, 4.0), (True, 0.4, 3.0), (False, 0.1, 2.0)]
+    scored = spark.createDataFrame(outcomes, "outcome boolean, probability double, baseline double")
+    propensity.evaluate(warehouse, question, scored)
+    figures = {"users": 4, "outcome_share": 0.5, "mean_probability": 0.5, "model_auc": 0.75, "baseline_auc": 0.25}
+    assert registry.latest_quality(warehouse, question.name) == pytest.approx(figures)
+
+
+def test_the_errors_of_a_forecast_are_reported(spark, warehouse):
+    columns = "hour_start int, actual int, forecast double, last_week int"
+    forecast.evaluate(warehouse, rows.values(spark, columns, [(0, 5, 6.0, 8), (0, 3, 2.0, 4), (1, 0, 2.0, 0)]))
+    errors = {"forecast_by_row": 6, "last_week_by_row": 10, "forecast_by_hour": 4, "last_week_by_hour": 16}
+    assert registry.latest_quality(warehouse, forecast.MODEL) == errors

@@ -6,14 +6,15 @@ vector on one machine, whereas ALS keeps them partitioned.
 """
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.analytics.sequences import songs_in_order
+from tunehouse.functions.columns import let
 from tunehouse.operators.joins import skew_join
 from tunehouse.operators.numbering import number_rows
 from tunehouse.storage import TableSpec
-from tunehouse.storage.scratch import materialize_measured
+from tunehouse.storage.scratch import materialize, materialize_measured
 
 SONG_VECTORS = TableSpec("song_vectors", {"song_id": "string", "neighbours": "bigint", "vector": "array<float>"})
 
@@ -23,11 +24,23 @@ _PAIRS_PER_BLOCK = 5_000_000
 def learn_song_vectors(
     events: DataFrame, songs: DataFrame, size: int = 32, reach: int = 3, iterations: int = 6, seed: int = 7
 ) -> DataFrame:
-    """A unit-length ``vector`` for each song that was played within ``reach`` steps of another.
+    """A unit-length ``vector`` for each song of the catalogue. The dot product of two is the songs' similarity.
 
-    The dot product of two vectors is the songs' similarity. ``neighbours`` is the number of
-    different songs that a vector was learned from, and so tells how far it can be trusted.
+    ``neighbours`` is the number of different songs played within ``reach`` steps of it, and so tells
+    how far the vector can be trusted. A song without any gets the mean direction of its artist's
+    songs, or else of all songs; if nothing at all could be learned, vectors are zero.
     """
+    learned = materialize(_factorize(events, songs, size, reach, iterations, seed))
+    catalogue = songs.groupBy("song_id").agg(F.min("artist_id").alias("artist_id")).join(learned, "song_id", "left")
+    mean = F.array(*[F.zeroifnull(F.avg(F.col("vector")[axis])) for axis in range(size)])
+    of_artists = catalogue.where("vector IS NOT NULL").groupBy("artist_id").agg(mean.alias("of_artist"))
+    stand_in = _unit(F.coalesce("of_artist", F.lit(learned.agg(mean).first()[0])))
+    return skew_join(catalogue, of_artists, "artist_id", "left").select(
+        "song_id", F.zeroifnull("neighbours").alias("neighbours"), F.coalesce("vector", stand_in).alias("vector")
+    )
+
+
+def _factorize(events: DataFrame, songs: DataFrame, size: int, reach: int, iterations: int, seed: int) -> DataFrame:
     spark = events.sparkSession
     followers = [f"after_{steps}" for steps in range(1, reach + 1)]
     both_ways = ", ".join(
@@ -50,11 +63,14 @@ def learn_song_vectors(
     blocks = max(spark.sparkContext.defaultParallelism, measured["pairs"] // _PAIRS_PER_BLOCK)
     learner = ALS(rank=size, maxIter=iterations, implicitPrefs=True, alpha=100.0, regParam=0.1, seed=seed)
     factors = learner.setNumBlocks(blocks).fit(ratings).userFactors
+    return numbered.join(factors.select("id", _unit(F.col("features")).alias("vector")), "id").drop("id")
+
+
+def _unit(vector: Column) -> Column:
+    def shortened(length: Column) -> Column:
+        return F.transform(vector, lambda value: F.zeroifnull(F.try_divide(value, length)).cast("float"))
 
-    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, value: total + value * value))
-    unit = F.transform("features", lambda value: F.zeroifnull(F.try_divide(value, "length")).cast("float"))
-    vectors = factors.withColumn("length", length).select("id", unit.alias("vector"))
-    return numbered.join(vectors, "id").drop("id")
+    return let(F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value)), shortened)
 
 
 def song_radio(vectors: DataFrame, song_id: str, count: int = 10) -> DataFrame:

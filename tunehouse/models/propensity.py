@@ -24,10 +24,7 @@ from tunehouse.storage.scratch import materialize_measured
 
 HORIZON_DAYS = 28
 RECENT_DAYS = 28
-HISTORY_DAYS = 84
 
-# How many days before the real cutoff each training cutoff lies.
-_TRAINING_LAGS = range(HORIZON_DAYS, 2 * HORIZON_DAYS + 1, 7)
 _MIN_EXAMPLES_PER_OUTCOME = 10
 
 
@@ -36,6 +33,7 @@ class Question:
     """What to predict for whom. ``audience`` and ``outcome`` are SQL conditions on a snapshot's columns.
 
     ``baseline`` is the single column whose ranking of the users the model has to match.
+    ``history_days`` is how far back the features of usual behaviour look.
     """
 
     name: str
@@ -43,6 +41,7 @@ class Question:
     outcome: str
     features: Sequence[str]
     baseline: str
+    history_days: int = 84
 
 
 CHURN = Question(
@@ -91,9 +90,9 @@ class Activity:
         # The "usual" figures are per four weeks of log, so that they mean the same at early cutoffs.
         cutoffs = []
         for cutoff in cutoff_days:
-            covered = len(self.covered_days.intersection(range(cutoff - HISTORY_DAYS, cutoff)))
+            covered = len(self.covered_days.intersection(range(cutoff - question.history_days, cutoff)))
             cutoffs.append(F.struct(F.lit(cutoff).alias("cutoff"), F.lit(RECENT_DAYS / max(covered, 1)).alias("scale")))
-        recent, usual = (f"cutoff - day BETWEEN 1 AND {days}" for days in (RECENT_DAYS, HISTORY_DAYS))
+        recent, usual = (f"cutoff - day BETWEEN 1 AND {days}" for days in (RECENT_DAYS, question.history_days))
         later = f"day - cutoff BETWEEN 0 AND {HORIZON_DAYS - 1}"
         columns = [
             f"count_if({recent}) AS recent_days",
@@ -122,12 +121,16 @@ class Activity:
         )
 
 
-def train(warehouse: Warehouse, question: Question, activity: Activity, cutoff: datetime.date) -> None:
+def train(
+    warehouse: Warehouse, question: Question, activity: Activity, cutoff: datetime.date, training_cutoffs: int = 5
+) -> None:
     """Fit the question's model on what was known before ``cutoff``, and save it.
 
-    With too few examples of either outcome, the model is the smoothed share of the outcome.
+    Every user of the audience is an example at each of the last ``training_cutoffs`` weekly cutoffs
+    whose outcome is known. With too few examples of either outcome, the model is its smoothed share.
     """
-    snapshots = activity.snapshots(question, [midnight_ms(cutoff) // DAY_MS - lag for lag in _TRAINING_LAGS])
+    lags = range(HORIZON_DAYS, HORIZON_DAYS + 7 * training_cutoffs, 7)
+    snapshots = activity.snapshots(question, [midnight_ms(cutoff) // DAY_MS - lag for lag in lags])
     examples, seen = materialize_measured(snapshots, yes=F.count_if("outcome"), no=F.count_if(~F.col("outcome")))
     parameters = {"intercept": math.log((seen["yes"] + 1) / (seen["no"] + 1)), "weights": {}}
     if min(seen.values()) >= _MIN_EXAMPLES_PER_OUTCOME:
