@@ -21,7 +21,9 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    root = os.environ["TEST_DATA_DIR"]
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return {
         "small": f"{root}/sf0.001",
         "medium": f"{root}/sf0.01",

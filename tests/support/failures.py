@@ -17,7 +17,7 @@ def crash_at_commit(table_name: str, once_committed: bool = False) -> Iterator[N
     commit = CommitLog.commit
 
     def crashing_commit(log: CommitLog, record: dict) -> None:
-        is_target = record.get("folders") and record["spec"]["name"] == table_name
+        is_target = record.get("paths") and record["spec"]["name"] == table_name
         if once_committed or not is_target:
             commit(log, record)
         if is_target:

@@ -53,12 +53,18 @@ _BROKEN_LINES = [
 
 _PLACES = [(10.0, 179.99), (10.0, -179.99), (89.99, 0.0), (89.99, 170.0), (0.0, 0.0), (91.0, 0.0), (math.nan, 5.0)]
 
+_ERROR_LINES = [None, "{", '{"userId":""}', '{"userId":3', '{"userId":33}', '"userId" : "07"', '{"userid":"3"}']
+_ERROR_LINES += ['{"userId":"3 "}', '{"userId":"a"b"}', '{"userId":"a"}', '{"userId":"userId":3.5']
+
 
 def write_odd_tables(folder: Path) -> str:
     """Write all input tables into ``folder`` and return it."""
     random = Random(5)
     catalogue = _catalogue(random)
     staged = _events(random, catalogue, sessions=150)
+    # An outage across a midnight, and another after a quarter of an hour without requests.
+    failed = {-20: "7", -5: "", 5: None, 6: "7", 35: "8"}
+    staged += [event(-300 * DAY_MS + minute * MINUTE_MS, status="503", userid=user) for minute, user in failed.items()]
     log_lines = _log_lines(_events(random, catalogue, sessions=25) + staged[:40])
     song_lines = _song_lines(catalogue)
     tables = {
@@ -69,6 +75,10 @@ def write_odd_tables(folder: Path) -> str:
         "source_objects": _listing(log_lines + song_lines),
         "load_error_log": _error_log(random),
         "path_maps": _path_maps(),
+        "erasure_requests": [
+            {"request_id": number, "userid": userid, "requested_at": MONDAY}
+            for number, userid in enumerate(["3", "3", "07", "", None, "1*", 'a"b'])
+        ],
     }
     for spec in INPUT_TABLES:
         write_parquet(folder / f"{spec.name}.parquet", spec, tables[spec.name])
@@ -180,7 +190,8 @@ def _error_log(random: Random) -> list[dict]:
     for _ in range(60):
         load_id = random.randrange(3)
         place = (random.choice(["a.json", "b.json"]), random.randrange(1, 4))
-        details = (random.choice([None, "ts", "ts "]), None, random.choice([None, 3]), "{", random.choice(ODD_TEXTS))
+        line = _ERROR_LINES[len(rows) % len(_ERROR_LINES)]
+        details = (random.choice([None, "ts", "ts "]), None, random.choice([None, 3]), line, random.choice(ODD_TEXTS))
         started = MONDAY + datetime.timedelta(days=load_id)
         error = (load_id, started, *place, *details, random.choice([11, 12]), " padded ")
         rows.append(dict(zip(LOAD_ERROR_LOG.columns, error)))

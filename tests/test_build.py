@@ -102,7 +102,7 @@ def test_a_stopped_build_resumes_without_rewriting_or_doubling(warehouse, delive
     with pytest.raises(build.LoadStopped):
         build.build_warehouse(warehouse, delivery, stop_before(interrupted.name))
     assert row_counts(warehouse) == LOADED[:committed] + [0] * (7 - committed)
-    at_the_stop, uncommitted = versions(warehouse), warehouse.table(interrupted).unused_folders()
+    at_the_stop, uncommitted = versions(warehouse), warehouse.table(interrupted).unused_paths()
 
     build.resume_load(warehouse, delivery)
     finished = versions(warehouse)

@@ -5,16 +5,15 @@ import json
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.support import rows
 from tests.support.compare import assert_same_rows
-from tests.support.sessions import settings
 from tunehouse.plans.staging import LoadFailed, load_staging
 from tunehouse.schema import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
 from tunehouse.sources import files, inspection, json_lines
+from tunehouse.sources.delivery import Delivery
 from tunehouse.sources.inputs import SONG_LINES
-from tunehouse.sources.path_maps import SONG_MAP
+from tunehouse.sources.path_maps import SONG_MAP, PathMap
 
 
 def test_numbers_and_nested_values_load_as_written(spark):
@@ -24,6 +23,32 @@ def test_numbers_and_nested_values_load_as_written(spark):
     assert [row.registration for row in loaded.orderBy("ts").collect()] == written
 
 
+@pytest.mark.parametrize("nested", [False, True])
+def test_rare_numbers_keep_their_spelling_whatever_the_order_of_keys(spark, nested):
+    written = ["-0", "-0.0", "1e400", "-1E400", "12345678.5", "0.1000000000000000000001", "0." + "1" * 300]
+    written += ["[0.12345678901234567890123]", '{"b":[-0,"1.50 \\" 2"],"a":1e2}']
+    others = '"other":0.1,"inner":{"value":0.1,"z":0}'
+    shapes = ['{"value":#,@}', '{@,"value":#}', '{ "value" : # }', '{"value":#}']
+    cases = [(text, shape.replace("#", text).replace("@", others)) for text in written for shape in shapes]
+    lines = [f'{{"record":{line}}}' if nested else line for _, line in cases]
+    lines = rows.frame(spark, SONG_LINES, rows.lines_of("feed", lines))
+    path_map = PathMap("one", "", "", ["$['record']['value']" if nested else "$['value']"])
+    loaded = json_lines.mapped_values(lines, path_map).orderBy("line_no").collect()
+    assert [row.texts[0] for row in loaded] == [text for text, _ in cases]
+    if not nested:
+        combined = inspection.combine_records(lines).orderBy("line_no").collect()
+        assert [row.fields["value"] for row in combined] == [text for text, _ in cases]
+
+
+def test_a_number_is_judged_and_reported_as_written(spark):
+    fraction = "0." + "1" * 300
+    delivery = rows.delivery(
+        spark, [f'{{"ts":1,"length":{fraction}}}'], ['{"artist_id":1,"song_id":2,"duration":1e400}']
+    )
+    faults = delivery.events.faults().unionByName(delivery.songs.faults())
+    assert_same_rows(faults.select("err_code", "raw_field_value"), [("too_long", fraction), ("bad_number", "1e400")])
+
+
 def test_each_failing_column_is_one_fault(spark):
     record = rows.song(song_id=None, title="é" * 200, year="abc")
     feed = rows.delivery(spark, [], [rows.song(), record, "  ", '{"cut": "off']).songs
@@ -69,26 +94,46 @@ def test_a_load_over_its_allowance_commits_only_its_faults(spark, warehouse):
 
 def test_a_prefix_is_literal_and_reaches_any_depth(spark, tmp_path):
     wanted = ["song_data/A/B/a b+%20.json", "song_data/year=1/[x].json", "song_data_old/c.json", "song_data.json"]
-    others = ["Song_data/d.json", "song-data/e.json", "drafts/song_data/f.json"]
-    root = rows.write_files(tmp_path / "a {bucket}", {**dict.fromkeys(wanted + others, "é\n\n"), "song_data/none": ""})
-    assert_same_rows(files.summarize_files(spark, root, "song_data"), [(key, 2, 2, "é") for key in wanted])
+    wanted += [
+        "song_data/_retry/b.json", "song_data/_c.json", "song_data/.d.json", "song_data/10:00.json", "song_data:e"
+    ]
+    others = ["song_data_old/.c.json.crc", "Song_data/d.json", "song-data/e.json", "drafts/song_data/f.json"]
+    root = rows.write_files(
+        tmp_path / "a {bucket}", {**dict.fromkeys(wanted + others, "\ufeffé\n\n"), "song_data/none": ""}
+    )
+    assert_same_rows(files.summarize_files(spark, root, "song_data"), [(key, 2, 5, "\ufeffé") for key in wanted])
     listed = files.list_objects(spark, root, "song_data")
-    assert_same_rows(listed.select("object_key", "size_bytes"), [(key, 4) for key in wanted])
+    assert_same_rows(listed.select("object_key", "size_bytes"), [("song_data/none", 0), *[(key, 7) for key in wanted]])
+
+
+def test_a_wide_tree_is_listed_in_subtrees(spark, tmp_path):
+    keys = [f"feed/{number}/deep/{number}.json" for number in range(10 * spark.sparkContext.defaultParallelism)]
+    root = rows.write_files(tmp_path, dict.fromkeys(keys, "{}"))
+    assert_same_rows(files.list_objects(spark, root, "feed/").select("object_key"), zip(keys))
+
+
+def test_a_file_that_cannot_be_read_is_a_load_error(spark, warehouse, tmp_path):
+    root = rows.write_files(
+        tmp_path / "bucket", {"log_data/a.json.gz": "corrupted on purpose", "log_data/_SUCCESS": ""}
+    )
+    with pytest.raises(LoadFailed, match="1 lines rejected"):
+        load_staging(warehouse, Delivery.from_files(spark, root).events)
+    assert_same_rows(warehouse.read(LOAD_ERRORS).select("filename", "err_code"), [("log_data/a.json.gz", "unreadable")])
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    lines = [f"line {number}" for number in range(1, 301)]
-    root = rows.write_files(tmp_path, {"log/plain.json": "\n".join(lines)})
-    (tmp_path / "log/packed.json.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        read = files.read_lines(spark, root, "log")
+@pytest.mark.parametrize("split_bytes", [1, 500])
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, split_bytes):
+    lines = [f"line {number}" * (number % 7) for number in range(1, 101)]
+    root = rows.write_files(tmp_path, {"log/plain.json": "\n".join(lines).replace("0\n", "0\r\n")})
+    (tmp_path / "log/packed.json.gz").write_bytes(gzip.compress("\n".join([*lines, ""]).encode()))
+    read = files.read_lines(spark, root, "log", split_bytes)
     expected = rows.lines_of("log/plain.json", lines) + rows.lines_of("log/packed.json.gz", lines)
     assert_same_rows(read, [line.values() for line in expected])
 
 
 def test_an_unused_prefix_is_empty_but_a_missing_root_fails(spark, tmp_path):
     assert files.read_lines(spark, str(tmp_path), "log_data").count() == 0
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError):
         files.read_lines(spark, str(tmp_path / "missing"), "log_data")
 
 

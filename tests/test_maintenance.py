@@ -1,6 +1,8 @@
 """Merges can be repeated, can be stopped, and agree with starting from scratch."""
 
 import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +11,10 @@ from tests.support import rows
 from tests.support.compare import assert_same_rows
 from tests.support.failures import Crash, crash_at_commit
 from tests.support.rows import event, song
-from tunehouse.functions.epoch import DAY_MS, HOUR_MS
+from tunehouse.functions.epoch import DAY_MS, HOUR_MS, WEEK_MS
 from tunehouse.maintenance import daily_summary, dimensions, incremental, level_history
 from tunehouse.plans import star
-from tunehouse.schema import LOAD_ERRORS, SONGPLAY, SONGPLAY_REJECTS, STAGING_TABLES
+from tunehouse.schema import LOAD_ERRORS, SONGPLAY, SONGPLAY_REJECTS, STAGING_EVENTS, STAGING_TABLES
 
 
 def test_a_stopped_merge_followed_by_a_larger_delivery_adds_everything_once(spark, warehouse):
@@ -81,11 +83,30 @@ def test_a_late_event_splits_a_stored_period(spark, warehouse):
 
 def test_a_refresh_rewrites_only_the_days_it_touches(spark, warehouse):
     staged, monday = rows.events(spark, event(), event(DAY_MS)), rows.MONDAY.date()
-    daily_summary.build_daily_summary(warehouse, staged)
+    daily_summary.build_daily_summary(warehouse, warehouse.publish(STAGING_EVENTS, staged))
     mondays_files = warehouse.table(daily_summary.DAILY_SUMMARY).read([monday]).inputFiles()
 
-    days = daily_summary.refresh_daily_summary(warehouse, staged, rows.events(spark, event(DAY_MS), event(DAY_MS + 1)))
+    days = daily_summary.refresh_daily_summary(warehouse, rows.events(spark, event(DAY_MS), event(DAY_MS + 1)))
     summary = warehouse.table(daily_summary.DAILY_SUMMARY)
     assert days == [monday + datetime.timedelta(days=1)]
     assert_same_rows(summary.read(), [(monday, 1, 1, 0, 1), (days[0], 2, 2, 0, 1)])
     assert summary.read([monday]).inputFiles() == mondays_files
+
+
+def test_merges_never_open_the_weeks_that_a_delivery_does_not_touch(spark, warehouse):
+    earlier = [event(), event(WEEK_MS, song="Jig"), event(3 * WEEK_MS), event(3 * WEEK_MS + 1)]
+    incremental.merge_delivery(warehouse, rows.delivery(spark, earlier, [song()]))
+    daily_summary.build_daily_summary(warehouse, warehouse.read(STAGING_EVENTS))
+    level_history.merge_level_history(warehouse, warehouse.read(STAGING_EVENTS))
+    untouched = [rows.MONDAY.date() + datetime.timedelta(weeks=weeks) for weeks in (0, 3)]
+    for spec in (STAGING_EVENTS, level_history.LEVEL_SIGHTINGS):
+        spoiled = warehouse.table(spec).read(untouched).inputFiles()
+        assert [Path(urlparse(file).path).write_text("corrupted on purpose") for file in spoiled]
+
+    late = event(2 * WEEK_MS, level="paid")
+    plays = incremental.add_plays(warehouse, rows.delivery(spark, [late], [song(song_id="S2", title="Jig")]))
+    assert_same_rows(plays.select("song_id", "origin"), [("S1", "new_event"), ("S2", "late_song")])
+    assert len(daily_summary.refresh_daily_summary(warehouse, rows.events(spark, late))) == 1
+    periods = level_history.merge_level_history(warehouse, rows.events(spark, late)).select("level", "valid_from")
+    levels = {0: "free", 2: "paid", 3: "free"}
+    assert_same_rows(periods, [(level, rows.MONDAY + datetime.timedelta(weeks=week)) for week, level in levels.items()])

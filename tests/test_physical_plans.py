@@ -2,13 +2,15 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import event, song, songs
+from tests.support.rows import MONDAY, event, event_line, events, song, songs, write_files
 from tests.support.sessions import settings
-from tunehouse.operators.joins import skew_join
+from tunehouse.operators.joins import salted_join, skew_join
 from tunehouse.operators.numbering import top_per_group
-from tunehouse.plans import queries, star
+from tunehouse.plans import queries, staging, star
+from tunehouse.schema import STAGING_EVENTS
 from tunehouse.sources.delivery import Delivery
 from tunehouse.sources.inputs import Inputs
 
@@ -37,7 +39,7 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, capsys)
 def test_copies_of_one_listen_are_dealt_out_when_the_catalogue_is_shuffled(spark):
     columns = {name: F.lit(value).cast("string") for name, value in event().items()}
     columns["song"] = F.expr("IF(id % 3 = 0, 'March', string(id % 1000))")
-    events = spark.range(0, 300_000, 1, 10).withColumns(columns)
+    listens = spark.range(0, 300_000, 1, 10).withColumns(columns)
     catalogue = songs(spark, song(), *[song(song_id="S2", title=str(number)) for number in range(1000)])
     shuffled = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -45,12 +47,26 @@ def test_copies_of_one_listen_are_dealt_out_when_the_catalogue_is_shuffled(spark
         "spark.sql.shuffle.partitions": "64",
     }
     with settings(spark, shuffled):
-        shares = star.songplay_rows(events, catalogue).groupBy("song_id", F.spark_partition_id()).count().collect()
+        shares = star.songplay_rows(listens, catalogue).groupBy("song_id", F.spark_partition_id()).count().collect()
     of_the_hit = [share["count"] for share in shares if share.song_id == "S1"]
     assert sum(share["count"] for share in shares) == 300_000
     assert sum(of_the_hit) == 100_000 and max(of_the_hit) <= 50_000
 
 
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_salting_changes_no_left_or_anti_join(spark, capsys, how):
+    left = spark.range(0, 300_000, 1, 10).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN -1 ELSE nullif(id % 50, 7) END AS key"
+    )
+    right = spark.range(40).selectExpr("id div 2 AS key", "id AS partner")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted, plain = salted_join(left, right, ["key"], how), left.join(right, "key", how)
+        assert "_salt" in final_plan(salted.groupBy().count(), capsys)
+        assert set(salted.groupBy(*plain.columns).count().collect()) == set(
+            plain.groupBy(*plain.columns).count().collect()
+        )
+
+
 def test_a_top_list_is_thinned_before_the_shuffle(spark, capsys):
     top = top_per_group(spark.range(100).selectExpr("id", "id % 2 AS key"), ["key"], ["id"], 3, "rank")
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", final_plan(top, capsys), re.DOTALL)
@@ -63,12 +79,28 @@ def test_the_match_filters_at_the_scan_and_converts_each_length_once(spark, data
     assert plan.count("try_cast(length") == 1
 
 
-def test_a_load_parses_each_line_once_without_a_shuffle_or_python(spark, data_dirs, capsys):
-    plan = final_plan(Delivery.from_tables(spark, data_dirs["small"]).events.rows().where("page = 'Home'"), capsys)
+@pytest.mark.parametrize("data", ["small", "large"])
+def test_a_load_parses_each_line_once_without_a_shuffle_or_python(spark, data_dirs, capsys, data):
+    plan = final_plan(Delivery.from_tables(spark, data_dirs[data]).events.rows().where("page = 'Home'"), capsys)
     assert "StringStartsWith(object_key,log_data)" in plan
     assert plan.count("from_json") == 1
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_lines_from_files_are_neither_stored_nor_shuffled(spark, tmp_path, capsys):
+    root = write_files(tmp_path, {"log_data/a.json": event_line(event())})
+    with settings(spark, AS_IF_LARGE):
+        above_reader, _, _ = final_plan(
+            Delivery.from_files(spark, root).events.rows(), capsys
+        ).partition("MapInArrow lines")
+    assert "from_json" in above_reader and not re.search("Exchange|Join|FileScan", above_reader)
+
+
+def test_the_days_that_a_merge_needs_are_picked_at_the_scan(spark, warehouse, capsys):
+    warehouse.publish(STAGING_EVENTS, events(spark, event()))
+    monday = staging.staged_on(warehouse.table(STAGING_EVENTS), [MONDAY.date()])
+    assert "EqualTo(event_date,2025-01-06)" in final_plan(monday, capsys)
+
+
 def test_counting_plays_and_their_calendar_rows_runs_the_match_once(spark, data_dirs, capsys):
     assert final_plan(queries.table_counts(spark, data_dirs["small"]), capsys).count("Join") == 1

@@ -2,15 +2,18 @@
 
 import datetime
 from dataclasses import replace
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import rows
 from tests.support.compare import assert_same_rows, stated_rows
 from tests.support.rows import event, song
+from tests.support.sessions import settings
 from tunehouse.plans import queries, reports, star
 from tunehouse.quality.integrity import audit_joins
-from tunehouse.schema import SONGPLAY, SONGPLAY_REJECTS
+from tunehouse.schema import SONGPLAY, SONGPLAY_REJECTS, TIME
 from tunehouse.sources.inputs import Inputs
 
 
@@ -26,6 +29,24 @@ def test_a_listen_is_one_play_for_each_catalogue_row_it_matches(spark, warehouse
     assert sorted(play.songplay_id for play in plays) == list(range(6))
 
 
+def test_fact_files_hold_unbroken_id_ranges_and_time_files_ascending_instants(spark, warehouse, data_dirs):
+    many_files = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"
+    }
+    time = warehouse.table(TIME)
+    with settings(spark, many_files):
+        plays = star.build_songplay(warehouse, *Inputs(spark, data_dirs["medium"]).staged)
+        time.replace(star.write_time(time, plays))
+
+    def in_file_order(stored, column):
+        assert len(stored.inputFiles()) > 4
+        files = [pq.ParquetFile(urlparse(file).path).read() for file in sorted(stored.inputFiles())]
+        return [value for file in files for value in file[column].to_pylist()]
+
+    assert in_file_order(plays, "songplay_id") == list(range(plays.count()))
+    assert in_file_order(time.read(), "start_time") == sorted(in_file_order(plays, "start_time"))
+
+
 def test_strict_mode_names_the_missing_column_and_writes_no_facts(spark, warehouse):
     events = rows.events(spark, event(), event(ts="soon"), event(ts="", sessionid=None))
     with pytest.raises(star.PlaysRejected, match="1 lack start_time; 1 lack start_time,session_id"):

@@ -14,7 +14,7 @@ from tests.support.odd_tables import ODD_TEXTS
 from tests.support.sessions import settings
 from tunehouse.plans import export, layout
 from tunehouse.storage import CommitConflict, TableExists, TableMissing, TableSpec
-from tunehouse.storage.scratch import materialize
+from tunehouse.storage.scratch import Workspace, materialize
 
 NOTES = TableSpec("notes", {"key": "int", "text": "string"}, required=("key",))
 
@@ -44,10 +44,10 @@ def test_rows_are_invisible_until_committed(spark, warehouse):
     table = warehouse.ensure(NOTES)
     draft = table.write(notes(spark, (1, "a")))
     assert warehouse.read(NOTES).count() == 0
-    assert len(table.unused_folders()) == 1
+    assert len(table.unused_paths()) == 1
     table.append(draft)
     assert warehouse.read(NOTES).count() == 1
-    assert table.unused_folders() == []
+    assert table.unused_paths() == []
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -129,3 +129,13 @@ def test_an_export_keeps_timestamps_and_doubles_exact(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
+
+
+def test_a_workspace_removes_only_its_own_passing_tables(spark):
+    given = materialize(spark.range(3))
+    with Workspace(spark) as work:
+        passing = work.store(given.distinct())
+        work.release(given)
+        kept = work.keep(passing)
+    assert given.count() == kept.count() == 3
+    assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())

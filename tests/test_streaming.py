@@ -4,16 +4,18 @@ import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.compare import assert_same_rows
 from tests.support.failures import crash_at_commit
 from tests.support.rows import event, song
 from tunehouse.functions.epoch import HOUR_MS, MINUTE_MS
-from tunehouse.schema import STAGING_EVENTS
+from tunehouse.schema import LOAD_ERRORS, STAGING_EVENTS
 from tunehouse.sources.inputs import LOG_LINES, Inputs
+from tunehouse.storage import TableSpec
 from tunehouse.streaming import activity, attribution, ingest, sessions, trending, users
-from tunehouse.streaming.batches import run_to_end
+from tunehouse.streaming.batches import Batch, add_changes, run_to_end
 from tunehouse.streaming.replay import replay
 
 
@@ -46,6 +48,40 @@ def test_lines_are_staged_or_quarantined_once(warehouse, run_with_crash):
     assert_same_rows(ingest.staged_per_file(warehouse), [("log_data/a", 2, 1, 1), ("log_data/b", 4, 2, 2)])
 
 
+def test_two_streams_share_a_table_across_a_crash_and_start_over_after_a_reset(spark, warehouse, tmp_path):
+    def stage(name):
+        stream = spark.readStream.schema(LOG_LINES.ddl).parquet(str(tmp_path / name))
+        run_to_end(ingest.stage_lines(stream, warehouse, name=name))
+
+    for name in "ab":
+        (tmp_path / name).mkdir()
+        lines = rows.lines_of(f"log_data/{name}", [rows.event_line(event()), "corrupted on purpose"])
+        rows.write_parquet(tmp_path / name / "lines.parquet", LOG_LINES, lines)
+    for name, table in (("a", STAGING_EVENTS), ("b", LOAD_ERRORS)):
+        with crash_at_commit(table.name, once_committed=True), pytest.raises(StreamingQueryException):
+            stage(name)
+    for name in "ba":
+        stage(name)
+    assert [warehouse.read(spec).count() for spec in (STAGING_EVENTS, LOAD_ERRORS)] == [2, 2]
+    warehouse.table(STAGING_EVENTS).drop()
+    stage("a")
+    assert warehouse.read(STAGING_EVENTS).count() == 1
+
+
+def test_a_batch_writes_only_its_own_changes_until_eight_are_folded(spark, warehouse):
+    def add_up(counts):
+        return counts.groupBy("key").agg(F.sum("total").alias("total"))
+
+    table = warehouse.ensure(TableSpec("totals", {"key": "bigint", "total": "bigint"}))
+    kept_writes = []
+    for number in range(10):
+        stored = set(table.paths)
+        add_changes(table, Batch(spark.sql(f"SELECT {number % 2} AS key, 1 AS total"), "stream", number), add_up)
+        kept_writes.append(len(stored & set(table.paths)))
+    assert kept_writes == [0, 1, 2, 3, 4, 5, 6, 0, 1, 2] and table.read().count() == 4
+    assert_same_rows(add_up(table.read()), [(0, 5), (1, 5)])
+
+
 def test_every_play_gets_one_calendar_row(spark, warehouse, run_with_crash):
     def job(stream):
         return ingest.record_plays(stream, rows.songs(spark, song()), warehouse)
@@ -105,14 +141,14 @@ def test_views_of_the_week_before_may_arrive_after_their_submit(warehouse, run_w
     assert_same_rows(attribution.upgrade_attributions(warehouse), expected)
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files):
+@pytest.mark.parametrize("files, max_bytes, expected", [(1, 10**9, [8] * 3), (6, 10**9, [8] * 3), (6, 1, [4] * 6)])
+def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, files, max_bytes, expected):
     folder = tmp_path / "staging_events.parquet"
     folder.mkdir()
     for file in range(files):
         rows.write_parquet(folder / f"{file}.parquet", STAGING_EVENTS, [event()] * (24 // files))
     sizes = []
-    writer = replay(Inputs(spark, str(tmp_path)), STAGING_EVENTS).writeStream
+    writer = replay(Inputs(spark, str(tmp_path)), STAGING_EVENTS, max_bytes=max_bytes).writeStream
     writer = writer.option("checkpointLocation", str(tmp_path / "progress"))
     run_to_end(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
-    assert sizes == [8, 8, 8]
+    assert sizes == expected

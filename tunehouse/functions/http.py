@@ -12,6 +12,11 @@ def is_error_status(status: ColumnOrName) -> Column:
     return as_column(status).rlike(r"\A[45][0-9]{2}\z")
 
 
+def is_server_error(status: ColumnOrName) -> Column:
+    """Whether the status text is a 5xx code."""
+    return as_column(status).rlike(r"\A5[0-9]{2}\z")
+
+
 def client_app(user_agent: ColumnOrName) -> Column:
     """The app of a user agent such as ``App/5.2 (Platform; device)``, or 'unknown'."""
     return _user_agent_part(user_agent, r"\A([^/]*)")

@@ -27,6 +27,13 @@ def fold_text(text: ColumnOrName) -> Column:
     return F.regexp_replace(F.trim(F.lower(text)), " {2,}", " ")
 
 
+def cut_to_bytes(text: ColumnOrName, max_bytes: int) -> Column:
+    """The longest start of the text, in whole code points, that has at most ``max_bytes`` in UTF-8."""
+    data = as_column(text).cast("binary")
+    starts = [F.substring(data, 1, max(max_bytes - dropped, 0)).cast("string") for dropped in range(4)]
+    return F.coalesce(*map(F.try_validate_utf8, starts))
+
+
 def is_digits(text: ColumnOrName, max_digits: int) -> Column:
     """Whether the text is one to ``max_digits`` ASCII digits and nothing else."""
     return as_column(text).rlike(rf"\A[0-9]{{1,{max_digits}}}\z")

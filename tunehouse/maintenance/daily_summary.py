@@ -9,6 +9,7 @@ from tunehouse.events import is_listen, is_paid, timed_events
 from tunehouse.functions.columns import fingerprint
 from tunehouse.functions.epoch import to_date
 from tunehouse.functions.text import empty_to_null
+from tunehouse.plans.staging import staged_on
 from tunehouse.schema import STAGING_EVENTS
 from tunehouse.storage import TableSpec, Warehouse
 from tunehouse.storage.scratch import materialize_measured
@@ -25,15 +26,15 @@ def build_daily_summary(warehouse: Warehouse, events: DataFrame) -> None:
     warehouse.table(DAILY_SUMMARY).replace(_summarize(_dated(events)))
 
 
-def refresh_daily_summary(warehouse: Warehouse, staged: DataFrame, delivered: DataFrame) -> list[datetime.date]:
+def refresh_daily_summary(warehouse: Warehouse, delivered: DataFrame) -> list[datetime.date]:
     """Summarize again the days on which a delivered event falls, and return those days.
 
-    ``staged`` holds all earlier events and may hold the delivered ones too, since an event that
-    is repeated counts once.
+    Only those days of stored staging are read. It may hold the delivered events already, since an
+    event that is repeated counts once.
     """
     delivered, measured = materialize_measured(_dated(delivered), days=F.collect_set("event_date"))
     days = sorted(measured["days"])
-    events = _dated(staged).where(F.col("event_date").isin(days)).unionByName(delivered)
+    events = _dated(staged_on(warehouse.existing(STAGING_EVENTS), days)).unionByName(delivered)
     warehouse.existing(DAILY_SUMMARY).replace_partitions(_summarize(events))
     return days
 

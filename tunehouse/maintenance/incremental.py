@@ -2,19 +2,22 @@
 
 Staging takes only rows that it does not hold yet. Each derived table notes, in the same commit as
 its rows, the versions of the tables it was derived from, and catches up from there. A run may
-therefore stop at any point and be repeated, or be followed by another delivery.
+therefore stop at any point and be repeated, or be followed by another delivery. Of the staged
+events, a run reads only the days that the delivery touches.
 """
 
+import datetime
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunehouse.events import is_listen
 from tunehouse.functions.epoch import HOUR_MS, parse_epoch_ms, period_number
 from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.plans import star
-from tunehouse.plans.staging import admit_feeds
+from tunehouse.plans.staging import admit_feeds, event_date, note_files, staged_on, weeks_of
 from tunehouse.schema import (
     ARTIST,
     SONG,
@@ -28,7 +31,10 @@ from tunehouse.schema import (
 )
 from tunehouse.session import run_together
 from tunehouse.sources.delivery import Delivery
-from tunehouse.storage import Table, Warehouse
+from tunehouse.storage import Table, TableSpec, Warehouse
+
+# The days on which each track was listened to, by a hash of title and artist name.
+TRACK_DAYS = TableSpec("track_days", {"track": "bigint", "event_date": "date"})
 
 
 def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
@@ -52,11 +58,13 @@ def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
 def add_plays(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Merge a delivery into staging and append its plays; return those as :func:`catch_up_songplay` does."""
     events, songs = admit_feeds(warehouse, delivery.events, delivery.songs)
-    run_together(warehouse.spark, [partial(merge_events, warehouse, events), partial(merge_songs, warehouse, songs)])
+    merges = [(merge_events, events, delivery.events), (merge_songs, songs, delivery.songs)]
+    jobs = [partial(merge, warehouse, rows, **note_files(warehouse, feed)) for merge, rows, feed in merges]
+    run_together(warehouse.spark, jobs)
     return catch_up_songplay(warehouse)
 
 
-def merge_events(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+def merge_events(warehouse: Warehouse, delivered: DataFrame, **notes) -> DataFrame:
     """Append, once each, the delivered events that staging does not hold. Events are equal if all columns are.
 
     ``delivered`` comes from :func:`admit_feeds`. Returns per file how many of its events were
@@ -64,18 +72,18 @@ def merge_events(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """
     table, columns = warehouse.existing(STAGING_EVENTS), list(STAGING_EVENTS.columns)
 
-    # Only staged events from the hours that the delivery covers can equal one of its events. The
-    # calendar bounds those hours, so the rest of staging is dropped at the scan and never shuffled.
+    # Only the delivery's days are read, and of those only its hours are shuffled. The calendar bounds both.
+    days = delivered.agg(F.collect_set(event_date())).first()[0]
     hour = F.coalesce(period_number(parse_epoch_ms("ts"), HOUR_MS), F.lit(-1))
     hours = F.broadcast(delivered.select(hour.alias("hour")).distinct())
-    staged = table.read().withColumn("hour", hour).join(hours, "hour", "left_semi").drop("hour")
+    staged = staged_on(table, days).withColumn("hour", hour).join(hours, "hour", "left_semi").drop("hour")
     copies = delivered.groupBy(F.struct(*columns).alias("event"), "object_key").agg(F.count("*").alias("copies"))
     unseen = skew_join(copies, staged.select(F.struct(*columns).alias("event")).distinct(), "event", "left_anti")
     firsts = unseen.groupBy("event").agg(F.min("object_key").alias("first_file"))
-    draft = table.write(firsts.select("event.*", "first_file"))
-    table.append(draft)
+    draft = table.write(firsts.selectExpr("event.*", "first_file AS object_key"))
+    table.append(draft, **notes)
 
-    inserted = table.preview(draft).select(F.struct(*columns).alias("event"), "first_file")
+    inserted = table.preview(draft).select(F.struct(*columns).alias("event"), F.col("object_key").alias("first_file"))
     return (
         skew_join(copies, inserted, "event", "left")
         .groupBy("object_key")
@@ -88,11 +96,11 @@ def merge_events(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     )
 
 
-def merge_songs(warehouse: Warehouse, delivered: DataFrame) -> None:
+def merge_songs(warehouse: Warehouse, delivered: DataFrame, **notes) -> None:
     """Append the distinct delivered catalogue records whose song id staging does not hold."""
     table = warehouse.existing(STAGING_SONGS)
-    records = delivered.select(*STAGING_SONGS.columns).distinct()
-    table.append(skew_join(records, table.read().select("song_id").distinct(), "song_id", "left_anti"))
+    records = delivered.groupBy(*STAGING_SONGS.columns).agg(F.min("object_key").alias("object_key"))
+    table.append(skew_join(records, table.read().select("song_id").distinct(), "song_id", "left_anti"), **notes)
 
 
 def catch_up_songplay(warehouse: Warehouse) -> DataFrame:
@@ -103,21 +111,32 @@ def catch_up_songplay(warehouse: Warehouse) -> DataFrame:
     """
     events, songs = warehouse.existing(STAGING_EVENTS), warehouse.existing(STAGING_SONGS)
     songplay, quarantine = warehouse.ensure(SONGPLAY), warehouse.ensure(SONGPLAY_REJECTS)
-    old_events, new_events = events.split_at(_derived_up_to(songplay, events))
-    _, new_songs = songs.split_at(_derived_up_to(songplay, songs))
-
-    of_new_events = star.matched_pairs(new_events, songs.read()).withColumn("origin", F.lit("new_event"))
-    of_late_songs = star.matched_pairs(old_events, new_songs).withColumn("origin", F.lit("late_song"))
-    pairs = of_new_events.unionByName(of_late_songs)
-    facts, rejects = star.write_plays(songplay, quarantine, pairs, first_id=songplay.read().count())
+    track_days = _track_days(warehouse, events)
+
+    def pairs_missing_from(target: Table) -> DataFrame:
+        seen = _derived_up_to(target, events)
+        _, new_events = events.split_at(seen, hidden=True)
+        _, new_songs = songs.split_at(_derived_up_to(target, songs), hidden=True)
+        days = _days_heard(track_days, new_songs) if seen else []
+        old_events = events.split_at(seen, weeks_of(days), hidden=True)[0].where(F.col("event_date").isin(days))
+        of_new_events = star.matched_pairs(new_events, songs.read(hidden=True)).withColumn("origin", F.lit("new_event"))
+        return of_new_events.unionByName(
+            star.matched_pairs(old_events, new_songs).withColumn("origin", F.lit("late_song"))
+        )
 
-    # A run that stopped between the next two commits left rejects that have just been found again.
-    if quarantine.notes.get("after_songplay_version") == songplay.version:
-        quarantine.restore(quarantine.version - 1)
-    commit_rejects = quarantine.append if songplay.folders else quarantine.replace
-    commit_rejects(rejects, after_songplay_version=songplay.version)
-    songplay.append(facts, derived_from={table.spec.name: table.version for table in (events, songs)})
-    return songplay.preview(facts)
+    facts, rejects = star.write_plays(songplay, quarantine, pairs_missing_from(songplay), star.next_id(songplay))
+    progress, versions = songplay.notes.get("derived_from"), {
+        table.spec.name: table.version for table in (events, songs)
+    }
+    if not progress:
+        quarantine.replace(rejects, derived_from=versions)
+    elif quarantine.notes.get("derived_from") == progress:
+        quarantine.append(rejects, derived_from=versions)
+    else:
+        # An earlier run stopped between the two commits, so the quarantine has some of these rejects already.
+        quarantine.append(star.rejected_pairs(pairs_missing_from(quarantine)), derived_from=versions)
+    songplay.append(facts, derived_from=versions)
+    return songplay.preview(facts).drop(*SONGPLAY.hidden)
 
 
 def catch_up_dimensions(warehouse: Warehouse) -> None:
@@ -139,12 +158,28 @@ def catch_up(target: Table, source: Table, derive: Callable[[DataFrame], DataFra
     """Append ``derive`` of the rows that ``source`` has gained since ``target`` was last derived from it."""
     version = _derived_up_to(target, source)
     if version < source.version:
-        _, added = source.split_at(version)
+        _, added = source.split_at(version, hidden=True)
         target.append(derive(added), derived_from={source.spec.name: source.version})
 
 
+def _track_days(warehouse: Warehouse, events: Table) -> DataFrame:
+    """The index of all staged listens, brought up to date; it starts over if staging has."""
+    index = warehouse.table(TRACK_DAYS)
+    if index.notes.get("derived_from", {}).get(events.spec.name, 0) < events.begun_in:
+        index.drop()
+        index.create()
+    entries = F.xxhash64("song", "artist").alias("track"), "event_date"
+    catch_up(index, events, lambda added: added.where(is_listen()).select(*entries).distinct())
+    return index.read()
+
+
+def _days_heard(track_days: DataFrame, songs: DataFrame) -> list[datetime.date]:
+    tracks = songs.select(F.xxhash64("title", "artist_name").alias("track"))
+    return track_days.join(tracks, "track", "semi").agg(F.collect_set("event_date")).first()[0]
+
+
 def _derived_up_to(target: Table, source: Table) -> int:
     version = target.notes.get("derived_from", {}).get(source.spec.name, 0)
-    if not version and target.folders:
+    if not version and target.paths:
         raise RuntimeError(f"{target.spec.name} was not derived from the stored {source.spec.name}; rebuild it first")
     return version

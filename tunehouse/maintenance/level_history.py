@@ -1,21 +1,25 @@
 """Each user's subscription levels as consecutive validity periods (a type 2 dimension).
 
 A late event can cut a stored period in two, and only the events around it tell when the old level
-resumes. The level seen at each instant is therefore stored next to the history.
+resumes. The level seen at each instant is therefore stored next to the history, by week.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.events import user_events
-from tunehouse.functions.epoch import hour_number, to_timestamp
+from tunehouse.functions.epoch import hour_number, to_timestamp, to_week_start
 from tunehouse.functions.text import is_filled
-from tunehouse.operators.joins import skew_join
+from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.operators.sequences import value_runs
 from tunehouse.storage import TableSpec, Warehouse
-from tunehouse.storage.scratch import materialize
+from tunehouse.storage.scratch import materialize_measured
 
-LEVEL_SIGHTINGS = TableSpec("level_sightings", {"user_id": "string", "seen_at": "timestamp_ntz", "level": "string"})
+_SIGHTING = {"user_id": "string", "seen_at": "timestamp_ntz", "level": "string", "week": "date"}
+
+LEVEL_SIGHTINGS = TableSpec("level_sightings", _SIGHTING, partition_by="week")
+# Each user's first sighting of each week, which is where a level resumes after a late event in an earlier week.
+WEEK_OPENINGS = TableSpec("level_week_openings", _SIGHTING, partition_by="week")
 
 LEVEL_HISTORY = TableSpec(
     "user_level_history",
@@ -29,29 +33,35 @@ LEVEL_HISTORY = TableSpec(
     },
 )
 
+LEVEL_TABLES = (LEVEL_SIGHTINGS, WEEK_OPENINGS, LEVEL_HISTORY)
+
 
 def merge_level_history(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Merge events into the stored history, starting one if there is none, and return it.
 
-    Users without new events keep their rows. For the others, the periods that began before their
-    earliest new event stand in for the past, and only the sightings from then on are sorted again.
+    Users without new events keep their rows. Sightings are read only for the weeks that have new
+    ones; the starts of the stored periods and the openings of weeks stand in for all the others.
     """
-    sightings, history = warehouse.ensure(LEVEL_SIGHTINGS), warehouse.ensure(LEVEL_HISTORY)
+    sightings, openings, history = map(warehouse.ensure, LEVEL_TABLES)
     seen = user_events(events).where(is_filled("level"))
-    sightings.append(seen.select("user_id", to_timestamp("ms").alias("seen_at"), "level"))
+    sightings.append(
+        seen.select("user_id", to_timestamp("ms").alias("seen_at"), "level", to_week_start("ms").alias("week"))
+    )
 
-    merged_up_to = history.notes.get("sightings_version")
-    if merged_up_to is None:
-        periods = _periods(sightings.read())
-    else:
-        _, unmerged = sightings.split_at(merged_up_to)
-        changes = materialize(unmerged.groupBy("user_id").agg(F.min("seen_at").alias("changed_from")))
-        stored = skew_join(history.read(), changes, "user_id", "left")
-        past = stored.where("valid_from < changed_from").selectExpr("user_id", "valid_from AS seen_at", "level")
-        recent = skew_join(sightings.read(), changes, "user_id").where("seen_at >= changed_from").drop("changed_from")
-        untouched = stored.where("changed_from IS NULL").drop("changed_from")
-        periods = untouched.unionByName(_periods(past.unionByName(recent)))
-    history.replace(periods, sightings_version=sightings.version)
+    _, unmerged = sightings.split_at(history.notes.get("sightings_version", 0))
+    touched, measured = materialize_measured(unmerged.select("user_id", "week").distinct(), weeks=F.collect_set("week"))
+    recent, users = sightings.read(measured["weeks"]), touched.select("user_id").distinct()
+    first = F.max(F.struct(to_timestamp(F.lit(0)) - F.col("seen_at"), "level", "seen_at")).alias("first")
+    openings.replace_partitions(
+        recent.groupBy("user_id", "week").agg(first).select("user_id", "first.seen_at", "first.level", "week")
+    )
+
+    later = openings.read().where(F.col("week") > min(measured["weeks"], default=None))
+    starts = history.read().selectExpr("user_id", "valid_from AS seen_at", "level")
+    changed = _periods(skew_join(union_all([recent, later, starts]), users, "user_id", "semi"))
+    history.replace(
+        skew_join(history.read(), users, "user_id", "anti").unionByName(changed), sightings_version=sightings.version
+    )
     return history.read()
 
 

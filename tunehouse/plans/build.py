@@ -14,7 +14,17 @@ from pyspark.sql import DataFrame
 from tunehouse.operators.joins import union_all
 from tunehouse.plans import star
 from tunehouse.plans.staging import LoadStamp, record_faults, screen_feed
-from tunehouse.schema import ARTIST, SONG, SONGPLAY, STAGING_TABLES, STAR_TABLES, TIME, USERS, WAREHOUSE_TABLES
+from tunehouse.schema import (
+    ARTIST,
+    REMOVED_PLAYS,
+    SONG,
+    SONGPLAY,
+    STAGING_TABLES,
+    STAR_TABLES,
+    TIME,
+    USERS,
+    WAREHOUSE_TABLES,
+)
 from tunehouse.session import run_together
 from tunehouse.sources.delivery import Delivery
 from tunehouse.storage import Draft, Table, TableSpec, Warehouse
@@ -76,7 +86,7 @@ def resume_load(warehouse: Warehouse, delivery: Delivery, checks: LoadChecks = L
     if not journal.latest:
         build_warehouse(warehouse, delivery, checks)
     elif pending := _pending(warehouse, journal.latest):
-        discarded = [folder for spec in pending for folder in warehouse.table(spec).unused_folders()]
+        discarded = [folder for spec in pending for folder in warehouse.table(spec).unused_paths()]
         journal.commit({**journal.latest, "run": journal.latest["run"] + 1, "discarded": discarded})
         _finish_load(warehouse, delivery, checks)
 
@@ -115,16 +125,15 @@ def _finish_load(warehouse: Warehouse, delivery: Delivery, checks: LoadChecks) -
 
     feeds = [feed for feed in (delivery.events, delivery.songs) if feed.target.name in pending]
     if feeds:
-        jobs = [partial(screen_feed, pending[feed.target.name], feed) for feed in feeds]
+        jobs = [partial(screen_feed, warehouse, pending[feed.target.name], feed) for feed in feeds]
         screened_feeds = run_together(warehouse.spark, jobs)
-        record_faults(warehouse, union_all(screened.faults() for screened in screened_feeds), stamp)
+        record_faults(warehouse, union_all(screened.faults() for screened in screened_feeds), stamp, "build")
         for screened in screened_feeds:
             screened.check_allowance(0 if checks.strict else checks.max_errors)
         for screened in screened_feeds:
             commit(screened.table, screened.draft)
 
-    first_id = 0 if load["from_empty"] else warehouse.read(SONGPLAY).count()
-    _derive_star(warehouse, pending, commit, first_id, checks.strict)
+    _derive_star(warehouse, pending, commit, star.next_id(warehouse.table(SONGPLAY)), checks.strict)
 
 
 def _derive_star(
@@ -132,17 +141,19 @@ def _derive_star(
 ) -> None:
     """Write and commit those of the five derived tables that are pending."""
     staging = [warehouse.table(spec) for spec in STAGING_TABLES]
-    events, songs = (table.read() for table in staging)
+    events, songs = (table.read(hidden=True) for table in staging)
+    versions = {table.spec.name: table.version for table in staging}
     writers = {
-        SONGPLAY.name: lambda: star.draft_songplay(warehouse, events, songs, first_id, strict),
+        SONGPLAY.name: lambda: star.draft_songplay(warehouse, events, songs, first_id, strict, derived_from=versions),
         USERS.name: lambda: pending[USERS.name].write(star.users_rows(events)),
         SONG.name: lambda: pending[SONG.name].write(star.song_rows(songs)),
         ARTIST.name: lambda: pending[ARTIST.name].write(star.artist_rows(songs)),
     }
     names = [name for name in writers if name in pending]
     for name, draft in zip(names, run_together(warehouse.spark, [writers[name] for name in names])):
-        commit(pending[name], draft, derived_from={table.spec.name: table.version for table in staging})
+        commit(pending[name], draft, derived_from=versions)
 
     if TIME.name in pending:
         songplay, time = warehouse.table(SONGPLAY), pending[TIME.name]
-        commit(time, time.write(star.time_rows(songplay.read())), derived_from={SONGPLAY.name: songplay.version})
+        settled = {REMOVED_PLAYS.name: songplay.notes.get(REMOVED_PLAYS.name, 0)}
+        commit(time, star.write_time(time, songplay.read()), derived_from={SONGPLAY.name: songplay.version}, **settled)

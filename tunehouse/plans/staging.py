@@ -1,20 +1,24 @@
 """Loading a feed into its staging table, all or nothing, with every fault kept."""
 
 import datetime
+import math
 import uuid
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.operators.joins import union_all
 from tunehouse.schema import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
 from tunehouse.session import run_together
 from tunehouse.sources.delivery import Feed
+from tunehouse.sources.files import list_objects
 from tunehouse.sources.json_lines import EVIDENCE_COLUMNS, line_faults
-from tunehouse.storage import Draft, Table, Warehouse
-from tunehouse.storage.scratch import materialize
+from tunehouse.sources.path_maps import PathMap
+from tunehouse.storage import Draft, Table, TableSpec, Warehouse
+from tunehouse.storage.scratch import materialize, materialize_measured
 
 
 class LoadFailed(RuntimeError):
@@ -58,10 +62,19 @@ class ScreenedFeed:
             )
 
 
-def screen_feed(table: Table, feed: Feed) -> ScreenedFeed:
+def screen_feed(warehouse: Warehouse, table: Table, feed: Feed) -> ScreenedFeed:
     """Parse a feed once and write its rows for ``table``, without committing them."""
     draft, rejected = table.write_screened(feed.screened(), "rejected")
-    return ScreenedFeed(feed, table, draft, rejected)
+    return ScreenedFeed(feed, table, replace(draft, notes=note_files(warehouse, feed)), rejected)
+
+
+def note_files(warehouse: Warehouse, feed: Feed) -> dict:
+    """Add the feed's files to those that its table has loaded, as of the commit that carries the returned notes."""
+    if feed.files is None:
+        return {}
+    loaded = _loaded_files(warehouse, feed.target)
+    loaded.append(feed.files.select(*loaded.spec.columns))
+    return {loaded.spec.name: loaded.version}
 
 
 def commit_feed(warehouse: Warehouse, screened: ScreenedFeed, max_errors: int | None = 0) -> None:
@@ -79,10 +92,28 @@ def load_staging(warehouse: Warehouse, feed: Feed, max_errors: int | None = 0) -
             faults are in the load error table.
     """
     table = warehouse.ensure(feed.target)
-    commit_feed(warehouse, screen_feed(table, feed), max_errors)
+    commit_feed(warehouse, screen_feed(warehouse, table, feed), max_errors)
     return table.read()
 
 
+def load_new_files(
+    warehouse: Warehouse, root: str, path_map: PathMap, target: TableSpec, bytes_per_load: int = 100 << 30
+) -> None:
+    """Load the files under the map's prefix that no load has taken into the staging table since it was created.
+
+    They are committed in loads of about ``bytes_per_load``, each together with its list of files, so
+    a run that stops loses and doubles nothing. Bad lines are quarantined.
+    """
+    warehouse.ensure(target)
+    loaded = _loaded_files(warehouse, target).read()
+    listed = list_objects(warehouse.spark, root, path_map.key_prefix)
+    new, measured = materialize_measured(listed.join(loaded, loaded.columns, "anti"), size=F.sum("size_bytes"))
+    loads = math.ceil((measured["size"] or 0) / bytes_per_load)
+    for load in range(loads):
+        files = new.where(F.pmod(F.xxhash64("object_key"), loads) == load)
+        load_staging(warehouse, Feed.from_files(files, root, path_map, target), max_errors=None)
+
+
 def admit_feeds(warehouse: Warehouse, *feeds: Feed) -> list[DataFrame]:
     """Record the feeds' faults and return each one's accepted rows, for a job that loads only some of them.
 
@@ -95,12 +126,12 @@ def admit_feeds(warehouse: Warehouse, *feeds: Feed) -> list[DataFrame]:
     return [lines.where("NOT rejected").drop("rejected", *EVIDENCE_COLUMNS) for lines in screened]
 
 
-def record_faults(warehouse: Warehouse, faults: DataFrame, stamp: LoadStamp) -> None:
-    """Append faults to the load error table. A load that is resumed does not record them again."""
-    errors = warehouse.ensure(LOAD_ERRORS)
-    if errors.notes.get("load_id") != stamp.load_id:
+def record_faults(warehouse: Warehouse, faults: DataFrame, stamp: LoadStamp, writer: str = "load") -> None:
+    """Append faults to the load error table, unless they are those that this ``writer`` recorded last."""
+    errors, note = warehouse.ensure(LOAD_ERRORS), f"last_of_{writer}"
+    if errors.notes.get(note) != stamp.load_id:
         marks = {"load_id": F.lit(stamp.load_id), "starttime": F.lit(stamp.starttime)}
-        errors.append(faults.withColumns(marks), load_id=stamp.load_id)
+        errors.append(faults.withColumns(marks), **{note: stamp.load_id})
 
 
 def store_staging(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -> None:
@@ -112,3 +143,25 @@ def store_staging(warehouse: Warehouse, events: DataFrame, songs: DataFrame) ->
             lambda: warehouse.table(STAGING_SONGS).replace(songs),
         ],
     )
+
+
+def event_date() -> Column:
+    """The day under which staging keeps an event."""
+    return F.expr(STAGING_EVENTS.computed["event_date"])
+
+
+def weeks_of(days: Iterable[datetime.date]) -> set[datetime.date]:
+    """The partitions of event staging that hold these days."""
+    return {day - datetime.timedelta(days=day.weekday()) for day in days}
+
+
+def staged_on(events: Table, days: Sequence[datetime.date]) -> DataFrame:
+    """The staged events of some days. Other weeks are not even listed, and other days are skipped within the files."""
+    return events.read(weeks_of(days), hidden=True).where(F.col("event_date").isin(days)).select(
+        *STAGING_EVENTS.columns
+    )
+
+
+def _loaded_files(warehouse: Warehouse, target: TableSpec) -> Table:
+    spec = TableSpec(f"{target.name}_files", {"bucket": "string", "object_key": "string"})
+    return warehouse.companion(warehouse.table(target), spec)

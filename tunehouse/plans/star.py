@@ -5,21 +5,22 @@ record and ``time`` one per play. Joining the fact to a dimension therefore mult
 jobs in :mod:`tunehouse.maintenance` keep dimensions with one row per key.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.events import is_listen, with_warehouse_names
 from tunehouse.functions.epoch import parse_epoch_ms, to_start_time, weekday_from_sunday
-from tunehouse.operators.numbering import number_stored_rows
+from tunehouse.operators.numbering import number_for_write
 from tunehouse.plays import match_tracks, playable_listens
 from tunehouse.schema import SONG, SONGPLAY, SONGPLAY_REJECTS, STAR_TABLES, USERS
 from tunehouse.session import run_together
 from tunehouse.storage import Draft, Table, Warehouse
-from tunehouse.storage.scratch import materialize
 
-PLAY_COLUMNS = tuple(name for name in SONGPLAY.columns if name != SONGPLAY.identity)
+PLAY_COLUMNS = tuple(SONGPLAY.content)
+
+_MAX_COPIES_PER_ROW = 100_000
 
 
 class PlaysRejected(RuntimeError):
@@ -36,40 +37,43 @@ def matched_pairs(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The fact rows together with the matches that cannot become one.
 
     ``missing`` lists the required columns that a match lacks, and is empty for a fact row. Only
-    the other rows keep the raw ``ts``.
+    the other rows keep the raw ``ts``. Like all derived rows, they name their source files if staging does.
     """
     # Staging guarantees the song and artist ids, so the rest can be checked before the join.
     missing = F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in ("start_time", "session_id")])
     listens = (
-        with_warehouse_names(events)
+        with_warehouse_names(events.withColumnRenamed("object_key", "event_file"))
         .where(is_listen() & F.col("user_id").isNotNull())
         .withColumn("start_time", to_start_time(parse_epoch_ms("ts")))
         .withColumn("missing", missing)
         .withColumn("ts", F.expr("IF(missing = '', NULL, ts)"))
     )
-    return match_tracks(listens, songs).select(*PLAY_COLUMNS, "ts", "missing")
+    pairs = match_tracks(listens, songs.withColumnRenamed("object_key", "song_file"))
+    return pairs.select(*PLAY_COLUMNS, "ts", "missing", *_origins(pairs))
 
 
 def rejected_pairs(pairs: DataFrame) -> DataFrame:
     """The matches that lack a required value, as the quarantine table holds them."""
-    return pairs.where("missing <> ''").select(*SONGPLAY_REJECTS.columns)
+    return pairs.where("missing <> ''").select(*SONGPLAY_REJECTS.columns, *_origins(pairs))
 
 
 def users_rows(events: DataFrame) -> DataFrame:
     """One row per event with a user id. An empty id is a value and stays."""
-    return with_warehouse_names(events).where(F.col("user_id").isNotNull()).select(*USERS.columns)
+    events = with_warehouse_names(events.withColumnRenamed("object_key", "event_file"))
+    return events.where(F.col("user_id").isNotNull()).select(*USERS.columns, *_origins(events))
 
 
 def song_rows(songs: DataFrame) -> DataFrame:
     """One row per catalogue record."""
-    return songs.select(*SONG.columns)
+    songs = songs.withColumnRenamed("object_key", "song_file")
+    return songs.select(*SONG.columns, *_origins(songs))
 
 
 def artist_rows(songs: DataFrame) -> DataFrame:
     """One row per catalogue record, so an artist appears once for each."""
-    return songs.selectExpr(
-        "artist_id", *[f"artist_{name} AS {name}" for name in ("name", "location", "latitude", "longitude")]
-    )
+    songs = songs.withColumnRenamed("object_key", "song_file")
+    details = [f"artist_{name} AS {name}" for name in ("name", "location", "latitude", "longitude")]
+    return songs.selectExpr("artist_id", *details, *_origins(songs))
 
 
 def time_rows(songplay: DataFrame) -> DataFrame:
@@ -107,32 +111,49 @@ class Star:
         return cls(songplay, users_rows(events), song_rows(songs), artist_rows(songs), time_rows(songplay))
 
 
-def write_plays(songplay: Table, quarantine: Table, pairs: DataFrame, first_id: int = 0) -> tuple[Draft, Draft]:
-    """Write :func:`matched_pairs` as numbered fact rows and as rejects, running the match only once."""
-    stored = materialize(pairs.withColumn("outcome", F.expr("IF(missing = '', 'play', 'reject')")), "outcome")
+def next_id(songplay: Table) -> int:
+    """The first id that the fact table has never used, even for a play that has since been removed."""
+    return songplay.notes.get("next_id", 0)
 
-    def write_facts() -> Draft:
-        plays = number_stored_rows(stored.where("outcome = 'play'"), SONGPLAY.identity, first_id)
-        return songplay.write(plays.drop("ts", "missing", "outcome"))
 
-    def write_rejects() -> Draft:
-        return quarantine.write(rejected_pairs(stored.where("outcome = 'reject'")))
+def write_plays(songplay: Table, quarantine: Table, pairs: DataFrame, first_id: int = 0) -> tuple[Draft, Draft]:
+    """Write :func:`matched_pairs` as numbered fact rows and as rejects.
 
-    facts, rejects = run_together(songplay.spark, [write_facts, write_rejects])
-    return facts, rejects
+    The match runs once and the facts are written once, each file with one unbroken range of ids.
+    """
+    pairs = pairs.persist()
+    try:
+        plays, count = number_for_write(pairs.where("missing = ''").drop("ts", "missing"), SONGPLAY.identity, first_id)
+        jobs = [lambda: songplay.write(plays, arranged=True), lambda: quarantine.write(rejected_pairs(pairs))]
+        facts, rejects = run_together(songplay.spark, jobs)
+    finally:
+        pairs.unpersist()
+    return replace(facts, notes={"next_id": first_id + count}), rejects
+
+
+def write_time(time: Table, plays: DataFrame) -> Draft:
+    """Write :func:`time_rows` in order. Only a count per second is shuffled; the write turns it back into rows."""
+    shares = (
+        plays.groupBy("start_time")
+        .count()
+        .selectExpr("start_time", f"explode(sequence(count, 1, -{_MAX_COPIES_PER_ROW})) AS remaining")
+        .orderBy("start_time", "remaining")
+    )
+    copies = shares.selectExpr("start_time", f"explode(sequence(1, least(remaining, {_MAX_COPIES_PER_ROW})))")
+    return time.write(time_rows(copies), arranged=True)
 
 
 def draft_songplay(
-    warehouse: Warehouse, events: DataFrame, songs: DataFrame, first_id: int = 0, strict: bool = False
+    warehouse: Warehouse, events: DataFrame, songs: DataFrame, first_id: int = 0, strict: bool = False, **notes
 ) -> Draft:
-    """Write the fact rows of a whole staging, uncommitted; its rejects replace the quarantine table.
+    """Write the fact rows of a whole staging, uncommitted; its rejects replace the quarantine, with ``notes``.
 
     Raises:
         PlaysRejected: ``strict`` is set and there are rejects.
     """
     quarantine = warehouse.table(SONGPLAY_REJECTS)
     facts, rejects = write_plays(warehouse.table(SONGPLAY), quarantine, matched_pairs(events, songs), first_id)
-    quarantine.replace(rejects)
+    quarantine.replace(rejects, **notes)
     if strict and (reasons := quarantine.read().groupBy("missing").count().collect()):
         details = "; ".join(f"{count} lack {columns}" for columns, count in sorted(reasons))
         raise PlaysRejected(f"plays cannot be inserted: {details}; see {SONGPLAY_REJECTS.name}")
@@ -144,3 +165,7 @@ def build_songplay(warehouse: Warehouse, events: DataFrame, songs: DataFrame, st
     songplay = warehouse.table(SONGPLAY)
     songplay.replace(draft_songplay(warehouse, events, songs, strict=strict))
     return songplay.read()
+
+
+def _origins(rows: DataFrame) -> list[str]:
+    return [name for name in SONGPLAY.hidden if name in rows.columns]

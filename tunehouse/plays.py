@@ -55,7 +55,7 @@ def weighted_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
 
     Reports sum the weight, so repeated catalogue rows cost them nothing.
     """
-    return match_tracks(playable_listens(events), _catalogue_copies(songs)).withColumnRenamed("copies", "plays")
+    return match_tracks(playable_listens(events), catalogue_copies(songs)).withColumnRenamed("copies", "plays")
 
 
 def play_counts(events: DataFrame, songs: DataFrame, **grain: Column) -> DataFrame:
@@ -65,9 +65,10 @@ def play_counts(events: DataFrame, songs: DataFrame, **grain: Column) -> DataFra
     not with the events. Callers sum ``plays`` at the grain they need.
     """
     listens = playable_listens(events).withColumns(grain).groupBy("song", "artist", "length", *grain).count()
-    matched = match_tracks(listens, _catalogue_copies(songs), has_copies=False)
+    matched = match_tracks(listens, catalogue_copies(songs), has_copies=False)
     return matched.select("song_id", "artist_id", *grain, F.expr("count * copies AS plays"))
 
 
-def _catalogue_copies(songs: DataFrame) -> DataFrame:
+def catalogue_copies(songs: DataFrame) -> DataFrame:
+    """Each track, song and artist of the catalogue once, with the number of its ``copies``."""
     return songs.groupBy(*TRACK_KEY, "song_id", "artist_id").agg(F.count("*").alias("copies"))

@@ -5,6 +5,13 @@ from tunehouse.storage import TableSpec
 # The widest text that a staging column holds, in UTF-8 bytes.
 MAX_TEXT_BYTES = 256
 
+# The files that a derived row comes from, by which a wrongly loaded file can be taken back out.
+EVENT_ORIGIN = {"event_file": "string"}
+SONG_ORIGIN = {"song_file": "string"}
+
+# The UTC day of an event, counted from the epoch; -1 if its time cannot be read.
+_EVENT_DAY = r"int(IF(ts RLIKE '\\A[0-9]{1,13}\\z', try_cast(ts AS bigint) div 86400000, -1))"
+
 # Events are staged as text, so that no conversion can fail a load; derivations convert what they need.
 STAGING_EVENTS = TableSpec(
     "staging_events",
@@ -32,6 +39,13 @@ STAGING_EVENTS = TableSpec(
     sort_key="ts",
     sort_per_file=True,
     distribution_key="ts",
+    # A folder per week keeps a delivery's late events in few files; their sorted pages tell the days apart.
+    partition_by="event_week",
+    hidden={"object_key": "string", "line_no": "bigint", "event_date": "date", "event_week": "date"},
+    computed={
+        "event_date": f"date_from_unix_date({_EVENT_DAY})",
+        "event_week": f"trunc(date_from_unix_date({_EVENT_DAY}), 'week')",
+    },
 )
 
 STAGING_SONGS = TableSpec(
@@ -52,6 +66,7 @@ STAGING_SONGS = TableSpec(
     sort_key="artist_id",
     sort_per_file=True,
     distribution_key="artist_id",
+    hidden={"object_key": "string", "line_no": "bigint"},
 )
 
 SONGPLAY = TableSpec(
@@ -69,9 +84,8 @@ SONGPLAY = TableSpec(
     },
     required=("start_time", "user_id", "song_id", "artist_id", "session_id"),
     sort_key="songplay_id",
-    # Ids are handed out file by file, so each file holds whole ranges of them already.
-    sort_per_file=True,
     identity="songplay_id",
+    hidden=EVENT_ORIGIN | SONG_ORIGIN,
 )
 
 USERS = TableSpec(
@@ -79,6 +93,7 @@ USERS = TableSpec(
     {"user_id": "string", "first_name": "string", "last_name": "string", "gender": "string", "level": "string"},
     required=("user_id",),
     sort_key="user_id",
+    hidden=EVENT_ORIGIN,
 )
 
 SONG = TableSpec(
@@ -86,6 +101,7 @@ SONG = TableSpec(
     {"song_id": "string", "title": "string", "artist_id": "string", "year": "int", "duration": "double"},
     required=("song_id", "artist_id"),
     sort_key="song_id",
+    hidden=SONG_ORIGIN,
 )
 
 ARTIST = TableSpec(
@@ -93,6 +109,7 @@ ARTIST = TableSpec(
     {"artist_id": "string", "name": "string", "location": "string", "latitude": "double", "longitude": "double"},
     required=("artist_id",),
     sort_key="artist_id",
+    hidden=SONG_ORIGIN,
 )
 
 TIME = TableSpec(
@@ -126,6 +143,8 @@ LOAD_ERRORS = TableSpec(
         "err_code": "string",
         "err_reason": "string",
     },
+    # What the line has for each column, so that it can be repaired without the path map that read it.
+    hidden={"texts": "array<string>"},
 )
 
 SONGPLAY_REJECTS = TableSpec(
@@ -138,8 +157,12 @@ SONGPLAY_REJECTS = TableSpec(
         "artist_id": "string",
         "missing": "string",
     },
+    hidden=EVENT_ORIGIN | SONG_ORIGIN,
 )
 
+# The starts of plays that were taken out of the fact table, from which the time table follows suit.
+REMOVED_PLAYS = TableSpec("removed_plays", {"start_time": "timestamp_ntz", "plays": "bigint"})
+
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 DIMENSIONS = (USERS, SONG, ARTIST, TIME)
 STAR_TABLES = (SONGPLAY, *DIMENSIONS)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS
-from tunehouse.sources.files import read_lines
+from tunehouse.sources.files import list_objects, read_objects
 from tunehouse.sources.inputs import Inputs
 from tunehouse.sources.json_lines import accepted_rows, line_faults, screen_lines
 from tunehouse.sources.path_maps import EVENT_MAP, SONG_MAP, PathMap
@@ -14,11 +14,17 @@ from tunehouse.storage import TableSpec
 
 @dataclass(frozen=True)
 class Feed:
-    """The lines meant for one staging table."""
+    """The lines meant for one staging table and, if they come from real files, the listing of those."""
 
     lines: DataFrame
     path_map: PathMap
     target: TableSpec
+    files: DataFrame | None = None
+
+    @classmethod
+    def from_files(cls, files: DataFrame, root: str, path_map: PathMap, target: TableSpec) -> "Feed":
+        """The feed in some listed files under ``root``."""
+        return cls(read_objects(files, root), path_map, target, files)
 
     def screened(self) -> DataFrame:
         """Every line as a row of the staging table, marked ``rejected`` if it cannot be loaded."""
@@ -58,5 +64,8 @@ class Delivery:
         cls, spark: SparkSession, root: str, event_map: PathMap = EVENT_MAP, song_map: PathMap = SONG_MAP
     ) -> "Delivery":
         """The delivery in the files under ``root`` whose keys start with the maps' prefixes."""
-        log_lines, song_lines = (read_lines(spark, root, path_map.key_prefix) for path_map in (event_map, song_map))
-        return cls.from_lines(log_lines, song_lines, event_map, song_map)
+        events, songs = (
+            Feed.from_files(list_objects(spark, root, path_map.key_prefix), root, path_map, target)
+            for path_map, target in ((event_map, STAGING_EVENTS), (song_map, STAGING_SONGS))
+        )
+        return cls(events, songs)

@@ -1,94 +1,99 @@
 """Finding and reading files by key prefix, as an object store does.
 
 A file's key is its path relative to a root. A prefix is literal and needs no slash after it:
-``song_data`` takes in ``song_data/A/x.json`` and ``song_data_old/y.json``. As everywhere in
-Spark, names that begin with ``_`` or ``.`` are hidden and compressed files are unpacked.
+``song_data`` takes in ``song_data/A/x.json`` and ``song_data_old/y.json``. Every file counts,
+whatever its name, and compressed files are unpacked. Tasks do the listing as well as the reading,
+so millions of one-song files never pass through one machine.
 """
 
-import re
-from collections.abc import Callable
+import math
+from functools import partial
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunehouse.functions.epoch import to_timestamp
+from tunehouse.operators.joins import union_all
+from tunehouse.sources.objects import COMPRESSED, ENTRIES, LINES, SPLITS, Bucket
 from tunehouse.storage.folders import Folder
-from tunehouse.storage.scratch import materialize
+from tunehouse.storage.scratch import materialize_measured
 
-_SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
+BYTES_PER_SPLIT = 128 << 20
+# Opening a file takes about as long as reading and parsing this much of it.
+_BYTES_PER_OPENING = 64 << 10
+_FOLDERS_PER_TASK = 8
 
 
-def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """The ``object_key``, ``bucket``, ``size_bytes`` and ``last_modified`` of every file with content.
+def list_objects(spark: SparkSession, root: str, *prefixes: str) -> DataFrame:
+    """The ``object_key``, ``bucket``, ``size_bytes`` and ``last_modified`` of every file under any of the prefixes.
 
-    No file is opened. The bucket is the root.
+    No file is opened. The bucket is the root, which must exist. The tree is walked level by level
+    until there are enough folders to keep every core busy with whole subtrees.
     """
-    folder = Folder(spark, root)
-    return _scan(spark, folder, prefix, "binaryFile").select(
-        _object_key(folder, "_metadata.file_path"),
+    folder, cores = Folder(spark, root), spark.sparkContext.defaultParallelism
+    if not folder.exists(""):
+        raise FileNotFoundError(f"there is no folder {root}")
+    levels, folders, count = [], spark.sql("SELECT '' AS object_key"), 1
+    while count:
+        walk = partial(Bucket(folder.location).entries, prefixes or [""], count >= cores * _FOLDERS_PER_TASK)
+        shares = folders.select("object_key").repartition(math.ceil(count / _FOLDERS_PER_TASK))
+        entries, measured = materialize_measured(shares.mapInArrow(walk, ENTRIES), folders=F.count_if("is_folder"))
+        levels.append(entries.where("NOT is_folder"))
+        folders, count = entries.where("is_folder"), measured["folders"]
+    return union_all(levels).select(
+        "object_key",
         F.lit(folder.location).alias("bucket"),
-        F.col("length").alias("size_bytes"),
-        to_timestamp(F.unix_millis("modificationTime")).alias("last_modified"),
+        "size_bytes",
+        to_timestamp("modified_ms").alias("last_modified"),
     )
 
 
-def scan_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """Every line under the prefix, as ``object_key`` and ``raw_line``, read only when asked for."""
-    folder = Folder(spark, root)
-    return _placed_lines(spark, folder, prefix).select(_object_key(folder), "raw_line")
+def read_objects(objects: DataFrame, root: str, split_bytes: int = BYTES_PER_SPLIT) -> DataFrame:
+    """Every line of some listed files, as ``object_key``, ``line_no`` (from 1) and ``raw_line``.
 
-
-def read_lines(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """Every line under the prefix, as ``object_key``, ``line_no`` (from 1) and ``raw_line``.
-
-    The files are read once, into the shared folder; later steps see a few large files instead of
-    millions of small ones.
+    Lines flow from the files into whatever reads them, and are neither stored nor shuffled. A large
+    file is read in splits, after a pass that only counts their line feeds. Where a file cannot be
+    read, a row with a null ``raw_line`` says so.
     """
-    folder = Folder(spark, root)
-    return number_lines(_placed_lines(spark, folder, prefix), root, materialize)
-
-
-def watch_lines(spark: SparkSession, root: str, prefix: str, bytes_per_batch: int = 100 << 30) -> DataFrame:
-    """A stream of the lines of files as they appear under the prefix. Pass its batches to :func:`number_lines`."""
-    reader = spark.readStream.options(recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch)
-    return _with_places(reader.text(_pattern(Folder(spark, root), prefix)))
+    spark, bucket = objects.sparkSession, Bucket(Folder(objects.sparkSession, root).location)
+    weight = objects.agg(F.sum(F.zeroifnull("size_bytes") + _BYTES_PER_OPENING)).first()[0] or 0
+    share = max(min(split_bytes, weight // spark.sparkContext.defaultParallelism), _BYTES_PER_OPENING)
+    tasks = max(math.ceil(weight / share), 1)
 
+    last_byte = F.when(F.col("object_key").rlike(COMPRESSED), 0).otherwise(
+        F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    )
+    splits = objects.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes)))).select(
+        "object_key",
+        "start",
+        F.when(F.col("start") + split_bytes <= last_byte, F.col("start") + split_bytes).alias("end"),
+    )
+    counted = splits.where("end IS NOT NULL").repartition(tasks).mapInArrow(bucket.count_breaks, SPLITS)
+    earlier = Window.partitionBy("object_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    placed = union_all([counted, splits.where("end IS NULL")]).withColumn(
+        "breaks", F.zeroifnull(F.sum("breaks").over(earlier))
+    )
+    return placed.repartition(tasks).mapInArrow(bucket.lines, LINES).withColumn(
+        "raw_line", F.col("raw_line").cast("string")
+    )
 
-def number_lines(placed: DataFrame, root: str, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The lines of a scan of whole files as ``object_key``, ``line_no`` and ``raw_line``.
 
-    They are numbered split by split, so no file has to fit one task. That takes two passes, for
-    which ``keep`` stores or caches them.
-    """
-    lines = keep(placed.withColumn("read_order", _read_order()))
-    before = Window.partitionBy("file").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.coalesce(F.sum("lines").over(before), F.lit(0)) + 1 - F.col("first_read")
-    # Kept as well, so that the planner sees how few splits there are and need not shuffle the lines.
-    splits = keep(
-        lines.groupBy("file", "split_start")
-        .agg(F.count("*").alias("lines"), F.min("read_order").alias("first_read"))
-        .select("file", "split_start", _object_key(Folder(placed.sparkSession, root)), shift.alias("shift"))
-    )
-    numbered = lines.join(splits, ["file", "split_start"])
-    return numbered.selectExpr("object_key", "read_order + shift AS line_no", "raw_line")
+def read_lines(spark: SparkSession, root: str, prefix: str, split_bytes: int = BYTES_PER_SPLIT) -> DataFrame:
+    """:func:`read_objects` for every file under the prefix."""
+    return read_objects(list_objects(spark, root, prefix), root, split_bytes)
 
 
 def summarize_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """Per file with a line: its lines, their UTF-8 bytes without line ends, and its first line."""
-    folder = Folder(spark, root)
-    summaries = (
-        _placed_lines(spark, folder, prefix)
-        .withColumn("read_order", _read_order())
-        .groupBy("file")
+    return (
+        read_lines(spark, root, prefix)
+        .groupBy("object_key")
         .agg(
-            _object_key(folder),
             F.count("*").alias("line_count"),
             F.sum(F.octet_length("raw_line")).alias("byte_count"),
-            F.min_by("raw_line", F.struct("split_start", "read_order")).alias("first_line"),
+            F.min_by("raw_line", "line_no").alias("first_line"),
         )
     )
-    return summaries.drop("file")
 
 
 def infer_records(spark: SparkSession, root: str, prefix: str) -> DataFrame:
@@ -96,42 +101,4 @@ def infer_records(spark: SparkSession, root: str, prefix: str) -> DataFrame:
 
     Meant for a first look at an unknown source; a whole key as the prefix reads a single file.
     """
-    return _scan(spark, Folder(spark, root), prefix, "json")
-
-
-def _pattern(folder: Folder, prefix: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.path(prefix)) + "*"
-
-
-def _scan(spark: SparkSession, folder: Folder, prefix: str, file_format: str) -> DataFrame:
-    reader = spark.read.format(file_format).option("recursiveFileLookup", "true")
-    try:
-        return reader.load([_pattern(folder, prefix)])
-    except AnalysisException as error:
-        # A prefix without files is an empty delivery, but a missing root is a mistake.
-        if error.getCondition() != "PATH_NOT_FOUND" or not folder.exists(""):
-            raise
-        return reader.load([])
-
-
-def _placed_lines(spark: SparkSession, folder: Folder, prefix: str) -> DataFrame:
-    return _with_places(_scan(spark, folder, prefix, "text"))
-
-
-def _with_places(text: DataFrame) -> DataFrame:
-    """Each line with its ``file`` and, as a large file is read in many splits, the ``split_start``."""
-    return text.selectExpr(
-        "value AS raw_line", "_metadata.file_path AS file", "_metadata.file_block_start AS split_start"
-    )
-
-
-def _read_order() -> Column:
-    """Rises by one with each line of a split. A task that runs again reads its lines in the same order."""
-    return F.monotonically_increasing_id()
-
-
-def _object_key(folder: Folder, file: str = "file") -> Column:
-    encoded = F.regexp_replace(file, _SCHEME_AND_HOST, "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    root_path = re.sub(_SCHEME_AND_HOST, "", folder.path(""))
-    return F.substr(path, F.lit(len(root_path) + 1)).alias("object_key")
+    return spark.read.json(read_lines(spark, root, prefix).select("raw_line").dropna().rdd.keys())

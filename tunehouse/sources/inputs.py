@@ -4,9 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS
+from tunehouse.schema import STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES
 from tunehouse.storage import TableSpec
-from tunehouse.storage.folders import Folder
 
 LINE_COLUMNS = {"object_key": "string", "line_no": "bigint", "raw_line": "string"}
 
@@ -40,11 +39,11 @@ PATH_MAPS = TableSpec(
     {"map_name": "string", "target_table": "string", "key_prefix": "string", "jsonpaths": "array<string>"},
 )
 
-INPUT_TABLES = (STAGING_EVENTS, STAGING_SONGS, LOG_LINES, SONG_LINES, SOURCE_OBJECTS, LOAD_ERROR_LOG, PATH_MAPS)
+ERASURE_REQUESTS = TableSpec(
+    "erasure_requests", {"request_id": "bigint", "userid": "string", "requested_at": "timestamp_ntz"}
+)
 
-# The bytes of compressed lines that are worth a task, and that are likely to hold a row group of their own.
-_BYTES_PER_TASK = 200_000
-_BYTES_PER_ROW_GROUP = 4_000_000
+INPUT_TABLES = (*STAGING_TABLES, LOG_LINES, SONG_LINES, SOURCE_OBJECTS, LOAD_ERROR_LOG, PATH_MAPS, ERASURE_REQUESTS)
 
 
 @dataclass(frozen=True)
@@ -80,22 +79,14 @@ class Inputs:
     @property
     def log_lines(self) -> DataFrame:
         """The lines of the event files in the next delivery."""
-        return self._lines_to_parse(LOG_LINES)
+        return self.read(LOG_LINES)
 
     @property
     def song_lines(self) -> DataFrame:
         """The lines of the catalogue files in the next delivery."""
-        return self._lines_to_parse(SONG_LINES)
+        return self.read(SONG_LINES)
 
     @property
     def all_lines(self) -> DataFrame:
         """The lines of all files in the next delivery."""
         return self.log_lines.unionByName(self.song_lines)
-
-    def _lines_to_parse(self, spec: TableSpec) -> DataFrame:
-        """Parsing lines costs far more than reading them, so a table in one small file is dealt out first."""
-        cores = self.spark.sparkContext.defaultParallelism
-        lines, size = self.read(spec), Folder(self.spark, self.data_dir).size(f"{spec.name}.parquet")
-        if 2 * _BYTES_PER_TASK <= size < cores * _BYTES_PER_ROW_GROUP:
-            return lines.repartition(min(cores, size // _BYTES_PER_TASK), "object_key", "line_no")
-        return lines

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunehouse.functions.columns import computed_once
@@ -11,6 +11,7 @@ from tunehouse.functions.json_text import first_key, object_fields, object_texts
 from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.operators.numbering import number_rows, top_per_group
 from tunehouse.schema import STAGING_EVENTS
+from tunehouse.sources.files import list_objects
 from tunehouse.sources.json_lines import mapped_values
 from tunehouse.sources.path_maps import PathMap, read_path_maps
 from tunehouse.storage import TableSpec
@@ -30,17 +31,16 @@ _SEEN_KEYS = TableSpec("seen_keys", {"map_name": "string", "object_key": "string
 
 def list_sources(objects: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     """The objects under any of the prefixes, with sizes in megabytes; folder markers have no data."""
-    key = F.col("object_key")
-    prefix = F.coalesce(*[F.when(key.startswith(prefix), prefix) for prefix in prefixes])
-    # Rounded as a decimal, because a double cannot hold the exact halves.
-    megabytes = F.round(F.col("size_bytes").cast("decimal(19,0)") / 1_000_000, 3).cast("double")
-    return objects.select(
-        "object_key",
-        "bucket",
-        prefix.alias("key_prefix"),
-        megabytes.alias("size_mb"),
-        ((F.col("size_bytes") > 0) & ~key.endswith("/")).alias("has_data"),
-    ).where("key_prefix IS NOT NULL")
+    has_data = F.expr("size_bytes > 0 AND NOT endswith(object_key, '/') AS has_data")
+    sized = objects.select("object_key", "bucket", _key_prefix(prefixes), _size_mb(), has_data)
+    return sized.where("key_prefix IS NOT NULL")
+
+
+def take_inventory(spark: SparkSession, root: str, prefixes: Sequence[str]) -> DataFrame:
+    """Every real file under any of the prefixes with its size, empty and hidden ones included. None is opened."""
+    return list_objects(spark, root, *prefixes).select(
+        "object_key", _key_prefix(prefixes), "size_bytes", _size_mb(), (F.col("size_bytes") == 0).alias("is_empty")
+    )
 
 
 def reconcile_delivery(objects: DataFrame, lines: DataFrame) -> DataFrame:
@@ -203,6 +203,16 @@ def unmapped_keys(settings: DataFrame, log_lines: DataFrame, song_lines: DataFra
     )
 
 
+def _key_prefix(prefixes: Sequence[str]) -> Column:
+    matches = [F.when(F.col("object_key").startswith(prefix), prefix) for prefix in prefixes]
+    return F.coalesce(*matches).alias("key_prefix")
+
+
+def _size_mb() -> Column:
+    """Rounded as a decimal, because a double cannot hold the exact halves."""
+    return F.round(F.col("size_bytes").cast("decimal(19,0)") / 1_000_000, 3).cast("double").alias("size_mb")
+
+
 def _source() -> Column:
     """The first folder of the key."""
     return F.substring_index("object_key", "/", 1).alias("source")

@@ -2,17 +2,18 @@
 
 The functions take a frame of ``object_key``, ``line_no`` and ``raw_line``, batch or streaming.
 They read the lines under the map's key prefix and skip those that are empty or all spaces.
+A null line stands for a file that could not be read.
 """
 
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.functions.columns import computed_once
 from tunehouse.functions.json_text import parse_for, values_at
-from tunehouse.functions.text import to_finite_double, to_int
+from tunehouse.functions.text import cut_to_bytes, to_finite_double, to_int
 from tunehouse.operators.joins import union_all
 from tunehouse.schema import MAX_TEXT_BYTES
 from tunehouse.sources.inputs import LINE_COLUMNS
@@ -22,6 +23,7 @@ from tunehouse.storage import TableSpec
 logger = logging.getLogger(__name__)
 
 FAULT_REASONS = {
+    "unreadable": "File cannot be read from this line on",
     "malformed": "Line is not a valid JSON object",
     "missing_required": "Required column has no value",
     "bad_number": "Value is not a number of the column's type",
@@ -35,7 +37,7 @@ _NUMBER_READERS = {"int": to_int, "double": to_finite_double}
 
 def mapped_values(lines: DataFrame, path_map: PathMap) -> DataFrame:
     """The map's lines with ``texts``: the text at each path, or null for a line that is no JSON object."""
-    wanted = lines.where(F.col("object_key").startswith(path_map.key_prefix) & (F.trim("raw_line") != ""))
+    wanted = lines.where(F.col("object_key").startswith(path_map.key_prefix) & ~F.trim("raw_line").eqNullSafe(""))
     parsed = wanted.withColumn("parsed", computed_once(parse_for("raw_line", path_map.jsonpaths)))
     return parsed.select(*LINE_COLUMNS, values_at("parsed", "raw_line", path_map.jsonpaths).alias("texts"))
 
@@ -64,7 +66,7 @@ def line_faults(rejected: DataFrame, spec: TableSpec) -> DataFrame:
             "colname": F.coalesce(F.get(F.lit(list(spec.columns)), "column"), F.lit("")),
             "type": F.get(F.lit(list(spec.columns.values())), "column"),
             "raw_field_value": F.get("texts", "column"),
-            "err_code": F.coalesce("code", F.lit("malformed")),
+            "err_code": F.expr("coalesce(code, IF(raw_line IS NULL, 'unreadable', 'malformed'))"),
         }
     )
     reasons = F.map_from_arrays(F.lit(list(FAULT_REASONS)), F.lit(list(FAULT_REASONS.values())))
@@ -79,9 +81,16 @@ def line_faults(rejected: DataFrame, spec: TableSpec) -> DataFrame:
         "raw_field_value",
         "err_code",
         reasons[F.col("err_code")].alias("err_reason"),
+        "texts",
     )
 
 
+def mended_values(texts: Column, spec: TableSpec) -> list[Column]:
+    """A line's ``texts`` as the table's columns, with overlong text cut and unreadable numbers made null."""
+    readers = {"string": lambda text: cut_to_bytes(text, MAX_TEXT_BYTES), **_NUMBER_READERS}
+    return [readers[kind](texts[position]).alias(name) for position, (name, kind) in enumerate(spec.columns.items())]
+
+
 def load_by_path_maps(lines: DataFrame, path_maps: Iterable[PathMap], spec: TableSpec) -> DataFrame:
     """The accepted rows of every map that targets the table, each with its ``map_name``.
 

@@ -24,10 +24,12 @@ class Folder:
         """The sorted names directly inside a subfolder. Meant for short listings."""
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._resolve(relative)))
 
-    def size(self, relative: str) -> int:
-        """The bytes in a file; 0 for a folder."""
-        status = self._fs.getFileStatus(self._resolve(relative))
-        return status.getLen() if status.isFile() else 0
+    def data_files(self, relative: str) -> dict[str, int]:
+        """The paths and sizes of the files that Spark reads directly inside a subfolder, or of one file."""
+        if (status := self._fs.getFileStatus(self._resolve(relative))).isFile():
+            return {relative: status.getLen()}
+        sizes = {inner.getPath().getName(): inner.getLen() for inner in self._fs.listStatus(status.getPath())}
+        return {f"{relative}/{name}": sizes[name] for name in sorted(sizes) if name[0] not in "._"}
 
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""

@@ -1,7 +1,7 @@
 """The declaration of a table: its columns, its constraints and how its files are laid out."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,9 @@ class TableSpec:
         sort_per_file: Order each file on its own, which needs no shuffle, rather than all files together.
         distribution_key: The column whose hash picks a row's file in :mod:`tunehouse.plans.layout`.
         identity: A generated column that numbers the rows from 0.
-        partition_by: A column, never null, with one folder per value.
+        partition_by: A column, never null, with one folder per value. It may be a hidden one.
+        hidden: Further stored columns that readers get only on request, null where a write lacked them.
+        computed: SQL on the declared columns for those hidden columns that every write fills in.
     """
 
     name: str
@@ -29,12 +31,19 @@ class TableSpec:
     distribution_key: str | None = None
     identity: str | None = None
     partition_by: str | None = None
+    hidden: Mapping[str, str] = field(default_factory=dict)
+    computed: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
         """The columns as a schema string."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def content(self) -> list[str]:
+        """The columns by which two rows are equal: all but the identity."""
+        return [name for name in self.columns if name != self.identity]
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """A frame with these columns that the optimizer knows to have no rows."""
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items()]

@@ -1,20 +1,22 @@
 """A Parquet table whose changes become visible all at once.
 
-Spark writes every batch of rows to a new folder, and a small commit record then names the
-folders that make up the table::
+Spark writes every batch of rows to a new folder, and a small commit record then names the paths
+that make up the table::
 
-    <warehouse>/<table>/write=<id>/[<partition>=<value>/]part-*.parquet
+    <warehouse>/<table>/write=<id>/[by_<partition>=<value>/]part-*.parquet
     <warehouse>/<table>/_commits/<version>.json
 
-Readers see committed folders only, so a job that dies midway leaves the table as it was. Nothing
-is overwritten or deleted: replacing or dropping just stops naming the old folders, and running
-readers keep their files. :meth:`Table.unused_folders` lists what a retention job may clear.
+Readers see committed paths only, so a job that dies midway leaves the table as it was. Nothing
+is overwritten or deleted: replacing or dropping just stops naming the old paths, and running
+readers keep their files. :meth:`Table.unused_paths` lists what a retention job may clear.
 """
 
+import re
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,7 +25,11 @@ from tunehouse.storage.commits import CommitLog
 from tunehouse.storage.folders import Folder
 from tunehouse.storage.spec import TableSpec
 
+COMMITS = "_commits"
+
 _WRITE_PREFIX = "write="
+# Rewritten files keep with each row the version that added it, so that "the rows since" stays answerable.
+_ADDED_IN = "_added_in"
 
 
 class TableExists(RuntimeError):
@@ -36,10 +42,11 @@ class TableMissing(RuntimeError):
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows written into a table's folder that no commit names yet."""
+    """Rows written into a table's folder that no commit names yet, and notes to commit with them."""
 
     folders: Sequence[str]
     schema: StructType
+    notes: Mapping = field(default_factory=dict)
 
 
 class Table:
@@ -53,7 +60,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self._folder = Folder(spark, f"{warehouse_location}/{spec.name}")
-        self._log = CommitLog(self._folder, "_commits")
+        self._log = CommitLog(self._folder, COMMITS)
 
     @property
     def exists(self) -> bool:
@@ -65,6 +72,11 @@ class Table:
         """The number of the latest commit."""
         return self._log.version
 
+    @property
+    def begun_in(self) -> int:
+        """The version at which the table was last created or wholly replaced."""
+        return self._current()["begun_in"]
+
     @property
     def notes(self) -> dict:
         """What jobs have noted with their commits since the table was created."""
@@ -76,135 +88,213 @@ class Table:
         return TableSpec(**self._current()["spec"])
 
     @property
-    def folders(self) -> list[str]:
-        """The committed folders, relative to the table's own."""
-        return self._current()["folders"]
+    def paths(self) -> dict[str, list[int]]:
+        """The committed folders and files within the table's folder, with the first and last version of their rows."""
+        return self._current()["paths"]
 
-    @property
-    def partitions(self) -> list[str]:
-        """The partition values that hold rows, as text."""
-        return sorted({_partition_of(folder) for folder in self.folders})
+    def files(self) -> dict[str, int]:
+        """The committed data files, with their sizes in bytes."""
+        return {file: size for path in self.paths for file, size in self._folder.data_files(path).items()}
+
+    def partition_of(self, path: str) -> str:
+        """The partition value of a committed path, as text; empty if the table has no partitions."""
+        return _value_in(path, self.spec.partition_by) if self.spec.partition_by else ""
 
     def create(self, **notes) -> None:
         """Create the table empty."""
         if self.exists:
             raise TableExists(f"table {self.spec.name} exists already")
-        self._commit([], notes)
+        self._commit({}, notes, begins=True)
 
     def drop(self) -> None:
         """Drop the table if it exists."""
         if self.exists:
             self._log.commit({})
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Iterable | None = None, hidden: bool = False) -> DataFrame:
         """The committed rows: all of them, or those of some partitions without listing the others."""
-        folders = self.folders
-        if partitions is not None:
-            wanted = set(map(str, partitions))
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        return self._scan(folders)
-
-    def split_at(self, version: int) -> tuple[DataFrame, DataFrame]:
-        """The rows that the table held at an earlier version, and the rows appended since."""
-        earlier = self._log.read(version).get("folders", [])
-        if self.folders[: len(earlier)] != earlier:
-            raise RuntimeError(f"table {self.spec.name} was rewritten after version {version}")
-        return self._scan(earlier), self._scan(self.folders[len(earlier) :])
-
-    def write(self, rows: DataFrame) -> Draft:
+        return self._scan(self._paths_in(partitions), self._columns(hidden))
+
+    def split_at(
+        self, version: int, partitions: Iterable | None = None, hidden: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that were added up to an earlier version, and the rows added since."""
+        if version < self.begun_in and self._log.read(version).get("paths"):
+            raise RuntimeError(f"table {self.spec.name} was replaced after version {version}")
+        paths, columns = self._paths_in(partitions), {**self._columns(hidden), _ADDED_IN: "int"}
+        earlier = self._scan([path for path, (first, _) in paths.items() if first <= version], columns)
+        later = self._scan([path for path, (_, last) in paths.items() if last > version], columns)
+        return (
+            earlier.where(f"{_ADDED_IN} IS NULL OR {_ADDED_IN} <= {version}").drop(_ADDED_IN),
+            later.where(f"{_ADDED_IN} IS NULL OR {_ADDED_IN} > {version}").drop(_ADDED_IN),
+        )
+
+    def read_placed(self, paths: Collection[str] | None = None) -> DataFrame:
+        """All that is stored in some or all committed paths, with each row's ``_file`` and its ``_row`` there."""
+        paths, columns = self.paths if paths is None else paths, {**self._columns(hidden=True), _ADDED_IN: "int"}
+        if not paths:
+            return self._scan([], {**columns, "_file": "string", "_row": "bigint"})
+        file = f"'{_WRITE_PREFIX}' || substring_index(_metadata.file_path, '/{_WRITE_PREFIX}', -1) AS _file"
+        return self._scan(paths, columns, file, "_metadata.row_index AS _row")
+
+    def read_for_rewrite(self, files: Collection[str]) -> DataFrame:
+        """:meth:`read_placed` for files that :meth:`swap` is to replace, so that their rows keep their age."""
+        added = pa.array([self._versions_of(file)[0] for file in files], pa.int32())
+        ages = self.spark.createDataFrame(pa.table({"_file": list(files), "_version": added}))
+        aged = self.read_placed(files).join(ages, "_file")
+        return aged.withColumn(_ADDED_IN, F.coalesce(_ADDED_IN, "_version")).drop("_version")
+
+    def write(self, rows: DataFrame, arranged: bool = False) -> Draft:
         """Write rows in the declared layout, without committing them.
 
-        A null in a required column fails the write. Columns beyond the declared ones are kept for
-        :meth:`preview`, but are not part of the table.
+        A null in a required column fails the write. Columns beyond the declared and hidden ones are
+        kept for :meth:`preview`, but are not part of the table. ``arranged`` says that each
+        partition of ``rows`` is sorted already and is to become a file.
         """
-        declared = [self._checked(name, kind) for name, kind in self.spec.columns.items()]
-        rows = rows.selectExpr(*declared, *[f"`{name}`" for name in rows.columns if name not in self.spec.columns])
-        return Draft(self._write_files(rows, self.spec.partition_by), rows.schema)
+        rows = self._completed(rows)
+        return Draft(self._write_files(rows if arranged else _laid_out(rows, self.spec)), rows.schema)
 
     def write_screened(self, rows: DataFrame, rejected: str) -> tuple[Draft, DataFrame]:
         """Part ``rows`` by a boolean column in one pass: a draft of the good ones, and the others."""
-        folders = self._write_files(rows, rejected)
-        schema = rows.drop(rejected).schema
-        good, bad = ([folder for folder in folders if _partition_of(folder) == flag] for flag in ("false", "true"))
+        rows = rows.selectExpr(
+            "*", *[f"IF({rejected}, NULL, {sql}) AS {name}" for name, sql in self.spec.computed.items()]
+        )
+        folders = self._write_files(_laid_out(rows, self.spec, rejected), rejected)
+        schema = rows.drop(rejected, *self.spec.computed).schema
+        good, bad = ([path for path in folders if _value_in(path, rejected) == flag] for flag in ("false", "true"))
         return Draft(good, schema), self.preview(Draft(bad, schema))
 
     def preview(self, draft: Draft) -> DataFrame:
         """The rows of a draft, read back with all the columns that were written."""
-        columns = {field.name: field.dataType.simpleString() for field in draft.schema}
-        return self._scan(draft.folders, TableSpec(self.spec.name, columns))
+        return self._scan(draft.folders, {field.name: field.dataType.simpleString() for field in draft.schema})
+
+    def note(self, **notes) -> None:
+        """Commit notes alone."""
+        self._commit(self.paths, notes)
 
     def append(self, rows: DataFrame | Draft, **notes) -> None:
         """Commit more rows."""
-        self._commit([*self.folders, *self._drafted(rows).folders], notes)
+        self._add(rows, self.paths, notes)
 
     def replace(self, rows: DataFrame | Draft, **notes) -> None:
         """Commit rows in place of all earlier ones, creating the table if need be."""
-        self._commit(self._drafted(rows).folders, notes)
+        self._add(rows, {}, notes, begins=True)
 
     def replace_partitions(self, rows: DataFrame | Draft, also_clear: Iterable = (), **notes) -> None:
         """Commit rows in place of the partitions they fall in and of ``also_clear``; keep the rest."""
-        stored, written = self.folders, self._drafted(rows).folders
-        replaced = {*map(_partition_of, written), *map(str, also_clear)}
-        self._commit([*(folder for folder in stored if _partition_of(folder) not in replaced), *written], notes)
+        stored, draft = self.paths, self._drafted(rows)
+        replaced = {*map(self.partition_of, draft.folders), *map(str, also_clear)}
+        kept = {path: versions for path, versions in stored.items() if self.partition_of(path) not in replaced}
+        self._add(draft, kept, notes, begins=True)
+
+    def swap(self, old: Collection[str], draft: Draft, **notes) -> None:
+        """Commit rewritten rows in place of some committed folders or files. They do not count as added."""
+        kept, old = dict(self.paths), set(old)
+        for folder in {_parent(path) for path in old} & kept.keys():
+            kept |= dict.fromkeys(self._folder.data_files(folder), kept.pop(folder))
+        versions = [version for path in old for version in self._versions_of(path)]
+        new = dict.fromkeys(draft.folders, [min(versions), max(versions)])
+        self._commit({path: span for path, span in kept.items() if path not in old} | new, notes)
 
     def restore(self, version: int) -> None:
         """Commit the rows and notes of an earlier version again, undoing what came after it."""
         self._log.commit(self._log.read(version))
 
-    def unused_folders(self) -> list[str]:
-        """The paths of writes that the table does not name: replaced, dropped or not committed."""
-        used = {folder.split("/")[0] for folder in self._log.latest.get("folders", [])}
+    def unused_paths(self) -> list[str]:
+        """The folders and files that the table does not name: replaced, dropped or not committed."""
+        used = set(self._log.latest.get("paths", ()))
+        partly_used = {path[: slash.start()] for path in used for slash in re.finditer("/", path)}
+
+        def unused_among(paths: Iterable[str]) -> Iterator[str]:
+            for path in paths:
+                if path in partly_used:
+                    yield from unused_among(f"{path}/{name}" for name in self._folder.names(path) if name[0] != "_")
+                elif path not in used:
+                    yield self._folder.path(path)
+
         names = self._folder.names() if self._folder.exists("") else []
-        return [self._folder.path(name) for name in names if name.startswith(_WRITE_PREFIX) and name not in used]
+        return list(unused_among(name for name in names if name.startswith(_WRITE_PREFIX)))
 
     def _current(self) -> dict:
         if not self.exists:
             raise TableMissing(f"there is no table at {self._folder.location}")
         return self._log.latest
 
-    def _commit(self, folders: Sequence[str], notes: dict) -> None:
-        self._log.commit({"spec": asdict(self.spec), "folders": list(folders), "notes": {**self.notes, **notes}})
+    def _add(self, rows: DataFrame | Draft, kept: dict, notes: dict, begins: bool = False) -> None:
+        draft = self._drafted(rows)
+        self._commit(kept | dict.fromkeys(draft.folders, [self.version + 1] * 2), {**draft.notes, **notes}, begins)
+
+    def _commit(self, paths: dict, notes: dict, begins: bool = False) -> None:
+        begun_in = self.version + 1 if begins else self.begun_in
+        self._log.commit({"spec": asdict(self.spec), "begun_in": begun_in, "paths": paths, "notes": self.notes | notes})
 
     def _drafted(self, rows: DataFrame | Draft) -> Draft:
         return rows if isinstance(rows, Draft) else self.write(rows)
 
-    def _checked(self, name: str, kind: str) -> str:
-        value = f"CAST(`{name}` AS {kind})"
-        if name in self.spec.required:
-            value = f"coalesce({value}, raise_error('required column {self.spec.name}.{name} is null'))"
-        return f"{value} AS `{name}`"
-
-    def _scan(self, folders: Sequence[str], spec: TableSpec | None = None) -> DataFrame:
-        spec = spec or self.spec
-        if not folders:
-            return spec.empty(self.spark)
-        reader = self.spark.read.schema(spec.ddl)
+    def _columns(self, hidden: bool) -> dict[str, str]:
+        return {**self.spec.columns, **(self.spec.hidden if hidden else {})}
+
+    def _paths_in(self, partitions: Iterable | None) -> dict[str, list[int]]:
+        if partitions is None:
+            return self.paths
+        wanted = set(map(str, partitions))
+        return {path: versions for path, versions in self.paths.items() if self.partition_of(path) in wanted}
+
+    def _versions_of(self, path: str) -> list[int]:
+        return self.paths.get(path) or self.paths[_parent(path)]
+
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        def checked(name: str, kind: str) -> str:
+            value = f"CAST(`{name}` AS {kind})"
+            if name in self.spec.required:
+                value = f"coalesce({value}, raise_error('required column {self.spec.name}.{name} is null'))"
+            return value
+
+        values = {name: checked(name, kind) for name, kind in self.spec.columns.items()} | dict(self.spec.computed)
+        values |= {name: f"`{name}`" for name in rows.columns if name not in values}
+        return rows.selectExpr(*[f"{value} AS `{name}`" for name, value in values.items()])
+
+    def _scan(self, paths: Collection[str], columns: Mapping[str, str], *more: str) -> DataFrame:
+        shape = TableSpec(self.spec.name, columns)
+        if not paths:
+            return shape.empty(self.spark)
+        # Partition values are stored in the files as well, so Spark need not derive any from the paths.
+        reader = self.spark.read.schema(shape.ddl).option("recursiveFileLookup", "true")
+        return reader.parquet(*map(self._folder.path, paths)).selectExpr(*[f"`{name}`" for name in columns], *more)
+
+    def _write_files(self, rows: DataFrame, *flags: str) -> list[str]:
+        folders, levels = [_WRITE_PREFIX + "w" + uuid.uuid4().hex], list(flags)
         if self.spec.partition_by:
-            reader = reader.option("basePath", self._folder.location)
-        return reader.parquet(*map(self._folder.path, folders)).selectExpr(*[f"`{name}`" for name in spec.columns])
+            levels.append(_folder_column(self.spec))
+            rows = rows.withColumn(levels[-1], F.col(self.spec.partition_by))
+            rows = rows.sortWithinPartitions(*levels, *filter(None, [self.spec.sort_key]))
+        rows.write.parquet(self._folder.path(folders[0]), partitionBy=levels or None)
+        for level in levels:
+            folders = [f"{at}/{name}" for at in folders for name in self._folder.names(at) if name.startswith(level)]
+        return folders
+
+
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
 
-    def _write_files(self, rows: DataFrame, partition_by: str | None) -> list[str]:
-        folder = _WRITE_PREFIX + "w" + uuid.uuid4().hex
-        _laid_out(rows, self.spec, partition_by).write.parquet(self._folder.path(folder), partitionBy=partition_by)
-        if not partition_by:
-            return [folder]
-        return [f"{folder}/{name}" for name in self._folder.names(folder) if name.startswith(f"{partition_by}=")]
+def _folder_column(spec: TableSpec) -> str:
+    return f"by_{spec.partition_by}"
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _value_in(path: str, column: str) -> str:
+    return re.search(f"{column}=([^/]*)", path)[1]
 
 
-def _laid_out(rows: DataFrame, spec: TableSpec, partition_by: str | None) -> DataFrame:
+def _laid_out(rows: DataFrame, spec: TableSpec, *flags: str) -> DataFrame:
     """Arrange rows for writing, without sending a frequent key to a single task."""
-    file_order = [name for name in (partition_by, spec.sort_key) if name]
     if spec.partition_by:
         # A rebalance gathers equal values, but splits a gathering that outgrows one file.
-        return rows.hint("rebalance", spec.partition_by).sortWithinPartitions(*file_order)
+        return rows if spec.sort_per_file else rows.hint("rebalance", spec.partition_by)
     if not spec.sort_key:
         return rows
     if spec.sort_per_file:
-        return rows.sortWithinPartitions(*file_order)
+        return rows.sortWithinPartitions(*flags, spec.sort_key)
     # The source partition lets a range boundary fall between equal keys and, unlike a random
     # salt, is the same when a lost task runs again.
-    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*file_order, "_source").drop("_source")
+    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*flags, spec.sort_key, "_source").drop("_source")

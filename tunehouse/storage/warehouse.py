@@ -8,7 +8,7 @@ from tunehouse.storage.commits import CommitLog
 from tunehouse.storage.folders import Folder
 from tunehouse.storage.scratch import fresh_location
 from tunehouse.storage.spec import TableSpec
-from tunehouse.storage.table import Table, TableMissing
+from tunehouse.storage.table import COMMITS, Table, TableMissing
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,15 @@ class Warehouse:
             raise TableMissing(f"there is no table {spec.name} in {self.location}")
         return table
 
+    def named(self, name: str) -> Table:
+        """Open a table that must exist, with the declaration that it was stored under."""
+        return self.table(self.existing(TableSpec(name, {})).stored_spec)
+
+    def folder_names(self) -> list[str]:
+        """The names of all tables that were ever committed here, dropped ones included."""
+        folder = Folder(self.spark, self.location)
+        return [name for name in folder.names() if folder.exists(f"{name}/{COMMITS}")] if folder.exists("") else []
+
     def ensure(self, spec: TableSpec) -> Table:
         """Open a table, creating it empty if it does not exist."""
         table = self.table(spec)
@@ -41,6 +50,16 @@ class Warehouse:
             table.create()
         return table
 
+    def companion(self, owner: Table, spec: TableSpec) -> Table:
+        """Open a table whose commits count only once ``owner`` has noted their version under its name.
+
+        That makes a change to both tables one step: what a stopped job left in this one is undone here.
+        """
+        table, agreed = self.table(spec), owner.notes.get(spec.name, 0)
+        if table.version != agreed:
+            table.restore(agreed)
+        return self.ensure(spec)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The committed rows of a table."""
         return self.table(spec).read()

@@ -12,15 +12,14 @@ from tunehouse.functions.epoch import HOUR_MS, to_date, to_timestamp, to_week_st
 from tunehouse.functions.http import is_error_status
 from tunehouse.functions.text import is_filled
 from tunehouse.storage import TableSpec, Warehouse
-from tunehouse.streaming.batches import Batch, each_batch, merge_batch
+from tunehouse.streaming.batches import Batch, add_changes, each_batch
 
-_SLOT = ("week", "hour_start", "level")
+_SLOT = ("hour_start", "level")
 _COUNTS = ("events", "listens", "errors", "users")
 
+# Holds partial counts; read it through `hourly_activity`.
 HOURLY_ACTIVITY = TableSpec(
-    "hourly_activity",
-    {"week": "date", "hour_start": "timestamp_ntz", "level": "string", **dict.fromkeys(_COUNTS, "bigint")},
-    partition_by="week",
+    "hourly_activity", {"hour_start": "timestamp_ntz", "level": "string", **dict.fromkeys(_COUNTS, "bigint")}
 )
 
 # A digest of everything that has been counted: each distinct event, and each user in each hour and level.
@@ -34,7 +33,6 @@ COUNTED = TableSpec(
 
 def track_hourly_activity(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Add to the stored counts whatever each batch holds that has not been counted before."""
-    warehouse.ensure(HOURLY_ACTIVITY)
     warehouse.ensure(COUNTED)
 
     def add_new(batch: Batch) -> None:
@@ -52,15 +50,15 @@ def track_hourly_activity(events: DataFrame, warehouse: Warehouse) -> DataStream
         # The digests are committed last: until then, a repeat of the batch finds the same rows new.
         draft = counted.write(new)
         increments = replace(batch, rows=counted.preview(draft).drop("day", "digest"))
-        merge_batch(warehouse.table(HOURLY_ACTIVITY), increments, _add_up, weeks)
-        counted.append(draft, batch=batch.token)
+        add_changes(warehouse.table(HOURLY_ACTIVITY), increments, _add_up)
+        counted.append(draft, **batch.mark)
 
-    return each_batch(_tallies(events), warehouse, HOURLY_ACTIVITY.name, add_new)
+    return each_batch(_tallies(events), warehouse, HOURLY_ACTIVITY, add_new)
 
 
 def hourly_activity(warehouse: Warehouse) -> DataFrame:
     """Per hour and level: the distinct events, the listens and errors among them, and the distinct users."""
-    return warehouse.read(HOURLY_ACTIVITY).drop("week")
+    return _add_up(warehouse.read(HOURLY_ACTIVITY))
 
 
 def _tallies(events: DataFrame) -> DataFrame:
@@ -74,7 +72,7 @@ def _tallies(events: DataFrame) -> DataFrame:
 
     event = tally(timed.columns, events=F.lit(True), listens=is_listen(), errors=is_error_status("status"))
     user = tally(["hour_start", "level", "user_id"], users=is_filled("user_id"))
-    return slotted.select(*_SLOT, to_date("ms").alias("day"), F.inline(F.array(event, user)))
+    return slotted.select(*_SLOT, "week", to_date("ms").alias("day"), F.inline(F.array(event, user)))
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

@@ -32,7 +32,6 @@ UPGRADE_ATTRIBUTIONS = TableSpec(
 
 def track_attributions(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Store each batch's views and submits, then attribute afresh the weeks that they can affect."""
-    warehouse.ensure(UPGRADE_STEPS)
     warehouse.ensure(UPGRADE_ATTRIBUTIONS)
     arriving = user_events(events.where(F.col("page").isin(UPGRADE_PAGE, SUBMIT_UPGRADE_PAGE))).select(
         to_week_start("ms").alias("week"), "user_id", "ms", (F.col("page") == SUBMIT_UPGRADE_PAGE).alias("is_submit")
@@ -41,13 +40,13 @@ def track_attributions(events: DataFrame, warehouse: Warehouse) -> DataStreamWri
     def update(batch: Batch) -> None:
         steps = warehouse.table(UPGRADE_STEPS)
         if not batch.is_in(steps):
-            steps.append(batch.rows, batch=batch.token)
+            steps.append(batch.rows, **batch.mark)
         weeks = batch.distinct_values(F.explode(F.array("week", to_week_start(F.col("ms") + LOOKBACK_MS))))
         weeks_before = [week - datetime.timedelta(weeks=1) for week in weeks]
         attributed = _attribute(steps.read([*weeks_before, *weeks])).where(F.col("week").isin(weeks))
         warehouse.table(UPGRADE_ATTRIBUTIONS).replace_partitions(attributed)
 
-    return each_batch(arriving, warehouse, UPGRADE_ATTRIBUTIONS.name, update)
+    return each_batch(arriving, warehouse, UPGRADE_STEPS, update)
 
 
 def upgrade_attributions(warehouse: Warehouse) -> DataFrame:

@@ -1,56 +1,63 @@
 """Applying each micro-batch to stored tables exactly once."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+import math
+import uuid
+from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tunehouse.storage import Table, Warehouse
+from tunehouse.storage import Table, TableSpec, Warehouse
+
+WRITES_PER_FOLD = 8
 
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch. After a stop, Spark hands over the last one again under the same ``token``.
+    """A micro-batch. After a stop, Spark hands over the last one again under the same ``number``.
 
-    Jobs pass ``batch=token`` with every commit, so a table itself tells whether it has the batch.
+    Jobs commit its ``mark`` with their rows, so a table itself tells how far each stream has come.
     """
 
     rows: DataFrame
-    token: str
-    cached: list[DataFrame] = field(default_factory=list)
+    stream: str
+    number: int
+
+    @property
+    def mark(self) -> dict[str, int]:
+        """The note that says that a table has taken this batch."""
+        return {f"batch_of_{self.stream}": self.number}
 
     def is_in(self, table: Table) -> bool:
         """Whether the table has taken this batch already."""
-        return table.notes.get("batch") == self.token
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache rows until the batch ends."""
-        self.cached.append(rows.persist())
-        return rows
+        return self.mark.items() <= table.notes.items()
 
     def distinct_values(self, value: Column) -> list:
-        """The values that an expression takes in the batch. Meant for partition values, which are few.
+        """The values that an expression takes in the batch. Meant for partition values, which are few."""
+        return self.rows.select(value.alias("value")).agg(F.collect_set("value")).first()[0]
 
-        The rows are kept, since the caller goes on to read them again.
-        """
-        return self.keep(self.rows).select(value.alias("value")).agg(F.collect_set("value")).first()[0]
 
+def each_batch(
+    rows: DataFrame, warehouse: Warehouse, target: TableSpec, apply: Callable[[Batch], None], name: str = "main"
+) -> DataStreamWriter:
+    """A writer that calls ``apply`` on every micro-batch and keeps its progress inside the warehouse.
 
-def each_batch(rows: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Batch], None]) -> DataStreamWriter:
-    """A writer that calls ``apply`` on every micro-batch and keeps its progress inside the warehouse."""
+    The progress belongs to the ``target`` table, which is created if need be: once that is dropped,
+    the stream starts over. Streams that feed the same table need different names.
+    """
 
-    def on_batch(batch_rows: DataFrame, batch_id: int) -> None:
-        query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        batch = Batch(batch_rows, f"{query_id}/{batch_id}")
-        try:
-            apply(batch)
-        finally:
-            for cached in reversed(batch.cached):
-                cached.unpersist()
+    def on_batch(batch_rows: DataFrame, number: int) -> None:
+        apply(Batch(batch_rows, batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
-    return rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+    table, note = warehouse.ensure(target), f"checkpoint_of_{name}"
+    if note not in table.notes:
+        table.note(**{note: f"_streams/{target.name}-{uuid.uuid4().hex}"})
+    return rows.writeStream.foreachBatch(on_batch).option(
+        "checkpointLocation", f"{warehouse.location}/{table.notes[note]}"
+    )
 
 
 def run_to_end(writer: DataStreamWriter) -> None:
@@ -58,18 +65,21 @@ def run_to_end(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def merge_batch(
-    table: Table,
-    batch: Batch,
-    combine: Callable[[DataFrame], DataFrame],
-    partitions: Iterable | None = None,
-) -> None:
-    """Replace the partitions that a batch touches by ``combine`` of their rows together with the batch's.
+def add_changes(table: Table, batch: Batch, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Upsert a batch into a table whose state is ``combine`` of its rows; that must not depend on their grouping.
 
-    The batch has the table's columns. ``partitions`` defaults to those that its rows fall in.
+    The batch is combined and appended, so it costs what it brings and not what is stored. Whenever
+    eight writes cover a like number of batches, they are folded into one. A row is thus rewritten
+    only a logarithmic number of times, and a reader has few rows per key left to combine.
     """
-    if batch.is_in(table):
-        return
-    touched = list(batch.distinct_values(F.col(table.spec.partition_by)) if partitions is None else partitions)
-    merged = combine(table.read(touched).unionByName(batch.rows))
-    table.replace_partitions(merged, also_clear=touched, batch=batch.token)
+    if not batch.is_in(table):
+        table.append(combine(batch.rows), **batch.mark)
+    while len(alike := _most_alike(table)) >= WRITES_PER_FOLD:
+        table.swap(alike, table.write(combine(table.read_placed(alike).select(*table.spec.columns))))
+
+
+def _most_alike(table: Table) -> list[str]:
+    tiers = defaultdict(list)
+    for path, (first, last) in table.paths.items():
+        tiers[int(math.log(last - first + 1, WRITES_PER_FOLD))].append(path)
+    return max(tiers.values(), key=len, default=[])

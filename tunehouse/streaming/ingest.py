@@ -1,8 +1,5 @@
 """Continuous loading: raw lines into staging, and events into the fact table."""
 
-from collections.abc import Callable
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,36 +8,42 @@ from tunehouse.events import is_listen
 from tunehouse.maintenance.incremental import catch_up
 from tunehouse.plans import star
 from tunehouse.plans.staging import LoadStamp, record_faults, screen_feed
+from tunehouse.plays import TRACK_KEY, matchable_songs
 from tunehouse.schema import LOAD_ERRORS, SONGPLAY, STAGING_EVENTS, TIME
 from tunehouse.sources.delivery import Feed
-from tunehouse.sources.files import number_lines, watch_lines
 from tunehouse.sources.path_maps import EVENT_MAP, PathMap
 from tunehouse.storage import TableSpec, Warehouse
+from tunehouse.storage.scratch import materialize
 from tunehouse.streaming.batches import Batch, each_batch
 
-# The event staging table, read together with the file and line that each row was loaded from.
-TRACED_EVENTS = replace(STAGING_EVENTS, columns={**STAGING_EVENTS.columns, "object_key": "string", "line_no": "bigint"})
-
 LIVE_SONGPLAY = TableSpec(
     "live_songplay", {name: SONGPLAY.columns[name] for name in star.PLAY_COLUMNS}, required=SONGPLAY.required
 )
 LIVE_TIME = TableSpec("live_time", TIME.columns, required=TIME.required)
 
 
-def stage_lines(lines: DataFrame, warehouse: Warehouse, path_map: PathMap = EVENT_MAP) -> DataStreamWriter:
-    """Load a stream of raw log lines into event staging by the batch rules; faults go to the load error table."""
-    return _stage(lines, warehouse, path_map, "log_lines", lambda batch: batch.rows)
+def stage_lines(
+    lines: DataFrame, warehouse: Warehouse, path_map: PathMap = EVENT_MAP, name: str = "log_lines"
+) -> DataStreamWriter:
+    """Load a stream of raw log lines into event staging by the batch rules; faults go to the load error table.
 
+    Each stream that feeds one warehouse needs a ``name`` of its own.
+    """
+    warehouse.ensure(LOAD_ERRORS)
 
-def stage_files(root: str, warehouse: Warehouse, path_map: PathMap = EVENT_MAP) -> DataStreamWriter:
-    """:func:`stage_lines` for the files that appear under ``root`` with the map's key prefix."""
-    arriving = watch_lines(warehouse.spark, root, path_map.key_prefix)
-    return _stage(arriving, warehouse, path_map, "log_files", lambda batch: number_lines(batch.rows, root, batch.keep))
+    def load(batch: Batch) -> None:
+        table = warehouse.table(STAGING_EVENTS)
+        if not batch.is_in(table):
+            screened = screen_feed(warehouse, table, Feed(batch.rows, path_map, STAGING_EVENTS))
+            record_faults(warehouse, screened.faults(), LoadStamp(f"{batch.stream}/{batch.number}"), batch.stream)
+            table.append(screened.draft, **batch.mark)
+
+    return each_batch(lines, warehouse, STAGING_EVENTS, load, name)
 
 
 def staged_per_file(warehouse: Warehouse) -> DataFrame:
     """Per source file: its staged rows, the listens among them, and its rejected lines."""
-    staged = warehouse.read(TRACED_EVENTS).select("object_key", is_listen().alias("is_listen"))
+    staged = warehouse.table(STAGING_EVENTS).read(hidden=True).select("object_key", is_listen().alias("is_listen"))
     rejected = (
         warehouse.read(LOAD_ERRORS)
         .where(F.col("target_table") == STAGING_EVENTS.name)
@@ -59,30 +62,17 @@ def staged_per_file(warehouse: Warehouse) -> DataFrame:
 
 
 def record_plays(events: DataFrame, songs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Match a stream of events to the stored catalogue; append the plays and their calendar rows."""
-    warehouse.ensure(LIVE_SONGPLAY)
+    """Match a stream of events to the catalogue as it is now; append the plays and their calendar rows.
+
+    The catalogue is cut down to its track keys once. Each batch is matched like a batch load, so a hit song is split.
+    """
     warehouse.ensure(LIVE_TIME)
+    tracks = materialize(matchable_songs(songs).select(*TRACK_KEY, "song_id", "artist_id"))
 
     def append(batch: Batch) -> None:
         songplay = warehouse.table(LIVE_SONGPLAY)
         if not batch.is_in(songplay):
-            songplay.append(batch.rows, batch=batch.token)
+            songplay.append(star.songplay_rows(batch.rows, tracks), **batch.mark)
         catch_up(warehouse.table(LIVE_TIME), songplay, star.time_rows)
 
-    return each_batch(star.songplay_rows(events, songs), warehouse, LIVE_SONGPLAY.name, append)
-
-
-def _stage(
-    stream: DataFrame, warehouse: Warehouse, path_map: PathMap, name: str, lines_of: Callable[[Batch], DataFrame]
-) -> DataStreamWriter:
-    warehouse.ensure(STAGING_EVENTS)
-    warehouse.ensure(LOAD_ERRORS)
-
-    def load(batch: Batch) -> None:
-        table = warehouse.table(STAGING_EVENTS)
-        if not batch.is_in(table):
-            screened = screen_feed(table, Feed(lines_of(batch), path_map, STAGING_EVENTS))
-            record_faults(warehouse, screened.faults(), LoadStamp(load_id=batch.token))
-            table.append(screened.draft, batch=batch.token)
-
-    return each_batch(stream, warehouse, name, load)
+    return each_batch(events, warehouse, LIVE_SONGPLAY, append)

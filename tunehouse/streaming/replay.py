@@ -12,8 +12,10 @@ from tunehouse.storage.scratch import fresh_location
 _FILES_PER_BATCH = 4
 
 
-def replay(inputs: Inputs, spec: TableSpec, columns: Sequence[str] = (), batches: int = 3) -> DataFrame:
-    """The table, or some of its columns, as a file stream that arrives in about ``batches`` parts.
+def replay(
+    inputs: Inputs, spec: TableSpec, columns: Sequence[str] = (), batches: int = 3, max_bytes: int = 16 << 30
+) -> DataFrame:
+    """The table, or some of its columns, as a file stream in ``batches`` or more parts within ``max_bytes``.
 
     A stream takes whole files. It reads the table's own, unless there are too few to share out;
     the rows are then first copied, unchanged, into smaller files.
@@ -22,6 +24,6 @@ def replay(inputs: Inputs, spec: TableSpec, columns: Sequence[str] = (), batches
     if len(rows.inputFiles()) < batches:
         folder = fresh_location(spark, "replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / _FILES_PER_BATCH)).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
+    files, largest = spark.read.format("binaryFile").load(folder).selectExpr("count(*)", "max(length)").first()
+    files_per_batch = max(1, min(math.ceil(files / batches), max_bytes // (largest or 1)))
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

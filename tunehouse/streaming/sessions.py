@@ -1,58 +1,43 @@
 """Listening sessions by inactivity. A late listen can extend a stored session or join two."""
 
-import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunehouse.events import is_listen, is_paid, user_events
-from tunehouse.functions.epoch import MINUTE_MS, period_number, to_timestamp, to_week_start
+from tunehouse.functions.epoch import MINUTE_MS, period_number, to_timestamp
 from tunehouse.storage import TableSpec, Warehouse
-from tunehouse.streaming.batches import Batch, each_batch, merge_batch
+from tunehouse.streaming.batches import Batch, add_changes, each_batch
 
 # A longer pause than this between two listens ends the session.
 MAX_PAUSE_MS = 30 * MINUTE_MS
 
-# ``weeks`` names a session's first and last week, so the folder names tell which ones a batch can reach.
+# Holds stretches of sessions as the batches brought them; read it through `listening_sessions`.
 LISTENING_SESSIONS = TableSpec(
     "listening_sessions",
-    {
-        "user_id": "string",
-        "first_ms": "bigint",
-        "last_ms": "bigint",
-        "listens": "bigint",
-        "paid_listens": "bigint",
-        "weeks": "string",
-    },
-    partition_by="weeks",
+    {"user_id": "string", "first_ms": "bigint", "last_ms": "bigint", "listens": "bigint", "paid_listens": "bigint"},
 )
 
 
 def track_sessions(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Treat every listen as a session of its own, and merge those with the stored sessions near them."""
-    warehouse.ensure(LISTENING_SESSIONS)
+    """Treat every listen as a session of its own, and store what each batch's listens merge into."""
     listens = user_events(events.where(is_listen())).select(
         "user_id",
         F.col("ms").alias("first_ms"),
         F.col("ms").alias("last_ms"),
         F.lit(1).alias("listens"),
         F.when(is_paid(), 1).otherwise(0).alias("paid_listens"),
-        F.lit(None).cast("string").alias("weeks"),
     )
 
     def merge(batch: Batch) -> None:
-        table = warehouse.table(LISTENING_SESSIONS)
-        reach = [to_week_start(F.col("first_ms") + offset) for offset in (-MAX_PAUSE_MS, MAX_PAUSE_MS)]
-        weeks = batch.distinct_values(F.explode(F.array(*reach)))
-        merge_batch(table, batch, _merge_close, [name for name in table.partitions if _spans_any(name, weeks)])
+        add_changes(warehouse.table(LISTENING_SESSIONS), batch, _merge_close)
 
-    return each_batch(listens, warehouse, LISTENING_SESSIONS.name, merge)
+    return each_batch(listens, warehouse, LISTENING_SESSIONS, merge)
 
 
 def listening_sessions(warehouse: Warehouse) -> DataFrame:
     """One row per user and session so far, with the times of its first and last listen."""
-    return warehouse.read(LISTENING_SESSIONS).select(
+    return _merge_close(warehouse.read(LISTENING_SESSIONS)).select(
         "user_id",
         to_timestamp("first_ms").alias("started_at"),
         to_timestamp("last_ms").alias("ended_at"),
@@ -61,11 +46,6 @@ def listening_sessions(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _spans_any(partition: str, weeks: list[datetime.date]) -> bool:
-    first, last = map(datetime.date.fromisoformat, partition.split("_"))
-    return any(first <= week <= last for week in weeks)
-
-
 def _merge_close(spans: DataFrame) -> DataFrame:
     totals = [
         F.min("first_ms").alias("first_ms"),
@@ -84,5 +64,4 @@ def _merge_close(spans: DataFrame) -> DataFrame:
         .groupBy("user_id", "session")
         .agg(*totals)
         .drop("session")
-        .withColumn("weeks", F.concat_ws("_", to_week_start("first_ms"), to_week_start("last_ms")))
     )

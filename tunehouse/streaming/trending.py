@@ -2,57 +2,44 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tunehouse.functions.epoch import DAY_MS, HOUR_MS, to_timestamp, to_week_start
+from tunehouse.functions.epoch import DAY_MS, HOUR_MS, to_timestamp
 from tunehouse.operators.numbering import top_per_group
-from tunehouse.plays import weighted_plays
+from tunehouse.plays import catalogue_copies, match_tracks, playable_listens
 from tunehouse.storage import TableSpec, Warehouse
-from tunehouse.streaming.batches import Batch, each_batch, merge_batch
+from tunehouse.storage.scratch import materialize
+from tunehouse.streaming.batches import Batch, add_changes, each_batch
 
 WINDOW_MS = DAY_MS
 SLIDE_MS = 6 * HOUR_MS
 
-# Every played song is kept, since late plays can lift any of them into a window's top.
-WINDOW_PLAYS = TableSpec(
-    "window_plays",
-    {"week": "date", "window_start": "timestamp_ntz", "song_id": "string", "plays": "bigint"},
-    partition_by="week",
-)
+# Partial counts by the last window that a play falls in. Every song is kept, since late plays can lift any.
+WINDOW_PLAYS = TableSpec("window_plays", {"last_start": "bigint", "song_id": "string", "plays": "bigint"})
 
 
 def track_window_plays(events: DataFrame, songs: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Add each batch's plays to the stored counts of the windows they fall in."""
-    warehouse.ensure(WINDOW_PLAYS)
-    plays = weighted_plays(events, songs).selectExpr(f"ms - ms % {SLIDE_MS} AS last_start", "song_id", "plays")
+    """Add each batch's plays to the stored counts. The catalogue is prepared once, as it is now."""
+    tracks = materialize(catalogue_copies(songs))
 
     def add(batch: Batch) -> None:
-        weeks = batch.distinct_values(F.explode(F.transform(_window_starts(), to_week_start)))
-        merge_batch(warehouse.table(WINDOW_PLAYS), replace(batch, rows=_per_window(batch.rows)), _add_up, weeks)
+        plays = match_tracks(playable_listens(batch.rows), tracks)
+        counts = plays.selectExpr(f"ms - ms % {SLIDE_MS} AS last_start", "song_id", "copies AS plays")
+        add_changes(warehouse.table(WINDOW_PLAYS), replace(batch, rows=counts), _add_up)
 
-    return each_batch(plays, warehouse, WINDOW_PLAYS.name, add)
+    return each_batch(events, warehouse, WINDOW_PLAYS, add)
 
 
 def trending_songs(warehouse: Warehouse, limit: int = 10) -> DataFrame:
     """The most played songs of every window so far, unfinished windows included."""
-    counts = warehouse.read(WINDOW_PLAYS)
+    starts = F.explode(F.sequence(F.col("last_start") - WINDOW_MS + SLIDE_MS, "last_start", F.lit(SLIDE_MS)))
+    windows = warehouse.read(WINDOW_PLAYS).withColumn("start", starts)
+    counts = windows.groupBy(to_timestamp("start").alias("window_start"), "song_id").agg(F.sum("plays").alias("plays"))
     top = top_per_group(counts, ["window_start"], [F.desc("plays"), "song_id"], limit, "song_rank")
     return top.select("window_start", "song_rank", "song_id", "plays")
 
 
-def _window_starts() -> Column:
-    return F.sequence(F.col("last_start") - WINDOW_MS + SLIDE_MS, "last_start", F.lit(SLIDE_MS))
-
-
-def _per_window(plays: DataFrame) -> DataFrame:
-    """Count plays by the last window that they fall in, then copy the counts to the earlier ones."""
-    counts = plays.groupBy("last_start", "song_id").agg(F.sum("plays").alias("plays"))
-    return counts.withColumn("start", F.explode(_window_starts())).select(
-        to_week_start("start").alias("week"), to_timestamp("start").alias("window_start"), "song_id", "plays"
-    )
-
-
 def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("week", "window_start", "song_id").agg(F.sum("plays").alias("plays"))
+    return rows.groupBy("last_start", "song_id").agg(F.sum("plays").alias("plays"))

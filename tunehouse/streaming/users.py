@@ -8,45 +8,36 @@ from tunehouse.events import user_events, user_state
 from tunehouse.functions.epoch import to_timestamp
 from tunehouse.schema import USERS
 from tunehouse.storage import TableSpec, Warehouse
-from tunehouse.streaming.batches import each_batch, merge_batch
+from tunehouse.streaming.batches import add_changes, each_batch
 
+# Holds a few rows per user; read it through `live_users`.
 LIVE_USERS = TableSpec(
-    "live_users",
-    {**USERS.columns, "first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz", "events": "bigint", "bucket": "int"},
-    partition_by="bucket",
+    "live_users", {**USERS.columns, "first_seen": "timestamp_ntz", "last_seen": "timestamp_ntz", "events": "bigint"}
 )
 
 
-def track_users(events: DataFrame, warehouse: Warehouse, buckets: int = 8) -> DataStreamWriter:
-    """Upsert each batch into the users table.
-
-    Users are hashed into ``buckets`` partitions and a batch rewrites only those of its users. The
-    number is fixed when the table is created.
-    """
-    table = warehouse.table(LIVE_USERS)
-    if not table.exists:
-        table.create(buckets=buckets)
+def track_users(events: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Upsert each batch into the users table, writing a row only for the users in it."""
     sightings = user_events(events).select(
         *USERS.columns,
         to_timestamp("ms").alias("first_seen"),
         to_timestamp("ms").alias("last_seen"),
         F.lit(1).alias("events"),
-        F.pmod(F.hash("user_id"), F.lit(table.notes["buckets"])).alias("bucket"),
     )
     return each_batch(
-        sightings, warehouse, LIVE_USERS.name, lambda batch: merge_batch(warehouse.table(LIVE_USERS), batch, _combine)
+        sightings, warehouse, LIVE_USERS, lambda batch: add_changes(warehouse.table(LIVE_USERS), batch, _combine)
     )
 
 
 def live_users(warehouse: Warehouse) -> DataFrame:
     """One row per user: the details of their latest event, when they were first and last seen, and how often."""
-    return warehouse.read(LIVE_USERS).drop("bucket")
+    return _combine(warehouse.read(LIVE_USERS))
 
 
 def _combine(rows: DataFrame) -> DataFrame:
-    users = rows.groupBy("bucket", "user_id").agg(
+    users = rows.groupBy("user_id").agg(
         F.max(user_state("last_seen")).alias("latest"),
         F.min("first_seen").alias("first_seen"),
         F.sum("events").alias("events"),
     )
-    return users.select("bucket", "user_id", "latest.*", "first_seen", "events")
+    return users.select("*", "latest.*").select(*LIVE_USERS.columns)
