@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import rows
 from tests.support.compare import assert_same_rows
+from tests.support.failures import Crash, crash_at_commit
 from tunehouse.cli import main
 from tunehouse.schema import LOAD_ERRORS, SONGPLAY, STAGING_EVENTS, TIME
 from tunehouse.sources.path_maps import SONG_MAP
@@ -38,7 +39,7 @@ def test_from_files_to_reports_and_an_export(run, warehouse, source, tmp_path):
     assert "The Ants" in run("preview", warehouse.location, "artist")
     assert str(tmp_path / "out") in run("export", warehouse.location, tmp_path / "out")
 
-    assert run("unused", warehouse.location) == ""
+    assert run("unused", warehouse.location).endswith("/rejected=true\n")
     run("reset", warehouse.location)
     assert warehouse.read(SONGPLAY).count() == 0
     assert len(run("unused", warehouse.location).splitlines()) == 7
@@ -63,7 +64,25 @@ def test_following_a_bucket_reads_each_file_once(run, warehouse, source, tmp_pat
     assert_same_rows(faults, [("log_data/2025/01/day.json", 3), ("log_data_retry/late.json", 1)])
 
 
+def test_following_skips_what_a_build_loaded_and_starts_over_after_a_reset(run, warehouse, source):
+    rows.write_files(Path(source), {"song_data/one.json": json.dumps(rows.song())})
+    run("build", warehouse.location, source)
+    rows.write_files(Path(source), {"log_data/_late.json": rows.event_line(rows.event(5))})
+    with crash_at_commit(STAGING_EVENTS.name), pytest.raises(Crash):
+        run("follow", warehouse.location, source)
+    run("follow", warehouse.location, source)
+    assert [warehouse.read(spec).count() for spec in (STAGING_EVENTS, SONGPLAY, TIME)] == [2, 2, 2]
+    assert len(run("compact", warehouse.location, "songplay").splitlines()) == 2
+    assert "|2    |" in run("sql", warehouse.location, "SELECT count(*) AS plays FROM songplay")
+
+    run("reset", warehouse.location)
+    run("follow", warehouse.location, source)
+    assert warehouse.read(STAGING_EVENTS).count() == 2
+
+
 def test_sources_can_be_inspected(run, source):
+    rows.write_files(Path(source), {"label/_empty.json": ""})
+    assert "label/_empty.json" in run("inspect", "sizes", source, "label")
     assert "label/A/B/one.json" in run("inspect", "sizes", source, "label")
     assert "corrupted on purpose" in run("inspect", "lines", source, "log_data/2025/01/day.json")
     assert "duration: double" in run("inspect", "records", source, "label")

@@ -17,6 +17,7 @@ PARTLY_STATED = {
     "songplay_fact": "songplay_rows",
     "songplay_incremental": "appended_plays",
     "staging_layout": "staging_keys",
+    "table_compaction": "compacted_rows",
 }
 
 

@@ -94,3 +94,8 @@ def platform_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_concurrent_listens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of tracks playing at once on each day, for capacity planning."""
     return traffic.peak_concurrency(Inputs(spark, data_dir).events)
+
+
+def service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a quarter or more of all requests failed with a 5xx status, and the users they hit."""
+    return traffic.outages(Inputs(spark, data_dir).events)

@@ -7,15 +7,19 @@ from tunehouse.events import distinct_events, is_listen, timed_events
 from tunehouse.functions.epoch import (
     DAY_MS,
     HOUR_MS,
+    MINUTE_MS,
     SECOND_MS,
     period_number,
     to_date,
     to_timestamp,
     weekday_from_sunday,
 )
-from tunehouse.functions.http import client_app, client_platform, is_error_status
+from tunehouse.functions.http import client_app, client_platform, is_error_status, is_server_error
 from tunehouse.functions.text import empty_to_null, to_double
+from tunehouse.operators.joins import skew_join
+from tunehouse.operators.numbering import number_rows
 from tunehouse.plays import weighted_plays
+from tunehouse.storage.scratch import materialize
 
 _DAY_SECONDS = DAY_MS // SECOND_MS
 
@@ -60,6 +64,38 @@ def platform_usage(events: DataFrame) -> DataFrame:
     return usage.withColumn("error_rate", F.expr("errors / events"))
 
 
+def outages(events: DataFrame, interval_ms: int = 15 * MINUTE_MS, failure_share: float = 0.25) -> DataFrame:
+    """One row per outage and user who had a request fail in it, with the figures of both.
+
+    A clock interval is bad if at least ``failure_share`` of its requests got a 5xx status, and an
+    outage is an unbroken run of bad intervals. Re-sent events count once, and the requests of
+    nobody in particular are those of the user ''.
+    """
+    requests = timed_events(distinct_events(events, "ts", "userid", "status"))
+    totals = [F.sum(name).alias(name) for name in ("requests", "failures")]
+    tallies = materialize(
+        requests.groupBy(
+            period_number("ms", interval_ms).alias("slot"), F.expr("coalesce(user_id, '') AS user_id")
+        ).agg(
+            F.count("*").alias("requests"), F.count_if(is_server_error("status")).alias("failures")
+        )
+    )
+    bad = tallies.groupBy("slot").agg(*totals).where(F.col("failures") / F.col("requests") >= failure_share)
+    # Consecutive intervals are equally far ahead of their place among the bad ones.
+    runs = number_rows(bad.select("slot"), "place", order=["slot"]).selectExpr("slot", "slot - place AS outage")
+    during = skew_join(tallies, runs, "slot")
+    overall = during.groupBy("outage").agg(
+        to_timestamp(F.min("slot") * interval_ms).alias("outage_start"),
+        to_timestamp((F.max("slot") + 1) * interval_ms).alias("outage_end"),
+        *totals,
+        (F.sum("failures") / F.sum("requests")).alias("failure_rate"),
+        F.count_distinct(F.when(F.col("failures") > 0, empty_to_null("user_id"))).alias("users_hit"),
+    )
+    hit = during.groupBy("outage", "user_id").agg(*totals).where("failures > 0")
+    users = hit.toDF("outage", "user_id", "user_requests", "user_failures")
+    return skew_join(overall, users, "outage").drop("outage")
+
+
 def peak_concurrency(events: DataFrame) -> DataFrame:
     """Per day: the most tracks playing in one second, the first such second, and the seconds played.
 

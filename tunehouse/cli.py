@@ -9,21 +9,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.catalog import all_queries
+from tunehouse.maintenance import compaction, removal, repairs
 from tunehouse.maintenance.incremental import catch_up_dimensions, catch_up_songplay, merge_delivery
-from tunehouse.plans import build, reports
+from tunehouse.plans import build, diff, reports, views
 from tunehouse.plans.export import export_csv
-from tunehouse.plans.staging import LoadFailed
+from tunehouse.plans.staging import LoadFailed, load_new_files
 from tunehouse.plans.star import PlaysRejected
 from tunehouse.quality.error_log import recent_errors
-from tunehouse.schema import ALL_TABLES, LOAD_ERRORS, SONGPLAY
+from tunehouse.schema import ALL_TABLES, LOAD_ERRORS, SONGPLAY, STAGING_EVENTS
 from tunehouse.session import start_session
 from tunehouse.sources import files
 from tunehouse.sources.delivery import Delivery
-from tunehouse.sources.inspection import list_sources
+from tunehouse.sources.inspection import take_inventory
 from tunehouse.sources.path_maps import EVENT_MAP, SONG_MAP, PathMap, read_jsonpaths_file
-from tunehouse.storage import CommitConflict, TableMissing, Warehouse
-from tunehouse.streaming.batches import run_to_end
-from tunehouse.streaming.ingest import stage_files
+from tunehouse.storage import CommitConflict, TableMissing, TableSpec, Warehouse
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -37,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tunehouse").setLevel(logging.INFO)
     try:
         args.job(start_session(f"tunehouse {args.command}"), args)
-    except (LoadFailed, PlaysRejected, TableMissing, CommitConflict) as failure:
+    except (LoadFailed, PlaysRejected, TableMissing, CommitConflict, FileNotFoundError) as failure:
         print(f"tunehouse {args.command}: {failure}", file=sys.stderr)
         return 1
     return 0
@@ -69,9 +68,10 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stage the event files that have appeared since this command last ran, and bring the star up to date."""
+    """Stage the event files that no load has taken yet, and bring the star up to date."""
     warehouse = Warehouse(spark, args.warehouse)
-    run_to_end(stage_files(args.source, warehouse, _path_map(spark, EVENT_MAP, args.event_prefix, args.event_paths)))
+    event_map = _path_map(spark, EVENT_MAP, args.event_prefix, args.event_paths)
+    load_new_files(warehouse, args.source, event_map, STAGING_EVENTS)
     catch_up_songplay(warehouse)
     catch_up_dimensions(warehouse)
 
@@ -87,6 +87,40 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         _deliver(name, rows, args)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer a SQL query that names the warehouse's tables."""
+    _deliver("answer", views.run_sql(Warehouse(spark, args.warehouse), args.text), args)
+
+
+def _diff(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show, key by key, how the star tables of another warehouse differ from this one's."""
+    _deliver("diff", diff.compare_warehouses(Warehouse(spark, args.warehouse), Warehouse(spark, args.other)), args)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage the quarantined lines that can be repaired, and bring the star up to date."""
+    warehouse = Warehouse(spark, args.warehouse)
+    _deliver("faults", repairs.replay_quarantine(warehouse), args)
+    catch_up_songplay(warehouse)
+    catch_up_dimensions(warehouse)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take wrongly loaded files back out, and print the paths that can be purged."""
+    print(*removal.withdraw_files(Warehouse(spark, args.warehouse), args.prefixes), sep="\n")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove users, and print the paths that must be purged to complete the erasure."""
+    print(*removal.erase_users(Warehouse(spark, args.warehouse), spark.read.parquet(args.requests)), sep="\n")
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of any stored table, and print the paths that can be purged."""
+    warehouse = Warehouse(spark, args.warehouse)
+    print(*compaction.compact(warehouse, warehouse.named(args.table).spec, args.target_mib << 20), sep="\n")
+
+
 def _errors(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the newest load errors."""
     log = Warehouse(spark, args.warehouse).read(LOAD_ERRORS)
@@ -105,16 +139,17 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders that no table names, which a retention job may clear while no load runs."""
-    for spec in ALL_TABLES:
-        for folder in Warehouse(spark, args.warehouse).table(spec).unused_folders():
-            print(folder)
+    """Print the paths that no table names, which a retention job may clear while no load runs."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for name in warehouse.folder_names():
+        for path in warehouse.table(TableSpec(name, {})).unused_paths():
+            print(path)
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Look at source files before a load: their sizes, their raw lines or their records."""
     if args.view == "sizes":
-        rows = list_sources(files.list_objects(spark, args.source, args.prefix), [args.prefix])
+        rows = take_inventory(spark, args.source, [args.prefix])
     elif args.view == "lines":
         rows = files.scan_lines(spark, args.source, args.prefix)
     else:
@@ -180,6 +215,15 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, warehouse, strict)
     command("report", _report, warehouse, result)
     command("unused", _unused, warehouse)
+    command("repair", _repair, warehouse, result)
+    command("sql", _sql, warehouse, result).add_argument("text", help="the query")
+    command("diff", _diff, warehouse, result).add_argument("other", help="the folder of the newer warehouse")
+    command("withdraw", _withdraw, warehouse).add_argument("prefixes", nargs="+", help="the starts of the files' keys")
+    command("erase", _erase, warehouse).add_argument("requests", help="a Parquet table with the column userid")
+
+    compact = command("compact", _compact, warehouse)
+    compact.add_argument("table")
+    compact.add_argument("--target-mib", type=int, default=compaction.TARGET_FILE_BYTES >> 20)
 
     errors = command("errors", _errors, warehouse)
     errors.add_argument("--rows", type=int, default=4)

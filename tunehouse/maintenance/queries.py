@@ -1,29 +1,39 @@
 """The maintenance jobs run on a data folder: store the earlier load, then merge the next delivery into it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunehouse.maintenance import daily_summary, dimensions, incremental, level_history
-from tunehouse.plans.build import rebuild_star
-from tunehouse.plans.staging import admit_feeds, store_staging
-from tunehouse.schema import STAGING_EVENTS
+from tunehouse.maintenance import compaction, daily_summary, dimensions, incremental, level_history, removal, repairs
+from tunehouse.operators.joins import union_all
+from tunehouse.operators.numbering import number_rows
+from tunehouse.plans.build import build_warehouse, rebuild_star
+from tunehouse.plans.layout import verify_table
+from tunehouse.plans.reports import changes_since, summarize_tables
+from tunehouse.plans.staging import admit_feeds, load_staging, store_staging
+from tunehouse.plans.star import songplay_rows
+from tunehouse.schema import SONGPLAY, SONGPLAY_REJECTS, STAGING_EVENTS, STAGING_SONGS, STAGING_TABLES, WAREHOUSE_TABLES
+from tunehouse.session import run_together
 from tunehouse.sources.delivery import Delivery
-from tunehouse.sources.inputs import Inputs
-from tunehouse.storage import Warehouse
+from tunehouse.sources.inputs import ERASURE_REQUESTS, LOAD_ERROR_LOG, Inputs
+from tunehouse.storage import Table, TableSpec, Warehouse
+
+_APPENDS = 8
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per user after the delivery, and what the delivery did to it."""
     warehouse = Warehouse.fresh(spark)
     dimensions.upsert_users(warehouse, Inputs(spark, data_dir).events)
-    return dimensions.upsert_users(warehouse, Delivery.from_tables(spark, data_dir).events.rows())
+    return dimensions.upsert_users(warehouse, *admit_feeds(warehouse, Delivery.from_tables(spark, data_dir).events))
 
 
 def song_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per song id after the delivery, and what the delivery did to it."""
     warehouse = Warehouse.fresh(spark)
     dimensions.upsert_songs(warehouse, Inputs(spark, data_dir).songs)
-    return dimensions.upsert_songs(warehouse, Delivery.from_tables(spark, data_dir).songs.rows())
+    return dimensions.upsert_songs(warehouse, *admit_feeds(warehouse, Delivery.from_tables(spark, data_dir).songs))
 
 
 def artist_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +46,8 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's subscription levels with validity periods, corrected by the delivery's late events."""
     warehouse = Warehouse.fresh(spark)
     level_history.merge_level_history(warehouse, Inputs(spark, data_dir).events)
-    return level_history.merge_level_history(warehouse, Delivery.from_tables(spark, data_dir).events.rows())
+    (delivered,) = admit_feeds(warehouse, Delivery.from_tables(spark, data_dir).events)
+    return level_history.merge_level_history(warehouse, delivered)
 
 
 def events_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +76,67 @@ def warehouse_merge_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily summary after the delivery, showing which days had to be rewritten."""
-    warehouse, staged = Warehouse.fresh(spark), Inputs(spark, data_dir).events
-    daily_summary.build_daily_summary(warehouse, staged)
-    days = daily_summary.refresh_daily_summary(warehouse, staged, Delivery.from_tables(spark, data_dir).events.rows())
+    warehouse = Warehouse.fresh(spark)
+    daily_summary.build_daily_summary(warehouse, warehouse.publish(STAGING_EVENTS, Inputs(spark, data_dir).events))
+    (delivered,) = admit_feeds(warehouse, Delivery.from_tables(spark, data_dir).events)
+    days = daily_summary.refresh_daily_summary(warehouse, delivered)
     return warehouse.read(daily_summary.DAILY_SUMMARY).withColumn("refreshed", F.col("event_date").isin(days))
+
+
+def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store staging and the plays through eight appends each, merge their small files, and verify rows and files."""
+    warehouse, (events, songs) = Warehouse.fresh(spark), Inputs(spark, data_dir).staged
+
+    def store_and_compact(spec: TableSpec, rows: DataFrame) -> tuple[Table, DataFrame]:
+        before, number = warehouse.ensure(spec), spec.identity or "_number"
+        numbered = number_rows(rows, number)
+        parts = [numbered.where(F.col(number) % _APPENDS == part).drop("_number") for part in range(_APPENDS)]
+        for draft in run_together(spark, [partial(before.write, part) for part in parts]):
+            before.append(draft)
+        compaction.compact(warehouse, spec)
+        after = warehouse.table(spec)
+        counts = {
+            "surplus_files": sum(len(files) - 1 for files in compaction.small_files(after)),
+            "files_before": len(before.files()),
+            "files_after": len(after.files()),
+        }
+        figures = [f"{count}L AS {name}" for name, count in counts.items()]
+        return before, verify_table(after).selectExpr("table_name", "unsorted_files", *figures)
+
+    contents = ((STAGING_EVENTS, events), (STAGING_SONGS, songs), (SONGPLAY, songplay_rows(events, songs)))
+    tables, files = zip(*run_together(spark, [partial(store_and_compact, *content) for content in contents]))
+    changes = changes_since(warehouse, tables).withColumn("changed_rows", F.expr("lost + gained"))
+    return changes.drop("lost", "gained").join(union_all(files), "table_name")
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the users who asked for it from a stored warehouse, and show that no other row changed."""
+    warehouse, inputs = Warehouse.fresh(spark), Inputs(spark, data_dir)
+    store_staging(warehouse, *inputs.staged)
+    warehouse.publish(LOAD_ERROR_LOG, inputs.read(LOAD_ERROR_LOG))
+    rebuild_star(warehouse)
+    before = list(map(warehouse.table, (*WAREHOUSE_TABLES, SONGPLAY_REJECTS, LOAD_ERROR_LOG)))
+    removal.erase_users(warehouse, inputs.read(ERASURE_REQUESTS))
+    return changes_since(warehouse, before).drop("null_cells", "lost").withColumnRenamed("gained", "altered_rows")
+
+
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from the delivery, withdraw the retry and old files that its prefixes took in, and show what remains."""
+    warehouse = Warehouse.fresh(spark)
+    build_warehouse(warehouse, Delivery.from_tables(spark, data_dir))
+    before = list(map(warehouse.table, WAREHOUSE_TABLES))
+    removal.withdraw_files(warehouse, ["log_data_retry/", "song_data_old/"])
+    figures = changes_since(warehouse, before).drop("null_cells").join(summarize_tables(warehouse), "table_name")
+    return figures.selectExpr(
+        "table_name", "rows_before", "rows_after", "null_cells", "distinct_keys", "gained AS altered_rows"
+    )
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivery, then repair and add the rejected lines that allow it, and show what became of every fault."""
+    warehouse, delivery = Warehouse.fresh(spark), Delivery.from_tables(spark, data_dir)
+    for feed in (delivery.events, delivery.songs):
+        load_staging(warehouse, feed, max_errors=None)
+    outcomes = repairs.replay_quarantine(warehouse)
+    sizes = [F.when(F.col("target_table") == spec.name, warehouse.read(spec).count()) for spec in STAGING_TABLES]
+    return outcomes.withColumn("table_rows", F.coalesce(*sizes).cast("bigint"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunehouse.session import tasks_for
-from tunehouse.storage import TableSpec
+from tunehouse.storage import Table, TableSpec
 
 ROWS_PER_FILE = 4_000_000
 
@@ -24,7 +24,16 @@ def write_distributed(rows: DataFrame, spec: TableSpec, folder: str, rows_per_fi
 
 def verify_layout(stored: DataFrame, spec: TableSpec) -> DataFrame:
     """One row measured on a Parquet scan: its keys, those found in several files, and unsorted files."""
-    placed = stored.selectExpr(f"`{spec.sort_key}` AS key", "_metadata.file_name AS file", "_metadata.row_index AS row")
+    return _measure(stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row"), spec)
+
+
+def verify_table(table: Table) -> DataFrame:
+    """:func:`verify_layout` for the committed files of a table."""
+    return _measure(table.read_placed(), table.spec)
+
+
+def _measure(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    placed = rows.selectExpr(f"`{spec.sort_key}` AS key", "_file AS file", "_row AS row")
     spans = placed.groupBy("file", "key").agg(
         F.count("*").alias("rows"), F.min("row").alias("first_row"), F.max("row").alias("last_row")
     )

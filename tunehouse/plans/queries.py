@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunehouse.operators.joins import union_all
+from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.operators.numbering import number_rows
-from tunehouse.plans import build, export, layout, reports, staging, star, wide_table
+from tunehouse.plans import build, diff, export, layout, reports, staging, star, views, wide_table
 from tunehouse.plays import play_counts
 from tunehouse.schema import (
     ARTIST,
@@ -26,7 +26,7 @@ from tunehouse.session import run_together
 from tunehouse.sources.delivery import Delivery, Feed
 from tunehouse.sources.inputs import Inputs
 from tunehouse.storage import TableSpec, Warehouse
-from tunehouse.storage.scratch import fresh_location, materialize
+from tunehouse.storage.scratch import fresh_location
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +141,9 @@ def artist_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored time table, with the calendar parts of every play's start."""
-    # Stored first, or sampling them for the sort would run the match a second time.
-    starts = materialize(star.songplay_rows(*Inputs(spark, data_dir).staged).select("start_time"))
-    return Warehouse.fresh(spark).publish(TIME, star.time_rows(starts))
+    time = Warehouse.fresh(spark).table(TIME)
+    time.replace(star.write_time(time, star.songplay_rows(*Inputs(spark, data_dir).staged)))
+    return time.read()
 
 
 def times_played(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +198,26 @@ def staging_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(run_together(spark, [partial(store_and_verify, spec) for spec in STAGING_TABLES]))
 
 
+def warehouse_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An overview per artist, asked as SQL text of a warehouse that also holds replaced and uncommitted files."""
+    warehouse = _staged_warehouse(spark, data_dir)
+    for _ in range(2):
+        build.rebuild_star(warehouse)
+    warehouse.table(SONGPLAY).write(warehouse.read(SONGPLAY))
+    return views.run_sql(warehouse, views.ARTIST_OVERVIEW)
+
+
+def warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What would change in the star tables, key by key, if the delivery's events were added and its songs corrected."""
+    old, new = _staged_warehouse(spark, data_dir), Warehouse.fresh(spark)
+    (events, songs), delivery = Inputs(spark, data_dir).staged, Delivery.from_tables(spark, data_dir)
+    new_events, new_songs = staging.admit_feeds(new, delivery.events, delivery.songs)
+    uncorrected = skew_join(songs, new_songs.select("song_id").distinct(), "song_id", "anti")
+    staging.store_staging(new, union_all([events, new_events]), union_all([uncorrected, new_songs]))
+    run_together(spark, [partial(build.rebuild_star, warehouse) for warehouse in (old, new)])
+    return diff.compare_warehouses(old, new)
+
+
 def _staged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.fresh(spark)
     staging.store_staging(warehouse, *Inputs(spark, data_dir).staged)

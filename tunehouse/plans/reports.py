@@ -96,8 +96,7 @@ def summarize_tables(warehouse: Warehouse, specs: Iterable[TableSpec] = WAREHOUS
 
     def tallies(spec: TableSpec) -> DataFrame:
         key = "song_id" if spec is STAGING_SONGS else spec.sort_key
-        nulls = " + ".join(f"int(`{name}` IS NULL)" for name in spec.columns)
-        rows = warehouse.read(spec).selectExpr(f"string(`{key}`) AS key", "1 AS rows", f"{nulls} AS nulls")
+        rows = warehouse.read(spec).selectExpr(f"string(`{key}`) AS key", "1 AS rows", f"{_nulls(spec)} AS nulls")
         # A tally of nothing gives an empty table its row.
         nothing = warehouse.spark.sql("SELECT string(NULL) AS key, 0 AS rows, 0 AS nulls")
         return rows.unionByName(nothing).withColumn("table_name", F.lit(spec.name))
@@ -131,7 +130,7 @@ def growth_since(table: Table, version: int) -> DataFrame:
     """One row: the table's rows at an earlier version and now, and how many differ apart from their ids."""
     before, added = table.split_at(version)
     rows = before.withColumn("_is_old", F.lit(True)).unionByName(added.withColumn("_is_old", F.lit(False)))
-    content = fingerprint([name for name in table.spec.columns if name != table.spec.identity])
+    content = fingerprint(table.spec.content)
     copies = rows.groupBy(content).agg(F.count_if("_is_old").alias("_old"), F.count("*").alias("_all"))
     return copies.selectExpr(
         f"'{table.spec.name}' AS table_name",
@@ -139,3 +138,41 @@ def growth_since(table: Table, version: int) -> DataFrame:
         "coalesce(sum(_all), 0) AS rows_after",
         "count(*) AS distinct_rows",
     )
+
+
+def changes_since(warehouse: Warehouse, earlier: Iterable[Table]) -> DataFrame:
+    """Per table that was opened before some job: its rows then and now, and the rows ``lost`` and ``gained``.
+
+    ``distinct_rows``, which disregards ids, and ``null_cells`` describe the table as it is now.
+    """
+
+    def marks(table: Table, is_current: bool) -> DataFrame:
+        spec = table.spec
+        return table.read().select(
+            F.lit(spec.name).alias("table_name"),
+            fingerprint(spec.content).alias("content"),
+            F.expr(spec.identity or "0L").alias("id"),
+            F.lit(is_current).alias("is_current"),
+            F.expr(_nulls(spec) if is_current else "0").alias("nulls"),
+        )
+
+    def both(table: Table) -> DataFrame:
+        # A mark of nothing gives an empty table its row.
+        nothing = warehouse.spark.sql(f"SELECT '{table.spec.name}' AS table_name, 0 AS nulls")
+        return union_all([marks(table, False), marks(warehouse.table(table.spec), True), nothing])
+
+    counts = ("count_if(NOT is_current) AS before", "count_if(is_current) AS after", "sum(nulls) AS nulls")
+    figures = (
+        "sum(before) AS rows_before",
+        "sum(after) AS rows_after",
+        "count(DISTINCT IF(after > 0, content, NULL)) AS distinct_rows",
+        "sum(nulls) AS null_cells",
+        "sum(greatest(before - after, 0)) AS lost",
+        "sum(greatest(after - before, 0)) AS gained",
+    )
+    rows = union_all(map(both, earlier)).groupBy("table_name", "content", "id").agg(*map(F.expr, counts))
+    return rows.groupBy("table_name").agg(*map(F.expr, figures))
+
+
+def _nulls(spec: TableSpec) -> str:
+    return " + ".join(f"int(`{name}` IS NULL)" for name in spec.columns)
