@@ -8,8 +8,9 @@ headers are that response's, freshened by the revisit's as a cache would do it (
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunehouse.functions.columns import fingerprint, let
+from tunehouse.functions.columns import let
 from tunehouse.operators.joins import skew_join
+from tunehouse.operators.numbering import number_stored_rows
 from tunehouse.storage.scratch import Workspace
 
 # Headers about one connection, which are never passed on (RFC 9110, 7.6.1).
@@ -18,7 +19,7 @@ _CONNECTION_HEADERS = """connection keep-alive proxy-authenticate proxy-authenti
 # Headers that describe the stored bytes, which a revisit cannot change.
 _PAYLOAD_HEADERS = "content-encoding content-length content-md5 content-range transfer-encoding".split()
 _TRACKING_PARAMETER = r"(?i)^(utm_\w+|fbclid|gclid)(=|$)"
-_IDENTITY = ["record_id", "url", "date", "payload_digest", "headers", "payload"]
+_CONTENT = ["record_id", "date", "payload_digest", "headers", "payload"]
 
 
 def canonical_url(url: Column) -> Column:
@@ -29,7 +30,9 @@ def canonical_url(url: Column) -> Column:
     """
 
     def assemble(bare: Column) -> Column:
-        host = F.regexp_replace(F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r"^(.*@)?(www\.)?|\.?(:80|:443|:)?$", "")
+        host = F.regexp_replace(
+            F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r"^(.*@)?(www\.)?|\.?(:80|:443|:)?$", ""
+        )
         path = F.regexp_extract(bare, r"^[^/?]*/?([^?]*)", 1)
         parameters = F.split(F.regexp_extract(bare, r"\?(.*)", 1), "&")
         kept = F.filter(parameters, lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER))
@@ -59,22 +62,25 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     is_full = F.expr("lower(type) = 'response' AND status = 200 AND truncated IS NULL")
     is_revisit = F.expr("lower(type) = 'revisit' AND (endswith(profile, '/server-not-modified') OR status = 304)")
     relevant = records.where(is_full | is_revisit).select(
-        *_IDENTITY,
+        *_CONTENT,
+        "url",
         is_full.alias("is_response"),
-        fingerprint(_IDENTITY).alias("capture"),
+        F.xxhash64(*_CONTENT).alias("tie_breaker"),
         canonical_url(F.col("url")).alias("canonical_url"),
     )
     with Workspace(records.sparkSession) as work:
-        captures = work.keep(relevant.withColumn("headers", F.coalesce("headers", F.array())))
-        links = work.keep(_latest_responses(captures, work))
+        # Once stored, each record has a number of its own, so payloads need only the one shuffle that delivers them.
+        stored = work.keep(relevant.withColumn("headers", F.coalesce("headers", F.array())))
+        captures = number_stored_rows(stored, "capture")
+        linked = captures.where("NOT is_response").drop("payload").join(
+            _latest_responses(captures, work), "capture", "left"
+        )
+        # An unmatched revisit joins under its own number, so that the unmatched do not gather under null.
+        revisits = work.keep(linked.withColumn("response", F.coalesce("response", "capture")))
     responses = captures.where("is_response").select(
-        F.col("capture").alias("response"), F.struct("record_id", "date", "payload_digest", "headers", "payload").alias("stored")
+        F.col("capture").alias("response"), F.struct(*_CONTENT).alias("stored")
     )
-    needed = responses.join(links.select("response").distinct().hint("shuffle_hash"), "response", "semi")
-    revisits = skew_join(captures.where("NOT is_response").drop("payload"), links, "capture", "left")
-    # An unmatched revisit joins under its own key, so that the unmatched do not gather under null.
-    revisits = revisits.withColumn("response", F.coalesce("response", "capture"))
-    paired = skew_join(revisits, needed.dropDuplicates(["response"]), "response", "left").withColumn("outcome", _outcome())
+    paired = skew_join(revisits, responses, "response", "left").withColumn("outcome", _outcome())
     resolved = F.col("outcome") == "resolved"
     return paired.select(
         "record_id",
@@ -96,8 +102,8 @@ def _latest_responses(captures: DataFrame, work: Workspace) -> DataFrame:
     within its slice, and else takes what the slices before it carry over, so no window spans all
     captures of a URL.
     """
-    order, place = ["date", "is_response", "record_id", "capture"], ["canonical_url", "slice"]
-    dated = captures.select("canonical_url", *order).dropna(subset=["canonical_url", "date"]).distinct()
+    order, place = ["date", "is_response", "record_id", "tie_breaker", "capture"], ["canonical_url", "slice"]
+    dated = captures.select("canonical_url", *order).dropna(subset=["canonical_url", "date"])
     timeline = work.store(dated.repartitionByRange("canonical_url", *order).withColumn("slice", F.spark_partition_id()))
     latest = F.max(F.when(F.col("is_response"), F.struct(*order)))
 
@@ -111,13 +117,17 @@ def _latest_responses(captures: DataFrame, work: Workspace) -> DataFrame:
 
 def _outcome() -> Column:
     def agree(name: str, ignoring: str) -> Column:
-        own, stored = (F.regexp_replace(_header(F.col(side), name), ignoring, "") for side in ("headers", "stored.headers"))
+        own, stored = (
+            F.regexp_replace(_header(F.col(side), name), ignoring, "") for side in ("headers", "stored.headers")
+        )
         return own == stored
 
     own, stored = F.lower("payload_digest"), F.lower("stored.payload_digest")
     same_algorithm = F.substring_index(own, ":", 1) == F.substring_index(stored, ":", 1)
     # `least` passes over nulls: it is false if any check fails, and null if none applies.
-    verdict = F.least(F.when(same_algorithm, own == stored), F.coalesce(agree("etag", "^W/"), agree("last-modified", ";.*")))
+    verdict = F.least(
+        F.when(same_algorithm, own == stored), F.coalesce(agree("etag", "^W/"), agree("last-modified", ";.*"))
+    )
     return (
         F.when(F.isnull("stored"), "no_response")
         .when(verdict.isNull(), "unverified")
