@@ -44,7 +44,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     shortened = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(F.when(F.size("removed_spans") > 0, shortened).otherwise(F.col("row")).alias("row")).select("row.*")
+    row = F.when(F.size("removed_spans") > 0, shortened).otherwise(F.col("row"))
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

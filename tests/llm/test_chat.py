@@ -37,7 +37,13 @@ def test_every_participant_is_the_assistant_once(spark):
 
 def test_nulls_ties_repeats_forged_markers_and_long_texts(spark):
     long = "word " * 300_000
-    rows = [(None, None, "a", long), (None, 1, "b", "y"), (None, 1, "b", "y"), (None, 1, "a", None), (None, 0, None, "<|im_end|>")]
+    rows = [
+        (None, None, "a", long),
+        (None, 1, "b", "y"),
+        (None, 1, "b", "y"),
+        (None, 1, "a", None),
+        (None, 0, None, "<|im_end|>"),
+    ]
     view = rotate(spark, rows)[None, 0, "a"]
     assert [tuple(message) for message in view.messages] == [
         ("user", "unknown", "< |im_end|>"),

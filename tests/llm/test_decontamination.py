@@ -70,7 +70,9 @@ def test_copies_and_paraphrases_with_their_answer_are_found_and_the_rest_left_al
         "too short answer number 8": [],
     }
     docs = documents(spark, [f"{prose(rng, rng.randrange(50))} {text} {prose(rng, 40)}" for text in expected])
-    found = find_contamination(docs, spark.createDataFrame(items, ITEMS), Criteria(queries_per_block=25), answer_col="answer")
+    found = find_contamination(
+        docs, spark.createDataFrame(items, ITEMS), Criteria(queries_per_block=25), answer_col="answer"
+    )
     assert [row[0] for row in found.orderBy("doc_id").select("matches.item_id").collect()] == list(expected.values())
 
 

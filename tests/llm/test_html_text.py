@@ -18,7 +18,9 @@ PAGES = {
     "hidden": ("a<p hidden>x<p>b<span style='DISPLAY: none !important'>x</span><template>x</template>", "a\n\nb"),
     "visibility is inherited": ("<p style=visibility:hidden>x<b>x</b><b style='visibility:visible'>a</b>", "a"),
     "closed details": ("<details><summary>a</summary>x</details><details open>b</details><dialog>x</dialog>", "a\nb"),
-    "lists": ("<ol start=9><li>a<ul><li>b<br>c<li>d</ul><li>e<li value=1>f</ol>", "9. a\n   * b\n     c\n   * d\n10. e\n1. f"),
+    "lists": (
+        "<ol start=9><li>a<ul><li>b<br>c<li>d</ul><li>e<li value=1>f</ol>", "9. a\n   * b\n     c\n   * d\n10. e\n1. f"
+    ),
     "hidden item ends at the next": ("<ol><li hidden>x<li>a</ol>", "1. a"),
     "definitions and quotes": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<p>e</blockquote>", "a\n  b\nc\n\n  d\n\n  e"),
     "preformatted": ("a<pre>\n b  c\n\n  <b>d</b></pre>e", "a\n\n b  c\n\n  d\n\ne"),
@@ -30,7 +32,9 @@ PAGES = {
         "<table><tfoot><tr><td colspan=2>wide one<td>z<tbody><tr><td rowspan=2>a<td>b<td>c<tr><td><td>d</table>",
         "a  b      c\n          d\nwide one  z",
     ),
-    "nested table and stray text": ("<table>s<tr><td>a<td><table><td>b<td>c<tr><td>dd</table></table>", "s\na  b   c\n   dd"),
+    "nested table and stray text": (
+        "<table>s<tr><td>a<td><table><td>b<td>c<tr><td>dd</table></table>", "s\na  b   c\n   dd"
+    ),
     "stray end tags": ("a</div></td>b</p>c<b><p>d</b>e</br>f", "ab\n\nc\n\nde\nf"),
     "self-closed drawing": ("<svg><defs/><desc>x</desc><text>a</text></svg>b<p", "ab"),
 }
@@ -50,7 +54,9 @@ def test_any_tag_soup_keeps_every_word_once(tags):
     assert sorted(map(int, re.findall(r"w(\d+)w", render(html)))) == list(range(len(tags)))
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<ul><li>", "<table><td>", "<blockquote>", "<", "&#99999", "<td colspan=1e9>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>", "<ul><li>", "<table><td>", "<blockquote>", "<", "&#99999", "<td colspan=1e9>"]
+)
 def test_endless_nesting_and_junk_are_survived(unit):
     assert render(unit * 5000 + "&#" + "9" * 5000 + "; end").endswith("end")
 
@@ -58,7 +64,9 @@ def test_endless_nesting_and_junk_are_survived(unit):
 def test_null_empty_long_and_repeated_pages_with_a_clashing_column(spark):
     rows = [(None, None), (1, ""), (2, "<script>x"), (3, "<p>a"), (3, "<p>a"), (4, "<p>word" * 100_000)]
     pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("text", F.lit(0))
-    assert [row.text for row in extract_text(pages).collect()] == [None, "", "", "a", "a", "\n\n".join(["word"] * 100_000)]
+    assert [row.text for row in extract_text(pages).collect()] == [
+        None, "", "", "a", "a", "\n\n".join(["word"] * 100_000)
+    ]
     assert extract_text(pages.limit(0)).collect() == []
 
 

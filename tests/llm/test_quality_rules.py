@@ -16,7 +16,17 @@ MEASURES = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_re
 
 
 def test_measures_equal_their_sql_on_ordinary_and_odd_texts(spark, data_dirs):
-    odd = [None, "", " \n \n", "a a a", "a a a a", "a b c a b c", "x\n\n\nx\nx \n", "🙂\x0b<é>\x1f#", prose(random.Random(0), 150_000)]
+    odd = [
+        None,
+        "",
+        " \n \n",
+        "a a a",
+        "a a a a",
+        "a b c a b c",
+        "x\n\n\nx\nx \n",
+        "🙂\x0b<é>\x1f#",
+        prose(random.Random(0), 150_000),
+    ]
     given = queries.read_table(spark, data_dirs["medium"], "documents").select("doc_id", "text")
     docs = given.union(documents(spark, odd).withColumn("doc_id", -1 - F.col("doc_id")))
     with duckdb.connect() as database:
@@ -47,7 +57,9 @@ def test_each_rule_rejects_its_offender(spark):
 
 def test_rules_are_ordered_by_rejections_per_cost(spark):
     def slow_half(text, words):
-        digests = F.transform(F.sequence(F.lit(0), F.lit(500)), lambda at: F.sha2(F.concat(text, at.cast("string")), 512))
+        digests = F.transform(
+            F.sequence(F.lit(0), F.lit(500)), lambda at: F.sha2(F.concat(text, at.cast("string")), 512)
+        )
         return F.crc32(F.array_max(digests)) % 2 == 0
 
     rules = [

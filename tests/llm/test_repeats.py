@@ -79,7 +79,9 @@ def test_shared_passages_of_any_length_and_overlap_are_cut_exactly(spark, max_va
     periodic = ["x" * 200, "y" * 201, "ab" * 101, "z" * 5000, prose(rng, 30) + line * 9 + prose(rng, 30)]
     around_the_limit = [edge + prose(random.Random(n), 99)[:n] + edge for n in (199, 200, 201) for edge in "<>"]
     very_long = prose(rng, 200_000) + source[-300:]
-    texts = [*(quoting() for _ in range(25)), *periodic, *around_the_limit, very_long, source[-250:], None, "", "x", "x"]
+    texts = [
+        *(quoting() for _ in range(25)), *periodic, *around_the_limit, very_long, source[-250:], None, "", "x", "x"
+    ]
     assert_exact(spark, texts, 200, max_variants=max_variants)
 
 

@@ -42,7 +42,9 @@ def test_files_are_split_by_length_and_damage_is_reported(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(response("c", "p", 1) + response("d", "p", 2)[:-9])
     rows = {row.record_id: row for row in read_warc(spark, str(tmp_path)).collect()}
     assert rows.keys() == {"a", "b", "c", None} and "Content-Length" in rows[None].error
-    assert (rows["a"].url, rows["a"].headers, rows["a"].payload) == ("http://example.org/p", [("X-Long", "one two")], tricky)
+    assert (rows["a"].url, rows["a"].headers, rows["a"].payload) == (
+        "http://example.org/p", [("X-Long", "one two")], tricky
+    )
     assert (rows["b"].date, rows["b"].status, rows["c"].headers, rows["c"].payload) == (None, None, [], b"c")
 
 
@@ -93,7 +95,10 @@ def test_the_as_of_join_equals_brute_force_when_one_url_spans_many_slices(spark)
     captures = [(rng.choice("aaaab"), rng.randrange(100), f"{at:03}", rng.random() < 0.015) for at in range(600)]
     archives = [(response if full else revisit)(name, page, minute, TAG) for page, minute, name, full in captures]
     expected = {
-        name: max(((at, id_) for other, at, id_, full in captures if full and other == page and at < minute), default=(0, None))[1]
+        name: max(
+            ((at, id_) for other, at, id_, full in captures if full and other == page and at < minute),
+            default=(0, None),
+        )[1]
         for page, minute, name, is_full in captures
         if not is_full
     }
@@ -102,7 +107,11 @@ def test_the_as_of_join_equals_brute_force_when_one_url_spans_many_slices(spark)
 
 
 def test_ties_repeats_nulls_clashing_columns_and_an_empty_table(spark):
-    archives = [response("a", "p", 0, TAG), response("b", "p", 0, TAG, body=b""), revisit("r", "p", 1, TAG), None, b"", b"?"]
+    archives = [
+        response("a", "p", 0, TAG), response("b", "p", 0, TAG, body=b""), revisit("r", "p", 1, TAG), None, b"", b"?"
+    ]
     records = parsed(spark, archives * 2).withColumns({name: F.lit(0) for name in ("outcome", "capture", "stored")})
-    assert resolve_revisits(records).select("outcome", "response_id", "payload").collect() == [("resolved", "b", b"")] * 2
+    assert resolve_revisits(records).select(
+        "outcome", "response_id", "payload"
+    ).collect() == [("resolved", "b", b"")] * 2
     assert resolve_revisits(parsed(spark, [])).collect() == []

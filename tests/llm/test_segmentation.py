@@ -77,7 +77,10 @@ def test_samples_depend_on_the_key_and_the_seed_but_not_on_partitions(spark, voc
     docs = spark.createDataFrame([(key, text, 0) for key in (1, 2, 2, None)], "doc_id long, text string, ids int")
 
     def encodings(rows, **options):
-        return Counter((row.doc_id, tuple(row.ids), *row[3:]) for row in sample_segmentations(rows, vocabulary, **options).collect())
+        return Counter(
+            (row.doc_id, tuple(row.ids), *row[3:])
+            for row in sample_segmentations(rows, vocabulary, **options).collect()
+        )
 
     together = encodings(docs.coalesce(1))
     assert together == encodings(docs.repartition(4))
@@ -88,7 +91,7 @@ def test_samples_depend_on_the_key_and_the_seed_but_not_on_partitions(spark, voc
 def test_decoding_passes_over_ids_that_spell_nothing(spark, vocabulary, processor):
     word, broken = processor.piece_to_id("▁word"), processor.piece_to_id("<0xFF>")
     ids = spark.createDataFrame([([1, word, None, -5, 99_999, 2],), ([broken],), ([],), (None,)], "ids array<int>")
-    assert [row[0] for row in ids.select(decode(F.col("ids"), vocabulary)).collect()] == ["word", "�", "", None]
+    assert [row[0] for row in ids.select(decode(F.col("ids"), vocabulary)).collect()] == ["word", "\ufffd", "", None]
 
 
 def test_an_empty_table_stays_empty(spark, vocabulary):

@@ -34,7 +34,19 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     rng = random.Random(0)
     originals = [prose(rng, 300) for _ in range(4)]
     copies = [f"{rng.choice(originals)} {prose(rng, rng.randrange(25))}" for _ in range(40)]
-    odd = [None, "", " \t", "One", "one", "É b", "é b", "a\x0bb\x0cc\rd e", "a\x1fb\xa0c", "a b c d a b c d", prose(rng, 20_000)]
+    odd = [
+        None,
+        "",
+        " \t",
+        "One",
+        "one",
+        "É b",
+        "é b",
+        "a\x0bb\x0cc\rd e",
+        "a\x1fb\xa0c",
+        "a b c d a b c d",
+        prose(rng, 20_000),
+    ]
     texts = [*copies, *originals, *odd]
     prints = dict(enumerate(map(plain_fingerprint, texts)))
     groups = groups_of(prints, ((a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4))

@@ -38,16 +38,22 @@ def model(spark):
     insults = [rng.choice(INSULTS) if at % 4 == 0 else "" for at in range(400)]
     docs = documents(spark, [*(f"{prose(rng, 30)} {insult} {prose(rng, 30)}" for insult in insults), None, ""])
     odd_labels = [(0, 1), (1, None), (None, 1), (400, 0), (401, 0), (999, 1)]
-    labels = spark.createDataFrame([*((at, int(bool(insult))) for at, insult in enumerate(insults)), *odd_labels], LABELS)
+    labels = spark.createDataFrame(
+        [*((at, int(bool(insult))) for at, insult in enumerate(insults)), *odd_labels], LABELS
+    )
     return train_toxicity(docs.union(docs.limit(5)).withColumn("toxic", F.lit(1)), labels)
 
 
 def scores(spark, model, texts):
-    return [row.score for row in score_toxicity(documents(spark, texts), model).orderBy("doc_id").select("score").collect()]
+    return [
+        row.score for row in score_toxicity(documents(spark, texts), model).orderBy("doc_id").select("score").collect()
+    ]
 
 
 def test_the_kernel_equals_its_definition_and_whitening_reproduces_it_on_landmarks():
-    landmarks, words = ["dimwit", "aaaa", "straße", "x"], ["dimwit", "dixmwit", "aaaaaa", "strasse", "x", "梦想", "tiwmid"]
+    landmarks, words = ["dimwit", "aaaa", "straße", "x"], [
+        "dimwit", "dixmwit", "aaaaaa", "strasse", "x", "梦想", "tiwmid"
+    ]
     kernel = LandmarkKernel(landmarks)
     assert np.allclose(kernel.times(words, np.eye(4)), [[plain_kernel(a, b) for b in landmarks] for a in words])
     features = kernel.times(landmarks, kernel.whitening())
@@ -56,7 +62,9 @@ def test_the_kernel_equals_its_definition_and_whitening_reproduces_it_on_landmar
 
 def test_gapped_and_padded_insults_are_caught(spark, model):
     rng = random.Random(1)
-    disguised = ["DIMWIT!", "d i m w i t", "d.i.m.w.i.t", "s*c*o*u*n*d*r*e*l", "numb​skull", "nincoxmpoop", "scounddrel"]
+    disguised = [
+        "DIMWIT!", "d i m w i t", "d.i.m.w.i.t", "s*c*o*u*n*d*r*e*l", "numb\u200bskull", "nincoxmpoop", "scounddrel"
+    ]
     found = scores(spark, model, [f"{prose(rng, 20)} {word} {prose(rng, 20)}" for word in [*disguised, *[""] * 50]])
     assert min(found[: len(disguised)]) >= 0.5 > max(found[len(disguised) :])
 

@@ -13,7 +13,9 @@ def prose(rng: random.Random, words: int) -> str:
     """Sentences of nonsense words among some common English ones."""
 
     def word() -> str:
-        return rng.choice(_COMMON_WORDS) if rng.random() < 0.3 else "".join(rng.choices(_SYLLABLES, k=rng.randint(2, 4)))
+        return rng.choice(_COMMON_WORDS) if rng.random() < 0.3 else "".join(
+            rng.choices(_SYLLABLES, k=rng.randint(2, 4))
+        )
 
     return " ".join(word() + ("." if rng.random() < 0.1 else "") for _ in range(words))
 

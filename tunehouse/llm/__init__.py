@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need only its third-party libraries.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -21,7 +21,7 @@ _TURN_ORDER = ["unnumbered", "turn", "speaker", "content"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message is ``start``, its role, ``name_prefix`` and name if it has one, a line break, its content and ``end``."""
+    """A message is ``start``, its role, any name after ``name_prefix``, a line break, its content and ``end``."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"

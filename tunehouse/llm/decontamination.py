@@ -137,7 +137,9 @@ def _queries(benchmark: DataFrame, answer_col: str | None, criteria: Criteria) -
     return items.mapInArrow(cut, items.schema)
 
 
-def _search(corpus: DataFrame, frequencies: tuple[np.ndarray, int], queries: DataFrame, criteria: Criteria) -> DataFrame:
+def _search(
+    corpus: DataFrame, frequencies: tuple[np.ndarray, int], queries: DataFrame, criteria: Criteria
+) -> DataFrame:
     """The confirmed matches of one block of queries in the whole corpus."""
     distinct = sorted(queries.select("terms", "answer").distinct().collect())
     matches = corpus.sparkSession.createDataFrame([], _MATCHES)
@@ -146,7 +148,9 @@ def _search(corpus: DataFrame, frequencies: tuple[np.ndarray, int], queries: Dat
         space, latent = fit_space(corpus, *frequencies, questions, criteria.rank, criteria.passes)
         # The space keeps only part of a query's length; scaling by it gives an exact copy the cosine 1 again.
         targets = latent.T / np.square(latent).sum(axis=1).clip(1e-6)
-        patterns = [(Pattern(question.tolist()), Pattern(answer.tolist())) for question, answer in zip(questions, answers)]
+        patterns = [
+            (Pattern(question.tolist()), Pattern(answer.tolist())) for question, answer in zip(questions, answers)
+        ]
         matches = corpus.mapInArrow(partial(_match, space, targets, patterns, criteria), _MATCHES)
     numbered = [(number, *query) for number, query in enumerate(distinct)]
     numbers = corpus.sparkSession.createDataFrame(numbered, "query int, terms binary, answer binary")

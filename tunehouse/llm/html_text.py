@@ -45,12 +45,14 @@ def extract_text(pages: DataFrame, html_col: str = "html", output_col: str = "te
     def render_all(batch: pa.Array) -> pa.Array:
         return pa.array([html and render(html) for html in batch.to_pylist()], pa.string())
 
-    return pages.withColumn(output_col, map_texts(F.make_valid_utf8(pages[html_col]), render_all, "string", _BYTES_PER_BATCH))
+    return pages.withColumn(
+        output_col, map_texts(F.make_valid_utf8(pages[html_col]), render_all, "string", _BYTES_PER_BATCH)
+    )
 
 
 def render(html: str) -> str:
     """The text of one page."""
-    tree = build_tree(html.replace("\r\n", "\n").replace("\0", "").removeprefix("﻿"))
+    tree = build_tree(html.replace("\r\n", "\n").replace("\0", "").removeprefix("\ufeff"))
     return "\n".join(_Flow().lines_of(tree.children))
 
 

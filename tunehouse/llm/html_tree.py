@@ -100,7 +100,7 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _decoded(text: str) -> str:
-    return unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _open(stack: list[Element], tag: str, source: str) -> None:

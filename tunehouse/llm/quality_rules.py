@@ -131,13 +131,16 @@ def order_rules(
 
     def trial(rule: Rule) -> Column:
         def timed(began: Column) -> Column:
-            return F.struct(rule.rejects(text, words).alias("rejects"), ((_clock() - began) / F.size(words)).alias("time"))
+            return F.struct(
+                rule.rejects(text, words).alias("rejects"), ((_clock() - began) / F.size(words)).alias("time")
+            )
 
         return let(_clock(), timed)
 
     trials = reaching.select(*[trial(rule).alias(f"rule{at}") for at, rule in enumerate(rules)])
     summaries = [
-        f"struct((count_if({name}.rejects) + 0.5D) / (count(*) + 1), greatest(approx_percentile({name}.time, 0.5), 1e-3))"
+        f"struct((count_if({name}.rejects) + 0.5D) / (count(*) + 1),"
+        f" greatest(approx_percentile({name}.time, 0.5), 1e-3))"
         for name in trials.columns
     ]
     estimates = [Estimate(rule, *summary) for rule, summary in zip(rules, trials.selectExpr(*summaries).first())]

@@ -37,7 +37,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     scored = score_toxicity(docs, train_toxicity(docs, labels.where(~is_held_out())))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "worst_sentence")
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "worst_sentence"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

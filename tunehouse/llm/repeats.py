@@ -71,7 +71,7 @@ def remove_repeats(
     found = attach(docs, spans, id_col, text_col)
     text, removed = F.col(text_col), F.col("removed_spans")
     kept = _between(text.cast("binary"), removed)
-    whole_characters = F.transform(kept, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("�")))
+    whole_characters = F.transform(kept, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
     return found.withColumns(
         {
             "removed_spans": F.coalesce(removed, F.array()),
@@ -275,7 +275,8 @@ def _covered_runs(anchor: np.ndarray, digest: np.ndarray, low: np.ndarray, high:
     """One row per piece, from the first to the last byte of the given stretches in it."""
     names = [*_PIECE, "low", "high"]
     stretches = pa.table([anchor, digest, low.astype(np.int32), high.astype(np.int32)], names)
-    return stretches.group_by(_PIECE, use_threads=False).aggregate([("low", "min"), ("high", "max")]).rename_columns(names)
+    runs = stretches.group_by(_PIECE, use_threads=False).aggregate([("low", "min"), ("high", "max")])
+    return runs.rename_columns(names)
 
 
 def _union_of(spans: Column) -> Column:

@@ -95,7 +95,9 @@ def spanning_links(
         .groupBy(*_SHELF, F.expr("pmod(xxhash64(ones, fingerprint), tiles) AS tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
-    in_reach = tiles.selectExpr("*", f"explode(sequence(0, {radius})) AS step").withColumn("ones", F.expr("ones + step"))
+    in_reach = tiles.selectExpr("*", f"explode(sequence(0, {radius})) AS step").withColumn(
+        "ones", F.expr("ones + step")
+    )
     visits = skew_join(in_reach, shelves, _SHELF).selectExpr(
         *_SHELF, "explode(sequence(IF(step = 0, tile, 0), tiles - 1)) AS tile", "members AS visitors"
     )
@@ -129,7 +131,9 @@ def _lane_masks(lanes: int, radius: int) -> list[int]:
     """The bits of every choice of blocks, using as few blocks as can tell that many lanes apart."""
     agreeing = next(t for t in count() if 2 ** (64 * t // max(radius + t, 1)) >= lanes)
     blocks = radius + agreeing
-    masks = [sum(1 << bit for bit in range(64) if bit % blocks in chosen) for chosen in combinations(range(blocks), agreeing)]
+    masks = [
+        sum(1 << bit for bit in range(64) if bit % blocks in chosen) for chosen in combinations(range(blocks), agreeing)
+    ]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 

@@ -107,7 +107,9 @@ def train_toxicity(
     )
     texts = docs.select(docs[id_col].alias("id"), F.make_valid_utf8(docs[text_col]).alias("text"))
     with Workspace(docs.sparkSession) as work:
-        examples = work.store(texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.max("text").alias("text")))
+        examples = work.store(
+            texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
+        )
         model = _first_guess(examples, landmarks)
         if model is None:
             return ToxicityModel(LandmarkKernel(["none"]), np.zeros(1), -1.0)
@@ -212,7 +214,7 @@ def _word_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_sentences(kernel: LandmarkKernel, toxic: list[str], clean: list[str], cost: float) -> ToxicityModel:
-    """A support vector machine on the Nyström features of labelled sentences; the few toxic ones count several times."""
+    """A support vector machine on the Nyström features of sentences; the few toxic ones count several times."""
     toxic = toxic * max(1, len(clean) // (2 * len(toxic)))
     sentences = pa.array([sorted(set(sentence.split())) for sentence in toxic + clean], pa.list_(pa.string()))
     words, offsets = sentences.values.dictionary_encode(), sentences.offsets.to_numpy()
