@@ -151,7 +151,7 @@ def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.view == "sizes":
         rows = take_inventory(spark, args.source, [args.prefix])
     elif args.view == "lines":
-        rows = files.scan_lines(spark, args.source, args.prefix)
+        rows = files.read_lines(spark, args.source, args.prefix)
     else:
         rows = files.infer_records(spark, args.source, args.prefix)
         rows.printSchema()

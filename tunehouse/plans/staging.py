@@ -73,7 +73,7 @@ def note_files(warehouse: Warehouse, feed: Feed) -> dict:
     if feed.files is None:
         return {}
     loaded = _loaded_files(warehouse, feed.target)
-    loaded.append(feed.files.select(*loaded.spec.columns))
+    loaded.append(feed.files.where("size_bytes > 0").select(*loaded.spec.columns))
     return {loaded.spec.name: loaded.version}
 
 

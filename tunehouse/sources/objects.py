@@ -16,9 +16,11 @@ from pyarrow import fs
 ENTRIES = "object_key string, size_bytes bigint, modified_ms bigint, is_folder boolean"
 SPLITS = "object_key string, start bigint, end bigint, breaks bigint"
 LINES = "object_key string, line_no bigint, raw_line binary"
-COMPRESSED = r"\.(gz|bz2|lz4|zst)\z"
+COMPRESSED = r"\.(gz|bz2|lz4|zst)$"
 
 _BYTES_PER_READ = 4 << 20
+# Errors that trying again would not cure. Any other fails the task, which Spark then repeats.
+_LASTING_ERRORS = (FileNotFoundError, PermissionError)
 _ENTRY_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.bool_())
 
 
@@ -58,7 +60,7 @@ class Bucket:
                     with files.open_input_file(root + split["object_key"]) as file:
                         stream = file.get_stream(split["start"], split["end"] - split["start"])
                         counts.append(sum(chunk.count(b"\n") for chunk in _chunks(stream)))
-                except (FileNotFoundError, PermissionError):
+                except _LASTING_ERRORS:
                     counts.append(None)
             yield batch.append_column("breaks", pa.array(counts, pa.int64()))
 
@@ -94,11 +96,13 @@ def _is_checksum(key: str, others: dict) -> bool:
 
 def _numbered_blocks(files: fs.FileSystem, path: str, split: dict) -> Iterator[tuple[int, bytes | None]]:
     number = split["breaks"] + 1 + (split["start"] > 0)
+    # Damaged compressed data comes as a plain OSError.
+    unreadable = OSError if re.search(COMPRESSED, path) else _LASTING_ERRORS
     try:
         for block in _blocks(files, path, split["start"], split["end"]):
             yield number, block.replace(b"\r\n", b"\n").removesuffix(b"\n")
             number += block.count(b"\n")
-    except (OSError, pa.ArrowInvalid):
+    except unreadable:
         yield number, None
 
 

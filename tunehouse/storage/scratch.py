@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session in which threads are storing tables: how many are, and the setting to go back to.
+_storing: dict[SparkSession, tuple[int, str]] = {}
+_storing_lock = Lock()
+
 
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A path that nobody has used, under the folder named by ``spark.checkpoint.dir``.
@@ -103,9 +108,16 @@ def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, O
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Without this, shuffle files stay until the application happens to collect its garbage."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+
+    def count_writers(change: int) -> None:
+        with _storing_lock:
+            writers, usual = _storing.pop(spark, None) or (0, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+            if writers + change:
+                _storing[spark] = writers + change, usual
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true" if spark in _storing else usual)
+
+    count_writers(1)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        count_writers(-1)
