@@ -60,7 +60,7 @@ def test_draws_follow_sampling_without_replacement_and_weights_are_unbiased(spar
 
 
 def test_samples_are_distinct_and_decode_to_the_whole_text(spark, vocabulary, processor):
-    texts = [*ODD_TEXTS, prose(random.Random(0), 250_000), "ab" * 5000, None]
+    texts = [*ODD_TEXTS, prose(random.Random(0), 250_000), "été" * 400_000, None]
     samples = sample_segmentations(documents(spark, texts), vocabulary, samples=3)
     rows = samples.withColumn("decoded", decode(F.col("ids"), vocabulary)).toArrow().to_pylist()
     for row in rows:

@@ -8,6 +8,9 @@ from sentencepiece import SentencePieceProcessor
 
 from tunehouse.llm.arrays import binary_array, offsets_of, ranges, utf8_bytes
 
+# A run of bytes without any natural cut, as in "aaaa…", is given one about this often.
+MAX_UNIT_BYTES = 4096
+
 _SPACE_MARK = "▁".encode()
 _ZIPF_OFFSET = 10
 _UNITS_PER_STEP = 4096
@@ -68,7 +71,7 @@ class Lattice:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = vocabulary.separates.take(np.ndarray(max(len(data) - 1, 0), "<u2", data, strides=1))
         is_cut[self.text_offsets] = True
-        self.unit_offsets = np.flatnonzero(is_cut)
+        self.unit_offsets = _with_forced_cuts(np.flatnonzero(is_cut), data)
         units = binary_array(data, self.unit_offsets).dictionary_encode()
         letters, offsets = utf8_bytes(units.dictionary)
         remaining = (np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(letters))).astype(np.int32)
@@ -108,6 +111,18 @@ class Lattice:
         return edges
 
 
+def _with_forced_cuts(cuts: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The steps within a unit follow each other, so without these one endless word would hold up its whole batch."""
+    long = np.flatnonzero(np.diff(cuts) > MAX_UNIT_BYTES)
+    if not len(long):
+        return cuts
+    counts = (cuts[long + 1] - cuts[long] - 1) // MAX_UNIT_BYTES
+    forced = np.repeat(cuts[long], counts) + MAX_UNIT_BYTES * ranges(1, counts)
+    for _ in range(3):
+        forced -= _CHARACTER_LENGTH[data[forced]] == 0
+    return np.union1d(cuts, forced)
+
+
 def _running_chances(chances: np.ndarray, edges: np.ndarray, degree: np.ndarray) -> np.ndarray:
     """The chances summed up within each node, given its first edge. The last edge takes what rounding leaves."""
     last = edges + degree - 1

@@ -69,7 +69,7 @@ def sample_segmentations(
     The noise depends only on ``seed`` and the id, so neither partitioning nor a repeated task changes
     a result, and repeated rows get the same samples. A null id is a key like any other. A text with
     fewer segmentations yields them all, each included for certain; a null or empty text yields the
-    empty one. Other columns are ignored.
+    empty one. In a word of over 4,096 bytes, no piece spans a multiple of that length. Other columns are ignored.
     """
     if samples < 1:
         raise ValueError("samples must be at least 1")
