@@ -142,7 +142,7 @@ def fit_space(
         probe = np.linalg.qr(sketch)[0]
         probing = LatentSpace(idf, column, (weights * probe).astype(np.float32))
         of_corpus = weights * _sum_over(corpus, probing.gram_product, np.zeros_like(probe)) / max(passages, 1)
-        sketch = of_corpus + own.T @ (own @ probe.astype(np.float32))
+        sketch = of_corpus + own.T @ (own @ probe.astype(np.float32)) / len(queries)
 
     values, vectors = np.linalg.eigh(probe.T @ sketch)
     usable = values > values[-1] * 1e-5
