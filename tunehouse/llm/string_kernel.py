@@ -6,6 +6,7 @@ using string kernels", 2002). The start and the end of a word count as character
 skip more than a few characters are left out, which keeps the cost linear in the length of a word.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
@@ -16,7 +17,7 @@ from tunehouse.llm.arrays import changes, ranges
 DECAY = 0.85
 MAX_SKIPPED = 3
 # The normalized kernel is raised to this power, so that faint likeness does not add up over a sentence.
-DEGREE = 2
+DEGREE = 3
 # A longer word, as in a script without spaces, is the sum of half-overlapping windows.
 WINDOW = 24
 _WORDS_PER_STEP = 1024
@@ -45,7 +46,8 @@ class LandmarkKernel:
             posting = ranges(self._first[entry[shared]], counts)
             cell = np.repeat(row[shared] * width, counts) + self._landmark[posting]
             cosines = np.bincount(cell, np.repeat(weight[shared], counts) * self._weight[posting], len(rows) * width)
-            np.add.at(product, owners[rows], cosines.reshape(-1, width).astype(right.dtype) ** DEGREE @ right)
+            kernel = math.prod([cosines.reshape(-1, width).astype(right.dtype, copy=False)] * DEGREE)
+            np.add.at(product, owners[rows], kernel @ right)
         return product
 
     def whitening(self) -> np.ndarray:

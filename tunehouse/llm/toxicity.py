@@ -8,11 +8,14 @@ counts the same in a long text as in a short one.
 Labelled rows may be single sentences or whole documents. Every sentence of a clean document is
 clean, but only some sentence of a toxic one is toxic, so training alternates between finding each
 document's worst sentence and fitting to those (Andrews et al., "Support vector machines for
-multiple-instance learning", 2002).
+multiple-instance learning", 2002). Some toxic sentences are also learned with a letter inserted into
+every word, which sets the threshold low enough for the likeness that the kernel still sees.
 """
 
+import random
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,7 @@ _BYTES_PER_BATCH = 4 << 20
 _MAX_REMEMBERED_WORDS = 400_000
 _COMMON_WORDS = 5000
 _STEM_LETTERS = 5
+_SENTENCES_PER_DISGUISE = 2
 _MIN_SPELLED_LETTERS = 4
 # Signs that are put inside a word to disguise it, and the invisible format characters.
 _FILLER = r"[*_'`~^+=#\-\p{Cf}]+"
@@ -117,9 +121,11 @@ def train_toxicity(
         for _ in range(passes):
             worst = examples.select("toxic", _verdict(F.col("text"), model).worst_sentence).collect()
             clean_sentences.update(sentence for toxic, sentence in worst if not toxic)
-            toxic_sentences = {sentence for toxic, sentence in worst if toxic}
-            model = _fit_sentences(model.kernel, sorted(toxic_sentences), sorted(clean_sentences), cost)
+            toxic_sentences = sorted({sentence for toxic, sentence in worst if toxic})
+            disguised = list(map(_disguise, toxic_sentences[::_SENTENCES_PER_DISGUISE]))
+            model = _fit_sentences(model.kernel, toxic_sentences + disguised, sorted(clean_sentences), cost)
         judged = sorted(examples.select("toxic", _verdict(F.col("text"), model).margins).collect())
+    judged += [(True, verdict["margins"]) for verdict in model.judge(pa.array(disguised), {}).to_pylist()]
     return replace(model, calibration=_calibrate(*map(np.array, zip(*judged))))
 
 
@@ -213,6 +219,12 @@ def _word_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([word.cast(pa.string()), *columns], ["word", "company", "clean"])
 
 
+def _disguise(sentence: str) -> str:
+    rng = random.Random(sentence)
+    cuts = ((word, rng.randint(1, len(word))) for word in sentence.split())
+    return " ".join(word[:at] + rng.choice(ascii_lowercase) + word[at:] for word, at in cuts)
+
+
 def _fit_sentences(kernel: LandmarkKernel, toxic: list[str], clean: list[str], cost: float) -> ToxicityModel:
     """A support vector machine on the Nyström features of sentences; the few toxic ones count several times."""
     toxic = toxic * max(1, len(clean) // (2 * len(toxic)))
