@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 
 from tunehouse.session import start_session
 
+_JAVA_OPTIONS = (
+    # The inputs are tiny, so quick compilation pays more than good compilation.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    # Without its native library, Hadoop starts a process for every local file that it writes.
+    "-Djdk.lang.Process.launchMechanism=vfork",
+)
+
 
 def local_session(shared_folder: Path) -> SparkSession:
     """A session whose zone has daylight saving, so that any result which depends on the zone is wrong."""
@@ -17,8 +26,7 @@ def local_session(shared_folder: Path) -> SparkSession:
             # Two attempts per task, so that tests can lose one.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            # The inputs are tiny, so quick compilation pays more than good compilation.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_JAVA_OPTIONS),
             "spark.checkpoint.dir": str(shared_folder),
             "spark.sql.warehouse.dir": str(shared_folder / "catalog"),
             "spark.sql.shuffle.partitions": "8",
