@@ -147,6 +147,8 @@ def test_repaired_lines_are_added_once_however_often_they_were_rejected_or_repla
         outcomes.select("line_no", "outcome", "loaded_value"),
         [(1, "loaded", cut), (1, "loaded", None), (2, "rejected", None), (2, "rejected", None), (3, "rejected", None)],
     )
+    build.build_warehouse(warehouse, rows.delivery(spark, [], [song(), song(year="later")]))
+    assert_same_rows(repairs.replay_quarantine(warehouse).select("line_no", "outcome"), [(2, "loaded")])
 
 
 def test_sql_sees_each_commit_and_nothing_else(spark, warehouse):

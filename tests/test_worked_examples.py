@@ -61,9 +61,8 @@ def test_an_outage_spans_bad_intervals_and_ends_at_a_quiet_one(spark):
     failed = [event(-1, status="503"), event(status="500", userid=None), event(2 * MINUTE_MS, status="503")]
     served = [event(), event(3 * MINUTE_MS), event(3 * MINUTE_MS + 1), event(3 * MINUTE_MS, status="599")]
     found = traffic.outages(rows.events(spark, *failed, *failed, *served), interval_ms=MINUTE_MS, failure_share=0.5)
-    first, second = (at(-MINUTE_MS), at(MINUTE_MS), 3, 2, 2 / 3, 1), (
-        at(2 * MINUTE_MS), at(3 * MINUTE_MS), 1, 1, 1.0, 1
-    )
+    first = (at(-MINUTE_MS), at(MINUTE_MS), 3, 2, 2 / 3, 1)
+    second = (at(2 * MINUTE_MS), at(3 * MINUTE_MS), 1, 1, 1.0, 1)
     assert_same_rows(found, [(*first, "7", 2, 1), (*first, "", 1, 1), (*second, "7", 1, 1)])
 
 

@@ -120,14 +120,12 @@ def catch_up_songplay(warehouse: Warehouse) -> DataFrame:
         days = _days_heard(track_days, new_songs) if seen else []
         old_events = events.split_at(seen, weeks_of(days), hidden=True)[0].where(F.col("event_date").isin(days))
         of_new_events = star.matched_pairs(new_events, songs.read(hidden=True)).withColumn("origin", F.lit("new_event"))
-        return of_new_events.unionByName(
-            star.matched_pairs(old_events, new_songs).withColumn("origin", F.lit("late_song"))
-        )
+        of_late_songs = star.matched_pairs(old_events, new_songs).withColumn("origin", F.lit("late_song"))
+        return of_new_events.unionByName(of_late_songs)
 
     facts, rejects = star.write_plays(songplay, quarantine, pairs_missing_from(songplay), star.next_id(songplay))
-    progress, versions = songplay.notes.get("derived_from"), {
-        table.spec.name: table.version for table in (events, songs)
-    }
+    progress = songplay.notes.get("derived_from")
+    versions = {table.spec.name: table.version for table in (events, songs)}
     if not progress:
         quarantine.replace(rejects, derived_from=versions)
     elif quarantine.notes.get("derived_from") == progress:

@@ -25,6 +25,7 @@ def replay_quarantine(warehouse: Warehouse) -> DataFrame:
     A line is its file and number, and is added once however often it was rejected or this is run:
     the table ``<staging table>_repairs`` records it in the same step. The report has each fault's
     ``outcome``, ``loaded`` or ``rejected``, and for a text that was cut its ``loaded_value``.
+    Faults from before the last reset belong to rows that are gone, and are left out.
     """
     return union_all(_replay(warehouse, spec) for spec in STAGING_TABLES)
 
@@ -33,6 +34,8 @@ def _replay(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     staging = warehouse.existing(spec)
     repairs = warehouse.companion(staging, TableSpec(f"{spec.name}_repairs", _REPAIR))
     faults = warehouse.ensure(LOAD_ERRORS).read(hidden=True).where(F.col("target_table") == spec.name)
+    if created_at := staging.notes.get("created_at"):
+        faults = faults.where(F.col("starttime") >= F.lit(created_at).cast("timestamp_ntz"))
 
     attempts = faults.join(repairs.read(), _LINE, "anti").groupBy(*_LINE, "starttime", "load_id")
     its_faults = F.collect_list(F.struct("colname", "err_code", "raw_field_value")).alias("faults")

@@ -53,11 +53,13 @@ class LoadChecks:
     audit: Callable[[str, DataFrame], bool] | None = None
 
 
-def reset_warehouse(warehouse: Warehouse, specs: Iterable[TableSpec] = WAREHOUSE_TABLES) -> None:
-    """Drop whichever of the tables exist and create them all empty."""
+def reset_warehouse(
+    warehouse: Warehouse, specs: Iterable[TableSpec] = WAREHOUSE_TABLES, stamp: LoadStamp | None = None
+) -> None:
+    """Drop whichever of the tables exist and create them all empty, as of now or of a load's start."""
     for table in map(warehouse.table, specs):
         table.drop()
-        table.create()
+        table.create(created_at=(stamp or LoadStamp()).starttime)
 
 
 def build_warehouse(warehouse: Warehouse, delivery: Delivery, checks: LoadChecks = LoadChecks()) -> None:
@@ -116,7 +118,7 @@ def _finish_load(warehouse: Warehouse, delivery: Delivery, checks: LoadChecks) -
     stamp = LoadStamp(**load["stamp"])
     specs = _pending(warehouse, load)
     if load["from_empty"]:
-        reset_warehouse(warehouse, specs)
+        reset_warehouse(warehouse, specs, stamp)
     pending = {spec.name: warehouse.existing(spec) for spec in specs}
 
     def commit(table: Table, draft: Draft, **notes) -> None:

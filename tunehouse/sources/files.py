@@ -60,9 +60,8 @@ def read_objects(objects: DataFrame, root: str, split_bytes: int = BYTES_PER_SPL
     share = max(min(split_bytes, weight // spark.sparkContext.defaultParallelism), _BYTES_PER_OPENING)
     tasks = max(math.ceil(weight / share), 1)
 
-    last_byte = F.when(F.col("object_key").rlike(COMPRESSED), 0).otherwise(
-        F.greatest(F.col("size_bytes") - 1, F.lit(0))
-    )
+    is_splittable = ~F.col("object_key").rlike(COMPRESSED) & (F.col("size_bytes") > 0)
+    last_byte = F.when(is_splittable, F.col("size_bytes") - 1).otherwise(0)
     splits = objects.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes)))).select(
         "object_key",
         "start",

@@ -51,12 +51,12 @@ class Warehouse:
         return table
 
     def companion(self, owner: Table, spec: TableSpec) -> Table:
-        """Open a table whose commits count only once ``owner`` has noted their version under its name.
+        """Open a table whose appends count only once ``owner`` has noted their version under its name.
 
         That makes a change to both tables one step: what a stopped job left in this one is undone here.
         """
         table, agreed = self.table(spec), owner.notes.get(spec.name, 0)
-        if table.version != agreed:
+        if table.exists and any(last > agreed for _, last in table.paths.values()):
             table.restore(agreed)
         return self.ensure(spec)
 
