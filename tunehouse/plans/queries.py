@@ -93,7 +93,7 @@ def load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def attempt(feed: Feed, max_errors: int) -> DataFrame:
         warehouse = Warehouse.fresh(spark)
-        screened = staging.screen_feed(warehouse.ensure(feed.target), feed)
+        screened = staging.screen_feed(warehouse, warehouse.ensure(feed.target), feed)
         try:
             staging.commit_feed(warehouse, screened, max_errors)
             status = "loaded"

@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 Events arrive weeks late and must still count, so no job has a watermark, and none keeps state on
-the executors, where it would then grow forever. State lives in the stored tables, partitioned so
-that a batch reads and rewrites only what it touches. Each job returns a ``DataStreamWriter``;
+the executors, where it would then grow forever. State lives in the stored tables, where a
+batch reads and writes only what it touches. Each job returns a ``DataStreamWriter``;
 the caller chooses the trigger and starts it.
 """
