@@ -92,9 +92,10 @@ def test_null_ids_repeated_rows_clashing_columns_and_an_empty_table(spark):
 
 
 def test_good_documents_stay_and_the_plan_has_no_python_and_no_shuffle(spark, data_dirs):
-    verdicts = queries.quality_verdicts(spark, data_dirs["large"])
+    verdicts = queries.quality_verdicts(spark, data_dirs["small"])
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange")) and plan.count("FileScan") == 1
-    labelled = verdicts.where("NOT base_failed").join(queries.read_table(spark, data_dirs["large"], "labels"), "doc_id")
+    docs, labels = (queries.read_table(spark, data_dirs["large"], name) for name in ("documents", "labels"))
+    labelled = apply_rules(docs.join(labels, "doc_id").repartition(8), RULES).where("NOT base_failed")
     counts = Counter(map(tuple, labelled.select("quality", "kept").collect()))
     assert counts[1, True] > 50 * counts[1, False] and counts[0, False] > 3 * counts[0, True], counts

@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.texts import documents, prose
-from tunehouse.llm import bwt
+from tunehouse.llm import bwt, queries
 from tunehouse.llm.arrays import utf8_bytes
 from tunehouse.llm.repeats import remove_repeats
 
@@ -110,3 +111,12 @@ def test_null_and_repeated_ids_repeated_rows_and_clashing_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_the_query_digests_what_counting_every_window_leaves(spark, data_dirs):
+    ids, texts = zip(*queries.read_table(spark, data_dirs["small"], "documents").select("doc_id", "text").collect())
+    expected = set()
+    for key, text, spans in zip(ids, texts, spans_by_counting(texts, 200)):
+        size, kept = len(text.encode()), bytes_outside(text, spans)
+        expected.add((key, size, size - len(kept), len(spans), sha256(kept).hexdigest()))
+    assert {row[:5] for row in queries.repeated_passages(spark, data_dirs["small"]).collect()} == expected

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.texts import documents, prose
+from tunehouse.llm import queries
 from tunehouse.llm.segmentation import DEFAULT_MODEL, decode, load_vocabulary, sample_segmentations
 
 ODD_TEXTS = ["", " ", "  two  spaces ", "tab\tline\r\n\0", "é è ß 梦想 🙂 \U00020000", "a▁b", "<s></s><unk>", "7" * 999]
@@ -96,3 +97,11 @@ def test_decoding_passes_over_ids_that_spell_nothing(spark, vocabulary, processo
 
 def test_an_empty_table_stays_empty(spark, vocabulary):
     assert sample_segmentations(documents(spark, []), vocabulary).collect() == []
+
+
+def test_the_query_encodes_every_document_in_two_ways(spark, data_dirs, processor):
+    texts = dict(queries.read_table(spark, data_dirs["small"], "documents").select("doc_id", "text").collect())
+    encodings = {
+        (row.doc_id, tuple(row.ids)) for row in queries.sampled_segmentations(spark, data_dirs["small"]).collect()
+    }
+    assert len(encodings) == 2 * len(texts) and all(processor.decode(list(ids)) == texts[key] for key, ids in encodings)

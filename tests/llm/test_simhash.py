@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.texts import documents, prose
+from tunehouse.llm import queries
 from tunehouse.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
 
 ALL_BITS = 2**64 - 1
@@ -30,7 +31,7 @@ def groups_of(nodes, links) -> dict:
     return {node: min(members) for node, members in group.items()}
 
 
-def test_fingerprints_and_groups_equal_brute_force(spark):
+def test_fingerprints_and_groups_equal_brute_force(spark, tmp_path):
     rng = random.Random(0)
     originals = [prose(rng, 300) for _ in range(4)]
     copies = [f"{rng.choice(originals)} {prose(rng, rng.randrange(25))}" for _ in range(40)]
@@ -50,10 +51,9 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     texts = [*copies, *originals, *odd]
     prints = dict(enumerate(map(plain_fingerprint, texts)))
     groups = groups_of(prints, ((a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 4))
-    found = near_duplicate_groups(documents(spark, texts)).collect()
-    assert sorted((row.doc_id, row.fingerprint & ALL_BITS, row.component_id) for row in found) == [
-        (key, prints[key], groups[key]) for key in prints
-    ]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.near_duplicates(spark, str(tmp_path)).collect()
+    assert sorted(found) == [(key, f"{prints[key]:016x}", groups[key]) for key in prints]
 
 
 @pytest.mark.parametrize("radius, lane_size", [(4, 10_000), (4, 100), (9, 3)])

@@ -51,9 +51,8 @@ def scores(spark, model, texts):
 
 
 def test_the_kernel_equals_its_definition_and_whitening_reproduces_it_on_landmarks():
-    landmarks, words = ["dimwit", "aaaa", "straße", "x"], [
-        "dimwit", "dixmwit", "aaaaaa", "strasse", "x", "梦想", "tiwmid"
-    ]
+    landmarks = ["dimwit", "aaaa", "straße", "x"]
+    words = ["dimwit", "dixmwit", "aaaaaa", "strasse", "x", "梦想", "tiwmid"]
     kernel = LandmarkKernel(landmarks)
     assert np.allclose(kernel.times(words, np.eye(4)), [[plain_kernel(a, b) for b in landmarks] for a in words])
     features = kernel.times(landmarks, kernel.whitening())

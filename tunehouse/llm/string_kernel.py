@@ -20,6 +20,8 @@ MAX_SKIPPED = 3
 DEGREE = 3
 # A longer word, as in a script without spaces, is the sum of half-overlapping windows.
 WINDOW = 24
+# The windows of a very long word together weigh only as much as this many, or its length alone would count.
+MAX_WEIGHT = 4
 _WORDS_PER_STEP = 1024
 
 
@@ -36,7 +38,8 @@ class LandmarkKernel:
 
     def times(self, words: Sequence[str], right: np.ndarray) -> np.ndarray:
         """The kernel matrix of words by landmarks, multiplied by a vector or matrix."""
-        owners = np.repeat(np.arange(len(words)), [len(_window_starts(word)) for word in words])
+        sizes = np.array([len(_window_starts(word)) for word in words], int)
+        owners = np.repeat(np.arange(len(words)), sizes)
         windows = [word[at : at + WINDOW] for word in words for at in _window_starts(word)]
         product, width = np.zeros((len(words), *right.shape[1:]), right.dtype), len(self.landmarks)
         for rows, row, code, weight in _subsequences(windows):
@@ -48,6 +51,7 @@ class LandmarkKernel:
             cosines = np.bincount(cell, np.repeat(weight[shared], counts) * self._weight[posting], len(rows) * width)
             kernel = math.prod([cosines.reshape(-1, width).astype(right.dtype, copy=False)] * DEGREE)
             np.add.at(product, owners[rows], kernel @ right)
+        product.T[...] *= np.minimum(MAX_WEIGHT / sizes, 1)
         return product
 
     def whitening(self) -> np.ndarray:
