@@ -1,12 +1,16 @@
 """NumPy and Arrow idioms that the operators share inside their tasks."""
 
+import gc
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batch = TypeVar("Batch")
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive segments begins, followed by where the last one ends."""
@@ -54,6 +58,17 @@ def portions(texts: pa.Array, size: int) -> Iterator[slice]:
     return (slice(first, last) for first, last in pairwise([*firsts, len(texts)]))
 
 
+def tidily(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """A task's results; after the last, freed memory goes back to the system.
+
+    Spark reuses its Python workers, which would otherwise hold on to the peak of every stage before.
+    """
+    yield from batches
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose column ``text`` holds about ``size`` bytes."""
     return (batch[rows] for batch in batches for rows in portions(batch["text"], size))

@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.llm.arrays import binary_array
@@ -73,7 +73,8 @@ def find_contamination(
     """
     with Workspace(docs.sparkSession) as work:
         texts = keyed_texts(docs, id_col, text_col)
-        corpus = work.store(texts.select(*KEY, _terms(F.col("text")).alias("terms")))
+        terms = map_texts(F.make_valid_utf8("text"), _terms, "binary", _BYTES_PER_BATCH)
+        corpus = work.store(texts.select(*KEY, terms.alias("terms")))
         queries, measured = work.store_measured(_queries(benchmark, answer_col, criteria), total=F.count("*"))
         frequencies = inverse_frequencies(corpus)
         blocks = max(1, math.ceil(measured["total"] / criteria.queries_per_block))
@@ -111,30 +112,30 @@ class Pattern:
         return self.length - unmatched.bit_count()
 
 
-def _terms(text: Column) -> Column:
-    def hashed(texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        return binary_array(words.hashes().astype(TERM), words.offsets * _TERM_BYTES).cast(pa.binary())
-
-    return map_texts(F.make_valid_utf8(text), hashed, "binary", _BYTES_PER_BATCH)
+def _terms(texts: pa.Array) -> pa.Array:
+    words = split_words(texts)
+    return binary_array(words.hashes().astype(TERM), words.offsets * _TERM_BYTES).cast(pa.binary())
 
 
 def _queries(benchmark: DataFrame, answer_col: str | None, criteria: Criteria) -> DataFrame:
     """The items, cut into equal parts of bounded length, each with the answer to look for."""
     answer = benchmark[answer_col].cast("string") if answer_col else F.lit("")
-    items = benchmark.select("item_id", _terms(benchmark["text"]).alias("terms"), _terms(answer).alias("answer"))
+    items = benchmark.select(
+        "item_id", F.make_valid_utf8("text").alias("text"), F.make_valid_utf8(answer).alias("answer")
+    )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for ids, texts, answers in (batch.columns for batch in batches):
+            hashed = pa.record_batch({"item_id": ids, "terms": _terms(texts), "answer": _terms(answers)})
             parts = [
                 item | {"terms": part.tobytes(), "answer": item["answer"] or part[-_CLOSING_WORDS:].tobytes()}
-                for item in batch.to_pylist()
+                for item in hashed.to_pylist()
                 if len(terms := np.frombuffer(item["terms"], TERM)) >= max(criteria.min_words, 1)
                 for part in np.array_split(terms, math.ceil(len(terms) / _MAX_QUERY_WORDS))
             ]
-            yield pa.RecordBatch.from_pylist(parts, batch.schema)
+            yield pa.RecordBatch.from_pylist(parts, hashed.schema)
 
-    return items.mapInArrow(cut, items.schema)
+    return items.mapInArrow(cut, f"item_id {dict(items.dtypes)['item_id']}, terms binary, answer binary")
 
 
 def _search(

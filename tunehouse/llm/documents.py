@@ -1,19 +1,31 @@
-"""Getting results back onto the rows they came from, whatever other columns those rows have."""
+"""Getting texts to Python tasks, and results back onto their rows, whatever other columns those rows have."""
 
 import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunehouse.llm.arrays import portions
+from tunehouse.llm.arrays import portions, tidily
 
 KEY = ["doc", "n_bytes"]
 
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_transfers(spark: SparkSession) -> None:
+    """Have Spark send texts to Python 4 MB at a time, unless the session sets a size of its own.
+
+    The default of 64 MB is held in several buffers outside the heap, some 300 MB for each task.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, "4m")
+
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Each row's ``id`` and ``text`` under a ``KEY`` that is never null and that only rows equal in both share."""
+    bound_transfers(docs.sparkSession)
     key = [part.alias(name) for name, part in zip(KEY, _key(docs, id_col, text_col))]
     return docs.select(*key, docs[id_col].alias("id"), docs[text_col].alias("text"))
 
@@ -54,8 +66,7 @@ def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], returns: s
     """Apply a function of Arrow arrays to a text column, about ``batch_bytes`` at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield from (function(texts[rows]) for rows in portions(texts, batch_bytes))
+        return tidily(function(texts[rows]) for texts in batches for rows in portions(texts, batch_bytes))
 
     # Otherwise a filter on the result is pushed below the projection, and the function runs twice.
     return F.arrow_udf(apply, returns).asNondeterministic()(text)

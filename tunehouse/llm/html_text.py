@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunehouse.llm.documents import map_texts
+from tunehouse.llm.documents import bound_transfers, map_texts
 from tunehouse.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, TABLE_PARTS, Element, build_tree
 
 # A wider cell overflows its column, so that one long cell cannot inflate every row.
@@ -45,6 +45,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", output_col: str = "te
     def render_all(batch: pa.Array) -> pa.Array:
         return pa.array([html and render(html) for html in batch.to_pylist()], pa.string())
 
+    bound_transfers(pages.sparkSession)
     return pages.withColumn(
         output_col, map_texts(F.make_valid_utf8(pages[html_col]), render_all, "string", _BYTES_PER_BATCH)
     )

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tunehouse.llm.arrays import offsets_of, portions, ranges, utf8_bytes
+from tunehouse.llm.arrays import offsets_of, portions, ranges, tidily, utf8_bytes
 
 TERM = np.uint32
 # Passages have two blocks of words and start at every block, so they overlap by half.
@@ -22,7 +22,7 @@ BLOCK = 16
 # Frequencies are counted in a table of fixed size by the low bits of a term. Slot 0 is for padding.
 SLOTS = 1 << 20
 
-_BYTES_PER_BATCH = 4 << 20
+_BYTES_PER_BATCH = 2 << 20
 _BLOCKS_PER_STEP = 64
 _OVERSAMPLING = 8
 _FAN_IN = 8
@@ -97,7 +97,7 @@ def slots_of(terms: np.ndarray) -> np.ndarray:
 
 def passage_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Passages]]:
     """A task's rows in portions of bounded size, each with its passages."""
-    for batch in batches:
+    for batch in tidily(batches):
         for rows in portions(batch["terms"], _BYTES_PER_BATCH):
             yield batch[rows], Passages(batch["terms"][rows])
 

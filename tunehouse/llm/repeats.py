@@ -136,7 +136,10 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 def _merge_buckets(pieces: DataFrame, buckets: int, window: int) -> DataFrame:
     """The bytes from ``low`` to ``high`` that repeated windows cover in a piece. They all overlap, so it is one run."""
     dealt = pieces.selectExpr(
-        *_PIECE, "copies", "bytes", f"pmod(xxhash64(anchor), {buckets}) AS bucket",
+        *_PIECE,
+        "copies",
+        "bytes",
+        f"pmod(xxhash64(anchor), {buckets}) AS bucket",
         f"pmod(digest, {_SHARDS_PER_BUCKET}) AS shard",
     )
     transforms = dealt.groupBy("bucket", "shard").applyInArrow(_transform_shard, _TRANSFORMS)

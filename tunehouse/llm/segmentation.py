@@ -10,7 +10,6 @@ join the agenda with values truncated below it. All texts of a batch dive togeth
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import count, pairwise
 from typing import NamedTuple
 
@@ -20,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunehouse.llm.arrays import changes, offsets_of, ranges, scramble, small_batches
+from tunehouse.llm.arrays import changes, offsets_of, ranges, scramble, small_batches, tidily
+from tunehouse.llm.documents import bound_transfers
 from tunehouse.llm.lattice import Lattice, Vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -73,13 +73,15 @@ def sample_segmentations(
     """
     if samples < 1:
         raise ValueError("samples must be at least 1")
+    bound_transfers(docs.sparkSession)
     keyed = docs.select(
         docs[id_col].alias("id"),
         F.xxhash64(F.lit(seed), docs[id_col]).alias("key"),
         F.coalesce(docs[text_col], F.lit("")).cast("binary").alias("text"),
     )
     schema = f"id {keyed.schema['id'].dataType.simpleString()}, {_SAMPLES}"
-    return keyed.mapInArrow(partial(_sample, vocabulary, samples, alpha), schema).withColumnRenamed("id", id_col)
+    drawn = keyed.mapInArrow(lambda batches: tidily(_sample(vocabulary, samples, alpha, batches)), schema)
+    return drawn.withColumnRenamed("id", id_col)
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.llm.arrays import binary_array, changes, offsets_of, ranges, small_batches, utf8_bytes
-from tunehouse.llm.documents import map_texts, with_fields
+from tunehouse.llm.documents import bound_transfers, map_texts, with_fields
 from tunehouse.llm.string_kernel import WINDOW, LandmarkKernel
 from tunehouse.llm.words import split_words
 from tunehouse.operators.joins import skew_join
@@ -33,7 +33,7 @@ from tunehouse.storage.scratch import Workspace
 MAX_SENTENCE_WORDS = 32
 WORST_SENTENCES = 2
 
-_BYTES_PER_BATCH = 4 << 20
+_BYTES_PER_BATCH = 1 << 20
 _MAX_REMEMBERED_WORDS = 400_000
 _COMMON_WORDS = 5000
 _STEM_LETTERS = 5
@@ -101,6 +101,7 @@ def train_toxicity(
     words of both classes there is nothing to learn, and the model gives every text one score
     below 0.5. ``cost`` is the machine's penalty for a violated margin.
     """
+    bound_transfers(docs.sparkSession)
     chosen = (
         labels.select(labels[id_col].alias("id"), (labels[label_col].cast("double") > 0).alias("toxic"))
         .dropna()
@@ -138,6 +139,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     Null and empty texts score as a sentence without words. Rows are judged one by one, without a shuffle.
     """
+    bound_transfers(docs.sparkSession)
     return with_fields(docs, _verdict(F.make_valid_utf8(docs[text_col]), model))
 
 
