@@ -74,19 +74,14 @@ def values_at(parsed: str, line: str, paths: Sequence[str | None]) -> Column:
     if not keys:
         return F.when(F.col(parsed).isNotNull(), _nested_texts(F.col(parsed), paths))
 
-    fields = [f"{parsed}.{name}" for name in _field_names(paths)]
-    doubts = [_may_be_respelled(text, key, line) for text, key in zip(fields, keys)]
-    doubted_paths = F.zip_with(F.expr(f"array({', '.join(doubts)})"), F.lit(list(paths)), F.when)
+    quoted_keys, key_paths = F.lit([json.dumps(key, ensure_ascii=False) for key in keys]), F.lit(list(paths))
 
-    def as_written(text: Column, path: Column) -> Column:
-        return F.coalesce(F.when(path.isNotNull(), _unmarked(_text_at(_marked(line), path))), text)
+    def as_written(text: Column, position: Column) -> Column:
+        reread = _unmarked(_text_at(_marked(line), key_paths[position]))
+        return F.coalesce(F.when(_may_be_respelled(text, quoted_keys[position], F.col(line)), reread), text)
 
-    texts = F.expr(f"array({', '.join(fields)})")
-    return (
-        F.when(F.expr(f"{parsed} IS NULL OR {parsed}.broken IS NOT NULL"), None)
-        .when(F.expr(" OR ".join(doubts)), F.zip_with(texts, doubted_paths, as_written))
-        .otherwise(texts)
-    )
+    texts = F.expr(f"array({', '.join(f'{parsed}.{name}' for name in _field_names(paths))})")
+    return F.when(F.expr(f"{parsed} IS NOT NULL AND {parsed}.broken IS NULL"), F.transform(texts, as_written))
 
 
 def value_type(value: Column, line: Column, key: Column) -> Column:
@@ -128,16 +123,17 @@ def _text_fields(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _may_be_respelled(text: str, key: str, line: str) -> str:
-    """SQL for whether a parsed value may hold a number and is not simply what follows the key's one mention."""
-    quoted = "'" + json.dumps(key, ensure_ascii=False).replace("\\", "\\\\") + "'"
-    after_key = f"""trim(LEADING ' :"' FROM substring_index({line}, {quoted}, -1))"""
-    may_hold_number = (
-        f"IF({text} < ':', contains({text}, '.') OR {text} IN ('0', '\"Infinity\"', '\"-Infinity\"'),"
-        f" startswith({text}, '[') OR startswith({text}, '{{'))"
-    )
-    is_as_written = f"""trim(TRAILING ' ,}}"' FROM left({after_key}, length({text}) + 1)) = {text}"""
-    return f"({may_hold_number} AND NOT ({is_as_written} AND substring_index({line}, {quoted}, 2) = {line}))"
+def _may_be_respelled(text: Column, quoted_key: Column, line: Column) -> Column:
+    """Whether a parsed value may hold a number and is not simply what follows its key's one mention in the line."""
+
+    def up_to_mention(count: int) -> Column:
+        return F.call_function("substring_index", line, quoted_key, F.lit(count))
+
+    may_be_number = text.contains(".") | text.isin("0", '"Infinity"', '"-Infinity"')
+    may_hold_number = F.when(text < ":", may_be_number).otherwise(text.startswith("[") | text.startswith("{"))
+    following = F.left(F.ltrim(up_to_mention(-1), F.lit(' :"')), F.length(text) + 1)
+    is_unconfirmed = (F.rtrim(following, F.lit(' ,}"')) != text) | (up_to_mention(2) != line)
+    return text.isNotNull() & may_hold_number & is_unconfirmed
 
 
 def _nested_texts(marked: Column, paths: Sequence[str | None]) -> Column:

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python call site of every column expression triples the time to declare a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Rows are cached only briefly, between a count and a write, so encoding them costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.ui.enabled": "false",
 }
 
