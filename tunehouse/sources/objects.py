@@ -77,6 +77,13 @@ class Bucket:
         if pending:
             yield _as_lines(pending)
 
+    def streams(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.NativeFile]:
+        """The bytes of each listed file as they are stored. A stream is closed when the next is asked for."""
+        files, root = self._open()
+        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+            with files.open_input_stream(root + key, compression=None) as stream:
+                yield stream
+
     def _open(self) -> tuple[fs.FileSystem, str]:
         files, base = fs.FileSystem.from_uri(self._store)
         return files, f"{base.rstrip('/')}/{self._path}".rstrip("/") + "/"
