@@ -11,7 +11,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.failures import crash_at_commit
 from tests.support.rows import event, song
 from tunehouse.functions.epoch import HOUR_MS, MINUTE_MS
-from tunehouse.schema import LOAD_ERRORS, STAGING_EVENTS
+from tunehouse.schema import LIVE_SONGPLAY, LIVE_TIME, LOAD_ERRORS, STAGING_EVENTS
 from tunehouse.sources.inputs import LOG_LINES, Inputs
 from tunehouse.storage import TableSpec
 from tunehouse.streaming import activity, attribution, ingest, sessions, trending, users
@@ -86,8 +86,8 @@ def test_every_play_gets_one_calendar_row(spark, warehouse, run_with_crash):
     def job(stream):
         return ingest.record_plays(stream, rows.songs(spark, song()), warehouse)
 
-    run_with_crash(job, ingest.LIVE_SONGPLAY, [event()], [event(), event(-1000)])
-    for spec in (ingest.LIVE_SONGPLAY, ingest.LIVE_TIME):
+    run_with_crash(job, LIVE_SONGPLAY, [event()], [event(), event(-1000)])
+    for spec in (LIVE_SONGPLAY, LIVE_TIME):
         assert_same_rows(warehouse.read(spec).select("start_time"), [(at(0),), (at(0),), (at(-1000),)])
 
 

@@ -19,8 +19,11 @@ from tunehouse.functions.epoch import WEEK_MS
 from tunehouse.maintenance import compaction, incremental, queries, removal, repairs
 from tunehouse.plans import build, diff, star, views
 from tunehouse.plans.staging import load_staging
+from tunehouse.quality.conversions import TYPED_EVENTS, type_events
 from tunehouse.schema import (
     ALL_TABLES,
+    LIVE_SONGPLAY,
+    LIVE_TIME,
     LOAD_ERRORS,
     SONGPLAY,
     SONGPLAY_REJECTS,
@@ -31,6 +34,8 @@ from tunehouse.schema import (
 from tunehouse.sources.delivery import Delivery
 from tunehouse.sources.inputs import INPUT_TABLES, LOG_LINES, SONG_LINES
 from tunehouse.storage import TableSpec
+from tunehouse.streaming import attribution, ingest, sessions, users
+from tunehouse.streaming.batches import run_to_end
 
 NUMBERS = TableSpec("numbers", {"value": "bigint"}, sort_key="value", sort_per_file=True)
 
@@ -97,6 +102,30 @@ def test_a_stopped_erasure_finishes_and_later_plays_get_unused_ids(spark, wareho
     assert_star_follows_staging(warehouse)
 
 
+def test_erasure_reaches_every_table_with_a_user_and_streams_go_on_after_it(spark, warehouse, tmp_path):
+    (arrivals := tmp_path / "arrivals").mkdir()
+    stream = spark.readStream.schema(STAGING_EVENTS.ddl).parquet(str(arrivals))
+
+    def arrive(name, logged):
+        rows.write_parquet(arrivals / name, STAGING_EVENTS, logged)
+        run_to_end(ingest.record_plays(stream, rows.songs(spark, song()), warehouse))
+        for job in (users.track_users, sessions.track_sessions, attribution.track_attributions):
+            run_to_end(job(stream, warehouse))
+
+    logged = [event(), event(5000, userid="8"), event(), event(userid="8"), event(page="Submit Upgrade")]
+    arrive("first.parquet", logged)
+    warehouse.publish(TYPED_EVENTS, type_events(rows.events(spark, *logged)))
+    requests = rows.values(spark, "userid string", [("7",), ("08",), ("*",)])
+    to_purge = tuple(urlparse(path).path for path in removal.erase_users(warehouse, requests))
+    arrive("second.parquet", [event(9000, userid="8")])
+
+    files = [file for file in Path(warehouse.location).rglob("part-*.parquet") if not str(file).startswith(to_purge)]
+    assert {row.get("user_id") for file in files for row in pq.ParquetFile(file).read().to_pylist()} == {"8", 8, None}
+    assert_same_rows(users.live_users(warehouse).select("user_id", "events"), [("8", 3)])
+    assert warehouse.read(LIVE_SONGPLAY).count() == 3
+    assert_same_rows(warehouse.read(LIVE_TIME), star.time_rows(warehouse.read(LIVE_SONGPLAY)))
+
+
 def test_a_withdrawn_file_takes_its_rows_along_and_leaves_their_copies(spark, warehouse):
     logged = [rows.event_line(row) for row in (event(), event(sessionid=None))] + ["corrupted"]
     log = rows.lines_of("log_data/a", logged) + rows.lines_of("log_data_retry/a", logged)

@@ -6,20 +6,21 @@ run again. The replaced files still hold the rows: both jobs return the paths th
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunehouse.functions.text import is_filled
-from tunehouse.maintenance.dimensions import CURRENT_USERS
 from tunehouse.maintenance.incremental import catch_up
-from tunehouse.maintenance.level_history import LEVEL_TABLES
 from tunehouse.operators.joins import salted_join, skew_join
 from tunehouse.plans.star import time_rows
-from tunehouse.plans.wide_table import SONGPLAY_WIDE
 from tunehouse.schema import (
     ALL_TABLES,
     ARTIST,
+    LIVE_REMOVED_PLAYS,
+    LIVE_SONGPLAY,
+    LIVE_TIME,
     LOAD_ERRORS,
     REMOVED_PLAYS,
     SONG,
@@ -37,13 +38,27 @@ from tunehouse.storage.scratch import materialize
 Marker = Callable[[DataFrame], DataFrame]
 """Adds to rows of :meth:`Table.read_placed` the column ``_goes``, which is true for those to remove."""
 
-_BY_USER_ID = (USERS, SONGPLAY_REJECTS, CURRENT_USERS, SONGPLAY_WIDE, *LEVEL_TABLES)
+
+class PlayTables(NamedTuple):
+    """A table of plays, the table with a calendar row for each, and the record of those that were removed."""
+
+    songplay: TableSpec
+    time: TableSpec
+    removed: TableSpec
+
+
+LOADED_PLAYS = PlayTables(SONGPLAY, TIME, REMOVED_PLAYS)
+LIVE_PLAYS = PlayTables(LIVE_SONGPLAY, LIVE_TIME, LIVE_REMOVED_PLAYS)
+
 _WITH_RAW_LINES = (LOAD_ERRORS, LOAD_ERROR_LOG)
 _AFTER_USER_KEY = r'(?s)"userId(?=" *+: *+(.*))'
 
 
 def erase_users(warehouse: Warehouse, requests: DataFrame) -> list[str]:
-    """Remove the users named in the ``userid`` of requests from every batch table that exists.
+    """Remove the users named in the ``userid`` of requests from staging and from every table with a ``user_id``.
+
+    That takes in the tables of models and of streams. Streams must be stopped meanwhile, and then
+    go on where they were. Totals, sketches and digests, which name no user, stay as they are.
 
     Ids are compared exactly; null and empty ones name nobody. Lines in the error tables need not be
     valid JSON, so a line goes if it mentions such an id after the key ``"userId"``.
@@ -51,17 +66,20 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     listed = materialize(requests.where(is_filled("userid")).select("userid").distinct())
 
     def by(column: str) -> Marker:
-        return lambda rows: salted_join(
-            rows, listed.selectExpr(f"userid AS {column}", "true AS _goes"), [column], "left"
-        )
+        goes = listed.selectExpr("userid AS _user", "true AS _goes")
+        user = F.col(column).cast("string")
+        return lambda rows: salted_join(rows.withColumn("_user", user), goes, ["_user"], "left").drop("_user")
 
+    of_plays = {spec.name: spec for spec in (*LOADED_PLAYS, *LIVE_PLAYS)}
+    others = [spec for spec in warehouse.declarations() if "user_id" in spec.columns and spec.name not in of_plays]
     remove_rows(warehouse.table(STAGING_EVENTS), by("userid"))
-    remove_plays(warehouse, by("user_id"))
-    for spec in _BY_USER_ID:
+    for tables in (LOADED_PLAYS, LIVE_PLAYS):
+        remove_plays(warehouse, by("user_id"), tables)
+    for spec in others:
         remove_rows(warehouse.table(spec), by("user_id"))
     for spec in _WITH_RAW_LINES:
         remove_rows(warehouse.table(spec), lambda rows: _mentioning(rows, listed))
-    return _to_purge(warehouse, (STAGING_EVENTS, SONGPLAY, TIME, *_BY_USER_ID, *_WITH_RAW_LINES))
+    return _to_purge(warehouse, (STAGING_EVENTS, *of_plays.values(), *others, *_WITH_RAW_LINES))
 
 
 def withdraw_files(warehouse: Warehouse, key_prefixes: Sequence[str]) -> list[str]:
@@ -94,24 +112,24 @@ def remove_rows(table: Table, mark: Marker, **notes) -> None:
         table.swap(files, table.write(kept), **notes)
 
 
-def remove_plays(warehouse: Warehouse, mark: Marker) -> None:
+def remove_plays(warehouse: Warehouse, mark: Marker, tables: PlayTables = LOADED_PLAYS) -> None:
     """Remove marked plays, and one time row for each.
 
     The plays' starts are committed with their removal, so the time table can follow even after a stop.
     """
-    songplay, time = warehouse.table(SONGPLAY), warehouse.table(TIME)
+    songplay, time, note = warehouse.table(tables.songplay), warehouse.table(tables.time), tables.removed.name
     if not songplay.exists:
         return
     if time.exists:
         catch_up(time, songplay, time_rows)
-    removed = warehouse.companion(songplay, REMOVED_PLAYS)
+    removed = warehouse.companion(songplay, tables.removed)
     removed.append(mark(songplay.read_placed()).where("_goes").groupBy("start_time").agg(F.count("*").alias("plays")))
-    remove_rows(songplay, mark, **{REMOVED_PLAYS.name: removed.version})
+    remove_rows(songplay, mark, **{note: removed.version})
 
-    settled, agreed = (table.notes.get(REMOVED_PLAYS.name, 0) for table in (time, songplay))
+    settled, agreed = (table.notes.get(note, 0) for table in (time, songplay))
     if time.exists and settled < agreed:
         _, unsettled = removed.split_at(settled)
-        remove_rows(time, _one_row_per_play(time, unsettled), **{REMOVED_PLAYS.name: agreed})
+        remove_rows(time, _one_row_per_play(time, unsettled), **{note: agreed})
 
 
 def _one_row_per_play(time: Table, removed: DataFrame) -> Marker:

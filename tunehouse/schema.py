@@ -163,6 +163,13 @@ SONGPLAY_REJECTS = TableSpec(
 # The starts of plays that were taken out of the fact table, from which the time table follows suit.
 REMOVED_PLAYS = TableSpec("removed_plays", {"start_time": "timestamp_ntz", "plays": "bigint"})
 
+# The same three tables for the plays that are matched as their events arrive. These have no ids.
+LIVE_SONGPLAY = TableSpec(
+    "live_songplay", {name: SONGPLAY.columns[name] for name in SONGPLAY.content}, required=SONGPLAY.required
+)
+LIVE_TIME = TableSpec("live_time", TIME.columns, required=TIME.required, sort_key=TIME.sort_key, sort_per_file=True)
+LIVE_REMOVED_PLAYS = TableSpec("live_removed_plays", REMOVED_PLAYS.columns)
+
 STAGING_TABLES = (STAGING_EVENTS, STAGING_SONGS)
 DIMENSIONS = (USERS, SONG, ARTIST, TIME)
 STAR_TABLES = (SONGPLAY, *DIMENSIONS)

@@ -43,6 +43,11 @@ class Warehouse:
         folder = Folder(self.spark, self.location)
         return [name for name in folder.names() if folder.exists(f"{name}/{COMMITS}")] if folder.exists("") else []
 
+    def declarations(self) -> list[TableSpec]:
+        """The declarations of all tables that exist, as they were stored."""
+        tables = (self.table(TableSpec(name, {})) for name in self.folder_names())
+        return [table.stored_spec for table in tables if table.exists]
+
     def ensure(self, spec: TableSpec) -> Table:
         """Open a table, creating it empty if it does not exist."""
         table = self.table(spec)

@@ -9,18 +9,13 @@ from tunehouse.maintenance.incremental import catch_up
 from tunehouse.plans import star
 from tunehouse.plans.staging import LoadStamp, record_faults, screen_feed
 from tunehouse.plays import TRACK_KEY, matchable_songs
-from tunehouse.schema import LOAD_ERRORS, SONGPLAY, STAGING_EVENTS, TIME
+from tunehouse.schema import LIVE_SONGPLAY, LIVE_TIME, LOAD_ERRORS, STAGING_EVENTS
 from tunehouse.sources.delivery import Feed
 from tunehouse.sources.path_maps import EVENT_MAP, PathMap
-from tunehouse.storage import TableSpec, Warehouse
+from tunehouse.storage import Warehouse
 from tunehouse.storage.scratch import materialize
 from tunehouse.streaming.batches import Batch, each_batch
 
-LIVE_SONGPLAY = TableSpec(
-    "live_songplay", {name: SONGPLAY.columns[name] for name in star.PLAY_COLUMNS}, required=SONGPLAY.required
-)
-LIVE_TIME = TableSpec("live_time", TIME.columns, required=TIME.required)
-
 
 def stage_lines(
     lines: DataFrame, warehouse: Warehouse, path_map: PathMap = EVENT_MAP, name: str = "log_lines"

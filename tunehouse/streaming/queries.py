@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tunehouse.plays import LISTEN_COLUMNS
-from tunehouse.schema import STAGING_EVENTS
+from tunehouse.schema import LIVE_SONGPLAY, STAGING_EVENTS
 from tunehouse.sources.inputs import LOG_LINES, Inputs
 from tunehouse.storage import Warehouse
 from tunehouse.streaming import activity, attribution, ingest, sessions, trending, users
@@ -23,7 +23,7 @@ def stream_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     events = _event_stream(spark, data_dir, *LISTEN_COLUMNS, "level", "location", "useragent")
     run_to_end(ingest.record_plays(events, Inputs(spark, data_dir).songs, warehouse))
-    return warehouse.read(ingest.LIVE_SONGPLAY)
+    return warehouse.read(LIVE_SONGPLAY)
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
