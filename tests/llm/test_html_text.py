@@ -36,8 +36,41 @@ PAGES = {
         "<table>s<tr><td>a<td><table><td>b<td>c<tr><td>dd</table></table>", "s\na  b   c\n   dd"
     ),
     "stray end tags": ("a</div></td>b</p>c<b><p>d</b>e</br>f", "ab\n\nc\n\nde\nf"),
+    "kinds of marker": (
+        "<ol reversed type=I><li>a<li>b</ol><ol type=a start=26><li>c<li>d<li type=i value=1994>e<li value=-1>f</ol>",
+        "II. a\nI. b\n\nz. c\naa. d\nmcmxciv. e\n-1. f",
+    ),
+    "menus": (
+        "<style>ul{list-style:none inside}ol li{display:inline}</style><ul><li>a<li>b</ul><ol><li>c<li>d", "a\nb\n\nc d"
+    ),
+    "kept breaks without kept spaces": ("<p style='white-space:pre-line'>a   b \n  c", "a b\nc"),
+    "fields": ("a<input value='B &amp; c'><input type=hidden value=x><input type=Submit value=Go>", "a B & c Go"),
+    "a sheet styles what precedes it": ("<p class='a Ad'>x<p class=ad>a<style>.Ad{display:none}</style>", "a"),
+    "sheets that do not apply": (
+        "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>a", "a"
+    ),
     "self-closed drawing": ("<svg><defs/><desc>x</desc><text>a</text></svg>b<p", "ab"),
 }
+STYLED = "<body class=home><div id=top><p class='note old'>a <b lang=en>b</b></p> <b>c</b></div><p style=display:block>d"
+# For a style sheet, the words of that page that a browser shows, on some screen at least.
+SHEETS = {
+    ".note.old, q {display: none}": "cd",
+    ".note.new {display: none}": "abcd",
+    "html > .home #top B {display: none}": "ad",
+    "div > b {display: none}": "abd",
+    "[lang='en'] {visibility: hidden}": "acd",
+    "div {visibility: hidden} [lang] {visibility: visible}": "bd",
+    "#top p {display: block} p.note.old {display: none}": "abcd",
+    "p {display: block} p {display: none}": "cd",
+    "p {display: none !important}": "c",
+    "@charset 'x'; /* b {display: none} */ p {content: '}'; display: none": "cd",
+    "@media screen {b {display: none}} @media print {b {display: inline} p {display: none}}": "ad",
+    "@media (max-width: 30em) {p {display: none}}": "abcd",
+    "p {display: none} @media (min-width: 30em) {p {display: block}}": "abcd",
+    "p:not(.note, .new), i + b, p::after, body {display: none}": "abcd",
+    "p {display: none} p:first-child {display: block}": "abcd",
+    "p {display: none} div:hover p {display: block}": "cd",
+}
 TAGS = "p div ul ol li table tbody tr td th caption b a pre h1 dl dd br select option".split()
 
 
@@ -47,6 +80,22 @@ def test_layout(name):
     assert render(html) == text
 
 
+@pytest.mark.parametrize("sheet", SHEETS)
+def test_style_sheets_hide_only_what_they_surely_hide(sheet):
+    assert "".join(render(f"<style>{sheet}</style>{STYLED}").split()) == SHEETS[sheet]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"{}[]()'\"\\,>+:;*. p", "/*", "@media", "{display:block}"]), max_size=20))
+def test_a_broken_sheet_that_hides_nothing_loses_nothing(parts):
+    assert "".join(render(f"<style>{''.join(parts)}</style>{STYLED}").split()) == "abcd"
+
+
+def test_many_rules_are_not_tried_on_every_element():
+    sheet = "".join(f".c{at} p {{display: none}}" for at in range(10_000))
+    assert render(f"<style>{sheet}</style><div class=c77><p>x</div>" + "<p>a" * 10_000).split() == ["a"] * 10_000
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.tuples(st.sampled_from(["<", "</"]), st.sampled_from(TAGS)), max_size=25))
 def test_any_tag_soup_keeps_every_word_once(tags):
@@ -62,7 +111,8 @@ def test_endless_nesting_and_junk_are_survived(unit):
 
 
 def test_null_empty_long_and_repeated_pages_with_a_clashing_column(spark):
-    rows = [(None, None), (1, ""), (2, "<script>x"), (3, "<p>a"), (3, "<p>a"), (4, "<p>word" * 100_000)]
+    unseen = "<style>p{display:none}</style><p>x</p><script>x"
+    rows = [(None, None), (1, ""), (2, unseen), (3, "<p>a"), (3, "<p>a"), (4, "<p>word" * 100_000)]
     pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("text", F.lit(0))
     assert [row.text for row in extract_text(pages).collect()] == [
         None, "", "", "a", "a", "\n\n".join(["word"] * 100_000)

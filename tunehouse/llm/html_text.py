@@ -5,6 +5,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,6 +29,19 @@ _ON_OWN_LINES = BLOCKS | TABLE_PARTS | {"option", "optgroup", "textarea"}
 _SPACED = HEADINGS | _LISTS | {"p", "blockquote", "dl", "figure", "hr", "pre", "table"}
 _INDENTED = frozenset(("blockquote", "dd"))
 _PREFORMATTED = frozenset(("pre", "listing", "xmp", "textarea"))
+_KEEPS_SPACES = frozenset(("pre", "pre-wrap", "break-spaces"))
+_KEEPS_BREAKS = _KEEPS_SPACES | {"pre-line"}
+
+# The ways to mark list items, by the value of the type attribute that asks for them.
+_LIST_STYLES = {
+    "1": "decimal",
+    "a": "lower-alpha",
+    "A": "upper-alpha",
+    "i": "lower-roman",
+    "I": "upper-roman",
+    **{name: name for name in ("none", "disc", "circle", "square", "lower-latin", "upper-latin")},
+}
+_ROMAN = dict(zip((1000, 900, 500, 400, 100, 90, 50, 40, 10, 9, 5, 4, 1), "m cm d cd c xc l xl x ix v iv i".split()))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", output_col: str = "text") -> DataFrame:
@@ -36,7 +50,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", output_col: str = "te
     Blocks start new lines, and paragraphs, headings, lists and tables stand between blank ones.
     List items are marked and indented by depth, table cells are padded into columns, and
     preformatted text keeps its white space. Scripts, templates, closed dialogs and details, and
-    whatever the ``hidden`` attribute or an inline style hides are left out; style sheets are not applied.
+    whatever the ``hidden`` attribute, an inline style or a style sheet within the page hides are left
+    out. Linked style sheets are not fetched, and text that is hidden only on some screens stays.
 
     A null page gives null, and one without visible text an empty string. Broken markup is repaired,
     never rejected. Pages are rendered whole and one by one, so repeated rows repeat and nothing is shuffled.
@@ -64,15 +79,34 @@ class _Cell(NamedTuple):
     align: str
 
 
+class _Markers:
+    """Hands out the bullets or numbers of one list."""
+
+    def __init__(self, owner: Element):
+        self._style = _list_style(owner, "decimal" if owner.tag == "ol" else "disc")
+        self._step = -1 if "reversed" in owner.attributes else 1
+        first = 1 if self._step > 0 else sum(_tag(child) == "li" for child in owner.children)
+        self._next = _signed_number(owner.attributes.get("start", ""), first)
+
+    def of(self, item: Element) -> str:
+        """The marker of the next item, with the space after it."""
+        number, style = _signed_number(item.attributes.get("value", ""), self._next), _list_style(item, self._style)
+        self._next = number + self._step
+        if style == "decimal" or "-" in style:
+            numeral = _numeral(number, style)
+            return f"{numeral.upper() if style.startswith('upper') else numeral}. "
+        return "" if style == "none" else "* "
+
+
 class _Flow:
     """The lines of one box. Margins between blocks collapse, and vanish at the top and the bottom."""
 
-    def __init__(self, preformatted: bool = False, in_item: bool = False):
-        self._preformatted, self._in_item = preformatted, in_item
+    def __init__(self, white_space: str = "normal", in_item: bool = False):
+        self._white_space, self._in_item = white_space, in_item
         self._lines: list[str] = []
         self._line: list[str] = []
         self._blank_line_due = False
-        self._item_number: int | None = None
+        self._markers: _Markers | None = None
 
     def lines_of(self, nodes: Iterable[Element | str]) -> list[str]:
         """Lay out the content of the box."""
@@ -92,12 +126,12 @@ class _Flow:
                 self._add_element(node)
 
     def _add_text(self, text: str) -> None:
-        if self._preformatted:
+        if self._white_space in _KEEPS_BREAKS:
             *whole_lines, text = text.split("\n")
             for line in whole_lines:
-                self._line.append(line)
+                self._add_text(line)
                 self._end_line()
-        else:
+        if self._white_space not in _KEEPS_SPACES:
             text = _WHITE_SPACE.sub(" ", text) if "  " in text or not text.isprintable() else text
             if not self._line or self._line[-1].endswith(" "):
                 text = text.lstrip(" ")
@@ -106,14 +140,13 @@ class _Flow:
 
     def _add_element(self, element: Element) -> None:
         tag, attributes, children = element.tag, element.attributes, element.children
-        display = attributes.get(":display")
+        display = element.style.get("display")
         is_block = not display.startswith(("inline", "contents")) if display else tag in _ON_OWN_LINES
         spaced = tag in _SPACED and not (tag in _LISTS and self._in_item)
-        outer = self._preformatted, self._item_number
-        if white_space := attributes.get(":white-space", "pre" if tag in _PREFORMATTED else ""):
-            self._preformatted = white_space.startswith(("pre", "break-spaces"))
+        outer = self._white_space, self._markers
+        self._white_space = element.style.get("white-space", "pre" if tag in _PREFORMATTED else self._white_space)
         if tag in _LISTS:
-            self._item_number = _number(attributes.get("start"), 1) if tag == "ol" else None
+            self._markers = _Markers(element)
         if tag == "details" and "open" not in attributes:
             children = [child for child in children if isinstance(child, Element) and child.tag == "summary"][:1]
 
@@ -122,29 +155,27 @@ class _Flow:
         if tag == "table":
             self._add_table(element)
         elif tag == "li" and is_block:
-            self._add_box(_Flow(self._preformatted, in_item=True).lines_of(children), self._next_marker(element))
+            marker = (self._markers or _Markers(element)).of(element)
+            self._add_box(_Flow(self._white_space, in_item=True).lines_of(children), marker)
         elif tag in _INDENTED or tag in _PREFORMATTED:
-            self._add_box(_Flow(self._preformatted).lines_of(children), "  " if tag in _INDENTED else "")
+            self._add_box(_Flow(self._white_space).lines_of(children), "  " if tag in _INDENTED else "")
+        elif tag in _ON_OWN_LINES and not is_block:
+            # Blocks that a style sets side by side are parted by margins, which text has to spell as spaces.
+            self._add([" ", *children, " "])
         else:
             self._add(children)
         if is_block:
             self._end_block(spaced)
-        self._preformatted = outer[0]
+        self._white_space = outer[0]
         if tag in _LISTS:
-            self._item_number = outer[1]
-
-    def _next_marker(self, item: Element) -> str:
-        if self._item_number is None:
-            return "* "
-        self._item_number = _number(item.attributes.get("value"), self._item_number) + 1
-        return f"{self._item_number - 1}. "
+            self._markers = outer[1]
 
     def _add_table(self, table: Element) -> None:
         """The caption and whatever lies outside the cells go above the grid."""
         outside: list[Element | str] = []
         rows = list(_rows(table, outside))
         self._add(outside)
-        self._add_box(list(_grid_lines(_place_cells(rows, self._preformatted))), "")
+        self._add_box(list(_grid_lines(_place_cells(rows, self._white_space))), "")
 
     def _add_box(self, lines: list[str], marker: str) -> None:
         self._end_block(spaced=False)
@@ -166,6 +197,25 @@ class _Flow:
         self._line, self._blank_line_due = [], False
 
 
+def _list_style(element: Element, default: str) -> str:
+    named = [word for word in element.style.get("list-style", "").split() if word in _LIST_STYLES.values()]
+    return named[0] if named else _LIST_STYLES.get(element.attributes.get("type"), default)
+
+
+def _numeral(number: int, style: str) -> str:
+    """A number in lower-case letters, or in digits where the style has no letters for it."""
+    letters = ""
+    if style.endswith("roman") and 0 < number < 4000:
+        for value, sign in _ROMAN.items():
+            times, number = divmod(number, value)
+            letters += sign * times
+    elif style.endswith(("alpha", "latin")):
+        while number > 0:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            letters = ascii_lowercase[letter] + letters
+    return letters or str(number)
+
+
 def _rows(parent: Element, outside: list[Element | str]) -> Iterator[list[Element]]:
     """The cells of each row, with the header first and the footer last."""
     parts = sorted(parent.children, key=lambda part: {"thead": -1, "tfoot": 1}.get(_tag(part), 0))
@@ -179,7 +229,7 @@ def _rows(parent: Element, outside: list[Element | str]) -> Iterator[list[Elemen
             outside.append(part)
 
 
-def _place_cells(rows: list[list[Element]], preformatted: bool) -> list[list[_Cell]]:
+def _place_cells(rows: list[list[Element]], white_space: str) -> list[list[_Cell]]:
     """Give each cell the first column that no cell from a row above reaches into."""
     placed, free_from_row = [], defaultdict(int)
     for number, row in enumerate(rows):
@@ -190,8 +240,8 @@ def _place_cells(rows: list[list[Element]], preformatted: bool) -> list[list[_Ce
             span = min(_number(cell.attributes.get("colspan"), 1) or 1, _MAX_SPAN)
             height = _number(cell.attributes.get("rowspan"), 1) or len(rows)
             free_from_row.update(dict.fromkeys(range(column, column + span), number + height))
-            align = cell.attributes.get(":text-align") or cell.attributes.get("align", "left")
-            cells.append(_Cell(column, span, _Flow(preformatted).lines_of(cell.children), align))
+            align = cell.style.get("text-align") or cell.attributes.get("align", "left").lower()
+            cells.append(_Cell(column, span, _Flow(white_space).lines_of(cell.children), align))
             column += span
         placed.append([cell for cell in cells if cell.lines])
     return placed
@@ -228,5 +278,9 @@ def _number(text: str | None, default: int) -> int:
     return int(text) if text and text.isdecimal() and len(text) < 10 else default
 
 
+def _signed_number(text: str, default: int) -> int:
+    return -_number(text[1:], -default) if text.startswith("-") else _number(text, default)
+
+
 def _tag(node: Element | str) -> str:
     return node.tag if isinstance(node, Element) else ""

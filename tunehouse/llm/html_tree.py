@@ -1,9 +1,12 @@
 """The tree of a web page's visible elements, with the tags that HTML lets authors leave out put back."""
 
 import re
-from collections.abc import Iterator, Set
+from collections.abc import Iterable, Iterator, Set
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
+
+from tunehouse.llm.html_style import HIDING, Matches, read_sheets
 
 # Deeper elements become siblings, as they do in browsers. Their text is kept.
 MAX_DEPTH = 120
@@ -23,6 +26,7 @@ _NEVER_SHOWN = frozenset(
     """audio canvas datalist defs desc iframe metadata noembed noframes noscript rp script style template title
     video""".split()
 )
+_INPUTS_SHOWING_VALUE = frozenset("button email number reset search submit tel text url".split())
 _SCOPE = CELLS | {"caption", "table", "template", "button", "object"}
 _TABLE_SCOPE = frozenset(("table", "template"))
 _STRUCTURE = BLOCKS | TABLE_PARTS | _SCOPE
@@ -51,25 +55,30 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_AFFECTS_LAYOUT = re.compile("hidden|style|open|span|start|value|align", re.IGNORECASE)
+_AFFECTS_LAYOUT = re.compile("hidden|style|open|span|start|value|align|type|reversed", re.IGNORECASE)
 _END_OF_RAW_TEXT = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in _RAW_TEXT}
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
+_Token = tuple[str, bool, str, str]
+
 
 @dataclass(slots=True)
 class Element:
-    """An element, with the attributes and inline style properties that matter for layout."""
+    """An element, with the attributes and style properties that matter for layout."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
+    style: dict[str, str] = field(default_factory=dict)
+    matches: Matches = Matches()
     shows_text: bool = True
     children: list["Element | str"] = field(default_factory=list)
 
 
 def build_tree(html: str) -> Element:
-    """The visible part of a page. Any text is a page, and the time is linear in its length."""
-    stack = [Element("html")]
-    for text, is_end, tag, attributes in _tokens(html):
+    """The visible part of a page's body. Any text is a page."""
+    tokens = list(_tokens(html))
+    stack = [_body(tokens)]
+    for text, is_end, tag, attributes in tokens:
         if text and stack[-1].shows_text:
             stack[-1].children.append(text)
         # The head holds only elements that are never shown, so its end, which may be implied, changes nothing.
@@ -84,7 +93,26 @@ def build_tree(html: str) -> Element:
     return stack[0]
 
 
-def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
+def _body(tokens: list[_Token]) -> Element:
+    """The root of the tree. It is always shown, since pages hide it only until their scripts have run."""
+    matches = read_sheets(_style_sheets(tokens))
+    for name in ("html", "body") if matches.inherited else ():
+        source = next((source for _, is_end, tag, source in tokens if tag == name and not is_end), "")
+        matches = matches.of_child(name, _attributes(source))
+    return Element("body", matches=matches)
+
+
+def _style_sheets(tokens: Iterable[_Token]) -> Iterator[tuple[str, str]]:
+    """The media and the text of each style sheet outside templates. A sheet also styles what comes before it."""
+    open_templates = 0
+    for (_, is_end, tag, source), following in pairwise(tokens):
+        if tag == "template":
+            open_templates = max(open_templates - 1, 0) if is_end else open_templates + 1
+        elif tag == "style" and not is_end and not open_templates:
+            yield _attributes(source).get("media", ""), following[0]
+
+
+def _tokens(html: str) -> Iterator[_Token]:
     """Each tag with the text before it, whether it is an end tag, and its attributes. Comments have an empty tag."""
     at, literal = 0, ""
     while match := _MARKUP.search(html, at):
@@ -118,16 +146,27 @@ def _open(stack: list[Element], tag: str, source: str) -> None:
             _open(stack, implied, "")
     del stack[MAX_DEPTH:]
 
-    attributes = _attributes(source) if source and _AFFECTS_LAYOUT.search(source) else {}
-    visibility = attributes.get(":visibility")
-    shows_text = visibility == "visible" or stack[-1].shows_text and visibility not in ("hidden", "collapse")
-    element = Element(tag, attributes, shows_text)
+    element = _element(tag, source, stack[-1])
     if _is_displayed(element):
         stack[-1].children.append(element)
     if tag not in VOID and not (source.endswith("/") and _is_foreign([*stack, element])):
         stack.append(element)
 
 
+def _element(tag: str, source: str, parent: Element) -> Element:
+    if not parent.matches.inherited and not (source and _AFFECTS_LAYOUT.search(source)):
+        return Element(tag, shows_text=parent.shows_text)
+    attributes = _attributes(source)
+    matches = parent.matches.of_child(tag, attributes)
+    style = matches.style(attributes.get("style", ""))
+    visibility = style.get("visibility")
+    shows_text = visibility == "visible" or parent.shows_text and visibility not in HIDING
+    element = Element(tag, attributes, style, matches, shows_text)
+    if tag == "input" and shows_text and attributes.get("type", "text").lower() in _INPUTS_SHOWING_VALUE:
+        element.children.append(f" {_decoded(attributes.get('value', ''))} ")
+    return element
+
+
 def _close(stack: list[Element], tag: str) -> None:
     if tag in TABLE_PARTS or tag == "table":
         limits = _TABLE_SCOPE
@@ -150,19 +189,15 @@ def _find(stack: list[Element], tags: Set[str], limits: Set[str]) -> int:
 
 
 def _attributes(source: str) -> dict[str, str]:
-    """Attributes by name, and the properties of the inline style by a colon and their name."""
-    found = {name: "".join(values).strip() for name, *values in reversed(_ATTRIBUTE.findall(source.lower()))}
-    for declaration in found.get("style", "").split(";"):
-        name, _, value = declaration.partition(":")
-        found[f":{name.strip()}"] = value.partition("!")[0].strip()
-    return found
+    """The values by lower-case name. Of a repeated attribute, the first counts."""
+    return {name.lower(): "".join(values).strip() for name, *values in reversed(_ATTRIBUTE.findall(source))}
 
 
 def _is_displayed(element: Element) -> bool:
     if element.tag in _NEVER_SHOWN:
         return False
-    if ":display" in element.attributes:
-        return element.attributes[":display"] != "none"
+    if "display" in element.style:
+        return element.style["display"] != "none"
     return "hidden" not in element.attributes and (element.tag != "dialog" or "open" in element.attributes)
 
 
