@@ -48,11 +48,31 @@ def test_files_are_split_by_length_and_damage_is_reported(spark, tmp_path):
     assert (rows["b"].date, rows["b"].status, rows["c"].headers, rows["c"].payload) == (None, None, [], b"c")
 
 
+def test_reading_goes_on_after_damage_and_stops_at_broken_compression(spark):
+    overlong = response("x", "p", 0, body=b"stated").replace(b"stated", b"stated and more\r\nlines")
+    unsized = response("y", "p", 0).replace(b"Content-Length: ", b"Content-Length: about ")
+    a, b, c, d, e = (response(name, "p", 0) for name in "abcde")
+    archives = [b"junk\n" * 3 + a + overlong + b + unsized + c, gzip.compress(d) + gzip.compress(e)[:30]]
+    assert [row.record_id for row in parsed(spark, archives).collect()] == [None, "a", None, "b", None, "c", "d", None]
+
+
+def test_files_are_chosen_by_prefix_whatever_their_names(spark, tmp_path):
+    (tmp_path / "may").mkdir()
+    for name in ("may/_retry.warc", "may/10:00.warc", "june.warc"):
+        (tmp_path / name).write_bytes(response(name, "p", 0))
+    assert {row.record_id for row in read_warc(spark, str(tmp_path), "may").collect()} == {
+        "may/_retry.warc", "may/10:00.warc"
+    }
+    assert read_warc(spark, str(tmp_path), "july").collect() == []
+
+
 def test_urls_are_canonical(spark):
     urls = {
         " HTTPS://me@WWW.Example.ORG:443/A?b=2&utm_source=x&a=1#top": "example.org/A?a=1&b=2",
         "http://example.org?utm_medium=": "example.org/",
         "http://example.org:8080/a/": "example.org:8080/a/",
+        "http://example.org/../a/./b/../.c//d/%2e%2E": "example.org/a/.c//",
+        "http://example.org/%7eme/a%2fb%c3%a9%zz%?%62=%3d&a": "example.org/~me/a%2Fb%C3%A9%zz%?a&b=%3D",
         "": None,
         None: None,
     }

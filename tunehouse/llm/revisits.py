@@ -19,6 +19,7 @@ _CONNECTION_HEADERS = """connection keep-alive proxy-authenticate proxy-authenti
 # Headers that describe the stored bytes, which a revisit cannot change.
 _PAYLOAD_HEADERS = "content-encoding content-length content-md5 content-range transfer-encoding".split()
 _TRACKING_PARAMETER = r"(?i)^(utm_\w+|fbclid|gclid)(=|$)"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
 _CONTENT = ["record_id", "date", "payload_digest", "headers", "payload"]
 
 
@@ -26,20 +27,21 @@ def canonical_url(url: Column) -> Column:
     """A URL without what web archives disregard when they look a page up.
 
     That is ``http`` against ``https``, credentials, ``www.``, the case of the host, default ports,
-    a missing path, the fragment, tracking parameters and the order of the others.
+    a missing path, the segments ``.`` and ``..``, the spelling of percent escapes, the fragment,
+    tracking parameters and the order of the others.
     """
 
     def assemble(bare: Column) -> Column:
         host = F.regexp_replace(
             F.lower(F.regexp_extract(bare, r"^[^/?]*", 0)), r"^(.*@)?(www\.)?|\.?(:80|:443|:)?$", ""
         )
-        path = F.regexp_extract(bare, r"^[^/?]*/?([^?]*)", 1)
+        path = let(F.regexp_extract(bare, r"^[^/?]*/?([^?]*)", 1), _without_dot_segments)
         parameters = F.split(F.regexp_extract(bare, r"\?(.*)", 1), "&")
         kept = F.filter(parameters, lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER))
         query = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
         return F.when(bare != "", F.concat_ws("?", F.concat(host, F.lit("/"), path), query))
 
-    return let(F.regexp_replace(F.trim(url), r"(?is)^https?://|#.*", ""), assemble)
+    return let(F.regexp_replace(_with_plain_escapes(F.trim(url)), r"(?is)^https?://|#.*", ""), assemble)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -95,6 +97,28 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
+def _with_plain_escapes(url: Column) -> Column:
+    """Escapes of characters that need none are decoded, and the others put in upper case (RFC 3986, 6.2.2)."""
+
+    def respelled(part: Column) -> Column:
+        character = F.decode(F.unhex(F.substring(part, 2, 2)), "ISO-8859-1")
+        escape = F.when(character.rlike("[A-Za-z0-9._~-]"), character).otherwise(F.upper(F.substring(part, 1, 3)))
+        return F.when(part.rlike(f"^{_ESCAPE}"), F.concat(escape, F.substr(part, F.lit(4)))).otherwise(part)
+
+    parts = F.transform(F.split(url, f"(?={_ESCAPE})"), respelled)
+    return F.when(url.contains("%"), F.array_join(parts, "")).otherwise(url)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    segments = F.split(F.regexp_replace(path, r"(^|/)\.\.?$", "$0/"), "/")
+    followed = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    return F.when(path.rlike(r"(^|/)\.\.?(/|$)"), F.array_join(followed, "/")).otherwise(path)
+
+
 def _latest_responses(captures: DataFrame, work: Workspace) -> DataFrame:
     """The as-of join, on keys alone: each revisit's ``capture`` with the ``response`` before it.
 

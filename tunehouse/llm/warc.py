@@ -2,9 +2,10 @@
 
 import gzip
 import io
+import math
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -13,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tunehouse.sources.files import BYTES_PER_SPLIT, list_objects
+from tunehouse.sources.objects import Bucket
+from tunehouse.storage.folders import Folder
+
 HEADERS_TYPE = "array<struct<name: string, value: string>>"
 
 # The WARC fields that become columns.
@@ -28,14 +33,23 @@ _COLUMNS = {
 _RECORDS = f"""{", ".join(f"{name} string" for name in _COLUMNS.values())},
     status int, headers {HEADERS_TYPE}, payload binary, error string"""
 _BYTES_PER_BATCH = 8 << 20
+_BYTES_PER_READ = 64 << 10
+_GZIP_MAGIC = b"\x1f\x8b"
+_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\s*")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})\b.*")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the archive files at or under a path. A task holds one whole file, which may have up to 2 GB."""
-    return parse_archives(spark.read.format("binaryFile").load(path, recursiveFileLookup=True))
+def read_warc(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
+    """:func:`parse_archives` for the files under ``root`` whose relative paths start with ``prefix``.
+
+    Files are streamed, so they may have any size: a task holds only one batch of records.
+    """
+    files = list_objects(spark, root, prefix)
+    count, size = files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+    tasks = min(count, max(spark.sparkContext.defaultParallelism, math.ceil(size / BYTES_PER_SPLIT)))
+    return _parse(files.select("object_key").repartition(max(tasks, 1)), Bucket(Folder(spark, root).location).streams)
 
 
 def parse_archives(archives: DataFrame, content_col: str = "content") -> DataFrame:
@@ -45,16 +59,24 @@ def parse_archives(archives: DataFrame, content_col: str = "content") -> DataFra
     ``truncated`` from the record's header; ``status``, ``headers`` and ``payload`` from its HTTP
     message, or the whole block as payload if it holds none; and ``error``.
 
-    Fields that are missing or unreadable are null. Where an archive is damaged, the records before
-    the damage are returned, and one row that has only an ``error``. Null and empty archives have no
-    records, repeated ones repeat theirs, and other columns are ignored.
+    Fields that are missing or unreadable are null. A damaged stretch gives one row that has only an
+    ``error``, and reading goes on at the next record; only broken compression ends an archive. Null
+    and empty archives have no records, repeated ones repeat theirs, and other columns are ignored.
     """
+
+    def streams(batches: Iterable[pa.RecordBatch]) -> Iterator[BinaryIO]:
+        return (io.BytesIO(content.as_py()) for batch in batches for content in batch["content"].drop_null())
+
+    return _parse(archives.select(archives[content_col].alias("content")), streams)
+
+
+def _parse(archives: DataFrame, streams: Callable[[Iterable[pa.RecordBatch]], Iterable[BinaryIO]]) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for content in (content for batch in batches for content in batch["content"].drop_null()):
-            for record in _records(content.as_py()):
+        for stream in streams(batches):
+            for record in _unpacked_records(stream):
                 records.append(record)
                 size += len(record.get("payload", b"")) + 1000
                 if size >= _BYTES_PER_BATCH:
@@ -62,30 +84,39 @@ def parse_archives(archives: DataFrame, content_col: str = "content") -> DataFra
                     records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    parsed = archives.select(archives[content_col].alias("content")).mapInArrow(parse, _RECORDS)
+    parsed = archives.mapInArrow(parse, _RECORDS)
     return parsed.withColumns({"date": F.col("date").try_cast("timestamp"), "url": F.btrim("url", F.lit("<>"))})
 
 
-def _records(content: bytes) -> Iterator[dict]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def _unpacked_records(stored: BinaryIO) -> Iterator[dict]:
+    """A failure of the file system is not damage. It fails the task, which Spark then repeats."""
+    stream = io.BufferedReader(stored, _BYTES_PER_READ)
     try:
-        for line in stream:
-            if line.startswith(b"WARC/"):
-                yield _record(stream)
-            elif line.strip():
-                raise ValueError("a record does not begin with WARC/")
-    except (ValueError, EOFError, OSError, zlib.error) as damage:
+        yield from _records(gzip.GzipFile(fileobj=stream, mode="rb") if stream.peek(2)[:2] == _GZIP_MAGIC else stream)
+    except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
         yield {"error": str(damage)}
 
 
+def _records(stream: BinaryIO) -> Iterator[dict]:
+    in_damage = False
+    while line := stream.readline(_BYTES_PER_READ):
+        if _VERSION_LINE.fullmatch(line):
+            record = _record(stream)
+        elif line.strip() and not in_damage:
+            record = {"error": "a record does not begin with WARC/"}
+        else:
+            continue
+        in_damage = "error" in record
+        yield record
+
+
 def _record(stream: BinaryIO) -> dict:
     lines = []
     while (line := stream.readline()).strip():
         lines.append(line)
     fields = {name.lower(): value for name, value in _fields(b"".join(lines).decode(errors="replace"))}
-    length = int(fields.get("content-length", -1))
-    if not 0 <= length < 2**31 or len(block := stream.read(length)) != length:
-        raise ValueError("a record is not as long as its Content-Length says")
+    if (block := _block(stream, fields.get("content-length", ""))) is None:
+        return {"error": "a record is not as long as its Content-Length says"}
     record = {column: fields.get(name) for name, column in _COLUMNS.items()}
     if not (status := _STATUS_LINE.match(block)):
         return record | {"headers": [], "payload": block}
@@ -94,6 +125,14 @@ def _record(stream: BinaryIO) -> dict:
     return record | {"status": int(status[1]), "headers": headers, "payload": block[blank.end() :]}
 
 
+def _block(stream: BinaryIO, stated_length: str) -> bytes | None:
+    """A record's block, unless the archive ends before it does or the block goes on after its stated end."""
+    if not re.fullmatch("0*[0-9]{1,9}", stated_length):
+        return None
+    block = stream.read(length := int(stated_length[-9:]))
+    return block if len(block) == length and stream.peek(1)[:1] in (b"\r", b"\n", b"") else None
+
+
 def _fields(head: str) -> list[tuple[str, str]]:
     lines = (line.partition(":") for line in _FOLD.sub(" ", head).split("\n"))
     return [(name.strip(), value.strip(" \t\r")) for name, colon, value in lines if colon]
