@@ -99,6 +99,15 @@ def test_a_cut_through_a_character_leaves_valid_text(spark):
     assert [(row.kept_bytes, row.kept_text) for row in rows] == [(b"a\xa91", "a1"), (b"b\xa82", "b2")]
 
 
+def test_only_fragments_are_dropped_next_to_a_cut(spark):
+    rng = random.Random(3)
+    # Characters that share their first bytes, their last, both or none, and how many of four stay whole.
+    pairs = {"éè": 3, "€₭": 3, "😀😁": 3, "é©": 3, "€ガ": 3, "😀🐀": 2, "\ufffdx": 4}
+    texts = [edge * 2 + passage + edge * 2 for pair in pairs if (passage := prose(rng, 60)) for edge in pair]
+    rows = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.kept_text for row in rows] == [edge * whole for pair, whole in pairs.items() for edge in pair]
+
+
 def test_null_and_repeated_ids_repeated_rows_and_clashing_columns(spark):
     first, second, third = (prose(random.Random(seed), 60) for seed in range(3))
     rows = [(1, first), (1, first), (1, second), (None, third), (None, None)]

@@ -43,6 +43,9 @@ _BYTES_PER_SHARD = 64 << 10
 _SHARDS_PER_BUCKET = 4
 _WINDOWS_PER_BUCKET = 16_000
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# In hexadecimal: the last bytes of a UTF-8 character without its first, and its first bytes without its last.
+_CHARACTER_TAIL = "^(?:[89AB].)*"
+_CHARACTER_HEAD = "(?:[C-F].|[EF].[89AB].|F.[89AB].[89AB].)$"
 
 
 def remove_repeats(
@@ -71,12 +74,11 @@ def remove_repeats(
     found = attach(docs, spans, id_col, text_col)
     text, removed = F.col(text_col), F.col("removed_spans")
     kept = _between(text.cast("binary"), removed)
-    whole_characters = F.transform(kept, lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
     return found.withColumns(
         {
             "removed_spans": F.coalesce(removed, F.array()),
             "kept_bytes": F.coalesce(F.array_join(kept, ""), text, F.lit("")).cast("binary"),
-            "kept_text": F.coalesce(F.array_join(whole_characters, ""), text),
+            "kept_text": F.coalesce(F.array_join(F.transform(kept, _whole_characters), ""), text),
         }
     )
 
@@ -295,6 +297,16 @@ def _union_of(spans: Column) -> Column:
     return let(F.filter(edges, lambda edge: edge.start.isNull() | (edge.start > edge.end)), runs)
 
 
+def _whole_characters(stretch: Column) -> Column:
+    """A stretch of text without the fragments of characters at its two ends."""
+    data = stretch.cast("binary")
+    leading, trailing = (
+        F.shiftright(F.length(F.regexp_extract(F.hex(F.substring(data, at, 3)), fragment, 0)), 1)
+        for at, fragment in ((1, _CHARACTER_TAIL), (-3, _CHARACTER_HEAD))
+    )
+    return F.make_valid_utf8(F.substring(data, leading + 1, F.length(data) - leading - trailing).cast("string"))
+
+
 def _between(data: Column, spans: Column) -> Column:
     """The stretches of ``data`` outside the spans, as strings that need not be valid UTF-8; null without spans."""
 
