@@ -28,7 +28,7 @@ from tunehouse.functions.columns import let
 from tunehouse.llm import bwt
 from tunehouse.llm.arrays import changes, offsets_of, ranges, small_batches, utf8_bytes
 from tunehouse.llm.documents import KEY, attach, keyed_texts
-from tunehouse.operators.joins import skew_join, union_all
+from tunehouse.operators.joins import skew_join
 from tunehouse.storage.scratch import Workspace
 
 _PIECE = ["anchor", "digest"]
@@ -93,37 +93,28 @@ def _repeated_spans(texts: DataFrame, window: int, max_variants: int) -> DataFra
 
         pieces, measured = work.store_measured(
             _distinct_pieces(places, max_variants),
-            merges=F.expr(f"sum(IF(way = 'merge', length, 0)) div {_BYTES_PER_SHARD * _SHARDS_PER_BUCKET} + 1"),
-            counts=F.expr(f"sum(IF(way = 'count', length - {window - 1}, 0)) div {_WINDOWS_PER_BUCKET} + 1"),
-        )
-        to_compare = work.store(_with_bytes(pieces.where("way <> 'copy'"), texts))
-        repeats = union_all(
-            [
-                _merge_buckets(to_compare.where("way = 'merge'"), measured["merges"] or 1, window),
-                _count_windows(to_compare.where("way = 'count'"), measured["counts"] or 1, window),
-                pieces.where("way = 'copy'").selectExpr(*_PIECE, "0 AS low", "length AS high"),
-            ]
+            merges=F.expr(f"sum(IF(crowded, 0, length)) div {_BYTES_PER_SHARD * _SHARDS_PER_BUCKET} + 1"),
+            counts=F.expr(f"sum(IF(crowded, length - {window - 1}, 0)) div {_WINDOWS_PER_BUCKET} + 1"),
         )
+        to_compare = work.store(_with_bytes(pieces, texts))
+        merged = _merge_buckets(to_compare.where("NOT crowded"), measured["merges"] or 1, window)
+        repeats = merged.unionByName(_count_windows(to_compare.where("crowded"), measured["counts"] or 1, window))
         covered = F.collect_set(F.expr("named_struct('start', start + low, 'end', start + high)"))
         by_document = skew_join(places, repeats, _PIECE).groupBy(*KEY).agg(covered.alias("covered"))
         return work.keep(by_document.select(*KEY, _union_of(F.col("covered")).alias("removed_spans")))
 
 
 def _distinct_pieces(places: DataFrame, max_variants: int) -> DataFrame:
-    """Each piece once, with its ``copies``, one of its places, and the ``way`` to find its repeats.
-
-    Where all occurrences of an anchor are copies of one piece, there is nothing to merge that piece with.
-    """
+    """Each piece once, with its ``copies``, one of its places, and whether its anchor is ``crowded``."""
     pieces = places.groupBy(*_PIECE).agg(
         F.count("*").alias("copies"), F.min(F.struct(*KEY, "start", "length")).alias("place")
     )
-    variants = pieces.groupBy("anchor").agg(F.count("*").alias("variants"))
-    way = f"IF(variants = 1 AND copies > 1, 'copy', IF(variants > {max_variants}, 'count', 'merge'))"
-    return skew_join(pieces, variants, "anchor").selectExpr(*_PIECE, "copies", "place.*", f"{way} AS way")
+    anchors = pieces.groupBy("anchor").agg((F.count("*") > max_variants).alias("crowded"))
+    return skew_join(pieces, anchors, "anchor").select(*_PIECE, "copies", "place.*", "crowded")
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
-    fields = F.struct(*_PIECE, "copies", "way", "start", "length")
+    fields = F.struct(*_PIECE, "copies", "crowded", "start", "length")
     wanted = pieces.groupBy(*KEY).agg(F.collect_list(fields).alias("pieces"))
 
     def cut_from(data: Column) -> Column:
