@@ -68,6 +68,19 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert min(found[: len(disguised)]) >= 0.5 > max(found[len(disguised) :])
 
 
+def test_an_insult_that_lacks_a_letter_is_mostly_caught(spark, model):
+    rng = random.Random(3)
+    gapped = [word[:at] + word[at + 1 :] for word in INSULTS for at in range(1, len(word))]
+    found = scores(spark, model, [f"{prose(rng, 20)} {word} {prose(rng, 20)}" for word in gapped])
+    assert np.mean(np.array(found) >= 0.5) > 0.8
+
+
+def test_a_further_sentence_never_lowers_a_score(spark, model):
+    sentences = ["Fine.", "You dimxwit!", "Bye.", "You dimxwit!", "You scoundrel!", "Fine."]
+    found = scores(spark, model, [" ".join(sentences[:count]) for count in range(1, len(sentences) + 1)])
+    assert found == sorted(found)
+
+
 def test_the_end_of_a_very_long_text_counts_and_length_alone_does_not(spark, model):
     long = prose(random.Random(2), 200_000).replace(".", "")
     clean, toxic, one_word = scores(spark, model, [long, f"{long} numbskull", "ka" * 50_000])

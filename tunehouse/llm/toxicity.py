@@ -2,14 +2,15 @@
 
 The kernel of two sentences is the sum of the kernels of their distinct words, approximated through
 Nyström landmarks. A sentence's margin is therefore a sum over its words, and a task evaluates the
-kernel once per word that it meets. A document is as toxic as its worst sentences, so an insult
-counts the same in a long text as in a short one.
+kernel once per word that it meets. A document is as toxic as its worst sentence, so an insult
+counts the same in a long text as in a short one, and no further sentence can lower a score.
 
 Labelled rows may be single sentences or whole documents. Every sentence of a clean document is
 clean, but only some sentence of a toxic one is toxic, so training alternates between finding each
 document's worst sentence and fitting to those (Andrews et al., "Support vector machines for
-multiple-instance learning", 2002). Some toxic sentences are also learned with a letter inserted into
-every word, which sets the threshold low enough for the likeness that the kernel still sees.
+multiple-instance learning", 2002). Worst sentences tend to hold several insults, of which the
+machine would need only one. So clean sentences are also learned as toxic with a single insult added,
+mostly with a letter inserted or dropped.
 """
 
 import random
@@ -31,17 +32,19 @@ from tunehouse.operators.joins import skew_join
 from tunehouse.storage.scratch import Workspace
 
 MAX_SENTENCE_WORDS = 32
-WORST_SENTENCES = 2
 
 _BYTES_PER_BATCH = 1 << 20
 _MAX_REMEMBERED_WORDS = 400_000
 _COMMON_WORDS = 5000
 _STEM_LETTERS = 5
-_SENTENCES_PER_DISGUISE = 2
+# A word that leans this far to toxic texts is an insult on its own.
+_INSULT_LEAN = 5
+# Some disguises are nearly ordinary words, so in the calibration they are a prior that many labels outweigh.
+_CALIBRATED_DISGUISES = 100
 _MIN_SPELLED_LETTERS = 4
 # Signs that are put inside a word to disguise it, and the invisible format characters.
 _FILLER = r"[*_'`~^+=#\-\p{Cf}]+"
-_VERDICT = "score double, margins array<double>, worst_sentence string"
+_VERDICT = "score double, margin double, worst_sentence string"
 
 
 @dataclass(frozen=True)
@@ -52,8 +55,9 @@ class ToxicityModel:
     weights: np.ndarray
     """The weight of each landmark in the margin."""
     bias: float
-    calibration: tuple[float, ...] = (1.0, *[0.0] * WORST_SENTENCES)
-    """Logistic coefficients for the highest margins of a document, and the intercept."""
+    slope: float = 1.0
+    intercept: float = 0.0
+    """With the slope, it turns a document's highest margin into the log-odds that it is toxic."""
 
     def judge(self, texts: pa.Array, known: dict[str, float]) -> pa.StructArray:
         """The verdict on each text. ``known`` remembers what words contribute from call to call."""
@@ -68,16 +72,16 @@ class ToxicityModel:
         shares = np.fromiter(map(known.__getitem__, vocabulary), float)[uses & 0xFFFFFFFF]
         sums = np.add.reduceat(shares * changes(uses), sentence_offsets[:-1])
 
-        # A text with too few sentences is filled up with the empty one, which is numbered last.
-        counts, places = np.diff(text_offsets), np.arange(WORST_SENTENCES)
+        # A text without sentences is given the empty one, which is numbered last.
+        counts = np.diff(text_offsets)
         ranked = np.append(np.lexsort((-sums, np.repeat(np.arange(len(texts)), counts))), len(sums))
-        top = ranked[np.where(places < counts[:, None], text_offsets[:-1, None] + places, -1)]
-        margins = np.append(sums, 0)[top] + self.bias
-        lengths = np.append(np.diff(sentence_offsets), 0)[top[:, 0]]
-        quoted = words.take(ranges(sentence_offsets[top[:, 0]], lengths)).cast(pa.string())
+        worst = ranked[np.where(counts > 0, text_offsets[:-1], -1)]
+        margins = np.append(sums, 0)[worst] + self.bias
+        lengths = np.append(np.diff(sentence_offsets), 0)[worst]
+        quoted = words.take(ranges(sentence_offsets[worst], lengths)).cast(pa.string())
         verdict = {
-            "score": _logistic(margins @ self.calibration[:-1] + self.calibration[-1]),
-            "margins": pa.ListArray.from_arrays(np.arange(0, margins.size + 1, WORST_SENTENCES), margins.ravel()),
+            "score": _logistic(self.slope * margins + self.intercept),
+            "margin": margins,
             "worst_sentence": pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), quoted), " "),
         }
         return pa.record_batch(verdict).to_struct_array()
@@ -115,27 +119,29 @@ def train_toxicity(
         examples = work.store(
             texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
         )
-        model = _first_guess(examples, landmarks)
-        if model is None:
-            return ToxicityModel(LandmarkKernel(["none"]), np.zeros(1), -1.0)
+        model, insults = _first_guess(examples, landmarks)
+        if not insults:
+            return model
         clean_sentences: set[str] = set()
         for _ in range(passes):
             worst = examples.select("toxic", _verdict(F.col("text"), model).worst_sentence).collect()
             clean_sentences.update(sentence for toxic, sentence in worst if not toxic)
             toxic_sentences = sorted({sentence for toxic, sentence in worst if toxic})
-            disguised = list(map(_disguise, toxic_sentences[::_SENTENCES_PER_DISGUISE]))
-            model = _fit_sentences(model.kernel, toxic_sentences + disguised, sorted(clean_sentences), cost)
-        judged = sorted(examples.select("toxic", _verdict(F.col("text"), model).margins).collect())
-    judged += [(True, verdict["margins"]) for verdict in model.judge(pa.array(disguised), {}).to_pylist()]
-    return replace(model, calibration=_calibrate(*map(np.array, zip(*judged))))
+            spoiled = _with_lone_insults(sorted(clean_sentences), insults, len(toxic_sentences))
+            model = _fit_sentences(model.kernel, toxic_sentences + spoiled, sorted(clean_sentences), cost)
+        judged = sorted(examples.select("toxic", _verdict(F.col("text"), model).margin).collect())
+    verdicts = model.judge(pa.array(spoiled[:_CALIBRATED_DISGUISES]), {})
+    judged += [(True, margin) for margin in verdicts.field("margin").to_pylist()]
+    slope, intercept = _calibrate(*map(np.array, zip(*judged)))
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Every row with a verdict on its whole text, in place of input columns with the same names.
 
     - ``score``: from 0 to 1, the estimated chance that the text is toxic;
-    - ``margins``: those of its two worst sentences;
-    - ``worst_sentence``: the words of the worst one, the earliest of equals.
+    - ``margin``: that of its worst sentence;
+    - ``worst_sentence``: the words of that sentence, the earliest of equals.
 
     Null and empty texts score as a sentence without words. Rows are judged one by one, without a shuffle.
     """
@@ -175,10 +181,11 @@ def _sentences(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndar
     return joined.dictionary_encode(), bounds, np.searchsorted(firsts[bounds], words.offsets)
 
 
-def _first_guess(examples: DataFrame, landmarks: int) -> ToxicityModel | None:
+def _first_guess(examples: DataFrame, landmarks: int) -> tuple[ToxicityModel, dict[str, float]]:
     """A model that gives 1 to the words most typical of toxic texts, and 0 to common words that resemble those.
 
-    Both kinds of word are its landmarks.
+    Both kinds of word are its landmarks. It comes with the lean of the words that are insults on
+    their own, of which there are none only if there is nothing to learn.
     """
     uses = examples.select("toxic", "text").mapInArrow(_word_uses, "word string, company long, clean long")
     # Counting a word's different neighbours keeps the many copies of one toxic text from making all its words typical.
@@ -188,7 +195,7 @@ def _first_guess(examples: DataFrame, landmarks: int) -> ToxicityModel | None:
         typical = _leans(counts).orderBy(F.desc("lean"), F.xxhash64("word")).take(landmarks * 3 // 4)
         common = counts.where("clean > 0").orderBy(F.desc("clean"), "word").take(_COMMON_WORDS)
     if not typical or not common:
-        return None
+        return ToxicityModel(LandmarkKernel(["none"]), np.zeros(1), -1.0), {}
     # Words that lean less than this do so by chance, and the machine would only learn them by heart.
     least = min(1, typical[0].lean / 3)
     guess = {row.word: 1.0 for row in typical if row.lean >= least}
@@ -198,7 +205,8 @@ def _first_guess(examples: DataFrame, landmarks: int) -> ToxicityModel | None:
     guess |= {others[at].word: 0.0 for at in confusable}
     kernel = LandmarkKernel(list(guess))
     whitening = kernel.whitening()
-    return ToxicityModel(kernel, whitening @ whitening.T @ list(guess.values()), 0.0)
+    insults = {row.word: row.lean for row in typical if row.lean >= min(_INSULT_LEAN, typical[0].lean / 2)}
+    return ToxicityModel(kernel, whitening @ whitening.T @ list(guess.values()), 0.0), insults
 
 
 def _leans(counts: DataFrame) -> DataFrame:
@@ -221,10 +229,16 @@ def _word_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([word.cast(pa.string()), *columns], ["word", "company", "clean"])
 
 
-def _disguise(sentence: str) -> str:
-    rng = random.Random(sentence)
-    cuts = ((word, rng.randint(1, len(word))) for word in sentence.split())
-    return " ".join(word[:at] + rng.choice(ascii_lowercase) + word[at:] for word, at in cuts)
+def _with_lone_insults(clean: list[str], insults: dict[str, float], count: int) -> list[str]:
+    """Clean sentences with one insult each: as it is, with a letter more, or with one less if enough are left."""
+    rng = random.Random(0)
+
+    def disguised(word: str) -> str:
+        at = rng.randint(1, max(len(word) - 1, 1))
+        longer, shorter = word[:at] + rng.choice(ascii_lowercase) + word[at:], word[:at] + word[at + 1 :]
+        return rng.choice([word, longer, longer, shorter if len(shorter) >= _MIN_SPELLED_LETTERS else word])
+
+    return [f"{rng.choice(clean)} {disguised(word)}" for word in rng.choices(list(insults), insults.values(), k=count)]
 
 
 def _fit_sentences(kernel: LandmarkKernel, toxic: list[str], clean: list[str], cost: float) -> ToxicityModel:
