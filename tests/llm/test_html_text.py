@@ -51,7 +51,9 @@ PAGES = {
     ),
     "self-closed drawing": ("<svg><defs/><desc>x</desc><text>a</text></svg>b<p", "ab"),
 }
-STYLED = "<body class=home><div id=top><p class='note old'>a <b lang=en>b</b></p> <b>c</b></div><p style=display:block>d"
+STYLED = (
+    "<body class=home><div id=top><p class='note old'>a <b lang=en>b</b></p> <b>c</b></div><p style=display:block>d"
+)
 # For a style sheet, the words of that page that a browser shows, on some screen at least.
 SHEETS = {
     ".note.old, q {display: none}": "cd",
