@@ -2,7 +2,9 @@
 
 import datetime
 from collections import Counter, defaultdict
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -180,6 +182,22 @@ def test_songs_played_in_the_same_company_get_close_vectors(spark):
     assert embeddings.song_radio(vectors, "unknown").collect() == []
 
 
+def test_learning_vectors_lets_go_of_earlier_iterations_and_of_its_pairs(spark, monkeypatch):
+    fit, seen = embeddings.ALS.fit, {}
+
+    def watched_fit(learner, ratings):
+        model = fit(learner, ratings)
+        seen.update(files=ratings.inputFiles(), lineage=model.userFactors.rdd.toDebugString().decode())
+        return model
+
+    monkeypatch.setattr(embeddings.ALS, "fit", watched_fit)
+    listens = rows.events(spark, *[rows.event(step, song=title) for step, title in enumerate("abcd")])
+    songs = rows.songs(spark, *[rows.song(song_id=title, title=title) for title in "abcd"])
+    assert embeddings.learn_song_vectors(listens, songs, size=2, iterations=2).where("neighbours = 3").count() == 4
+    assert "ReliableCheckpointRDD" in seen["lineage"] and "itemFactors-1" not in seen["lineage"]
+    assert seen["files"] and not any(Path(urlparse(file).path).exists() for file in seen["files"])
+
+
 def test_every_catalogue_song_gets_one_stored_vector(spark, data_dirs):
     stored = queries.song_embeddings(spark, data_dirs["small"]).select("song_id", F.size("vector"))
     assert_same_rows(stored, Inputs(spark, data_dirs["small"]).songs.selectExpr("song_id", "32").distinct())

@@ -2,7 +2,8 @@
 
 Songs played within a few steps of each other are counted as pairs, and that matrix is factorized
 by implicit-feedback ALS. This is the idea behind word2vec, but Spark's ``Word2Vec`` holds every
-vector on one machine, whereas ALS keeps them partitioned.
+vector on one machine, whereas ALS keeps them partitioned. Every iteration sends each vector to
+many tasks, so it ends in a checkpoint and its shuffle files are released.
 """
 
 from pyspark.ml.recommendation import ALS
@@ -14,7 +15,7 @@ from tunehouse.functions.columns import let
 from tunehouse.operators.joins import skew_join
 from tunehouse.operators.numbering import number_rows
 from tunehouse.storage import TableSpec
-from tunehouse.storage.scratch import materialize, materialize_measured
+from tunehouse.storage.scratch import Workspace, checkpointing
 
 SONG_VECTORS = TableSpec("song_vectors", {"song_id": "string", "neighbours": "bigint", "vector": "array<float>"})
 
@@ -30,7 +31,8 @@ def learn_song_vectors(
     how far the vector can be trusted. A song without any gets the mean direction of its artist's
     songs, or else of all songs; if nothing at all could be learned, vectors are zero.
     """
-    learned = materialize(_factorize(events, songs, size, reach, iterations, seed))
+    with Workspace(events.sparkSession) as work:
+        learned = work.keep(_factorize(work, events, songs, size, reach, iterations, seed))
     catalogue = songs.groupBy("song_id").agg(F.min("artist_id").alias("artist_id")).join(learned, "song_id", "left")
     mean = F.array(*[F.zeroifnull(F.avg(F.col("vector")[axis])) for axis in range(size)])
     of_artists = catalogue.where("vector IS NOT NULL").groupBy("artist_id").agg(mean.alias("of_artist"))
@@ -40,13 +42,15 @@ def learn_song_vectors(
     )
 
 
-def _factorize(events: DataFrame, songs: DataFrame, size: int, reach: int, iterations: int, seed: int) -> DataFrame:
+def _factorize(
+    work: Workspace, events: DataFrame, songs: DataFrame, size: int, reach: int, iterations: int, seed: int
+) -> DataFrame:
     spark = events.sparkSession
     followers = [f"after_{steps}" for steps in range(1, reach + 1)]
     both_ways = ", ".join(
         f"song_id, {name}, {1 / steps}D, {name}, song_id, {1 / steps}D" for steps, name in enumerate(followers, 1)
     )
-    pairs, measured = materialize_measured(
+    pairs, measured = work.store_measured(
         songs_in_order(events, songs, followers)
         .selectExpr(f"stack({2 * reach}, {both_ways}) AS (song_id, context_id, closeness)")
         .where("song_id <> context_id")
@@ -60,9 +64,13 @@ def _factorize(events: DataFrame, songs: DataFrame, size: int, reach: int, itera
     numbered = number_rows(pairs.groupBy("song_id").agg(F.count("*").alias("neighbours")), "id")
     ratings = skew_join(pairs, numbered.selectExpr("song_id", "id AS user"), "song_id")
     ratings = skew_join(ratings, numbered.selectExpr("song_id AS context_id", "id AS item"), "context_id")
+    ratings = work.store(ratings.selectExpr("user", "item", "float(rating) AS rating"))
+    work.release(pairs)
+
     blocks = max(spark.sparkContext.defaultParallelism, measured["pairs"] // _PAIRS_PER_BLOCK)
     learner = ALS(rank=size, maxIter=iterations, implicitPrefs=True, alpha=100.0, regParam=0.1, seed=seed)
-    factors = learner.setNumBlocks(blocks).fit(ratings).userFactors
+    with checkpointing(spark):
+        factors = learner.setNumBlocks(blocks).setCheckpointInterval(1).fit(ratings).userFactors
     return numbered.join(factors.select("id", _unit(F.col("features")).alias("vector")), "id").drop("id")
 
 

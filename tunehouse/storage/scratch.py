@@ -5,13 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
-from threading import Lock
+from threading import Event, Lock, Thread
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SECONDS_BETWEEN_CLEANUPS = 10
 
 # For each session in which threads are storing tables: how many are, and the setting to go back to.
 _storing: dict[SparkSession, tuple[int, str]] = {}
@@ -47,6 +48,28 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return materialize(observed), observation.get
 
 
+@contextmanager
+def checkpointing(spark: SparkSession) -> Iterator[None]:
+    """Let an iterative learner take checkpoints, and release the shuffle files that they leave behind.
+
+    Spark's learners silently skip their checkpoints unless the context has a folder for them. The
+    files behind a checkpoint go when the application collects its garbage, which may take half an hour.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(fresh_location(spark, "checkpoints"))
+    finished = Event()
+
+    def collect_garbage() -> None:
+        while not finished.wait(_SECONDS_BETWEEN_CLEANUPS):
+            spark._jvm.System.gc()
+
+    Thread(target=collect_garbage, daemon=True).start()
+    try:
+        yield
+    finally:
+        finished.set()
+
+
 class Workspace:
     """Tables that a job needs only until it has stored its result.
 
