@@ -1,5 +1,7 @@
 """Why listens fail to match the catalogue or match it twice, and how many could be recovered."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tunehouse.plays import TRACK_KEY, matchable_songs, with_track_key
 from tunehouse.storage.scratch import materialize
 
 _PLAYED_TRACK = ("artist", "song", "length")
+# Up to this many titles with a half in common are cheaper to compare than to tell apart by further keys.
+_TITLES_COMPARED_DIRECTLY = 16
 
 
 def diagnose_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -92,9 +96,11 @@ def relaxed_matches(events: DataFrame, songs: DataFrame, max_gap_seconds: float
 
     A candidate has the same artist name up to case and spacing, a title at most one edit away and
     a duration within ``max_gap_seconds``. Fewest edits win, then the smallest gap, then the
-    smallest id. Titles one edit apart become equal when at most one character is deleted from
-    each, so candidates are found by an equi-join on those variants and on a band of durations.
-    An artist's tracks are never compared all against all.
+    smallest id. One edit leaves the first or the last half of a title intact, so candidates are
+    found by an equi-join on artist, half and a band of durations. Where many titles share all
+    three, as the parts of a series do, the key also takes in each way of deleting at most one
+    character, which makes titles one edit apart equal. An artist's tracks are never compared all
+    against all.
     """
     catalogue = matchable_songs(songs)
     played = events.where(is_listen()).dropna(subset=_PLAYED_TRACK).groupBy(*_PLAYED_TRACK).count()
@@ -112,22 +118,27 @@ def relaxed_matches(events: DataFrame, songs: DataFrame, max_gap_seconds: float
     probes = (
         unmatched.withColumns({"folded_artist": fold_text("artist"), "folded_song": fold_text("song")})
         .withColumn("band", F.explode(F.sequence(band(F.col("seconds") - reach), band(F.col("seconds") + reach))))
-        .withColumn("variant", F.explode(_deletion_variants("folded_song")))
+        .withColumn("half", F.explode(_halves("folded_song", length_changes=(-1, 1))))
     )
-    index = (
+    titles = materialize(
         catalogue.groupBy(
             fold_text("artist_name").alias("folded_artist"), fold_text("title").alias("folded_title"), "duration"
-        )
-        .agg(F.min("song_id").alias("song_id"))
-        .withColumn("band", band(F.col("duration")))
-        .withColumn("variant", F.explode(_deletion_variants("folded_title")))
+        ).agg(F.min("song_id").alias("song_id"))
     )
+    index = titles.withColumn("band", band(F.col("duration"))).withColumn("half", F.explode(_halves("folded_title")))
+    crowded = materialize(index.groupBy("half").count().where(F.col("count") > _TITLES_COMPARED_DIRECTLY))
+
+    def keyed(rows: DataFrame, title: str) -> DataFrame:
+        variants = F.transform(_deletion_variants(title), lambda variant: F.xxhash64("half", variant))
+        keys = F.when(F.col("count").isNull(), F.array("half")).otherwise(variants)
+        return skew_join(rows, crowded, "half", "left").withColumn("key", F.explode(keys)).drop("band", "half", "count")
+
     closeness = {
         "title_edits": F.levenshtein("folded_song", "folded_title"),
         "duration_gap": F.abs(F.col("duration") - F.col("seconds")),
     }
     best = (
-        skew_join(probes, index, ["folded_artist", "band", "variant"])
+        skew_join(keyed(probes, "folded_song"), keyed(index, "folded_title"), ["folded_artist", "key"])
         .withColumns(closeness)
         .where((F.col("duration_gap") <= max_gap_seconds) & (F.col("title_edits") <= 1))
         .groupBy(*_PLAYED_TRACK)
@@ -138,6 +149,13 @@ def relaxed_matches(events: DataFrame, songs: DataFrame, max_gap_seconds: float
     )
 
 
+def _halves(title: str, length_changes: Sequence[int] = (0,)) -> Column:
+    """Hashes of artist, band and either end of the title, cut to half of each of the changed lengths."""
+    sizes = [F.expr(f"int((char_length({title}) + {change}) div 2)") for change in length_changes]
+    ends = [(F.lit(side), end(title, size)) for side, end in enumerate((F.left, F.right)) for size in sizes]
+    return F.array_distinct(F.array(*[F.xxhash64("folded_artist", "band", *end) for end in ends]))
+
+
 def _deletion_variants(text: str) -> Column:
     """Hashes of the text and of everything that deleting one of its characters makes of it."""
     positions = F.sequence(F.lit(1), F.char_length(text) + 1)
