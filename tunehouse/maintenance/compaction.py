@@ -3,7 +3,7 @@
 import math
 from collections import defaultdict
 
-import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from tunehouse.storage import Table, TableSpec, Warehouse
 
@@ -19,12 +19,8 @@ def compact(warehouse: Warehouse, spec: TableSpec, target_bytes: int = TARGET_FI
     """
     table = warehouse.existing(spec)
     while batches := [batch for files in small_files(table, target_bytes) for batch in _batches(files, target_bytes)]:
-        files = [file for batch in batches for file in batch]
-        numbers = pa.array([number for number, batch in enumerate(batches) for _ in batch], pa.int32())
-        plan = warehouse.spark.createDataFrame(pa.table({"_file": files, "_batch": numbers}))
-        rows = table.read_for_rewrite(files).join(plan, "_file").repartitionById(len(batches), "_batch")
-        ordered = rows.sortWithinPartitions(spec.sort_key or "_batch").drop("_file", "_row", "_batch")
-        table.swap(files, table.write(ordered, arranged=True))
+        merged = table.write_shares([_merged(table, batch) for batch in batches])
+        table.swap([file for batch in batches for file in batch], merged)
     return table.unused_paths()
 
 
@@ -37,6 +33,12 @@ def small_files(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[dic
     return list(partitions.values())
 
 
+def _merged(table: Table, files: list[str]) -> DataFrame:
+    """One batch as one sorted partition. The task that writes it reads the files itself, so nothing is shuffled."""
+    rows = table.read_for_rewrite(files).drop("_file", "_row").coalesce(1)
+    return rows.sortWithinPartitions(table.spec.sort_key) if table.spec.sort_key else rows
+
+
 def _batches(files: dict[str, int], target_bytes: int) -> list[list[str]]:
     """Neighbouring files in as few equal batches as keep to the target."""
     total, before, batches = sum(files.values()), 0, defaultdict(list)

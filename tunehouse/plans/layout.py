@@ -5,6 +5,12 @@ events is dear. The strict layout is for consumers that rely on finding a key in
 nature it makes a hot key one large file.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,32 +39,44 @@ def verify_table(table: Table) -> DataFrame:
 
 
 def _measure(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    placed = rows.selectExpr(f"`{spec.sort_key}` AS key", "_file AS file", "_row AS row")
-    spans = placed.groupBy("file", "key").agg(
-        F.count("*").alias("rows"), F.min("row").alias("first_row"), F.max("row").alias("last_row")
-    )
-    # In a sorted file, each key begins after the last row of every smaller key.
-    by_key = Window.partitionBy("file").orderBy("key")
-    previous_end = F.lag("last_row").over(by_key)
-    checked = spans.withColumns({"opens_file": previous_end.isNull(), "misplaced": F.col("first_row") < previous_end})
-    is_first_fault = F.col("misplaced") & (F.count_if("misplaced").over(by_key) == 1)
-    keys = (
-        checked.withColumn("first_fault", is_first_fault)
-        .groupBy("key")
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.count("*").alias("files"),
-            F.count_if("first_fault").alias("first_faults"),
-            F.count_if("opens_file").alias("files_opened"),
-        )
-    )
-    return keys.selectExpr(
+    placed = rows.selectExpr(f"`{spec.sort_key}` AS key", "xxhash64(_file) AS file", "_row AS row")
+    keys = placed.groupBy("key").agg(F.count("*").alias("rows"), F.expr("min(file) <> max(file) AS is_split"))
+    of_keys = keys.selectExpr(
         f"'{spec.name}' AS table_name",
         "coalesce(sum(rows), 0) AS row_count",
         "count(key) AS distinct_keys",
         "min(key) AS min_key",
         "max(key) AS max_key",
-        "count_if(files > 1) AS split_keys",
-        "coalesce(sum(first_faults), 0) AS unsorted_files",
-        "coalesce(sum(files_opened), 0) AS file_count",
+        "count_if(is_split) AS split_keys",
     )
+
+    # The order within a run of rows is checked where they are read, so only the ends of runs are shuffled.
+    kind = placed.schema["key"].dataType.simpleString()
+    runs = placed.mapInArrow(_runs, f"file bigint, row bigint, first_key {kind}, last_key {kind}, descends boolean")
+    # Structs compare as a sort does, with nulls first.
+    previous_end = F.lag(F.struct(F.col("last_key").alias("key"))).over(Window.partitionBy("file").orderBy("row"))
+    checked = runs.withColumn("misplaced", F.struct(F.col("first_key").alias("key")) < previous_end)
+    files = checked.groupBy("file").agg(F.expr("bool_or(descends OR misplaced) AS is_unsorted"))
+    return of_keys.crossJoin(files.selectExpr("count_if(is_unsorted) AS unsorted_files", "count(*) AS file_count"))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each run of consecutive rows of a file: where it starts, its outer keys, and whether it is out of order."""
+    for batch in filter(len, batches):
+        files, rows = batch["file"].to_numpy(), batch["row"].to_numpy()
+        breaks = np.flatnonzero((files[1:] != files[:-1]) | (np.diff(rows) != 1)) + 1
+        for start, end in pairwise([0, *breaks.tolist(), len(batch)]):
+            run = batch[start:end]
+            earlier, later = run["key"][:-1], run["key"][1:]
+            descends = pc.less(later, earlier)
+            if pa.types.is_floating(later.type):
+                descends = pc.or_(descends, pc.and_not(pc.is_nan(earlier), pc.is_nan(later)))
+            yield pa.record_batch(
+                {
+                    "file": run["file"][:1],
+                    "row": run["row"][:1],
+                    "first_key": run["key"][:1],
+                    "last_key": run["key"][-1:],
+                    "descends": [pc.coalesce(descends, earlier.is_valid()).true_count > 0],
+                }
+            )

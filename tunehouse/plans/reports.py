@@ -1,14 +1,16 @@
 """The standard reports on a warehouse."""
 
 from collections.abc import Iterable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tunehouse.functions.columns import fingerprint
 from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.plans.star import Star
 from tunehouse.schema import STAGING_SONGS, WAREHOUSE_TABLES
+from tunehouse.session import run_together
 from tunehouse.storage import Table, TableSpec, Warehouse
 from tunehouse.storage.scratch import materialize
 
@@ -143,36 +145,52 @@ def growth_since(table: Table, version: int) -> DataFrame:
 def changes_since(warehouse: Warehouse, earlier: Iterable[Table]) -> DataFrame:
     """Per table that was opened before some job: its rows then and now, and the rows ``lost`` and ``gained``.
 
-    ``distinct_rows``, which disregards ids, and ``null_cells`` describe the table as it is now.
+    ``distinct_rows``, which disregards ids, and ``null_cells`` describe the table as it is now. Rows are
+    paired by their fingerprints; where the sums of those prove both sides equal, one stands for both.
     """
 
-    def marks(table: Table, is_current: bool) -> DataFrame:
+    def marks(table: Table, before: int, after: int) -> DataFrame:
         spec = table.spec
+        by_id = bool(spec.identity) and before != after
         return table.read().select(
             F.lit(spec.name).alias("table_name"),
             fingerprint(spec.content).alias("content"),
-            F.expr(spec.identity or "0L").alias("id"),
-            F.lit(is_current).alias("is_current"),
-            F.expr(_nulls(spec) if is_current else "0").alias("nulls"),
+            F.expr(spec.identity if by_id else "0L").alias("id"),
+            F.lit(by_id).alias("by_id"),
+            F.lit(before).alias("before"),
+            F.lit(after).alias("after"),
+            F.expr(_nulls(spec) if after else "0").alias("nulls"),
         )
 
     def both(table: Table) -> DataFrame:
+        now = warehouse.table(table.spec)
+        sides = [marks(now, 1, 1)] if _hold_same_rows(table, now) else [marks(table, 1, 0), marks(now, 0, 1)]
         # A mark of nothing gives an empty table its row.
-        nothing = warehouse.spark.sql(f"SELECT '{table.spec.name}' AS table_name, 0 AS nulls")
-        return union_all([marks(table, False), marks(warehouse.table(table.spec), True), nothing])
+        nothing = warehouse.spark.sql(f"SELECT '{table.spec.name}' AS table_name, 0 AS before, 0 AS after, 0 AS nulls")
+        return union_all([*sides, nothing])
 
-    counts = ("count_if(NOT is_current) AS before", "count_if(is_current) AS after", "sum(nulls) AS nulls")
+    counts = ("sum(before) AS before", "sum(after) AS after", "sum(nulls) AS nulls")
     figures = (
         "sum(before) AS rows_before",
         "sum(after) AS rows_after",
-        "count(DISTINCT IF(after > 0, content, NULL)) AS distinct_rows",
+        # Only rows that their ids kept apart have to be gathered a second time.
+        "count_if(after > 0 AND NOT by_id) + count(DISTINCT IF(after > 0 AND by_id, content, NULL)) AS distinct_rows",
         "sum(nulls) AS null_cells",
         "sum(greatest(before - after, 0)) AS lost",
         "sum(greatest(after - before, 0)) AS gained",
     )
-    rows = union_all(map(both, earlier)).groupBy("table_name", "content", "id").agg(*map(F.expr, counts))
+    marked = union_all(run_together(warehouse.spark, [partial(both, table) for table in earlier]))
+    rows = marked.groupBy("table_name", "content", "id", "by_id").agg(*map(F.expr, counts))
     return rows.groupBy("table_name").agg(*map(F.expr, figures))
 
 
+def _hold_same_rows(one: Table, other: Table) -> bool:
+    def checksum(table: Table) -> Row:
+        marks = table.read().select(fingerprint(list(table.spec.columns)).alias("mark"))
+        return marks.select(*[F.sum(F.col("mark")[half].cast("decimal(20)")) for half in ("high", "low")]).first()
+
+    return one.paths == other.paths or (one.read().count() == other.read().count() and checksum(one) == checksum(other))
+
+
 def _nulls(spec: TableSpec) -> str:
     return " + ".join(f"int(`{name}` IS NULL)" for name in spec.columns)

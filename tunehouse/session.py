@@ -43,12 +43,12 @@ def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(1, busy_cores, math.ceil(rows / rows_per_task))
 
 
-def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]], at_most: int | None = None) -> list[T]:
     """Run independent jobs at once, so that the tail of one does not leave the cluster idle.
 
     Results come back in the order of ``jobs``. If any job fails, the first failure is raised
-    after all have ended.
+    after all have ended. ``at_most`` limits how many run at a time.
     """
-    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(at_most or max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -15,12 +15,14 @@ import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunehouse.session import run_together
 from tunehouse.storage.commits import CommitLog
 from tunehouse.storage.folders import Folder
 from tunehouse.storage.spec import TableSpec
@@ -141,7 +143,7 @@ class Table:
         """:meth:`read_placed` for files that :meth:`swap` is to replace, so that their rows keep their age."""
         added = pa.array([self._versions_of(file)[0] for file in files], pa.int32())
         ages = self.spark.createDataFrame(pa.table({"_file": list(files), "_version": added}))
-        aged = self.read_placed(files).join(ages, "_file")
+        aged = self.read_placed(files).join(F.broadcast(ages), "_file")
         return aged.withColumn(_ADDED_IN, F.coalesce(_ADDED_IN, "_version")).drop("_version")
 
     def write(self, rows: DataFrame, arranged: bool = False) -> Draft:
@@ -154,6 +156,13 @@ class Table:
         rows = self._completed(rows)
         return Draft(self._write_files(rows if arranged else _laid_out(rows, self.spec)), rows.schema)
 
+    def write_shares(self, shares: Sequence[DataFrame]) -> Draft:
+        """:meth:`write` for several arranged frames, each by a job of its own, into one folder and one draft."""
+        root, shares = _new_folder(), list(map(self._completed, shares))
+        jobs = [partial(self._write_files, rows, folder=f"{root}/share={at}") for at, rows in enumerate(shares)]
+        written = run_together(self.spark, jobs, at_most=self.spark.sparkContext.defaultParallelism)
+        return Draft([folder for folders in written for folder in folders], shares[0].schema)
+
     def write_screened(self, rows: DataFrame, rejected: str) -> tuple[Draft, DataFrame]:
         """Part ``rows`` by a boolean column in one pass: a draft of the good ones, and the others."""
         rows = rows.selectExpr(
@@ -262,8 +271,8 @@ class Table:
         reader = self.spark.read.schema(shape.ddl).option("recursiveFileLookup", "true")
         return reader.parquet(*map(self._folder.path, paths)).selectExpr(*[f"`{name}`" for name in columns], *more)
 
-    def _write_files(self, rows: DataFrame, *flags: str) -> list[str]:
-        folders, levels = [_WRITE_PREFIX + "w" + uuid.uuid4().hex], list(flags)
+    def _write_files(self, rows: DataFrame, *flags: str, folder: str | None = None) -> list[str]:
+        folders, levels = [folder or _new_folder()], list(flags)
         if self.spec.partition_by:
             levels.append(_folder_column(self.spec))
             rows = rows.withColumn(levels[-1], F.col(self.spec.partition_by))
@@ -274,6 +283,10 @@ class Table:
         return folders
 
 
+def _new_folder() -> str:
+    return _WRITE_PREFIX + "w" + uuid.uuid4().hex
+
+
 def _parent(path: str) -> str:
     return path.rpartition("/")[0]
 
