@@ -1,13 +1,16 @@
 """Upkeep jobs shuffle little, and their tasks stay small as tables grow. All rows are made up for these tests."""
 
+from random import Random
+
 from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.compare import assert_same_rows
 from tests.support.sessions import settings
 from tests.support.shuffles import shuffled_bytes
-from tunehouse.maintenance import compaction
+from tunehouse.maintenance import compaction, incremental
 from tunehouse.plans import layout, reports
+from tunehouse.schema import STAGING_EVENTS
 from tunehouse.storage import TableSpec
 
 NOTES = TableSpec("notes", {"key": "bigint", "text": "string"}, sort_key="key", sort_per_file=True)
@@ -40,3 +43,13 @@ def test_a_rewrite_is_told_from_a_change_that_keeps_the_row_count(spark, warehou
     for rewritten, changed in ((first, 0), (first.withColumn("key", 2 - F.col("key")), 2)):
         warehouse.publish(spec, rewritten)
         assert_same_rows(reports.changes_since(warehouse, [before]), [("notes", 3, 3, 2, 1, changed, changed)])
+
+
+def test_a_merge_shuffles_new_events_once_and_other_staged_events_not_at_all(spark, warehouse):
+    logged = [rows.event(step, useragent=Random(step).randbytes(1000).hex()) for step in range(1200)]
+    # These two differ, but have the same hash.
+    staged, lookalike = rows.event(firstname="Kim"), rows.event(gender="Kim")
+    warehouse.publish(STAGING_EVENTS, rows.events(spark, *logged[:1000], staged))
+    delivered = rows.events(spark, *logged[995:], lookalike).withColumn("object_key", F.lit("log_data/late.json"))
+    assert shuffled_bytes(spark, lambda: incremental.merge_events(warehouse, delivered)) < 2 * 205 * 2000
+    assert_same_rows(warehouse.read(STAGING_EVENTS), rows.events(spark, *logged, staged, lookalike))

@@ -10,11 +10,10 @@ import datetime
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunehouse.events import is_listen
-from tunehouse.functions.epoch import HOUR_MS, parse_epoch_ms, period_number
 from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.plans import star
 from tunehouse.plans.staging import admit_feeds, event_date, note_files, staged_on, weeks_of
@@ -32,10 +31,14 @@ from tunehouse.schema import (
 from tunehouse.session import run_together
 from tunehouse.sources.delivery import Delivery
 from tunehouse.storage import Table, TableSpec, Warehouse
+from tunehouse.storage.scratch import materialize
 
 # The days on which each track was listened to, by a hash of title and artist name.
 TRACK_DAYS = TableSpec("track_days", {"track": "bigint", "event_date": "date"})
 
+# About 100 MB as a hash table.
+_MAX_BROADCAST_HASHES = 2_000_000
+
 
 def merge_delivery(warehouse: Warehouse, delivery: Delivery) -> DataFrame:
     """Bring all seven tables up to date with a delivery; return the rows that each had and gained."""
@@ -72,18 +75,21 @@ def merge_events(warehouse: Warehouse, delivered: DataFrame, **notes) -> DataFra
     """
     table, columns = warehouse.existing(STAGING_EVENTS), list(STAGING_EVENTS.columns)
 
-    # Only the delivery's days are read, and of those only its hours are shuffled. The calendar bounds both.
+    # Only the delivery's days are read, which the calendar bounds.
     days = delivered.agg(F.collect_set(event_date())).first()[0]
-    hour = F.coalesce(period_number(parse_epoch_ms("ts"), HOUR_MS), F.lit(-1))
-    hours = F.broadcast(delivered.select(hour.alias("hour")).distinct())
-    staged = staged_on(table, days).withColumn("hour", hour).join(hours, "hour", "left_semi").drop("hour")
-    copies = delivered.groupBy(F.struct(*columns).alias("event"), "object_key").agg(F.count("*").alias("copies"))
-    unseen = skew_join(copies, staged.select(F.struct(*columns).alias("event")).distinct(), "event", "left_anti")
-    firsts = unseen.groupBy("event").agg(F.min("object_key").alias("first_file"))
+    event = F.struct(*columns).alias("event")
+    known = _sharing_a_hash(staged_on(table, days), delivered).select(event, F.lit(True).alias("is_staged"))
+    firsts = (
+        union_all([delivered.select(event, "object_key"), known])
+        .groupBy("event")
+        .agg(F.min("object_key").alias("first_file"), F.count("is_staged").alias("staged"))
+        .where("staged = 0")
+    )
     draft = table.write(firsts.selectExpr("event.*", "first_file AS object_key"))
     table.append(draft, **notes)
 
-    inserted = table.preview(draft).select(F.struct(*columns).alias("event"), F.col("object_key").alias("first_file"))
+    copies = delivered.groupBy(event, "object_key").agg(F.count("*").alias("copies"))
+    inserted = table.preview(draft).select(event, F.col("object_key").alias("first_file"))
     return (
         skew_join(copies, inserted, "event", "left")
         .groupBy("object_key")
@@ -160,6 +166,21 @@ def catch_up(target: Table, source: Table, derive: Callable[[DataFrame], DataFra
         target.append(derive(added), derived_from={source.spec.name: source.version})
 
 
+def _sharing_a_hash(staged: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The staged events that may equal a delivered one. They are few, and finding them shuffles only hashes."""
+    mark = F.xxhash64(*STAGING_EVENTS.columns)
+    of_staged, of_delivered = (rows.select(mark.alias("mark")).distinct() for rows in (staged, delivered))
+    return _with_hash_among(staged, mark, materialize(of_staged.join(of_delivered, "mark", "left_semi")))
+
+
+def _with_hash_among(events: DataFrame, mark: Column, stored_hashes: DataFrame) -> DataFrame:
+    """The events whose ``mark`` is one of the hashes. Unless those are very many, no event is shuffled."""
+    hashes = stored_hashes.toDF("_hash")
+    if hashes.count() <= _MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(hashes)
+    return events.join(hashes, mark == F.col("_hash"), "left_semi")
+
+
 def _track_days(warehouse: Warehouse, events: Table) -> DataFrame:
     """The index of all staged listens, brought up to date; it starts over if staging has."""
     index = warehouse.table(TRACK_DAYS)
