@@ -1,5 +1,6 @@
 """Upkeep jobs shuffle little, and their tasks stay small as tables grow. All rows are made up for these tests."""
 
+from dataclasses import replace
 from random import Random
 
 from pyspark.sql import functions as F
@@ -53,3 +54,12 @@ def test_a_merge_shuffles_new_events_once_and_other_staged_events_not_at_all(spa
     delivered = rows.events(spark, *logged[995:], lookalike).withColumn("object_key", F.lit("log_data/late.json"))
     assert shuffled_bytes(spark, lambda: incremental.merge_events(warehouse, delivered)) < 2 * 205 * 2000
     assert_same_rows(warehouse.read(STAGING_EVENTS), rows.events(spark, *logged, staged, lookalike))
+
+
+def test_the_strict_layout_gives_wide_rows_more_files(spark, tmp_path):
+    spec = replace(NOTES, distribution_key="key")
+    for width, files in ((10, 1), (1000, 6)):
+        source = notes(spark, 500, f"repeat('x', {width})")
+        stored = layout.write_distributed(source, spec, str(tmp_path / str(width)), bytes_per_file=100_000)
+        report = layout.verify_layout(stored, spec).first()
+        assert (report.row_count, report.split_keys, report.unsorted_files, report.file_count) == (500, 0, 0, files)

@@ -5,6 +5,7 @@ events is dear. The strict layout is for consumers that rely on finding a key in
 nature it makes a hot key one large file.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -18,12 +19,25 @@ from tunehouse.session import tasks_for
 from tunehouse.storage import Table, TableSpec
 
 ROWS_PER_FILE = 4_000_000
+# Of rows as a task sorts them, before compression.
+BYTES_PER_FILE = 256 << 20
 
 
-def write_distributed(rows: DataFrame, spec: TableSpec, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Write rows to a new folder in the strict layout, and return the scan of its files."""
+def write_distributed(
+    rows: DataFrame,
+    spec: TableSpec,
+    folder: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    bytes_per_file: int = BYTES_PER_FILE,
+) -> DataFrame:
+    """Write rows to a new folder in the strict layout, and return the scan of its files.
+
+    One task fetches and sorts each file, so there are enough files to keep to both sizes on average.
+    """
     spark = rows.sparkSession
-    files = tasks_for(spark, rows.count(), rows_per_file)
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    count, size = rows.agg(F.count("*"), F.sum(sum(texts, F.lit(8 * len(rows.columns))))).first()
+    files = max(tasks_for(spark, count, rows_per_file), math.ceil((size or 0) / bytes_per_file))
     rows.repartition(files, spec.distribution_key).sortWithinPartitions(spec.sort_key).write.parquet(folder)
     return spark.read.schema(spec.ddl).parquet(folder)
 
