@@ -10,8 +10,9 @@ from tests.support.compare import assert_same_rows
 from tests.support.sessions import settings
 from tests.support.shuffles import shuffled_bytes
 from tunehouse.maintenance import compaction, incremental
-from tunehouse.plans import layout, reports
-from tunehouse.schema import STAGING_EVENTS
+from tunehouse.plans import layout, reports, staging
+from tunehouse.schema import SONGPLAY, STAGING_EVENTS, STAGING_SONGS
+from tunehouse.session import overriding
 from tunehouse.storage import TableSpec
 
 NOTES = TableSpec("notes", {"key": "bigint", "text": "string"}, sort_key="key", sort_per_file=True)
@@ -63,3 +64,23 @@ def test_the_strict_layout_gives_wide_rows_more_files(spark, tmp_path):
         stored = layout.write_distributed(source, spec, str(tmp_path / str(width)), bytes_per_file=100_000)
         report = layout.verify_layout(stored, spec).first()
         assert (report.row_count, report.split_keys, report.unsorted_files, report.file_count) == (500, 0, 0, files)
+
+
+def test_a_sorting_write_takes_its_input_in_small_shares(spark, warehouse, tmp_path):
+    source = str(tmp_path / "source")
+    notes(spark, 8000, "repeat(sha2(string(id), 256), 128)").write.parquet(source, compression="none")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "0"}):
+        with overriding(spark, "spark.sql.files.minPartitionNum", "1"):
+            stored = warehouse.publish(NOTES, spark.read.parquet(source))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert stored.count() == 8000 and len(stored.inputFiles()) > 1
+
+
+def test_a_late_song_shuffles_only_its_own_old_listens(spark, warehouse):
+    logged = [rows.event(step, useragent=Random(step).randbytes(1000).hex()) for step in range(500)]
+    staging.store_staging(warehouse, rows.events(spark, *logged, rows.event(song="Jig")), rows.songs(spark))
+    incremental.catch_up_songplay(warehouse)
+    warehouse.table(STAGING_SONGS).append(rows.songs(spark, rows.song(title="Jig")))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_bytes(spark, lambda: incremental.catch_up_songplay(warehouse)) < 50 * 2000
+    assert_same_rows(warehouse.read(SONGPLAY).select("songplay_id", "song_id"), [(0, "S1")])

@@ -6,7 +6,6 @@ therefore stop at any point and be repeated, or be followed by another delivery.
 events, a run reads only the days that the delivery touches.
 """
 
-import datetime
 from collections.abc import Callable
 from functools import partial
 
@@ -123,8 +122,7 @@ def catch_up_songplay(warehouse: Warehouse) -> DataFrame:
         seen = _derived_up_to(target, events)
         _, new_events = events.split_at(seen, hidden=True)
         _, new_songs = songs.split_at(_derived_up_to(target, songs), hidden=True)
-        days = _days_heard(track_days, new_songs) if seen else []
-        old_events = events.split_at(seen, weeks_of(days), hidden=True)[0].where(F.col("event_date").isin(days))
+        old_events = _heard_before(events, seen, track_days if seen else track_days.limit(0), new_songs)
         of_new_events = star.matched_pairs(new_events, songs.read(hidden=True)).withColumn("origin", F.lit("new_event"))
         of_late_songs = star.matched_pairs(old_events, new_songs).withColumn("origin", F.lit("late_song"))
         return of_new_events.unionByName(of_late_songs)
@@ -192,9 +190,14 @@ def _track_days(warehouse: Warehouse, events: Table) -> DataFrame:
     return index.read()
 
 
-def _days_heard(track_days: DataFrame, songs: DataFrame) -> list[datetime.date]:
+def _heard_before(events: Table, version: int, track_days: DataFrame, songs: DataFrame) -> DataFrame:
+    """The events up to a version that may be listens of the songs. Only the days that have any are read."""
     tracks = songs.select(F.xxhash64("title", "artist_name").alias("track"))
-    return track_days.join(tracks, "track", "semi").agg(F.collect_set("event_date")).first()[0]
+    entries = track_days.join(tracks, "track", "semi")
+    heard = materialize(entries.groupBy("track").agg(F.collect_set("event_date").alias("days")))
+    days = heard.select(F.explode("days").alias("day")).agg(F.collect_set("day")).first()[0]
+    on_days = events.split_at(version, weeks_of(days), hidden=True)[0].where(F.col("event_date").isin(days))
+    return _with_hash_among(on_days, F.xxhash64("song", "artist"), heard.select("track")) if days else on_days
 
 
 def _derived_up_to(target: Table, source: Table) -> int:

@@ -1,8 +1,10 @@
 """Starting a Spark session, and keeping its cores busy."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +33,16 @@ SETTINGS = {
 # Below this many rows, another task costs more than it saves.
 _MIN_ROWS_PER_TASK = 20_000
 
+# Spark sizes tasks by compressed bytes, and events take some fifteen times more room in memory than in Parquet.
+_SMALL_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 32 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
+}
+
+# For each setting of a session that threads are overriding: how many are, and the value to go back to.
+_overridden: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_overridden_lock = Lock()
+
 
 def start_session(app_name: str = "tunehouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No result depends on its time zone or its ANSI mode."""
@@ -43,6 +55,39 @@ def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     return max(1, busy_cores, math.ceil(rows / rows_per_task))
 
 
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a setting until the last thread that asked for it has left its block."""
+
+    def count_threads(change: int) -> None:
+        with _overridden_lock:
+            threads, usual = _overridden.pop((spark, setting), None) or (0, spark.conf.get(setting, None))
+            if threads + change:
+                _overridden[spark, setting] = threads + change, usual
+                spark.conf.set(setting, value)
+            elif usual is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, usual)
+
+    count_threads(1)
+    try:
+        yield
+    finally:
+        count_threads(-1)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give the tasks of a block no more input than they can sort or group in memory. Smaller settings stay."""
+    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    with ExitStack() as overrides:
+        for setting, most in _SMALL_TASK_BYTES.items():
+            if to_bytes(spark.conf.get(setting)) >= most:
+                overrides.enter_context(overriding(spark, setting, str(most)))
+        yield
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]], at_most: int | None = None) -> list[T]:
     """Run independent jobs at once, so that the tail of one does not leave the cluster idle.
 

@@ -3,21 +3,19 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache
-from threading import Event, Lock, Thread
+from threading import Event, Thread
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tunehouse.session import overriding
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SECONDS_BETWEEN_CLEANUPS = 10
 
-# For each session in which threads are storing tables: how many are, and the setting to go back to.
-_storing: dict[SparkSession, tuple[int, str]] = {}
-_storing_lock = Lock()
-
 
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A path that nobody has used, under the folder named by ``spark.checkpoint.dir``.
@@ -128,19 +126,6 @@ def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, O
     return rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]), observation
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Without this, shuffle files stay until the application happens to collect its garbage."""
-
-    def count_writers(change: int) -> None:
-        with _storing_lock:
-            writers, usual = _storing.pop(spark, None) or (0, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
-            if writers + change:
-                _storing[spark] = writers + change, usual
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true" if spark in _storing else usual)
-
-    count_writers(1)
-    try:
-        yield
-    finally:
-        count_writers(-1)
+    return overriding(spark, _SHUFFLE_CLEANUP_SETTING, "true")

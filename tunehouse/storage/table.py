@@ -14,6 +14,7 @@ readers keep their files. :meth:`Table.unused_paths` lists what a retention job
 import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunehouse.session import run_together
+from tunehouse.session import run_together, small_tasks
 from tunehouse.storage.commits import CommitLog
 from tunehouse.storage.folders import Folder
 from tunehouse.storage.spec import TableSpec
@@ -277,7 +278,8 @@ class Table:
             levels.append(_folder_column(self.spec))
             rows = rows.withColumn(levels[-1], F.col(self.spec.partition_by))
             rows = rows.sortWithinPartitions(*levels, *filter(None, [self.spec.sort_key]))
-        rows.write.parquet(self._folder.path(folders[0]), partitionBy=levels or None)
+        with small_tasks(rows.sparkSession) if self.spec.sort_key else nullcontext():
+            rows.write.parquet(self._folder.path(folders[0]), partitionBy=levels or None)
         for level in levels:
             folders = [f"{at}/{name}" for at in folders for name in self._folder.names(at) if name.startswith(level)]
         return folders
