@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import rows
 from tests.support.compare import assert_same_rows
 from tests.support.sessions import settings
-from tests.support.shuffles import shuffled_bytes
+from tests.support.shuffles import shuffle_partitions, shuffled_bytes
 from tunehouse.maintenance import compaction, incremental
 from tunehouse.plans import layout, reports, staging
 from tunehouse.schema import SONGPLAY, STAGING_EVENTS, STAGING_SONGS
@@ -84,3 +84,13 @@ def test_a_late_song_shuffles_only_its_own_old_listens(spark, warehouse):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert shuffled_bytes(spark, lambda: incremental.catch_up_songplay(warehouse)) < 50 * 2000
     assert_same_rows(warehouse.read(SONGPLAY).select("songplay_id", "song_id"), [(0, "S1")])
+
+
+def test_copies_are_sorted_and_compared_in_shares_that_follow_their_number(spark, warehouse):
+    spec, found = replace(NOTES, sort_per_file=False), []
+    before = warehouse.ensure(spec)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        warehouse.publish(spec, spark.range(0, 1_200_000, 1, 8).selectExpr("id % 3 AS key", "'' AS text"))
+        partitions = shuffle_partitions(spark, lambda: found.append(reports.changes_since(warehouse, [before]).first()))
+    assert found == [("notes", 0, 1_200_000, 3, 0, 0, 1_200_000)] and partitions > 1
+    assert warehouse.table(spec).read_placed().groupBy("_file").count().agg(F.max("count")).first()[0] <= 1_000_000

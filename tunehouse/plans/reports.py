@@ -10,7 +10,7 @@ from tunehouse.functions.columns import fingerprint
 from tunehouse.operators.joins import skew_join, union_all
 from tunehouse.plans.star import Star
 from tunehouse.schema import STAGING_SONGS, WAREHOUSE_TABLES
-from tunehouse.session import run_together
+from tunehouse.session import run_together, small_tasks
 from tunehouse.storage import Table, TableSpec, Warehouse
 from tunehouse.storage.scratch import materialize
 
@@ -181,7 +181,8 @@ def changes_since(warehouse: Warehouse, earlier: Iterable[Table]) -> DataFrame:
     )
     marked = union_all(run_together(warehouse.spark, [partial(both, table) for table in earlier]))
     rows = marked.groupBy("table_name", "content", "id", "by_id").agg(*map(F.expr, counts))
-    return rows.groupBy("table_name").agg(*map(F.expr, figures))
+    with small_tasks(warehouse.spark, marked.count()):
+        return materialize(rows.groupBy("table_name").agg(*map(F.expr, figures)))
 
 
 def _hold_same_rows(one: Table, other: Table) -> bool:

@@ -38,6 +38,8 @@ _SMALL_TASK_BYTES = {
     "spark.sql.files.maxPartitionBytes": 32 << 20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 32 << 20,
 }
+_ROWS_PER_SMALL_TASK = 1_000_000
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # For each setting of a session that threads are overriding: how many are, and the value to go back to.
 _overridden: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
@@ -78,13 +80,21 @@ def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
 
 
 @contextmanager
-def small_tasks(spark: SparkSession) -> Iterator[None]:
-    """Give the tasks of a block no more input than they can sort or group in memory. Smaller settings stay."""
+def small_tasks(spark: SparkSession, shuffled_rows: int = 0) -> Iterator[None]:
+    """Give the tasks of a block no more input than they can sort or group in memory. Smaller settings stay.
+
+    Adaptive execution merges the partitions of a grouping but never splits them, so shuffles start
+    with enough partitions for ``shuffled_rows``.
+    """
     to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     with ExitStack() as overrides:
         for setting, most in _SMALL_TASK_BYTES.items():
             if to_bytes(spark.conf.get(setting)) >= most:
                 overrides.enter_context(overriding(spark, setting, str(most)))
+        if shuffled_rows > _ROWS_PER_SMALL_TASK:
+            usual = spark.conf.get(_FIRST_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions")
+            partitions = max(int(usual), math.ceil(shuffled_rows / _ROWS_PER_SMALL_TASK))
+            overrides.enter_context(overriding(spark, _FIRST_PARTITIONS, str(partitions)))
         yield
 
 

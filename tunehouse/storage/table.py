@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunehouse.session import run_together, small_tasks
+from tunehouse.session import run_together, small_tasks, tasks_for
 from tunehouse.storage.commits import CommitLog
 from tunehouse.storage.folders import Folder
 from tunehouse.storage.spec import TableSpec
@@ -33,6 +33,7 @@ COMMITS = "_commits"
 _WRITE_PREFIX = "write="
 # Rewritten files keep with each row the version that added it, so that "the rows since" stays answerable.
 _ADDED_IN = "_added_in"
+_ROWS_PER_SORT = 1_000_000
 
 
 class TableExists(RuntimeError):
@@ -312,4 +313,9 @@ def _laid_out(rows: DataFrame, spec: TableSpec, *flags: str) -> DataFrame:
         return rows.sortWithinPartitions(*flags, spec.sort_key)
     # The source partition lets a range boundary fall between equal keys and, unlike a random
     # salt, is the same when a lost task runs again.
-    return rows.withColumn("_source", F.spark_partition_id()).orderBy(*flags, spec.sort_key, "_source").drop("_source")
+    sourced, order = rows.withColumn("_source", F.spark_partition_id()), [*flags, spec.sort_key, "_source"]
+    if (count := rows.count()) <= _ROWS_PER_SORT:
+        return sourced.orderBy(*order).drop("_source")
+    # Adaptive execution would gather ranges by compressed size, and copies compress to almost nothing.
+    ranges = sourced.repartitionByRange(tasks_for(rows.sparkSession, count, _ROWS_PER_SORT), *order)
+    return ranges.sortWithinPartitions(*order).drop("_source")
