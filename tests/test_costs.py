@@ -10,10 +10,10 @@ from tests.support.compare import assert_same_rows
 from tests.support.sessions import settings
 from tests.support.shuffles import shuffle_partitions, shuffled_bytes
 from tunehouse.maintenance import compaction, incremental
-from tunehouse.plans import layout, reports, staging
-from tunehouse.schema import SONGPLAY, STAGING_EVENTS, STAGING_SONGS
+from tunehouse.plans import build, diff, layout, reports, staging
+from tunehouse.schema import SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS
 from tunehouse.session import overriding
-from tunehouse.storage import TableSpec
+from tunehouse.storage import TableSpec, Warehouse
 
 NOTES = TableSpec("notes", {"key": "bigint", "text": "string"}, sort_key="key", sort_per_file=True)
 
@@ -94,3 +94,15 @@ def test_copies_are_sorted_and_compared_in_shares_that_follow_their_number(spark
         partitions = shuffle_partitions(spark, lambda: found.append(reports.changes_since(warehouse, [before]).first()))
     assert found == [("notes", 0, 1_200_000, 3, 0, 0, 1_200_000)] and partitions > 1
     assert warehouse.table(spec).read_placed().groupBy("_file").count().agg(F.max("count")).first()[0] <= 1_000_000
+
+
+def test_large_warehouses_are_compared_in_more_partitions_than_the_session_has(spark, tmp_path):
+    old, new = (Warehouse(spark, str(tmp_path / name)) for name in ("old", "new"))
+    columns = ("string(id) AS song_id", "'March' AS title", "'A1' AS artist_id", "0 AS year", "1D AS duration")
+    for side, count in ((old, 550_000), (new, 550_001)):
+        build.reset_warehouse(side)
+        side.publish(SONG, spark.range(count).selectExpr(*columns))
+    found = []
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        partitions = shuffle_partitions(spark, lambda: found.extend(diff.compare_warehouses(old, new).collect()))
+    assert found == [("song", "550000", 0, 1, 0, 1)] and partitions > 1

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tunehouse.functions.columns import fingerprint
 from tunehouse.operators.joins import union_all
 from tunehouse.schema import STAR_TABLES
+from tunehouse.session import small_tasks
 from tunehouse.storage import Warehouse
+from tunehouse.storage.scratch import materialize
 
 # What the differences of each table are counted by.
 _KEYS = {
@@ -18,7 +20,8 @@ def compare_warehouses(old: Warehouse, new: Warehouse) -> DataFrame:
     """Per star table and key with any difference: its rows on each side, and those removed and added.
 
     Whole rows are compared, without their ids, and equal rows are paired one to one. Only a
-    fingerprint of each row is shuffled, after copies have been counted.
+    fingerprint of each row is shuffled, after copies have been counted. The comparison runs at once,
+    in as many tasks as its rows need, and its result is read from the shared folder.
     """
     marks = union_all(
         warehouse.read(spec).select(
@@ -30,7 +33,7 @@ def compare_warehouses(old: Warehouse, new: Warehouse) -> DataFrame:
         for warehouse, is_new in ((old, False), (new, True))
         for spec in STAR_TABLES
     )
-    return (
+    differences = (
         marks.groupBy("table_name", "key_value", "content")
         .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
         .groupBy("table_name", "key_value")
@@ -42,3 +45,5 @@ def compare_warehouses(old: Warehouse, new: Warehouse) -> DataFrame:
         )
         .where("removed_rows + added_rows > 0")
     )
+    with small_tasks(marks.sparkSession, marks.count()):
+        return materialize(differences)
