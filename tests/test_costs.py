@@ -1,14 +1,18 @@
 """Upkeep jobs shuffle little, and their tasks stay small as tables grow. All rows are made up for these tests."""
 
 from dataclasses import replace
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
 from tests.support.compare import assert_same_rows
 from tests.support.sessions import settings
 from tests.support.shuffles import shuffle_partitions, shuffled_bytes
+from tests.support.stages import stages_of
 from tunehouse.maintenance import compaction, incremental
 from tunehouse.plans import build, diff, layout, reports, staging
 from tunehouse.schema import SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS
@@ -29,6 +33,45 @@ def test_compaction_sorts_without_shuffling_rows(spark, warehouse):
     assert_same_rows(warehouse.read(NOTES), before)
 
 
+@pytest.mark.parametrize(
+    ("kind", "key", "of_frequent_keys"),
+    [
+        ("bigint", "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN 7 ELSE id % 100 - 50 END", [1000, 1010]),
+        ("string", "IF(id = 5, NULL, element_at(array('', 'é', 'ｚ', '🎵', 'Z'), int(id % 5) + 1) || (id % 97))", []),
+        # The clocks of the session's zone skip the middle one of these three hours.
+        ("timestamp_ntz", "TIMESTAMP_NTZ '2025-03-09 01:00:00' + INTERVAL 1 MINUTE * (id % 180)", []),
+    ],
+)
+def test_compaction_sorts_a_large_batch_range_by_range(spark, warehouse, kind, key, of_frequent_keys):
+    spec = replace(NOTES, columns={"key": kind, "text": "string", "shelf": "string"}, partition_by="shelf")
+    before, shared = warehouse.ensure(spec), Path(spark.conf.get("spark.checkpoint.dir"))
+    for _ in range(2):
+        before.append(spark.range(0, 1500, 1, 2).selectExpr(f"{key} AS key", "string(id) AS text", "'a' AS shelf"))
+    passing_tables = set(shared.glob("*/work-*"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        stages = stages_of(spark, lambda: compaction.compact(warehouse, spec, rows_per_sort=600))
+    *ranges, whole = sorted(stages, key=lambda stage: stage.rows_written)
+    assert (whole.rows_written, whole.memory_bytes) == (3000, 0)
+    assert [stage.rows_written for stage in ranges if stage.rows_written > 800] == of_frequent_keys
+    assert set(shared.glob("*/work-*")) == passing_tables
+
+    after = warehouse.table(spec)
+    assert layout.verify_table(after).select("unsorted_files", "file_count").first() == (0, 1)
+    assert set(map(after.partition_of, after.paths)) == set(map(before.partition_of, before.paths))
+    for part, earlier in zip(after.split_at(2), before.split_at(2)):
+        assert_same_rows(part, earlier)
+
+
+def test_a_large_merged_file_is_written_without_a_sort_and_can_be_split(spark, warehouse):
+    warehouse.publish(NOTES, notes(spark, 600_000, "md5(string(id))"))
+    stages = stages_of(spark, lambda: compaction.compact(warehouse, NOTES))
+    assert [stage.memory_bytes for stage in stages if stage.rows_written == 600_000] == [0]
+    (file,) = warehouse.table(NOTES).files()
+    merged = pq.ParquetFile(f"{warehouse.location}/{NOTES.name}/{file}")
+    keys = merged.read(["key"])["key"].to_pylist()
+    assert merged.num_row_groups > 1 and keys == sorted(keys)
+
+
 def test_the_layout_check_sees_disorder_between_batches_and_late_nulls(spark, tmp_path):
     files = [[None, None, None, 1, 1, 2], [7], [3, 4, 1, 2], [1, None], [1, 2, None, 3]]
     for number, keys in enumerate(files):

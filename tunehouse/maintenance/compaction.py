table_compaction: sort a large batch range by range

Symptom: One task sorted all rows of a merged file, so its memory followed the target file size and it spilled.
Evidence: On 2 million events, the task that sorted 1,481,774 plays peaked at 755 MB in one run, and at 604 MB with 70 MB spilled in the next; no other stage spilled.
Fix: Sort a large batch in key ranges of about 400,000 rows, each in its own task and without a shuffle, then copy the ranges in order into a file with 16 MiB row groups that readers can split; frequent keys need no sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2956 -> 2500 s, shuffle 3.88 -> 3.88 GB, spill 0.62 -> 0.00 GB, read 24.00 -> 28.85 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 1376 -> 654 MB; at 6 GB of input CPU 12500 -> 10868 s, shuffle 23.11 -> 23.12 GB, spill 22.32 -> 0.00 GB, read 142.20 -> 178.29 GB, longest task 43 -> 27 s, peak JVM execution memory of a task 2050 -> 2050 MB; with hot keys, at 1 GB of input CPU 2906 -> 2842 s, shuffle 3.66 -> 3.66 GB, spill 0.43 -> 0.00 GB, read 22.52 -> 27.21 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 1309 -> 654 MB.

@@ -1,26 +1,42 @@
 """Merging the small files that appends and streams leave behind, without changing any row."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tunehouse.operators.joins import union_all
+from tunehouse.session import run_together
 from tunehouse.storage import Table, TableSpec, Warehouse
+from tunehouse.storage.scratch import Workspace
 
 TARGET_FILE_BYTES = 128 << 20
 
+# About 200 MB in a sort, for rows as wide as events.
+ROWS_PER_SORT = 400_000
 
-def compact(warehouse: Warehouse, spec: TableSpec, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+_SAMPLED_KEYS_PER_SORT = 200
+_SORTS_AT_ONCE = 4
+
+
+def compact(
+    warehouse: Warehouse, spec: TableSpec, target_bytes: int = TARGET_FILE_BYTES, rows_per_sort: int = ROWS_PER_SORT
+) -> list[str]:
     """Merge files under a quarter of the target size until each partition has at most one; return what can be purged.
 
     Other files stay untouched. Every merge is one commit, and rows keep the version that added
     them, so readers and incremental jobs notice nothing. Merged rows compress better and may make
-    a file that is still small, which is why this can take several passes.
+    a file that is still small, which is why this can take several passes. Whatever the target, a task
+    sorts only about ``rows_per_sort`` rows.
     """
     table = warehouse.existing(spec)
     while batches := [batch for files in small_files(table, target_bytes) for batch in _batches(files, target_bytes)]:
-        merged = table.write_shares([_merged(table, batch) for batch in batches])
-        table.swap([file for batch in batches for file in batch], merged)
+        shares = [(table.partition_of(batch[0]), _merged(table, batch, rows_per_sort)) for batch in batches]
+        table.swap([file for batch in batches for file in batch], table.write_shares(shares))
     return table.unused_paths()
 
 
@@ -33,10 +49,56 @@ def small_files(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[dic
     return list(partitions.values())
 
 
-def _merged(table: Table, files: list[str]) -> DataFrame:
-    """One batch as one sorted partition. The task that writes it reads the files itself, so nothing is shuffled."""
-    rows = table.read_for_rewrite(files).drop("_file", "_row").coalesce(1)
-    return rows.sortWithinPartitions(table.spec.sort_key) if table.spec.sort_key else rows
+@contextmanager
+def _merged(table: Table, files: list[str], rows_per_sort: int) -> Iterator[DataFrame]:
+    """One batch as one sorted partition. Tasks read the files themselves, so nothing is shuffled.
+
+    A batch that is too large for one sort is sorted and stored range by range. The task that writes
+    its file then only copies the ranges, one after the other.
+    """
+    rows = table.read_for_rewrite(files).drop("_file", "_row")
+    if key := table.spec.sort_key:
+        ranges = _sorted_ranges(rows, key, _sampled_keys(table.read_placed(files), key, rows_per_sort))
+    else:
+        ranges = [rows.coalesce(1)]
+    if len(ranges) == 1:
+        yield ranges[0]
+        return
+    with Workspace(table.spark) as work:
+        stored = run_together(table.spark, [partial(work.store, part) for part in ranges], at_most=_SORTS_AT_ONCE)
+        yield union_all(part.coalesce(1) for part in stored).coalesce(1)
+
+
+def _sampled_keys(rows: DataFrame, key: str, rows_per_sort: int) -> list[str | None]:
+    """Keys to cut ranges at, in Spark's order. They come as text, which no time zone shifts on the way."""
+    sampled = rows.select(key).sample(min(1.0, _SAMPLED_KEYS_PER_SORT / rows_per_sort), seed=0)
+    texts = sampled.select(F.make_valid_utf8(F.col(key).cast("string")).alias("text")).coalesce(1)
+    return [text for (text,) in texts.sortWithinPartitions(F.col("text").cast(rows.schema[key].dataType)).collect()]
+
+
+def _sorted_ranges(rows: DataFrame, key: str, sample: list[str | None]) -> list[DataFrame]:
+    """All rows in ascending ranges of the key, each one partition. Scans skip the pages of other ranges.
+
+    Nulls and a key that is frequent get a range of their own, which needs no sort however large it is.
+    """
+
+    def in_order(part: DataFrame) -> DataFrame:
+        return part.coalesce(1).sortWithinPartitions(key)
+
+    value, copies, ranges, rest = F.col(key), Counter(sample), [], rows
+    for text in dict.fromkeys(sample[_SAMPLED_KEYS_PER_SORT::_SAMPLED_KEYS_PER_SORT]):
+        if text is None:
+            ranges.append(rows.where(value.isNull()).coalesce(1))
+            rest = rows.where(value.isNotNull())
+            continue
+        cut = F.lit(text).cast(rows.schema[key].dataType)
+        ranges.append(in_order(rest.where(value.isNull() | (value < cut))))
+        if copies[text] > _SAMPLED_KEYS_PER_SORT / 4:
+            ranges.append(rows.where(value == cut).coalesce(1))
+            rest = rows.where(value > cut)
+        else:
+            rest = rows.where(value >= cut)
+    return [*ranges, in_order(rest)]
 
 
 def _batches(files: dict[str, int], target_bytes: int) -> list[list[str]]:

@@ -14,7 +14,7 @@ readers keep their files. :meth:`Table.unused_paths` lists what a retention job
 import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
@@ -34,6 +34,8 @@ _WRITE_PREFIX = "write="
 # Rewritten files keep with each row the version that added it, so that "the rows since" stays answerable.
 _ADDED_IN = "_added_in"
 _ROWS_PER_SORT = 1_000_000
+# A row group is never split between tasks, so a large file needs several if its readers are to stay small.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20}
 
 
 class TableExists(RuntimeError):
@@ -158,12 +160,23 @@ class Table:
         rows = self._completed(rows)
         return Draft(self._write_files(rows if arranged else _laid_out(rows, self.spec)), rows.schema)
 
-    def write_shares(self, shares: Sequence[DataFrame]) -> Draft:
-        """:meth:`write` for several arranged frames, each by a job of its own, into one folder and one draft."""
-        root, shares = _new_folder(), list(map(self._completed, shares))
-        jobs = [partial(self._write_files, rows, folder=f"{root}/share={at}") for at, rows in enumerate(shares)]
-        written = run_together(self.spark, jobs, at_most=self.spark.sparkContext.defaultParallelism)
-        return Draft([folder for folders in written for folder in folders], shares[0].schema)
+    def write_shares(self, shares: Sequence[tuple[str, AbstractContextManager[DataFrame]]]) -> Draft:
+        """:meth:`write` for several arranged frames, each by a job of its own, into one folder and one draft.
+
+        A share is a partition, as :meth:`partition_of` names it, and a context that provides rows of
+        that partition while they are written. They go straight to its folder, without another sort.
+        """
+        root = _new_folder()
+
+        def write_share(at: int, partition: str, source: AbstractContextManager[DataFrame]) -> Draft:
+            with source as rows:
+                rows = self._completed(rows)
+                folders = self._write_files(rows, folder=f"{root}/share={at}", partition=partition, **_SMALL_ROW_GROUPS)
+                return Draft(folders, rows.schema)
+
+        jobs = [partial(write_share, at, *share) for at, share in enumerate(shares)]
+        drafts = run_together(self.spark, jobs, at_most=self.spark.sparkContext.defaultParallelism)
+        return Draft([folder for draft in drafts for folder in draft.folders], drafts[0].schema)
 
     def write_screened(self, rows: DataFrame, rejected: str) -> tuple[Draft, DataFrame]:
         """Part ``rows`` by a boolean column in one pass: a draft of the good ones, and the others."""
@@ -273,14 +286,18 @@ class Table:
         reader = self.spark.read.schema(shape.ddl).option("recursiveFileLookup", "true")
         return reader.parquet(*map(self._folder.path, paths)).selectExpr(*[f"`{name}`" for name in columns], *more)
 
-    def _write_files(self, rows: DataFrame, *flags: str, folder: str | None = None) -> list[str]:
+    def _write_files(
+        self, rows: DataFrame, *flags: str, folder: str | None = None, partition: str = "", **options
+    ) -> list[str]:
         folders, levels = [folder or _new_folder()], list(flags)
-        if self.spec.partition_by:
+        if partition:
+            folders = [f"{folders[0]}/{_folder_column(self.spec)}={partition}"]
+        elif self.spec.partition_by:
             levels.append(_folder_column(self.spec))
             rows = rows.withColumn(levels[-1], F.col(self.spec.partition_by))
             rows = rows.sortWithinPartitions(*levels, *filter(None, [self.spec.sort_key]))
         with small_tasks(rows.sparkSession) if self.spec.sort_key else nullcontext():
-            rows.write.parquet(self._folder.path(folders[0]), partitionBy=levels or None)
+            rows.write.options(**options).parquet(self._folder.path(folders[0]), partitionBy=levels or None)
         for level in levels:
             folders = [f"{at}/{name}" for at in folders for name in self._folder.names(at) if name.startswith(level)]
         return folders
