@@ -27,3 +27,8 @@ def stages_of(spark: SparkSession, job: Callable[[], object]) -> list[Stage]:
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, job_ids() - earlier)
     stages = map(context.statusStore().lastStageAttempt, {stage for info in jobs for stage in info.stageIds})
     return [Stage(stage.inputRecords(), stage.outputRecords(), stage.peakExecutionMemory()) for stage in stages]
+
+
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and return how many rows its scans gave."""
+    return sum(stage.rows_read for stage in stages_of(spark, job))

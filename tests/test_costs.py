@@ -12,10 +12,10 @@ from tests.support import rows
 from tests.support.compare import assert_same_rows
 from tests.support.sessions import settings
 from tests.support.shuffles import shuffle_partitions, shuffled_bytes
-from tests.support.stages import stages_of
-from tunehouse.maintenance import compaction, incremental
-from tunehouse.plans import build, diff, layout, reports, staging
-from tunehouse.schema import SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS
+from tests.support.stages import rows_read, stages_of
+from tunehouse.maintenance import compaction, incremental, removal
+from tunehouse.plans import build, diff, layout, reports, staging, star
+from tunehouse.schema import SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME
 from tunehouse.session import overriding
 from tunehouse.storage import TableSpec, Warehouse
 
@@ -26,6 +26,15 @@ def notes(spark, count, text="sha2(string(id), 256)"):
     return spark.range(0, count, 1, 8).selectExpr("xxhash64(id) AS key", f"{text} AS text")
 
 
+def keys_per_file(warehouse, spec):
+    paths = [f"{warehouse.location}/{spec.name}/{file}" for file in warehouse.table(spec).files()]
+    return [pq.ParquetFile(path).read()[spec.sort_key].to_pylist() for path in paths]
+
+
+def going(condition):
+    return lambda placed: placed.withColumn("_goes", F.expr(condition))
+
+
 def test_compaction_sorts_without_shuffling_rows(spark, warehouse):
     before = warehouse.publish(NOTES, notes(spark, 4000))
     assert shuffled_bytes(spark, lambda: compaction.compact(warehouse, NOTES)) == 0
@@ -149,3 +158,35 @@ def test_large_warehouses_are_compared_in_more_partitions_than_the_session_has(s
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         partitions = shuffle_partitions(spark, lambda: found.extend(diff.compare_warehouses(old, new).collect()))
     assert found == [("song", "550000", 0, 1, 0, 1)] and partitions > 1
+
+
+def test_a_removal_reads_a_sorted_table_twice_and_keeps_its_order_nulls_and_copies(spark, warehouse):
+    spec = replace(NOTES, sort_per_file=False)
+    columns = ("IF(id % 2 = 0, 500, nullif(id % 997, 3)) AS key", "nullif(string(id % 5), '0') AS text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        before = warehouse.publish(spec, spark.range(0, 60_000, 1, 8).selectExpr(*columns))
+    assert rows_read(spark, lambda: removal.remove_rows(warehouse.table(spec), going("text = '1'"))) == 2 * 60_000
+    assert_same_rows(warehouse.read(spec), before.where("text IS DISTINCT FROM '1'"))
+    keys = [-1 if key is None else key for file in keys_per_file(warehouse, spec) for key in file]
+    assert keys == sorted(keys)
+    for _ in range(2):
+        removal.remove_rows(warehouse.table(spec), going("true"))
+    assert warehouse.read(spec).isEmpty()
+
+
+def test_removing_plays_reads_them_and_their_time_rows_twice(spark, warehouse):
+    logged = [rows.event(step // 3 * 1000, userid=str(step % 100)) for step in range(1000)]
+    staging.store_staging(warehouse, rows.events(spark, *logged, *logged), rows.songs(spark, rows.song()))
+    build.rebuild_star(warehouse)
+    others = warehouse.read(SONGPLAY).where("user_id <> '7'")
+    assert rows_read(spark, lambda: removal.remove_plays(warehouse, going("user_id = '7'"))) < 4.5 * 2000
+    assert_same_rows(warehouse.read(SONGPLAY), others)
+    assert_same_rows(warehouse.read(TIME), star.time_rows(others))
+
+
+def test_a_comparison_counts_each_side_once(spark, warehouse):
+    first, found = warehouse.publish(NOTES, notes(spark, 1000, "nullif(string(id % 2), '0')")), []
+    before = [warehouse.table(NOTES), warehouse.ensure(replace(NOTES, name="blank"))]
+    warehouse.table(NOTES).append(first)
+    assert rows_read(spark, lambda: found.append(reports.changes_since(warehouse, before))) == 2 * 3000
+    assert_same_rows(*found, [("notes", 1000, 2000, 1000, 1000, 0, 1000), ("blank", 0, 0, 0, 0, 0, 0)])

user_erasure: reuse row counts instead of scanning for them again

Symptom: Erasing users read the plays and the time table five times each and users four times, and the report counted every changed table twice.
Evidence: On 2 million events it read 83.0 million rows in 137 stages; a sorted rewrite ran the removal join to count rows, to sample ranges and to write, and the time table was shuffled for that join three times.
Fix: The pass that finds the affected files also counts their rows, and the rewrite shares rows out by their old places; the report counts all tables in one job and uses those counts throughout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2720 -> 1803 s, shuffle 6.31 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 10.68 -> 9.71 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 12435 -> 8558 s, shuffle 37.74 -> 34.97 GB, spill 1.15 -> 0.00 GB, read 63.29 -> 58.25 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 910 -> 875 MB; with hot keys, at 1 GB of input CPU 2748 -> 1970 s, shuffle 6.11 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 9.03 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -5,7 +5,7 @@ in one commit, staging first, so a job that stops leaves everything readable and
 run again. The replaced files still hold the rows: both jobs return the paths that must be purged.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -102,14 +102,18 @@ def withdraw_files(warehouse: Warehouse, key_prefixes: Sequence[str]) -> list[st
     return _to_purge(warehouse, ALL_TABLES)
 
 
-def remove_rows(table: Table, mark: Marker, **notes) -> None:
-    """Rewrite, without them, the files that hold marked rows. If there are none, nothing is committed."""
+def remove_rows(table: Table, mark: Marker, files: Mapping[str, int] | None = None, **notes) -> None:
+    """Rewrite, without them, the files that hold marked rows. If there are none, nothing is committed.
+
+    A caller that knows those ``files`` and their row counts spares the pass that finds them.
+    """
     if not table.exists:
         return
-    files = mark(table.read_placed()).where("_goes").select("_file").distinct().toArrow()["_file"].to_pylist()
+    if files is None:
+        files = _touched_files(mark(table.read_placed()).selectExpr("_file", "_goes", "1 AS rows"))
     if files:
-        kept = mark(table.read_for_rewrite(files)).where("_goes IS NOT TRUE").drop("_goes", "_file", "_row")
-        table.swap(files, table.write(kept), **notes)
+        kept = mark(table.read_for_rewrite(files)).where("_goes IS NOT TRUE").drop("_goes")
+        table.swap(files, table.rewrite(kept, files), **notes)
 
 
 def remove_plays(warehouse: Warehouse, mark: Marker, tables: PlayTables = LOADED_PLAYS) -> None:
@@ -123,30 +127,49 @@ def remove_plays(warehouse: Warehouse, mark: Marker, tables: PlayTables = LOADED
     if time.exists:
         catch_up(time, songplay, time_rows)
     removed = warehouse.companion(songplay, tables.removed)
-    removed.append(mark(songplay.read_placed()).where("_goes").groupBy("start_time").agg(F.count("*").alias("plays")))
-    remove_rows(songplay, mark, **{note: removed.version})
+    start = F.when(F.col("_goes"), F.col("start_time")).alias("start_time")
+    tallies = materialize(mark(songplay.read_placed()).groupBy("_file", "_goes", start).agg(F.count("*").alias("rows")))
+    removed.append(tallies.where("_goes").groupBy("start_time").agg(F.sum("rows").alias("plays")))
+    remove_rows(songplay, mark, _touched_files(tallies), **{note: removed.version})
 
     settled, agreed = (table.notes.get(note, 0) for table in (time, songplay))
     if time.exists and settled < agreed:
         _, unsettled = removed.split_at(settled)
-        remove_rows(time, _one_row_per_play(time, unsettled), **{note: agreed})
+        remove_rows(time, *_one_row_per_play(time, unsettled), **{note: agreed})
+
+
+def _touched_files(tallies: DataFrame) -> dict[str, int]:
+    """From counts of ``rows`` by ``_file`` and ``_goes``: the files that lose any, and how many each has in all."""
+    files = tallies.groupBy("_file").agg(F.sum("rows").alias("rows"), F.bool_or("_goes").alias("is_touched"))
+    return dict(zip(*files.where("is_touched").select("_file", "rows").toArrow().to_pydict().values()))
 
 
-def _one_row_per_play(time: Table, removed: DataFrame) -> Marker:
-    """A file holds the rows of an instant together, so it is enough to know up to which row they go."""
+def _one_row_per_play(time: Table, removed: DataFrame) -> tuple[Marker, dict[str, int]]:
+    """The marker of the time rows that go, and the files that it touches.
+
+    A file holds the rows of an instant together, so it is enough to know up to which row they go.
+    """
     owed = removed.groupBy("start_time").agg(F.sum("plays").alias("owed"))
     runs = time.read_placed().groupBy("start_time", "_file").agg(
         F.count("*").alias("rows"), F.min("_row").alias("first")
     )
+    # Instants that lose nothing only count towards the size of their file.
+    instant = F.when(F.col("owed").isNotNull(), F.col("start_time")).alias("start_time")
+    tallies = (
+        runs.join(owed, "start_time", "left")
+        .groupBy(instant, "_file", "owed")
+        .agg(F.sum("rows").alias("rows"), F.min("first").alias("first"))
+    )
     in_earlier_files = F.sum("rows").over(Window.partitionBy("start_time").orderBy("_file")) - F.col("rows")
     until = (F.col("first") + F.col("owed") - in_earlier_files).alias("until")
-    cuts = materialize(runs.join(owed, "start_time").select("start_time", "_file", until))
+    tallies = materialize(tallies.select("*", until).withColumn("_goes", F.col("first") < F.col("until")))
+    cuts = tallies.where("_goes").select("start_time", "_file", "until")
 
     def mark(rows: DataFrame) -> DataFrame:
         limited = skew_join(rows, cuts, ["start_time", "_file"], "left")
         return limited.withColumn("_goes", F.expr("_row < until")).drop("until")
 
-    return mark
+    return mark, _touched_files(tallies)
 
 
 def _mentioning(errors: DataFrame, listed: DataFrame) -> DataFrame:

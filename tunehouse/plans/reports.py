@@ -1,6 +1,6 @@
 """The standard reports on a warehouse."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -148,6 +148,8 @@ def changes_since(warehouse: Warehouse, earlier: Iterable[Table]) -> DataFrame:
     ``distinct_rows``, which disregards ids, and ``null_cells`` describe the table as it is now. Rows are
     paired by their fingerprints; where the sums of those prove both sides equal, one stands for both.
     """
+    current = {table: warehouse.table(table.spec) for table in earlier}
+    sizes = _row_counts([*current, *current.values()])
 
     def marks(table: Table, before: int, after: int) -> DataFrame:
         spec = table.spec
@@ -162,12 +164,13 @@ def changes_since(warehouse: Warehouse, earlier: Iterable[Table]) -> DataFrame:
             F.expr(_nulls(spec) if after else "0").alias("nulls"),
         )
 
-    def both(table: Table) -> DataFrame:
-        now = warehouse.table(table.spec)
-        sides = [marks(now, 1, 1)] if _hold_same_rows(table, now) else [marks(table, 1, 0), marks(now, 0, 1)]
+    def both(table: Table) -> tuple[DataFrame, int]:
+        now = current[table]
+        sides = {now: (1, 1)} if _hold_same_rows(table, now, sizes) else {table: (1, 0), now: (0, 1)}
         # A mark of nothing gives an empty table its row.
         nothing = warehouse.spark.sql(f"SELECT '{table.spec.name}' AS table_name, 0 AS before, 0 AS after, 0 AS nulls")
-        return union_all([*sides, nothing])
+        marked = [marks(side, *weights) for side, weights in sides.items()]
+        return union_all([*marked, nothing]), sum(sizes[side] for side in sides)
 
     counts = ("sum(before) AS before", "sum(after) AS after", "sum(nulls) AS nulls")
     figures = (
@@ -179,18 +182,27 @@ def changes_since(warehouse: Warehouse, earlier: Iterable[Table]) -> DataFrame:
         "sum(greatest(before - after, 0)) AS lost",
         "sum(greatest(after - before, 0)) AS gained",
     )
-    marked = union_all(run_together(warehouse.spark, [partial(both, table) for table in earlier]))
-    rows = marked.groupBy("table_name", "content", "id", "by_id").agg(*map(F.expr, counts))
-    with small_tasks(warehouse.spark, marked.count()):
+    frames, frame_rows = zip(*run_together(warehouse.spark, [partial(both, table) for table in current]))
+    rows = union_all(frames).groupBy("table_name", "content", "id", "by_id").agg(*map(F.expr, counts))
+    with small_tasks(warehouse.spark, sum(frame_rows)):
         return materialize(rows.groupBy("table_name").agg(*map(F.expr, figures)))
 
 
-def _hold_same_rows(one: Table, other: Table) -> bool:
+def _row_counts(tables: Sequence[Table]) -> dict[Table, int]:
+    """The rows of each table, from one job in which tables with the same paths are counted once."""
+    distinct = {frozenset(table.paths): table for table in tables}
+    labels = union_all(table.read().select(F.lit(at).alias("label")) for at, table in enumerate(distinct.values()))
+    counted = dict(labels.groupBy("label").count().collect())
+    by_paths = {paths: counted.get(at, 0) for at, paths in enumerate(distinct)}
+    return {table: by_paths[frozenset(table.paths)] for table in tables}
+
+
+def _hold_same_rows(one: Table, other: Table, sizes: Mapping[Table, int]) -> bool:
     def checksum(table: Table) -> Row:
         marks = table.read().select(fingerprint(list(table.spec.columns)).alias("mark"))
         return marks.select(*[F.sum(F.col("mark")[half].cast("decimal(20)")) for half in ("high", "low")]).first()
 
-    return one.paths == other.paths or (one.read().count() == other.read().count() and checksum(one) == checksum(other))
+    return one.paths == other.paths or (sizes[one] == sizes[other] and checksum(one) == checksum(other))
 
 
 def _nulls(spec: TableSpec) -> str:

@@ -11,12 +11,14 @@ is overwritten or deleted: replacing or dropping just stops naming the old paths
 readers keep their files. :meth:`Table.unused_paths` lists what a retention job may clear.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -160,6 +162,23 @@ class Table:
         rows = self._completed(rows)
         return Draft(self._write_files(rows if arranged else _laid_out(rows, self.spec)), rows.schema)
 
+    def rewrite(self, rows: DataFrame, file_rows: Mapping[str, int]) -> Draft:
+        """:meth:`write` for what is left of :meth:`read_for_rewrite`, given how many rows each file had.
+
+        The files of a sorted write are ranges of its key already. So rows are shared out by their
+        old places, and need not be computed twice more to be counted and sampled for new ranges.
+        """
+        if self.spec.partition_by or self.spec.sort_per_file or not self.spec.sort_key:
+            return self.write(rows.drop("_file", "_row"))
+        files = sorted(file_rows)
+        *firsts, total = accumulate((file_rows[file] for file in files), initial=0)
+        offsets = self.spark.createDataFrame(pa.table({"_file": files, "_first": firsts}))
+        tasks = tasks_for(self.spark, total, _ROWS_PER_SORT)
+        task = F.expr(f"int((_first + _row) div {math.ceil(total / tasks)})")
+        dealt = rows.join(F.broadcast(offsets), "_file").withColumn("_task", task).drop("_file", "_row", "_first")
+        ranges = dealt.repartitionById(tasks, "_task").drop("_task")
+        return self.write(ranges.sortWithinPartitions(self.spec.sort_key), arranged=True)
+
     def write_shares(self, shares: Sequence[tuple[str, AbstractContextManager[DataFrame]]]) -> Draft:
         """:meth:`write` for several arranged frames, each by a job of its own, into one folder and one draft.
 
