@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,11 +23,20 @@ def stages_of(spark: SparkSession, job: Callable[[], object]) -> list[Stage]:
         context.listenerBus().waitUntilEmpty()
         return set(spark.sparkContext.statusTracker().getJobIdsForGroup())
 
+    def totals(stage_id: int) -> Stage:
+        try:
+            stage = context.statusStore().lastStageAttempt(stage_id)
+        except Py4JJavaError as error:
+            # A long session forgets skipped stages first, and those did no work.
+            if "No stage with id" in str(error):
+                return Stage(0, 0, 0)
+            raise
+        return Stage(stage.inputRecords(), stage.outputRecords(), stage.peakExecutionMemory())
+
     earlier = job_ids()
     job()
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, job_ids() - earlier)
-    stages = map(context.statusStore().lastStageAttempt, {stage for info in jobs for stage in info.stageIds})
-    return [Stage(stage.inputRecords(), stage.outputRecords(), stage.peakExecutionMemory()) for stage in stages]
+    return list(map(totals, {stage for info in jobs for stage in info.stageIds}))
 
 
 def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:

@@ -15,7 +15,7 @@ from tests.support.shuffles import shuffle_partitions, shuffled_bytes
 from tests.support.stages import rows_read, stages_of
 from tunehouse.maintenance import compaction, incremental, removal
 from tunehouse.plans import build, diff, layout, reports, staging, star
-from tunehouse.schema import SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME
+from tunehouse.schema import SONG, SONGPLAY, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
 from tunehouse.session import overriding
 from tunehouse.storage import TableSpec, Warehouse
 
@@ -190,3 +190,24 @@ def test_a_comparison_counts_each_side_once(spark, warehouse):
     warehouse.table(NOTES).append(first)
     assert rows_read(spark, lambda: found.append(reports.changes_since(warehouse, before))) == 2 * 3000
     assert_same_rows(*found, [("notes", 1000, 2000, 1000, 1000, 0, 1000), ("blank", 0, 0, 0, 0, 0, 0)])
+
+
+def test_users_come_from_one_pass_with_their_nulls_and_copies_and_a_hot_user_is_spread(spark, warehouse):
+    columns = {name: F.lit(value).cast("string") for name, value in rows.event().items()}
+    columns["userid"] = F.expr("IF(id % 4 > 0, '', nullif(string(id % 500), '8'))")
+    columns["level"] = F.expr("IF(id % 7 = 0, NULL, 'free')")
+    columns["object_key"] = F.expr("IF(id % 3 = 0, NULL, 'log_data/day.json')")
+    events = spark.range(0, 50_000, 1, 4).withColumns(columns).drop("id")
+    staging.store_staging(warehouse, events, rows.songs(spark, rows.song(title="Jig")))
+    # The match with the catalogue is the other pass.
+    assert rows_read(spark, lambda: build.rebuild_star(warehouse)) < 2.1 * 50_000
+    assert_same_rows(warehouse.table(USERS).read(hidden=True), star.users_rows(events))
+    files = keys_per_file(warehouse, USERS)
+    keys = [key for file in files for key in file]
+    assert keys == sorted(keys) and max(map(len, files)) < keys.count("")
+
+
+def test_events_without_users_give_an_empty_users_table(spark, warehouse):
+    users = warehouse.table(USERS)
+    for events in (STAGING_EVENTS.empty(spark), rows.events(spark, rows.event(userid=None))):
+        assert users.preview(star.write_users(users, events)).isEmpty()

@@ -147,7 +147,7 @@ def _derive_star(
     versions = {table.spec.name: table.version for table in staging}
     writers = {
         SONGPLAY.name: lambda: star.draft_songplay(warehouse, events, songs, first_id, strict, derived_from=versions),
-        USERS.name: lambda: pending[USERS.name].write(star.users_rows(events)),
+        USERS.name: lambda: star.write_users(pending[USERS.name], events),
         SONG.name: lambda: pending[SONG.name].write(star.song_rows(songs)),
         ARTIST.name: lambda: pending[ARTIST.name].write(star.artist_rows(songs)),
     }

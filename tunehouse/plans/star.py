@@ -15,12 +15,16 @@ from tunehouse.functions.epoch import parse_epoch_ms, to_start_time, weekday_fro
 from tunehouse.operators.numbering import number_for_write
 from tunehouse.plays import match_tracks, playable_listens
 from tunehouse.schema import SONG, SONGPLAY, SONGPLAY_REJECTS, STAR_TABLES, USERS
-from tunehouse.session import run_together
+from tunehouse.session import run_together, small_tasks, tasks_for
 from tunehouse.storage import Draft, Table, Warehouse
+from tunehouse.storage.scratch import Workspace
 
 PLAY_COLUMNS = tuple(SONGPLAY.content)
 
 _MAX_COPIES_PER_ROW = 100_000
+# Ranges hold equally many shares, so small shares spread a very active user over several tasks.
+_USER_ROWS_PER_SHARE = 32
+_USER_ROWS_PER_TASK = 1_000_000
 
 
 class PlaysRejected(RuntimeError):
@@ -131,6 +135,22 @@ def write_plays(songplay: Table, quarantine: Table, pairs: DataFrame, first_id:
     return replace(facts, notes={"next_id": first_id + count}), rejects
 
 
+def write_users(users: Table, events: DataFrame) -> Draft:
+    """Write :func:`users_rows` in order, from one pass over the events.
+
+    Most rows are copies, so only their counts are shuffled and sorted; the write turns those back into rows.
+    """
+    rows = users_rows(events)
+    with Workspace(users.spark) as work, small_tasks(users.spark):
+        counts, measured = work.store_measured(rows.groupBy(*rows.columns).count(), total=F.sum("count"))
+        shares = counts.selectExpr(*rows.columns, f"explode(sequence(count, 1, -{_USER_ROWS_PER_SHARE})) AS remaining")
+        tasks = tasks_for(users.spark, measured["total"] or 0, _USER_ROWS_PER_TASK)
+        ties = [name for name in shares.columns if name != USERS.sort_key]
+        ranges = shares.repartitionByRange(tasks, USERS.sort_key, *ties).sortWithinPartitions(USERS.sort_key)
+        copies = ranges.selectExpr("*", f"explode(sequence(1, least(remaining, {_USER_ROWS_PER_SHARE})))")
+        return users.write(copies.select(*rows.columns), arranged=True)
+
+
 def write_time(time: Table, plays: DataFrame) -> Draft:
     """Write :func:`time_rows` in order. Only a count per second is shuffled; the write turns it back into rows."""
     shares = (
